@@ -1,0 +1,39 @@
+"""State for meter jobs whose results any later message may change.
+
+Corrections come weeks late, and the first message of an instant needn't be the first to arrive. A
+watermark would drop them, and a state store without one would have to hold the whole feed. So
+messages go to a Parquet log, partitioned by the week that they measure, and each batch derives its
+results anew for the weeks that it touches. The work follows the lateness, not the history.
+"""
+
+import posixpath
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from wattmix.functions.dates import week_start
+from wattmix.operators.readings import INSTANT
+from wattmix.sources.storage import overwrite_partitions, table_path
+from wattmix.streaming.running import checkpointed
+
+
+def for_touched_weeks(
+    messages: DataFrame, out_dir: str, name: str, update: Callable[[DataFrame, list[date]], None]
+) -> DataStreamWriter:
+    """Log each batch, then call ``update`` with all messages so far of the weeks it touches.
+
+    A batch has its own folder in each week, so running it again replaces what it logged before.
+    """
+    log_path = table_path(out_dir, f"{name}_messages")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumns({"week": week_start(INSTANT), "batch_id": F.lit(batch_id)})
+        if weeks := overwrite_partitions(batch, log_path, "week", "batch_id"):
+            folders = [posixpath.join(log_path, f"week={week}") for week in weeks]
+            reader = batch.sparkSession.read.schema(batch.schema).option("basePath", log_path)
+            update(reader.parquet(*folders).drop("batch_id"), weeks)
+
+    return checkpointed(messages, out_dir, name).foreachBatch(process)
