@@ -32,6 +32,17 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def declarations(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """``generation_raw`` from (plant_id, period, source, avg_mw), all in one subsystem."""
+    full = [(plant, day, None, None, None, source, "Sul", str(mw)) for plant, day, source, mw in rows]
+    return table(spark, "generation_raw", full)
+
+
+def message(number: int, unit: int, hour: float, mw: float | None, delay: float = 1) -> tuple:
+    """A row of ``generation_readings`` for a wind unit of plant 1, received ``delay`` hours on."""
+    return (number, 1, unit, at(hour), "Sul", "EÓLICA", mw, at(hour + delay))
+
+
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with the input tables of a folder as views."""
     with duckdb.connect() as connection:
@@ -57,7 +68,8 @@ def rows_of(result: DataFrame | pa.Table, in_order: bool = False) -> list[tuple]
 
 def _same_value(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-8)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-8)
     return actual == expected
 
 

@@ -1,90 +1,103 @@
 """Telling a unit's source from how it generates.
 
 Units are described by the shape of their typical day, whatever their size, and assigned to the
-source with the nearest mean description. Plants are dealt into folds, and a unit is judged by the
-model of all other folds, so no label of its own plant takes part.
+source with the nearest mean description. The model consists of sums, so each plant gets one of its
+own by subtracting its units: no label of a plant takes part in judging it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.dates import day_of
 from wattmix.operators.readings import INSTANT
 from wattmix.sources.scratch import materialize
 
-# What is measured on each productive day of a unit. Its traits are the medians over its days.
+# Sums over a unit's readings of a day.
+_DAILY_SUMS = {
+    "readings": "1",
+    "idle": "int(mw = 0)",
+    "energy": "mw",
+    "squares": "mw * mw",
+    "at_midnight": f"mw * cos(hour({INSTANT}) * pi() / 12)",
+    "at_dawn": f"mw * sin(hour({INSTANT}) * pi() / 12)",
+}
+# What they say about a productive day. A unit's traits are the medians over its days.
 _DAILY_TRAITS = {
-    "idle_share": "avg(int(mw = 0))",
-    "swing": "ln(try_divide(stddev_pop(mw), avg(mw)) + 0.002)",
-    "night_lean": f"try_divide(sum(mw * cos(hour({INSTANT}) * pi() / 12)), sum(mw))",
-    "morning_lean": f"try_divide(sum(mw * sin(hour({INSTANT}) * pi() / 12)), sum(mw))",
+    "idle_share": "idle / readings",
+    "swing": "ln(sqrt(greatest(squares / energy * readings / energy - 1, 0)) + 0.002)",
+    "night_lean": "at_midnight / energy",
+    "morning_lean": "at_dawn / energy",
 }
 # Keeps a trait that hardly varies within sources from deciding alone.
 _MIN_VARIANCE = 1e-4
 
 
-def _describe_units(readings: DataFrame) -> DataFrame:
-    days = readings.groupBy("unit_id", day_of(INSTANT)).agg(
-        F.min("plant_id").alias("plant_id"),
-        *[F.expr(f"if(max(mw) > 0, {sql}, NULL) AS {name}") for name, sql in _DAILY_TRAITS.items()],
+def _describe_units(readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each unit's plant, traits and commonest listed source; ties go to the first by code point."""
+    by_source = (
+        readings.join(labels, "nom_tipousina", "left")
+        .groupBy("unit_id", "plant_id", "source", day_of(INSTANT).alias("day"))
+        .agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in _DAILY_SUMS.items()])
     )
-    medians = [F.zeroifnull(F.median(name)).alias(name) for name in _DAILY_TRAITS]
-    return days.groupBy("unit_id").agg(F.min("plant_id").alias("plant_id"), *medians)
-
-
-def _known_sources(readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each unit's commonest listed source; ties go to the first by code point."""
-    votes = readings.join(labels, "nom_tipousina").groupBy("unit_id", "source").count()
-    commonest = F.min_by("source", F.struct(-F.col("count"), "source"))
-    return votes.groupBy("unit_id").agg(commonest.alias("known_source"))
-
+    by_source = materialize(by_source, "unit-days")
+    plant = F.min("plant_id").alias("plant_id")
+    medians = [
+        F.expr(f"zeroifnull(median(if(energy > 0, {sql}, NULL))) AS {name}")
+        for name, sql in _DAILY_TRAITS.items()
+    ]
+    traits = (
+        by_source.groupBy("unit_id", "day")
+        .agg(plant, *[F.sum(name).alias(name) for name in _DAILY_SUMS])
+        .groupBy("unit_id")
+        .agg(plant, *medians)
+    )
+    known_sources = (
+        by_source.dropna(subset="source")
+        .groupBy("unit_id", "source")
+        .agg(F.sum("readings").alias("votes"))
+        .groupBy("unit_id")
+        .agg(F.expr("min_by(source, (-votes, source)) AS known_source"))
+    )
+    return traits.join(known_sources, "unit_id", "left")
 
-def _fold_models(units: DataFrame, folds: int) -> DataFrame:
-    """Per held-out ``fold`` and ``candidate`` source, each trait's mean and pooled variance.
 
-    The units are summed once per fold; every model then adds up the sums of the other folds.
-    """
-    sums = {"units": F.lit(1)}
+def _plant_models(units: DataFrame) -> DataFrame:
+    """Per plant and ``candidate`` source, each trait's mean and pooled variance in other plants."""
+    sums = {"units": "1"}
     for name in _DAILY_TRAITS:
-        sums |= {f"{name}_sum": F.col(name), f"{name}_squares": F.col(name) ** 2}
+        sums |= {f"{name}_sum": name, f"{name}_squares": f"{name} * {name}"}
+    summed = F.struct(*[F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()])
+    labelled = units.dropna(subset="known_source").withColumnRenamed("known_source", "candidate")
+    sources = labelled.groupBy("candidate").agg(summed.alias("total"))
+    own = labelled.groupBy("plant_id", "candidate").agg(summed.alias("own"))
     training = (
-        units.where(F.col("known_source").isNotNull())
-        .groupBy(F.col("fold").alias("own_fold"), F.col("known_source").alias("candidate"))
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-        .where("fold != own_fold")
-        .groupBy("fold", "candidate")
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        units.select("plant_id")
+        .distinct()
+        .withColumn("sources", sources.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("plant_id", F.inline("sources"))
+        .join(own, ["plant_id", "candidate"], "left")
+        .withColumns({name: F.expr(f"total.{name} - zeroifnull(own.{name})") for name in sums})
+        .where(F.col("units") > 0)
     )
-    model, parameters = Window.partitionBy("fold"), []
+    model, parameters = Window.partitionBy("plant_id"), []
     for name in _DAILY_TRAITS:
         scatter = F.expr(f"{name}_squares - {name}_sum * {name}_sum / units")
         variance = F.sum(scatter).over(model) / F.sum("units").over(model) + _MIN_VARIANCE
         parameters += [F.expr(f"{name}_sum / units AS {name}_mean"), variance.alias(f"{name}_var")]
-    return training.select("fold", "candidate", *parameters)
-
-
-def _distance() -> Column:
-    return F.expr(" + ".join(f"pow({name} - {name}_mean, 2) / {name}_var" for name in _DAILY_TRAITS))
+    return training.select("plant_id", "candidate", *parameters)
 
 
-def infer_sources(readings: DataFrame, labels: DataFrame, folds: int = 64) -> DataFrame:
+def infer_sources(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each unit's ``known_source``, if its plant types give one, and its ``predicted_source``."""
-    readings = materialize(
-        readings.select("unit_id", "plant_id", INSTANT, "nom_tipousina", "mw"), "readings"
-    )
-    units = (
-        _describe_units(readings)
-        .join(_known_sources(readings, labels), "unit_id", "left")
-        .withColumn("fold", F.pmod(F.hash("plant_id"), F.lit(folds)))
-    )
-    units = materialize(units, "units")
-    # A fold that holds all labelled plants has nothing to learn from.
+    units = materialize(_describe_units(readings, labels), "units")
+    models = materialize(_plant_models(units), "plant-models")
+    distance = " + ".join(f"pow({name} - {name}_mean, 2) / {name}_var" for name in _DAILY_TRAITS)
+    # If only one plant has labels, it has nothing to learn from.
     any_source = units.agg(F.min("known_source")).scalar()
     return (
-        units.join(_fold_models(units, folds), "fold", "left")
+        units.join(models, "plant_id", "left")
         .groupBy("unit_id", "known_source")
-        .agg(F.min_by("candidate", F.struct(_distance(), "candidate")).alias("predicted_source"))
+        .agg(F.expr(f"min_by(candidate, ({distance}, candidate)) AS predicted_source"))
         .withColumn("predicted_source", F.coalesce("predicted_source", any_source))
     )
 

@@ -7,9 +7,11 @@ match nothing, and repeated ones change nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattmix.sources.tables import SCHEMAS
+
 _ALL_MONTHS = sum(1 << month for month in range(1, 13))
 
 # Requests share an answer only within a block of 2**18 ids. Ids are unique, so that bounds every
@@ -57,6 +59,12 @@ class Slice:
             facts = facts.where(F.col("source").isin(list(self.sources)))
         return facts
 
+    def as_request(self, spark: SparkSession) -> DataFrame:
+        """The slice as a table of one filter request."""
+        months = [str(entry) for entry in self.months or []]
+        request = (0, self.year_from, self.year_to, months, list(self.sources or []))
+        return spark.createDataFrame([request], SCHEMAS["slice_requests"])
+
 
 class RequestedSlices:
     """A table of filter requests, reduced to its distinct settings.

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from wattmix.operators import marts, revisions
 from wattmix.operators.cleaning import FACT_TYPES, clean_and_enrich
-from wattmix.plans.transformation import ANNUAL_MART, FACTS, publish_mart
+from wattmix.plans.transformation import (
+    ANNUAL_MART,
+    FACTS,
+    GROWTH_MART,
+    MIX_MART,
+    export_marts,
+    publish_mart,
+)
 from wattmix.session import run_together
 from wattmix.sources import storage
 from wattmix.sources.scratch import materialize
@@ -124,3 +131,14 @@ class FactStore:
         storage.replace_partitions(rows, self._path(ANNUAL_MART), "year", years)
         after = self.annual_mart().join(before, ["year", "source"], "left")
         return after.withColumn("refreshed", refreshed)
+
+    def refresh_marts(self, years: Collection[int]) -> DataFrame:
+        """Refresh the annual mart, as above, and republish the other marts and the exports."""
+        changes = self.refresh_annual_mart(years)
+        # Growth compares across years, so that mart is rebuilt whole.
+        growth = marts.new_renewables_growth(self.facts(), self._taxonomy)
+        publish_mart(growth, GROWTH_MART, self._folder)
+        annual = changes.drop("previous_gwh", "refreshed")
+        mix = publish_mart(marts.renewable_mix(annual), MIX_MART, self._folder)
+        export_marts({ANNUAL_MART: annual, MIX_MART: mix}, self._folder)
+        return changes

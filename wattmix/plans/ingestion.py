@@ -76,6 +76,11 @@ def ingest_capacity(files: DataFrame, raw_dir: str) -> Landing:
     return _land("capacity", judge_files(files).withColumn("year", year), lines, raw_dir)
 
 
+def land_declarations(raw: DataFrame, raw_dir: str) -> DataFrame:
+    """Replace the raw zone's ``generation_raw`` with declarations as sent, and read it back."""
+    return write_table(raw, table_path(raw_dir, "generation_raw"), ["year"]).read()
+
+
 def run_ingestion(
     spark: SparkSession,
     data_dir: str,

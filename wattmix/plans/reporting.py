@@ -19,6 +19,8 @@ from wattmix.session import run_together
 from wattmix.sources.datasets import MEASURE_COLUMNS, read_first_available
 from wattmix.sources.storage import WrittenTable, table_path, write_table
 
+_CELLS = "monthly_cells"
+
 
 def publish_views(raw: DataFrame, taxonomy: DataFrame, processed_dir: str) -> None:
     """Publish the fact table and the annual mart, and name them for ``spark.sql``."""
@@ -27,6 +29,12 @@ def publish_views(raw: DataFrame, taxonomy: DataFrame, processed_dir: str) -> No
     register_views(facts, annual)
 
 
+def open_views(spark: SparkSession, processed_dir: str) -> None:
+    """Name an already published fact table and annual mart for ``spark.sql``."""
+    facts, annual = (table_path(processed_dir, name) for name in (FACTS, ANNUAL_MART))
+    register_views(spark.read.parquet(facts), spark.read.parquet(annual))
+
+
 def deliver_reports(spark: SparkSession, reports_dir: str) -> dict[str, WrittenTable]:
     """Run all reports on the registered views and write each as a table of its name."""
 
@@ -54,7 +62,7 @@ def refresh_dashboard(
     def deliver(table: DataFrame, name: str) -> DataFrame:
         return write_table(table, table_path(dashboard_dir, name)).read()
 
-    cells = deliver(dashboard.monthly_cells(dataset), "monthly_cells")
+    cells = deliver(dashboard.monthly_cells(dataset), _CELLS)
     shown = view.apply(cells) if view else cells
     series, _ = run_together(
         spark,
@@ -62,3 +70,11 @@ def refresh_dashboard(
         lambda: deliver(dashboard.filter_domains(cells), "filter_domains"),
     )
     return series
+
+
+def summarize_view(
+    spark: SparkSession, dashboard_dir: str, taxonomy: DataFrame, view: Slice
+) -> DataFrame:
+    """The KPI figures of one view, from the cells of the last refresh rather than the facts."""
+    cells = spark.read.parquet(table_path(dashboard_dir, _CELLS))
+    return dashboard.slice_summary(cells, view.as_request(spark), taxonomy).drop("request_id")

@@ -58,10 +58,9 @@ def publish_mart(mart: DataFrame, name: str, processed_dir: str) -> DataFrame:
     return write_table(mart, table_path(processed_dir, name), partition_by).read()
 
 
-def publish_marts(
-    facts: DataFrame, taxonomy: DataFrame, processed_dir: str
-) -> dict[str, DataFrame]:
-    """Replace the three marts and read them back, by name."""
+def publish_tables(raw: DataFrame, taxonomy: DataFrame, processed_dir: str) -> dict[str, DataFrame]:
+    """Replace the fact table and the three marts and read them back, by name."""
+    facts = publish_facts(raw, taxonomy, processed_dir)
     publish = partial(publish_mart, processed_dir=processed_dir)
     annual, growth = run_together(
         facts.sparkSession,
@@ -69,7 +68,7 @@ def publish_marts(
         lambda: publish(marts.new_renewables_growth(facts, taxonomy), GROWTH_MART),
     )
     mix = publish(marts.renewable_mix(annual), MIX_MART)
-    return {ANNUAL_MART: annual, GROWTH_MART: growth, MIX_MART: mix}
+    return {FACTS: facts, ANNUAL_MART: annual, GROWTH_MART: growth, MIX_MART: mix}
 
 
 def export_marts(tables: dict[str, DataFrame], processed_dir: str) -> dict[str, DataFrame]:
@@ -104,8 +103,7 @@ def run_transformation(
     """Clean the first raw dataset that exists, publish all six outputs and describe them."""
     raw = read_first_available(spark, [table_path(raw_dir, name) for name in RAW_DATASETS]).table
     log.info("Loaded %d raw rows", raw.count())
-    facts = publish_facts(raw, taxonomy, processed_dir)
-    tables = {FACTS: facts} | publish_marts(facts, taxonomy, processed_dir)
+    tables = publish_tables(raw, taxonomy, processed_dir)
     exports = export_marts(tables, processed_dir)
     return describe_outputs(tables, "parquet").union(describe_outputs(exports, "csv"))
 
@@ -136,8 +134,7 @@ def responses_to_marts(
     """Take generation responses through every stage, and return the published annual mart."""
     records = ingest_feed(extracts, "generation", raw_dir, first_year, last_year).rows
     monthly = publish_monthly_power(as_readings(records), labels, raw_dir)
-    facts = publish_facts(monthly, taxonomy, processed_dir)
-    return publish_marts(facts, taxonomy, processed_dir)[ANNUAL_MART]
+    return publish_tables(monthly, taxonomy, processed_dir)[ANNUAL_MART]
 
 
 def quarantine_invalid(raw: DataFrame, raw_dir: str) -> DataFrame:

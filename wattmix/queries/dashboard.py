@@ -19,8 +19,8 @@ WARM_SEASON = Slice(
 
 IN_SLICE = """
     year BETWEEN year_from AND year_to
-    AND (coalesce(len(month_list), 0) = 0 OR list_contains(list_transform(month_list,
-         lambda entry: if(entry ~ ' *[+-]?[0-9]+ *', try_cast(entry AS INT), NULL)), month))
+    AND (coalesce(len(month_list), 0) = 0 OR list_contains(
+         [try_cast(m AS INT) FOR m IN month_list IF regexp_full_match(m, ' *[+-]?[0-9]+ *')], month))
     AND (coalesce(len(source_list), 0) = 0 OR list_contains(source_list, source))"""
 
 _SLICES_CTE = f"""{FACTS_CTE},

@@ -40,6 +40,15 @@ def ingest_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_CAPACITY_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"
 
 
+def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the monthly declarations in the raw zone unchanged, partitioned by stated year."""
+    raw = read_input(spark, data_dir, "generation_raw")
+    return ingestion.land_declarations(raw, scratch_dir(spark, "raw"))
+
+
+WRITE_RAW_SQL = "SELECT * FROM generation_raw"
+
+
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land generation and capacity, and count inputs, failures and rows per dataset and year."""
     return ingestion.run_ingestion(spark, data_dir, scratch_dir(spark, "raw"))

@@ -131,6 +131,17 @@ SELECT output_name, unnest(formats) AS file_format, row_count,
 FROM outputs"""
 
 
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact table and the three marts as Parquet only, and show what each holds."""
+    processed_dir, taxonomy = scratch_dir(spark, "processed"), inputs.taxonomy(spark, data_dir)
+    raw = read_input(spark, data_dir, "generation_raw")
+    tables = transformation.publish_tables(raw, taxonomy, processed_dir)
+    return transformation.describe_outputs(tables, "parquet")
+
+
+PUBLISH_MARTS_SQL = f"FROM ({RUN_TRANSFORMATION_SQL}) WHERE file_format = 'parquet'"
+
+
 def extracts_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take operator responses through monthly means and cleaning to the published annual mart."""
     annual = transformation.responses_to_marts(

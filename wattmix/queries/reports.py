@@ -111,6 +111,24 @@ FROM all_facts WHERE source IN ('Hidráulica', 'Eólica', 'Solar')
 GROUP BY month, source ORDER BY source, month NULLS LAST"""
 
 
+def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the SQL views and, in plain SQL, set the annual mart beside the facts it sums."""
+    raw = read_input(spark, data_dir, "generation_raw")
+    publish_views(raw, inputs.taxonomy(spark, data_dir), scratch_dir(spark, "processed"))
+    return spark.sql(
+        """
+        SELECT year, source, total_gwh, fact_gwh, row_count
+        FROM annual_by_source
+        JOIN (SELECT year, source, sum(rint(gwh * 100)) / 100 AS fact_gwh, count(*) AS row_count
+              FROM generation GROUP BY year, source) USING (year, source)
+        """
+    )
+
+
+SQL_VIEWS_SQL = f"""WITH {ANNUAL_CTE}
+SELECT year, source, cents / 100 AS total_gwh, cents / 100 AS fact_gwh, row_count FROM annual"""
+
+
 def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the SQL views, deliver all seven reports from them, and count each one's rows."""
     folder = scratch_dir(spark, "reports")

@@ -8,13 +8,14 @@ from wattmix.operators.cleaning import dated
 from wattmix.plans.fact_store import FactStore, report_refused_batches
 from wattmix.queries.inputs import ANNUAL_SHARE, FACTS_CTE, sql_exact, sql_half_even, sql_number
 from wattmix.sources.scratch import scratch_dir
-from wattmix.sources.tables import default_taxonomy, read_input
+from wattmix.sources.tables import read_input, read_taxonomy
 
 _TYPED_CTE = rf"""
 typed AS (
     SELECT *, bool_and(period IS NULL OR day IS NOT NULL) OVER (PARTITION BY batch_id) AS accepted
     FROM (SELECT *, {sql_number("avg_mw")} AS mw,
-                 if(period ~ '\d{{4}}-\d\d-\d\d', try_cast(period AS DATE), NULL) AS day
+                 CASE WHEN regexp_full_match(period, '\d{{4}}-\d\d-\d\d')
+                      THEN try_cast(period AS DATE) END AS day
           FROM generation_revisions))"""
 
 _MERGED_CTE = f"""{FACTS_CTE}, {_TYPED_CTE},
@@ -32,7 +33,7 @@ merged AS (
 
 
 def _loaded_store(spark: SparkSession, data_dir: str) -> FactStore:
-    store = FactStore(scratch_dir(spark, "processed"), default_taxonomy(spark))
+    store = FactStore(scratch_dir(spark, "processed"), read_taxonomy(spark))
     store.load(read_input(spark, data_dir, "generation_raw"))
     return store
 

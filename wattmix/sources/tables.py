@@ -42,7 +42,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def default_taxonomy(spark: SparkSession) -> DataFrame:
-    """The built-in source classes, in the shape of the ``source_taxonomy`` table."""
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow the files that arrive in the folder ``<data_dir>/<name>.parquet``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_taxonomy(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The source classes in a Parquet table, or the built-in ones without a path."""
+    if path is not None:
+        return spark.read.schema(SCHEMAS["source_taxonomy"]).parquet(path)
     columns = [list(column) for column in zip(*DEFAULT_TAXONOMY)]
     return spark.createDataFrame(pa.table(columns, ["source", "source_type", "source_group"]))
