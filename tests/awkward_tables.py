@@ -88,7 +88,8 @@ def _messages(rng: random.Random, meters: int) -> list[tuple]:
                 continue
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2, 3])):
                 value = 0.0 if idle_from <= instant < idle_until else rng.choice(METER_VALUES)
-                messages.append((meter, instant, value, instant + timedelta(hours=rng.choice(delays))))
+                received_at = instant + timedelta(hours=rng.choice(delays))
+                messages.append((meter, instant, value, received_at))
     rng.shuffle(messages)
     return [(number, *message) for number, message in enumerate(messages)]
 
@@ -114,7 +115,7 @@ def _record(rng: random.Random, year: int) -> dict:
     instants = [f"{year}-01-01T0{hour}:00:00" for hour in range(3)] * 3
     instants += [f"{year + 1}-01-01 00:00:00", f"{year}-02-30T00:00:00", f"{year}-01-01", None]
     instants += [f"{year}-01-01T00:00:00Z", SKIPPED_HOUR.isoformat()]
-    numbers = [0, 0.25, 1.5, 12, "7.25", 1e2, -3, "1,5", "n/d", "NaN", "", None, True, [1]]
+    numbers = [0, 0.25, 1.5, 12, "7.25", 1e2, -3, "1,5", "+7", "NaN", "", None, True, [1]]
     fields = {
         "din_instante": rng.choice(instants),
         "nom_subsistema": rng.choice(SUBSYSTEMS),

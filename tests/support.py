@@ -34,7 +34,7 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 
 def declarations(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """``generation_raw`` from (plant_id, period, source, avg_mw), all in one subsystem."""
-    full = [(plant, day, None, None, None, source, "Sul", str(mw)) for plant, day, source, mw in rows]
+    full = [(plant, day, *[None] * 3, source, "Sul", str(mw)) for plant, day, source, mw in rows]
     return table(spark, "generation_raw", full)
 
 
@@ -73,7 +73,9 @@ def _same_value(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], in_order: bool = False) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: list[tuple], in_order: bool = False
+) -> None:
     """Assert that a result has exactly these rows, up to floating-point noise."""
     found = rows_of(actual, in_order)
     wanted = expected if in_order else sorted(expected, key=_sort_key)

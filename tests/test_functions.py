@@ -22,16 +22,15 @@ def test_numbers_allow_sign_point_exponent_and_outer_spaces_only(spark):
 
 def test_dates_must_be_real_and_written_exactly(spark):
     iso = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02", "2024-02-29T00", "0000-01-01"]
-    assert evaluate(spark, "string", parsing.parse_iso_date("x"), iso) == [date(2024, 2, 29)] + [
-        None
-    ] * 5
+    parsed = evaluate(spark, "string", parsing.parse_iso_date("x"), iso)
+    assert parsed == [date(2024, 2, 29), *[None] * 5]
     day_first = ["01/02/2024", "31/02/2024", "1/2/2024"]
     parsed = evaluate(spark, "string", parsing.parse_day_first_date("x"), day_first)
     assert parsed == [date(2024, 2, 1), None, None]
 
 
 def test_labels_fold_across_case_spaces_and_unicode_forms(spark):
-    labels = [" EÓLICA ", "Eólica", "eolica"]
+    labels = [" EÓLICA ", "Eo\u0301lica", "eolica"]
     assert evaluate(spark, "string", parsing.fold_label("x"), labels) == ["eolica"] * 3
 
 

@@ -24,7 +24,8 @@ def test_a_table_stays_untouched_when_all_its_inputs_fail(spark, tmp_path):
     landing = ingestion.ingest_feed(responses(spark, "<html>", ""), "generation", str(tmp_path))
     assert before and data_files(tmp_path / "generation_records.parquet") == before
     assert rows_of(landing.account()) == [("generation", 2020, 2, 2, 0)]
-    assert_rows(landing.failed.select("body", "reason"), [("<html>", "not_json"), ("", "empty_body")])
+    failed = landing.failed.select("body", "reason")
+    assert_rows(failed, [("<html>", "not_json"), ("", "empty_body")])
 
 
 def test_one_dataset_failing_does_not_stop_the_other(spark, awkward_dir, tmp_path):

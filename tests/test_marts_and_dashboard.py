@@ -75,7 +75,8 @@ def test_growth_mart_counts_rows_rather_than_months(spark, taxonomy):
 
 
 def test_annual_growth_bridges_gaps_and_keeps_zero_bases(annual):
-    growth = {(row.year, row.source): row.yoy_pct for row in report("annual_growth", annual).collect()}
+    rows = report("annual_growth", annual).collect()
+    growth = {(row.year, row.source): row.yoy_pct for row in rows}
     assert len(growth) == 12
     assert (growth[2021, SOLAR], growth[2021, HYDRO], growth[2023, WIND]) == (None, -16.7, 100.0)
 

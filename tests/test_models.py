@@ -57,7 +57,8 @@ def test_plant_forecasts_beat_the_mean_without_seeing_the_test_year(spark, small
     facts = inputs.facts(spark, small_dir)
     result = forecast_plants(facts, 2024).toPandas()
     scale = result.baseline_mw.where(result.baseline_mw > 0)
-    assert (errors(result, "forecast_mw") / scale).sum() < (errors(result, "baseline_mw") / scale).sum()
+    gain = errors(result, "baseline_mw") - errors(result, "forecast_mw")
+    assert (gain / scale).sum() > 0
     altered = forecast_plants(tripled_from(facts, "year >= 2024", "avg_mw"), 2024).toPandas()
     assert sorted(altered.forecast_mw) == sorted(result.forecast_mw)
 
@@ -82,7 +83,9 @@ def test_rain_explains_hydro_without_later_power_or_later_rain(spark, small_dir)
 
     later_rain = tripled_from(rain, "year(period) >= 2024", "rain_mm")
     altered = predict_hydro(tripled_from(facts, "year >= 2023", "avg_mw"), later_rain, 2023)
-    before, after = (p.where("year(period) = 2023").drop("actual_mw") for p in (predictions, altered))
+    before, after = (
+        one.where("year(period) = 2023").drop("actual_mw") for one in (predictions, altered)
+    )
     assert_rows(after, rows_of(before))
 
 
@@ -137,7 +140,7 @@ def test_a_plants_own_labels_take_no_part_in_its_prediction(spark):
         for unit in range(2)
         for hour in range(48)
     ]
-    rows += [(90 + unit, 9, at(hour), "Sul", THERMAL, 4.0) for unit in range(2) for hour in range(48)]
+    rows += [(unit, 9, at(hour), "Sul", THERMAL, 4.0) for unit in (90, 91) for hour in range(48)]
     labels = table(spark, "plant_type_labels", [(name, name) for name in (SOLAR, WIND, THERMAL)])
     found = infer_sources(table(spark, READING_SCHEMA, rows), labels).drop("unit_id")
     assert set(rows_of(found)) == {(SOLAR, SOLAR), (WIND, WIND), (None, SOLAR), (THERMAL, WIND)}
@@ -237,7 +240,7 @@ def test_planted_meter_faults_are_found_and_ordinary_behaviour_is_not(spark):
     rows += [(8, 8, at(0), None, None, 1.0), (9, 9, at(0), None, None, 0.0)]
     labels = table(spark, "plant_type_labels", [("HÍDRICA", HYDRO)])
     faults = detect_faults(table(spark, READING_SCHEMA, rows), labels).orderBy("unit_id").collect()
-    assert [(row.unit_id, row.fault) for row in faults] == [(0, "spike"), (1, "frozen"), (2, "drift")]
+    assert [row[:2] for row in faults] == [(0, "spike"), (1, "frozen"), (2, "drift")]
     spike, frozen, drift = faults
     assert (spike.started_at, frozen.started_at, frozen.readings) == (at(700), at(160), 20)
     assert drift.ended_at - drift.started_at > timedelta(weeks=8)

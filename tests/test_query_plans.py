@@ -10,7 +10,7 @@ from wattmix.operators.cleaning import clean_and_enrich
 from wattmix.operators.slicing import Slice
 from wattmix.plans.transformation import publish_facts
 from wattmix.queries.catalog import QUERIES
-from wattmix.sources.tables import read_input
+from wattmix.sources.tables import read_input, read_taxonomy
 
 
 def final_plan(result) -> str:
@@ -54,11 +54,12 @@ def test_the_large_table_is_scanned_once_and_only_for_needed_columns(
 
 
 def test_top_plants_are_cut_down_before_the_shuffle(session, small_dir):
-    assert re.search("WindowGroupLimit .*Partial", final_plan(QUERIES["top_plants"](session, small_dir)))
+    plan = final_plan(QUERIES["top_plants"](session, small_dir))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 def test_a_slice_prunes_years_and_pushes_sources_into_the_scan(session, small_dir, tmp_path):
-    raw, taxonomy = (read_input(session, small_dir, n) for n in ("generation_raw", "source_taxonomy"))
+    raw, taxonomy = read_input(session, small_dir, "generation_raw"), read_taxonomy(session)
     facts = publish_facts(raw, taxonomy, str(tmp_path))
     plan = final_plan(Slice(2020, 2021, ["1", "02"], ["Solar", "Nuclear"]).apply(facts))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2020", plan)

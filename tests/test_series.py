@@ -47,7 +47,8 @@ def test_upstream_totals_on_long_rivers_hubs_and_loops(spark, monkeypatch):
     links = {plant: plant + 1 for plant in range(70)} | {70: 9999}
     links |= {100 + place: 100 + (place + 1) % 19 for place in range(19)}
     links |= {120 + place: 120 + (place + 1) % 8 for place in range(8)}
-    links |= {plant: rng.choice([plant - 1, rng.randrange(100, plant)]) for plant in range(128, 300)}
+    for plant in range(128, 300):
+        links[plant] = rng.choice([plant - 1, rng.randrange(100, plant)])
     links |= {plant: rng.choice([35, None, rng.randrange(300, 400)]) for plant in range(300, 400)}
     ids = dict(zip(links, rng.sample(range(-500, 500), len(links)))) | {9999: 9999, None: None}
 

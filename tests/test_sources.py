@@ -10,7 +10,7 @@ from wattmix.sources import storage
 from wattmix.sources.csv_export import export_csv, read_export
 from wattmix.sources.datasets import MEASURE_COLUMNS, read_dataset, read_first_available
 from wattmix.sources.register_files import ENCODING, HEADER, register_lines
-from wattmix.sources.responses import judge_responses
+from wattmix.sources.responses import screen_responses
 from wattmix.sources.scratch import CHECKPOINT_SETTING, scratch_dir
 
 
@@ -30,7 +30,7 @@ def test_only_one_whole_array_of_objects_is_a_good_response(spark):
         "\n": "empty_body",
     }
     responses = table(spark, "http_status int, body string", [(200, body) for body in reasons])
-    assert dict(judge_responses(responses).select("body", "reason").collect()) == reasons
+    assert dict(screen_responses(responses).select("body", "reason").collect()) == reasons
 
 
 def test_register_lines_are_padded_skipped_and_typed(spark):
@@ -49,7 +49,7 @@ def test_register_lines_are_padded_skipped_and_typed(spark):
 
 def test_an_export_is_one_sorted_file_that_reads_back_unchanged(spark, tmp_path):
     schema, path = "place int, label string, value double", tmp_path / "mart.csv"
-    labels = ["Eólica", "Eólica", 'a,"b"', " padded ", "", None, "two\r\nlines", "\\", '""', " "]
+    labels = ["Eólica", "Eo\u0301lica", 'a,"b"', " padded ", "", None, "a\r\nb", "\\", '""', " "]
     rows = [(place, label, place / 3 * 1e7 or None) for place, label in enumerate(labels)]
     export_csv(table(spark, schema, [(99, "stale", 1.0)]), str(path), ["place"])
     export_csv(table(spark, schema, rows[::-1]), str(path), ["place"])

@@ -20,7 +20,9 @@ class Inbox:
     """A folder that a test drops rows into, and the stream that follows it."""
 
     def __init__(self, spark, data_dir: Path, name: str):
-        self._name, self._folder, self._numbers = name, data_dir / f"{name}.parquet", itertools.count()
+        self._name = name
+        self._numbers = itertools.count()
+        self._folder = data_dir / f"{name}.parquet"
         self._folder.mkdir()
         self.stream = stream_input(spark, str(data_dir), name)
 
@@ -66,18 +68,18 @@ def catch_up_after_stop(writers):
 
 def test_late_corrections_replace_or_remove_daily_energy(spark, meters, out):
     job = meter_totals.maintain_daily_generation(meters.stream, out)
-    meters.deliver(*[message(n, 1, hour, 9.0) for n, hour in enumerate([0, 1, 200, 400])])
+    meters.deliver(*[message(n, 1, hour, 9.0) for n, hour in enumerate([0, 1, 1000, 2000])])
     catch_up(job)
-    settled_week = Path(out, "daily_generation.parquet", "week=2024-01-15")
-    untouched = data_files(settled_week)
+    settled_month = Path(out, "daily_generation.parquet", "month=2024-03-01")
+    untouched = data_files(settled_month)
 
-    meters.deliver(message(10, 1, 0, 2.0, delay=5000), message(11, 1, 200, -1.0, delay=5000))
+    meters.deliver(message(10, 1, 0, 2.0, delay=5000), message(11, 1, 1000, -1.0, delay=5000))
     catch_up_after_stop(job)
     assert_rows(
         meter_totals.read_totals(spark, out, meter_totals.DAILY_GENERATION),
-        [(1, date(2024, 1, 1), 11.0, 2, 9.0), (1, date(2024, 1, 17), 9.0, 1, 9.0)],
+        [(1, date(2024, 1, 1), 11.0, 2, 9.0), (1, date(2024, 3, 24), 9.0, 1, 9.0)],
     )
-    assert untouched and data_files(settled_week) == untouched
+    assert untouched and data_files(settled_month) == untouched
 
 
 def test_a_first_report_counts_even_if_its_correction_came_earlier(spark, meters, taxonomy, out):
@@ -150,7 +152,7 @@ def test_a_message_alerts_once_however_far_apart_its_copies_come(spark, meters,
 def test_old_declarations_still_reach_the_facts_and_the_mart(spark, taxonomy, tmp_path, out):
     inbox = Inbox(spark, tmp_path, "generation_raw")
     facts, mart = annual_mart.maintain_annual_mart(inbox.stream, taxonomy, out)
-    old, new = ((1, date(year, 1, 1), None, None, None, SOLAR, None, "100") for year in (1990, 2024))
+    old, new = ((1, date(year, 1, 1), *[None] * 3, SOLAR, None, "100") for year in (1990, 2024))
     inbox.deliver(new)
     catch_up([facts, mart])
     inbox.deliver(old, new)

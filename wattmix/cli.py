@@ -156,7 +156,9 @@ def compact(spark: SparkSession, data_dir: str, store_dir: str) -> None:
     ReadingStore(spark, store_dir).upsert(read_input(spark, data_dir, _METERS))
 
 
-def stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, *, every: str | None) -> None:
+def stream(
+    spark: SparkSession, job: str, data_dir: str, out_dir: str, *, every: str | None
+) -> None:
     """Run a streaming job on the files that arrive in its tables' folders."""
     build, streamed, fixed = STREAM_JOBS[job]
     writers = build(

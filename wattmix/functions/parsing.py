@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattmix.functions.arithmetic import as_column, is_finite
 
 _NUMBER = r" *[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _YEAR = r"(?!0000)\d{4}"
 _DATE = _YEAR + r"-\d\d-\d\d"
 
@@ -29,10 +30,19 @@ def is_number_text(text: Column | str) -> Column:
     return _matches(text, _NUMBER)
 
 
-def parse_number(text: Column | str) -> Column:
-    """A finite number."""
+def _finite_number(text: Column | str, pattern: str) -> Column:
     value = as_column(text).try_cast("double")
-    return F.when(is_number_text(text) & is_finite(value), value + 0.0)
+    return F.when(_matches(text, pattern) & is_finite(value), value + 0.0)
+
+
+def parse_number(text: Column | str) -> Column:
+    """A finite number, written as ``is_number_text`` allows."""
+    return _finite_number(text, _NUMBER)
+
+
+def parse_json_number(text: Column | str) -> Column:
+    """A finite number, written as JSON allows."""
+    return _finite_number(text, _JSON_NUMBER)
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -63,7 +73,9 @@ def parse_instant(text: Column | str) -> Column:
 
 def fold_label(label: Column | str) -> Column:
     """A label without outer spaces, capitals or accents, whether composed or combining."""
-    decomposed = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0x2000)}
-    bases = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
-    plain = F.translate(F.lower(F.trim(label)), "".join(bases), "".join(bases.values()))
+    # Spark can't decompose letters, so those of the alphabetic scripts are mapped to their base.
+    letters = filter(str.isalpha, map(chr, range(0x2200)))
+    bases = {letter: unicodedata.normalize("NFD", letter.lower())[0] for letter in letters}
+    changed = {letter: base for letter, base in bases.items() if letter != base}
+    plain = F.translate(F.trim(label), "".join(changed), "".join(changed.values()))
     return F.regexp_replace(plain, r"\p{M}", "")

@@ -33,7 +33,7 @@ def assign_clusters(profiles: DataFrame, clusters: int = 6, starts: int = 4) ->
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    estimator = partial(KMeans, k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3)
+    estimator = partial(KMeans, k=clusters, predictionCol="cluster_id", maxIter=100, tol=0.01)
     fits = [partial(estimator(seed=seed).fit, points) for seed in range(starts)]
     models = run_together(profiles.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

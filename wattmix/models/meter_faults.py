@@ -1,4 +1,4 @@
-"""Meter faults, judged against what each unit's own history shows to be normal.
+"""Meter faults, measured against what each unit's own history shows to be normal.
 
 - A spike is a reading far above both its neighbours and the unit's usual range for that hour.
 - A frozen meter repeats one value for longer than the unit would by chance. Zero is an outage and
@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 500
 _MIN_READINGS_PER_HOUR = 5
 
 _SPIKE_FACTOR = 3.0
-_SPIKE_MIN_SHARE_OF_PEAK = 0.1
+_SPIKE_MIN_SHARE_OF_PEAK = 0.02
 
 _FROZEN_MIN_READINGS = 6
 _FROZEN_MAX_CHANCE = 1e-7
@@ -45,40 +45,49 @@ def _fault(kind: str, start: str, end: str, count: Column, seen: str, normal: st
 
 
 def _with_neighbours(readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each reading's larger neighbour within its week, and whether it repeats the last."""
-    in_week = Window.partitionBy("unit_id", week_start(INSTANT)).orderBy(INSTANT)
-    before, after = F.lag("mw").over(in_week), F.lead("mw").over(in_week)
-    return readings.join(labels, "nom_tipousina", "left").select(
-        "unit_id",
-        INSTANT,
-        "mw",
-        "source",
-        "subsystem",
-        F.greatest(before, after).alias("neighbour"),
-        (F.col("mw") == before).alias("repeats"),
+    """Compare each reading with the one before and the one after it within its week.
+
+    ``held`` is the value of readings that may be part of a frozen stretch, 0 for the reading that
+    ends one, and null for the great rest, which the search for stretches can skip.
+    """
+    in_week = Window.partitionBy("unit_id", "monday").orderBy(INSTANT)
+    mw, before, after = F.col("mw"), F.lag("mw").over(in_week), F.lead("mw").over(in_week)
+    stands_alone = ((mw != before) & (mw != after)).eqNullSafe(True)
+    follows_a_change = before != F.lag("mw", 2).over(in_week)
+    return (
+        readings.join(labels, "nom_tipousina", "left")
+        .withColumn("monday", week_start(INSTANT))
+        .select(
+            *["unit_id", INSTANT, "monday", "mw", "source", "subsystem"],
+            F.greatest(before, after).alias("neighbour"),
+            (mw == before).alias("repeats"),
+            F.when(~stands_alone, mw).when(follows_a_change, None).otherwise(0.0).alias("held"),
+        )
     )
 
 
 def _hourly_norms(producing: DataFrame) -> DataFrame:
     """Per unit and hour of day, the ``usual`` and ``high`` output while producing.
 
-    Each row also has the unit's ``peak``, the highest ``high``, and its chance of a repeat.
+    Both come from logarithms, which rare spikes hardly move. Each row also has the unit's
+    ``peak``, its highest ``high``, and its chance of repeating a value.
     """
-    unit, quantiles = Window.partitionBy("unit_id"), F.col("quantiles")
-    high = F.when(F.col("count") >= _MIN_READINGS_PER_HOUR, quantiles[1])
-    peak = F.max(high).over(unit)
+    unit, level = Window.partitionBy("unit_id"), F.log("mw")
+    peak = F.max("high").over(unit)
+    high = F.exp(F.avg(level) + F.stddev_pop(level))
     return (
         producing.groupBy("unit_id", F.hour(INSTANT).alias("hour"))
         .agg(
-            F.percentile_approx("mw", [0.5, 0.8], _QUANTILE_ACCURACY).alias("quantiles"),
+            F.exp(F.avg(level)).alias("usual"),
+            F.when(F.count("*") >= _MIN_READINGS_PER_HOUR, high).alias("high"),
             F.count("*").alias("count"),
             F.count_if("repeats").alias("repeats"),
         )
         .select(
             "unit_id",
             "hour",
-            F.least(quantiles[0], peak).alias("usual"),
-            F.coalesce(high, peak).alias("high"),
+            F.least("usual", peak).alias("usual"),
+            F.coalesce("high", peak).alias("high"),
             peak.alias("peak"),
             (F.sum("repeats").over(unit) / F.sum("count").over(unit)).alias("repeat_chance"),
         )
@@ -94,22 +103,27 @@ def _is_spike() -> Column:
 
 def _unit_weeks(scored: DataFrame) -> DataFrame:
     """Each unit's weeks without their spikes; ``level`` is the log of output over usual output."""
-    week = (F.unix_date(week_start(INSTANT)) + 3) / 7
+    figures = {
+        "first_at": (F.min, INSTANT),
+        "last_at": (F.max, INSTANT),
+        "count": (F.sum, F.lit(1)),
+        "mwh": (F.sum, "mw"),
+        "usual_mwh": (F.sum, "usual"),
+        "max_mw": (F.max, "mw"),
+        "repeat_chance": (F.max, "repeat_chance"),
+    }
+    labels = ["source", "subsystem"]
+    commonest = F.max(F.struct("count", *labels))
     return (
         scored.where(~_is_spike())
-        .groupBy("unit_id", week.cast("int").alias("week"))
+        .groupBy("unit_id", "monday", *labels)
+        .agg(*[combine(column).alias(name) for name, (combine, column) in figures.items()])
+        .groupBy("unit_id", F.floor(F.unix_date("monday") / 7).alias("week"))
         .agg(
-            F.mode("source", deterministic=True).alias("source"),
-            F.mode("subsystem", deterministic=True).alias("subsystem"),
-            F.min(INSTANT).alias("first_at"),
-            F.max(INSTANT).alias("last_at"),
-            F.count("*").alias("count"),
-            F.avg("mw").alias("mean_mw"),
-            F.max("mw").alias("max_mw"),
-            F.avg("usual").alias("usual"),
-            F.max("repeat_chance").alias("repeat_chance"),
+            *[commonest[name].alias(name) for name in labels],
+            *[combine(name).alias(name) for name, (combine, _) in figures.items()],
         )
-        .withColumn("level", F.log(F.col("mean_mw") / F.col("usual")))
+        .withColumn("level", F.log(F.col("mwh") / F.col("usual_mwh")))
     )
 
 
@@ -118,7 +132,7 @@ def _frozen(readings: DataFrame, units: DataFrame) -> DataFrame:
     never_moves = F.col("repeat_chance") > 0.98
     improbable = (F.col("state") < F.col("full_output")) & (by_chance < _FROZEN_MAX_CHANCE)
     return (
-        find_runs(readings, F.col("mw"), _FROZEN_MIN_READINGS)
+        find_runs(readings.dropna(subset="held"), F.col("held"), _FROZEN_MIN_READINGS)
         .join(units, "unit_id")
         .where((F.col("state") > 0) & (improbable | never_moves))
         .select(_fault("frozen", "started_at", "ended_at", F.col("length"), "state", "usual"))
@@ -156,7 +170,7 @@ def _drifting(weeks: DataFrame) -> DataFrame:
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("count").alias("count"),
-            F.max_by("mean_mw", "week").alias("last_mw"),
+            F.max_by(F.col("mwh") / F.col("count"), "week").alias("last_mw"),
             F.exp(F.max_by(offset, "week") - F.min_by(offset, "week")).alias("gain"),
         )
         .withColumn("undrifted_mw", F.col("last_mw") / F.col("gain"))
@@ -175,11 +189,12 @@ def detect_faults(readings: DataFrame, labels: DataFrame) -> DataFrame:
     scored = producing.withColumn("hour", F.hour(INSTANT)).join(norms, ["unit_id", "hour"])
     weeks = materialize(_unit_weeks(scored), "unit-weeks")
     units = weeks.groupBy("unit_id").agg(
-        F.mode("source", deterministic=True).alias("source"),
+        F.max_by("source", F.struct("count", "week")).alias("source"),
         F.max("max_mw").alias("full_output"),
-        F.avg("usual").alias("usual"),
+        (F.sum("usual_mwh") / F.sum("count")).alias("usual"),
         F.max("repeat_chance").alias("repeat_chance"),
     )
+    units = materialize(units, "units")
     spikes = scored.where(_is_spike()).select(
         _fault("spike", INSTANT, INSTANT, F.lit(1), "mw", "usual")
     )

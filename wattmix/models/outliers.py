@@ -1,8 +1,8 @@
 """Repeated three-sigma clipping of each plant's monthly power.
 
-Clipping always leaves an interval of values, so a plant's state is just its two bounds. Ordinary
-plants are clipped to the end inside a task. Plants with too many facts to gather are clipped by
-repeated aggregates instead, with the same result.
+Facts are first tallied by value, and a plant's tallies are clipped to the end inside a task. Plants
+with too many distinct values to gather get the same result from repeated aggregates: clipping
+always leaves an interval, so their state is just its two bounds.
 """
 
 from collections.abc import Iterator
@@ -27,20 +27,24 @@ _SIGMAS = 3 * (1 + 1e-10)
 
 
 def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clip all plants of a batch at once, as consecutive segments of flat arrays."""
     for batch in batches:
-        values = batch["values"].flatten().to_numpy()
-        sizes = batch["values"].value_lengths().to_numpy().astype(np.int64)
-        kept, rounds = sizes, np.zeros(len(sizes), dtype=np.int32)
+        values, copies = (field.to_numpy() for field in batch["tallies"].flatten().flatten())
+        lengths = batch["tallies"].value_lengths().to_numpy()
+        sizes = np.add.reduceat(copies, np.cumsum(lengths) - lengths)
+        rounds = np.zeros(len(lengths), dtype=np.int32)
         while True:
-            starts = np.cumsum(kept) - kept
-            means = np.add.reduceat(values, starts) / kept
-            squares = (values - np.repeat(means, kept)) ** 2
-            variances = np.add.reduceat(squares, starts) / np.maximum(kept - 1, 1)
-            outlying = squares > np.repeat(variances * _SIGMAS**2, kept)
+            starts = np.cumsum(lengths) - lengths
+            kept = np.add.reduceat(copies, starts)
+            means = np.add.reduceat(values * copies, starts) / kept
+            squares = (values - np.repeat(means, lengths)) ** 2
+            variances = np.add.reduceat(squares * copies, starts) / np.maximum(kept - 1, 1)
+            outlying = squares > np.repeat(variances * _SIGMAS**2, lengths)
             if not outlying.any():
                 break
-            removed = np.add.reduceat(outlying, starts, dtype=np.int64)
-            values, kept, rounds = values[~outlying], kept - removed, rounds + (removed > 0)
+            removed = np.add.reduceat(outlying, starts, dtype=np.int32)
+            values, copies = values[~outlying], copies[~outlying]
+            lengths, rounds = lengths - removed, rounds + (removed > 0)
         yield pa.record_batch(
             {
                 "plant_id": batch["plant_id"],
@@ -54,9 +58,9 @@ def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _clip_in_tasks(values: DataFrame) -> DataFrame:
-    gathered = values.groupBy("plant_id").agg(F.collect_list("avg_mw").alias("values"))
-    return gathered.mapInArrow(_clip_batches, SUMMARY_SCHEMA)
+def _clip_in_tasks(tallies: DataFrame) -> DataFrame:
+    gathered = F.collect_list(F.struct("avg_mw", "count")).alias("tallies")
+    return tallies.groupBy("plant_id").agg(gathered).mapInArrow(_clip_batches, SUMMARY_SCHEMA)
 
 
 def _clip_by_aggregates(values: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -84,17 +88,22 @@ def _clip_by_aggregates(values: DataFrame, sizes: DataFrame) -> DataFrame:
             return plants.drop("size", "low", "high")
 
 
-def clip_outliers(facts: DataFrame, gather_up_to: int = 10_000) -> DataFrame:
+def clip_outliers(facts: DataFrame, gather_up_to: int = 100_000) -> DataFrame:
     """Per plant, remove values over three sample deviations from the mean until none is left.
 
     Returns what each plant keeps, as in ``SUMMARY_SCHEMA``.
     """
     values = dated(facts).select("plant_id", "avg_mw")
-    sizes = values.groupBy("plant_id").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > gather_up_to), "plant-sizes")
+    tallies = materialize(values.groupBy(values.columns).count(), "tallies")
+    large = (
+        tallies.groupBy("plant_id")
+        .agg(F.sum("count").alias("size"), F.count("*").alias("distinct_values"))
+        .where(F.col("distinct_values") > gather_up_to)
+    )
     if large.isEmpty():
-        return _clip_in_tasks(values)
-    ordinary = values.join(large, "plant_id", "left_anti")
+        return _clip_in_tasks(tallies)
+    large = materialize(large, "plant-sizes")
+    ordinary = tallies.join(large, "plant_id", "left_anti")
     return _clip_in_tasks(ordinary).unionByName(_clip_by_aggregates(values, large))
 
 

@@ -30,8 +30,9 @@ def fit_indexes(power: np.ndarray, years_per_plant: np.ndarray) -> np.ndarray:
     while unsettled.any():
         weights = np.repeat(indexes, years_per_plant, axis=0) * (power > 0)
         weights /= weights.sum(axis=1, keepdims=True)
-        fitted = np.add.reduceat(year_totals * weights, starts)
-        coupling = np.add.reduceat((year_totals * weights)[:, :, None] * weights[:, None, :], starts)
+        fitted_power = year_totals * weights
+        fitted = np.add.reduceat(fitted_power, starts)
+        coupling = np.add.reduceat(fitted_power[:, :, None] * weights[:, None, :], starts)
         # The constant pins down the indexes' common scale, which the fit leaves free.
         curvature = np.eye(_MONTHS) - coupling / fitted[:, :, None] + 1 / _MONTHS
         misfit = month_totals / fitted - 1

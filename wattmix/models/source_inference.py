@@ -2,7 +2,7 @@
 
 Units are described by the shape of their typical day, whatever their size, and assigned to the
 source with the nearest mean description. The model consists of sums, so each plant gets one of its
-own by subtracting its units: no label of a plant takes part in judging it.
+own by subtracting its units: no label of a plant takes part in its prediction.
 """
 
 from pyspark.sql import DataFrame, Window

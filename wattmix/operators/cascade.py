@@ -17,7 +17,7 @@ from wattmix.vocabulary import HYDRO
 _STRETCH = 4096
 
 
-def _double(plants: DataFrame, span: int) -> DataFrame:
+def _double(plants: DataFrame) -> DataFrame:
     """Extend what each plant knows from ``span`` links in both directions to twice that.
 
     Upstream, it knows the ``plants``, ``kw`` and ``depth`` within reach, itself included.
@@ -36,7 +36,7 @@ def _double(plants: DataFrame, span: int) -> DataFrame:
     ahead = plants.select(
         F.col("plant_id").alias("target"), F.struct("jump", "lowest", "to_lowest").alias("ahead")
     )
-    lower_ahead = F.col("ahead.lowest") < F.col("lowest")
+    span, lower_ahead = F.col("span"), F.col("ahead.lowest") < F.col("lowest")
     return (
         plants.join(arriving, "plant_id", "left")
         # Plants at the end of their path look themselves up; null keys would all meet in one task.
@@ -54,6 +54,7 @@ def _double(plants: DataFrame, span: int) -> DataFrame:
                 ),
                 "reached": F.col("far_plants").isNotNull(),
                 "renamed": lower_ahead,
+                "span": span * 2,
             }
         )
         .drop("target", "ahead", "far_plants", "far_kw", "far_depth")
@@ -75,11 +76,12 @@ def _follow_links(register: DataFrame) -> tuple[DataFrame, bool]:
         link.alias("jump"),
         F.col("plant_id").alias("lowest"),
         F.lit(0).cast("bigint").alias("to_lowest"),
+        F.lit(1).cast("bigint").alias("span"),
     )
-    span, reached_before = 1, None
+    reached_before = None
     while True:
         progress = Observation()
-        doubled = _double(plants, span).observe(
+        doubled = _double(plants).observe(
             progress,
             F.count_if("reached").alias("reached"),
             F.count_if(F.col("reached") & F.col("renamed")).alias("renamed"),
@@ -88,7 +90,7 @@ def _follow_links(register: DataFrame) -> tuple[DataFrame, bool]:
         reached, renamed = progress.get["reached"], progress.get["renamed"]
         if reached == 0 or (reached == reached_before and renamed == 0):
             return plants, reached > 0
-        span, reached_before = span * 2, reached
+        reached_before = reached
 
 
 def _loop_totals(plants: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def sampling_rates(facts: DataFrame, base_rate: float = 0.05, min_rows: int = 100) -> DataFrame:
-    """Per year and source, the number of facts and the rate that draws about ``min_rows`` or more."""
+    """Per year and source, the number of facts and a rate that draws about ``min_rows`` or more."""
     rate = F.least(F.lit(1.0), F.greatest(F.lit(base_rate), min_rows / F.count("*")))
     strata = dated(facts).groupBy(STRATUM)
     return strata.agg(F.count("*").alias("row_count"), rate.alias("sample_rate"))

@@ -96,7 +96,9 @@ def _varies(value: Column) -> Column:
     return F.max(value) - F.min(value) > F.max(value) * 1e-13
 
 
-def rainfall_hydro_correlation(facts: DataFrame, rainfall: DataFrame, max_lag: int = 6) -> DataFrame:
+def rainfall_hydro_correlation(
+    facts: DataFrame, rainfall: DataFrame, max_lag: int = 6
+) -> DataFrame:
     """Pearson correlation of monthly hydro energy with the rain 0 to ``max_lag`` months earlier.
 
     It is null with fewer than three pairs or if either side is constant.

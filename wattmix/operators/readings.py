@@ -8,12 +8,13 @@ plant over all tasks and collapses copies before the shuffle.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import exact_mean, exact_sum, is_usable
 from wattmix.functions.dates import hours, month_start
 from wattmix.operators.cleaning import dated, located
+from wattmix.sources.scratch import materialize
 from wattmix.vocabulary import OTHER
 
 INSTANT = "din_instante"
@@ -39,13 +40,37 @@ def received_within(limit_hours: int) -> Column:
     return F.col("received_at") <= F.col(INSTANT) + hours(limit_hours)
 
 
+def is_late() -> Column:
+    """The column ``is_late``, from a message's ``received_at``."""
+    return (~received_within(LATE_AFTER_HOURS)).alias("is_late")
+
+
+def group_by_many(rows: DataFrame, key: list[str]) -> GroupedData:
+    """Group by a key with nearly as many values as there are rows; adds the column ``key_hash``.
+
+    Spark sorts such groups if it has to carry text, and sorts much faster when the first column
+    alone tells rows apart.
+    """
+    return rows.groupBy(F.hash(*key).alias("key_hash"), *key)
+
+
 def _one_per_instant(
     messages: DataFrame, feed: MeterFeed, pick: Callable[[str, str], Column]
 ) -> DataFrame:
     # With an aggregate per column, Spark prunes those that the caller doesn't use from the scan.
     key = [*feed.meter, INSTANT]
     picked = [pick(name, feed.message_id).alias(name) for name in messages.drop(*key).columns]
-    return messages.groupBy(key).agg(*picked)
+    return group_by_many(messages, key).agg(*picked).drop("key_hash")
+
+
+def revisited_keys(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of new rows that may be stored already, going by the key's last column, a time.
+
+    Most of a load is newer than anything stored. The rest is usually small enough to broadcast,
+    which spares the stored rows a shuffle.
+    """
+    not_newer = F.col(key[-1]) <= stored.agg(F.max(key[-1])).scalar()
+    return materialize(new.where(not_newer).select(key).distinct(), "revisited")
 
 
 def as_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
@@ -54,20 +79,14 @@ def as_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataF
     return messages.where(is_usable(feed.value)).withColumnsRenamed(names)
 
 
-def latest_messages(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
-    """The message with the highest id for each meter and instant, whatever its value."""
-    return _one_per_instant(messages, feed, F.max_by)
-
-
 def current_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
     """The readings after all corrections. An unusable correction removes the earlier value."""
-    return as_readings(latest_messages(messages, feed), feed)
+    return as_readings(_one_per_instant(messages, feed, F.max_by), feed)
 
 
 def first_reports(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
-    """The provisional readings: each instant's first message, if it was usable and not late."""
-    first = _one_per_instant(messages, feed, F.min_by)
-    return as_readings(first.where(received_within(LATE_AFTER_HOURS)), feed)
+    """The provisional readings: each instant's first message, if usable and not ``is_late``."""
+    return as_readings(_one_per_instant(messages, feed, F.min_by).where("NOT is_late"), feed)
 
 
 def add_source(readings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -111,15 +130,6 @@ def hourly_profile(readings: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def plant_days(readings: DataFrame) -> DataFrame:
-    """Each plant's energy per day, with every reading standing for one hour."""
-    return readings.groupBy("plant_id", F.col(INSTANT).cast("date").alias("day")).agg(
-        exact_sum("mw").alias("mwh"),
-        F.count("*").alias("readings"),
-        F.max("mw").alias("peak_unit_mw"),
-    )
-
-
 def reconcile_monthly(readings: DataFrame, facts: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Compare each metered plant month with its declarations.
 

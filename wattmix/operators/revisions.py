@@ -42,7 +42,7 @@ def coerce_types(revisions: DataFrame, refused: DataFrame) -> DataFrame:
     )
 
 
-def judge_revisions(revisions: DataFrame, refused: DataFrame) -> DataFrame:
+def screen_revisions(revisions: DataFrame, refused: DataFrame) -> DataFrame:
     """Add ``reason``: why a revision can't be applied, or null. Withdrawals need no measure."""
     reason = (
         F.when(~F.col("accepted"), "refused_batch")
@@ -62,10 +62,10 @@ def newest_per_month(revisions: DataFrame) -> DataFrame:
     )
 
 
-def winning_revisions(judged: DataFrame) -> DataFrame:
+def winning_revisions(screened: DataFrame) -> DataFrame:
     """The newest usable revision of each plant and month, typed as in ``WINNER_SCHEMA``."""
     typed = {"period": month_start(parse_iso_date("period")), "avg_mw": parse_number("avg_mw")}
-    return newest_per_month(judged.where(F.col("reason").isNull()).withColumns(typed))
+    return newest_per_month(screened.where(F.col("reason").isNull()).withColumns(typed))
 
 
 def apply_revisions(facts: DataFrame, winners: DataFrame, taxonomy: DataFrame) -> DataFrame:

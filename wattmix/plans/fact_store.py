@@ -79,11 +79,12 @@ class FactStore:
 
     def _screen(self, incoming: DataFrame) -> DataFrame:
         """Set aside what can't be applied, with a reason, and return the winners of the rest."""
-        judged = revisions.judge_revisions(incoming, report_refused_batches(incoming, self._folder))
-        rejected = judged.dropna(subset="reason")
+        refused = report_refused_batches(incoming, self._folder)
+        screened = revisions.screen_revisions(incoming, refused)
+        rejected = screened.dropna(subset="reason")
         winners, _ = run_together(
             self._spark,
-            lambda: materialize(revisions.winning_revisions(judged), "revisions"),
+            lambda: materialize(revisions.winning_revisions(screened), "revisions"),
             lambda: storage.write_table(rejected, self._path("rejected_revisions")),
         )
         return winners
@@ -113,7 +114,8 @@ class FactStore:
 
     def publish_annual_mart(self) -> None:
         """Rebuild the annual mart from all stored facts."""
-        publish_mart(marts.annual_by_source(self.facts(), self._taxonomy), ANNUAL_MART, self._folder)
+        annual = marts.annual_by_source(self.facts(), self._taxonomy)
+        publish_mart(annual, ANNUAL_MART, self._folder)
 
     def annual_mart(self) -> DataFrame:
         """The stored annual mart."""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattmix.session import run_together
-from wattmix.sources.register_files import judge_files, register_lines
-from wattmix.sources.responses import FEED_FIELDS, judge_responses, typed_records
+from wattmix.sources.register_files import register_lines, screen_files
+from wattmix.sources.responses import FEED_FIELDS, screen_responses, typed_records
 from wattmix.sources.storage import empty_table, table_path, write_table
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import FIRST_YEAR, LAST_YEAR
@@ -38,21 +38,21 @@ class Landing(NamedTuple):
         return everything.groupBy(F.lit(self.dataset).alias("dataset"), "year").agg(*counts)
 
 
-def _land(dataset: str, judged: DataFrame, rows: DataFrame, raw_dir: str) -> Landing:
+def _land(dataset: str, screened: DataFrame, rows: DataFrame, raw_dir: str) -> Landing:
     seen = Observation()
-    failures = judged.observe(seen, F.count("*").alias("inputs")).dropna(subset="reason")
+    failures = screened.observe(seen, F.count("*").alias("inputs")).dropna(subset="reason")
     failed = write_table(failures, table_path(raw_dir, f"{dataset}_failed"))
     inputs = seen.get["inputs"]
     if failed.rows:
         log.warning("Skipped %d of %d %s inputs: %s", failed.rows, inputs, dataset, failed.path)
     if failed.rows == inputs:
         log.error("No %s input is usable; its raw table stays as it was", dataset)
-        return Landing(dataset, judged, failed.read(), empty_table(rows.sparkSession, rows.schema))
-
-    landed = write_table(rows, table_path(raw_dir, f"{dataset}_records"), ["year"]).read()
-    per_year = sorted(landed.groupBy("year").count().collect())
-    log.info("Landed %s records per year: %s", dataset, dict(per_year))
-    return Landing(dataset, judged, failed.read(), landed)
+        landed = empty_table(rows.sparkSession, rows.schema)
+    else:
+        landed = write_table(rows, table_path(raw_dir, f"{dataset}_records"), ["year"]).read()
+        per_year = sorted(landed.groupBy("year").count().collect())
+        log.info("Landed %s records per year: %s", dataset, dict(per_year))
+    return Landing(dataset, screened, failed.read(), landed)
 
 
 def ingest_feed(
@@ -66,14 +66,14 @@ def ingest_feed(
     year = F.col("requested_year")
     extracts = extracts.where((F.col("feed") == feed) & year.between(first_year, last_year))
     records = typed_records(extracts, FEED_FIELDS[feed]).drop("feed")
-    return _land(feed, judge_responses(extracts).withColumn("year", year), records, raw_dir)
+    return _land(feed, screen_responses(extracts).withColumn("year", year), records, raw_dir)
 
 
 def ingest_capacity(files: DataFrame, raw_dir: str) -> Landing:
     """Replace ``capacity_records`` with the lines of all readable register files."""
     year = F.year("published_on")
     lines = register_lines(files).withColumn("year", year)
-    return _land("capacity", judge_files(files).withColumn("year", year), lines, raw_dir)
+    return _land("capacity", screen_files(files).withColumn("year", year), lines, raw_dir)
 
 
 def land_declarations(raw: DataFrame, raw_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def set_aside_failures(extracts: DataFrame, raw_dir: str) -> DataFrame:
 
     ``year_lost`` marks those whose feed has no good response at all for the year.
     """
-    failures = judge_responses(extracts).dropna(subset="reason")
+    failures = screen_responses(extracts).dropna(subset="reason")
     failed = write_table(failures, table_path(raw_dir, "failed_responses")).read()
     request = ["feed", "requested_year"]
     years = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import is_finite
 from wattmix.functions.dates import week_start
-from wattmix.operators.readings import INSTANT
+from wattmix.operators.readings import INSTANT, group_by_many, revisited_keys
 from wattmix.sources import storage
 from wattmix.sources.scratch import materialize
 from wattmix.sources.tables import SCHEMAS
@@ -16,6 +16,27 @@ _CURRENT_SCHEMA = f"{SCHEMAS['generation_readings']}, versions bigint, week date
 _SEEN_SCHEMA = f"reading_id bigint, unit_id bigint, {INSTANT} timestamp_ntz, week date"
 
 
+def _merge(stored: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold new messages into stored rows, passing through those that they don't revisit."""
+    revisited = revisited_keys(new, stored, _KEY)
+    # Stored and new rows compete for the payload by ``rank``; seen and new ids count as versions.
+    message_id = F.col("reading_id")
+    rivals = stored.join(revisited, _KEY, "left_semi").withColumn("rank", message_id)
+    versions = seen.join(revisited, _KEY, "left_semi").withColumn("version", message_id)
+    contest = (
+        new.withColumns({"rank": message_id, "version": message_id})
+        .unionByName(rivals, allowMissingColumns=True)
+        .unionByName(versions, allowMissingColumns=True)
+    )
+    winners = [F.max_by(name, "rank").alias(name) for name in ["reading_id", *_PAYLOAD]]
+    merged = (
+        group_by_many(contest, _KEY)
+        .agg(*winners, F.count("version").alias("versions"))
+        .withColumn("val_geracao", F.when(is_finite("val_geracao"), F.col("val_geracao")))
+    )
+    return merged.select(stored.columns).unionByName(stored.join(revisited, _KEY, "left_anti"))
+
+
 class ReadingStore:
     """One row per unit and instant: its highest message, and how many ``versions`` it has had.
 
@@ -41,26 +62,10 @@ class ReadingStore:
         messages = messages.withColumn("week", week_start(INSTANT))
         seen = storage.read_or_empty(self._spark, self._seen, _SEEN_SCHEMA)
         seen = seen.where(F.col("week").isin(storage.partition_values(messages, "week")))
-        new = messages.distinct().join(seen, "reading_id", "left_anti")
-        new = materialize(new, "new-messages")
+        unseen = messages.join(seen, "reading_id", "left_anti").distinct()
+        new = materialize(unseen, "new-messages")
         weeks = storage.partition_values(new, "week")
-        if not weeks:
-            return
-
-        # Seen and new ids count as versions; stored and new rows compete for the payload.
-        touched, message_id = F.col("week").isin(weeks), F.col("reading_id")
-        everything = (
-            new.withColumns({"rank": message_id, "version": message_id})
-            .unionByName(self._stored().withColumn("rank", message_id), allowMissingColumns=True)
-            .unionByName(seen.withColumn("version", message_id), allowMissingColumns=True)
-        )
-        winners = [F.max_by(name, "rank").alias(name) for name in ["reading_id", *_PAYLOAD]]
-        current = (
-            everything.where(touched)
-            .groupBy(_KEY)
-            .agg(*winners, F.count("version").alias("versions"))
-            .withColumn("val_geracao", F.when(is_finite("val_geracao"), F.col("val_geracao")))
-        )
-        storage.overwrite_partitions(current.hint("rebalance", "week"), self._current, "week")
-        new_ids = new.select(*_KEY, "reading_id").hint("rebalance", "week")
-        new_ids.write.parquet(self._seen, mode="append", partitionBy="week")
+        if weeks:
+            stored = self._stored().where(F.col("week").isin(weeks))
+            storage.overwrite_partitions(_merge(stored, seen, new), self._current, "week")
+            new.select(seen.columns).write.parquet(self._seen, mode="append", partitionBy="week")

@@ -17,7 +17,7 @@ from wattmix.plans.transformation import (
 )
 from wattmix.session import run_together
 from wattmix.sources.datasets import MEASURE_COLUMNS, read_first_available
-from wattmix.sources.storage import WrittenTable, table_path, write_table
+from wattmix.sources.storage import table_path, write_table
 
 _CELLS = "monthly_cells"
 
@@ -35,11 +35,12 @@ def open_views(spark: SparkSession, processed_dir: str) -> None:
     register_views(spark.read.parquet(facts), spark.read.parquet(annual))
 
 
-def deliver_reports(spark: SparkSession, reports_dir: str) -> dict[str, WrittenTable]:
-    """Run all reports on the registered views and write each as a table of its name."""
+def deliver_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame]:
+    """Run all reports on the registered views, write each as a table and read them back."""
 
-    def deliver(name: str) -> tuple[str, WrittenTable]:
-        return name, write_table(report_from_views(spark, name), table_path(reports_dir, name))
+    def deliver(name: str) -> tuple[str, DataFrame]:
+        written = write_table(report_from_views(spark, name), table_path(reports_dir, name))
+        return name, written.read()
 
     return dict(run_together(spark, *[partial(deliver, name) for name in REPORTS]))
 

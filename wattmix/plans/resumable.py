@@ -6,7 +6,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmix.sources.responses import RECORD_SCHEMA, judge_responses, typed_records
+from wattmix.sources.responses import RECORD_SCHEMA, screen_responses, typed_records
 from wattmix.sources.scratch import materialize
 from wattmix.sources.storage import last_finished, read_or_empty, table_path, write_table
 
@@ -58,7 +58,7 @@ class ResumableIngestion:
 
     def commit(self, staged: DataFrame) -> None:
         """Record the staged responses as handled, which makes their records visible."""
-        outcomes = judge_responses(staged).select("extract_id", "reason")
+        outcomes = screen_responses(staged).select("extract_id", "reason")
         write_table(outcomes, self._open_run(self._ledger))
 
     def run(self, extracts: DataFrame) -> None:

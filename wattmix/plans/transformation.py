@@ -146,5 +146,7 @@ def quarantine_invalid(raw: DataFrame, raw_dir: str) -> DataFrame:
         raw.count,
     )
     if valid.rows + quarantined.rows != loaded:
-        raise RuntimeError(f"{valid.rows} valid and {quarantined.rows} quarantined of {loaded} rows")
+        raise RuntimeError(
+            f"{valid.rows} valid and {quarantined.rows} quarantined rows don't add up to {loaded}"
+        )
     return quarantined.read()

@@ -12,8 +12,8 @@ from wattmix.sources.tables import read_input
 
 _DECLARATION = ("plant_id", "period", "source", "subsystem", "avg_mw")
 
-_JUDGED_CTE = f"""
-judged AS (
+_SCREENED_CTE = f"""
+screened AS (
     SELECT *, CASE
         WHEN source IS NULL THEN 'missing_source'
         WHEN coalesce(trim(avg_mw, ' '), '') = '' THEN 'missing_power'
@@ -25,7 +25,8 @@ judged AS (
 
 def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations that have a source and a usable power, with that power as a number."""
-    return cleaning.drop_invalid(read_input(spark, data_dir, "generation_raw")).select(*_DECLARATION)
+    raw = read_input(spark, data_dir, "generation_raw")
+    return cleaning.drop_invalid(raw).select(*_DECLARATION)
 
 
 DROP_INVALID_SQL = f"""WITH {FACTS_CTE}
@@ -83,14 +84,14 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_audit(read_input(spark, data_dir, "generation_raw"))
 
 
-ROW_AUDIT_SQL = f"""WITH {_JUDGED_CTE}
+ROW_AUDIT_SQL = f"""WITH {_SCREENED_CTE}
 SELECT year(period)::INT AS year, count(*) AS loaded_rows,
        count(*) FILTER (reason = 'missing_source') AS missing_source,
        count(*) FILTER (reason IN ('missing_power', 'unreadable_power')) AS unreadable_power,
        count(*) FILTER (reason = 'negative_power') AS negative_power,
        count(*) FILTER (reason IS NULL) AS valid_rows,
-       count(*) - count(DISTINCT judged) AS repeated_rows
-FROM judged GROUP BY 1"""
+       count(*) - count(DISTINCT screened) AS repeated_rows
+FROM screened GROUP BY 1"""
 
 
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select(*_DECLARATION, "reason")
 
 
-QUARANTINE_INVALID_SQL = f"""WITH {_JUDGED_CTE}
-SELECT plant_id, period, source, subsystem, avg_mw, reason FROM judged WHERE reason IS NOT NULL"""
+QUARANTINE_INVALID_SQL = f"""WITH {_SCREENED_CTE}
+SELECT plant_id, period, source, subsystem, avg_mw, reason FROM screened WHERE reason IS NOT NULL"""
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ WARM_SEASON = Slice(
     2017, 2023, ("1", "2", "3", "10", "11", "12"), (HYDRO, WIND, SOLAR, THERMAL, NUCLEAR)
 )
 
-IN_SLICE = """
+_IN_SLICE = """
     year BETWEEN year_from AND year_to
     AND (coalesce(len(month_list), 0) = 0 OR list_contains(
-         [try_cast(m AS INT) FOR m IN month_list IF regexp_full_match(m, ' *[+-]?[0-9]+ *')], month))
+         [try_cast(m AS INT) FOR m IN month_list IF regexp_full_match(m, ' *[+-]?[0-9]+ *')],
+         month))
     AND (coalesce(len(source_list), 0) = 0 OR list_contains(source_list, source))"""
 
 _SLICES_CTE = f"""{FACTS_CTE},
@@ -28,7 +29,7 @@ sliced AS (
     SELECT request_id, year_from, cells.*
     FROM slice_requests
     JOIN (SELECT year, month, source, sum(cents) AS cents, count(*) AS row_count
-          FROM facts GROUP BY ALL) AS cells ON {IN_SLICE}),
+          FROM facts GROUP BY ALL) AS cells ON {_IN_SLICE}),
 yearly AS (
     SELECT totals.*, {CLASS_COLUMNS},
            sum(cents) OVER (PARTITION BY request_id, year) AS year_cents,
@@ -223,6 +224,7 @@ def approx_active_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXACT_ACTIVE_PLANTS_SQL = f"""WITH {FACTS_CTE},
-cells AS (SELECT year, month, source, list(plant_id) AS ids FROM facts WHERE avg_mw > 0 GROUP BY ALL)
+cells AS (
+    SELECT year, month, source, list(plant_id) AS ids FROM facts WHERE avg_mw > 0 GROUP BY ALL)
 SELECT request_id, coalesce(list_unique(flatten(list(ids))), 0) AS active_plants
-FROM slice_requests LEFT JOIN cells ON {IN_SLICE} GROUP BY request_id"""
+FROM slice_requests LEFT JOIN cells ON {_IN_SLICE} GROUP BY request_id"""

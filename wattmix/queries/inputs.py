@@ -7,6 +7,9 @@ from wattmix.operators.readings import LOAD_FEED, current_readings
 from wattmix.sources.register_files import HEADER
 from wattmix.sources.tables import read_input
 
+_NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+_JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
+
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid monthly declarations, with calendar columns and energy."""
@@ -33,11 +36,10 @@ def loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings(read_input(spark, data_dir, "load_readings"), LOAD_FEED)
 
 
-def sql_number(text: str) -> str:
+def sql_number(text: str, pattern: str = _NUMBER) -> str:
     """SQL that reads text as a finite number, else null."""
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
-    is_number = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
-    return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def sql_half_away(numerator: str, denominator: str) -> str:
@@ -85,7 +87,7 @@ annual AS (
 ANNUAL_SHARE = f"{sql_half_even('cents * 10000', 'year_cents')} / 100"
 
 
-def _sql_one_per_instant(table: str, meter: str, order: str, value: str) -> str:
+def _sql_readings(table: str, meter: str, order: str, value: str) -> str:
     return f"""
     SELECT *, {value} AS mw, nom_subsistema AS subsystem
     FROM (FROM {table}
@@ -96,19 +98,18 @@ def _sql_one_per_instant(table: str, meter: str, order: str, value: str) -> str:
 READINGS_CTE = f"""
 readings AS (
     SELECT r.*, coalesce(source, 'Outro') AS source
-    FROM ({_sql_one_per_instant("generation_readings", "unit_id", "reading_id DESC", "val_geracao")})
-         AS r
+    FROM ({_sql_readings("generation_readings", "unit_id", "reading_id DESC", "val_geracao")}) AS r
     LEFT JOIN plant_type_labels USING (nom_tipousina))"""
 
 LOADS_CTE = f"""
-loads AS ({_sql_one_per_instant("load_readings", "area_id", "load_id DESC", "val_carga")})"""
+loads AS ({_sql_readings("load_readings", "area_id", "load_id DESC", "val_carga")})"""
 
 FIRST_REPORTS_CTE = f"""
 first_readings AS (
-    {_sql_one_per_instant("generation_readings", "unit_id", "reading_id", "val_geracao")}
+    {_sql_readings("generation_readings", "unit_id", "reading_id", "val_geracao")}
     AND received_at <= din_instante + INTERVAL 48 HOUR),
 first_loads AS (
-    {_sql_one_per_instant("load_readings", "area_id", "load_id", "val_carga")}
+    {_sql_readings("load_readings", "area_id", "load_id", "val_carga")}
     AND received_at <= din_instante + INTERVAL 48 HOUR)"""
 
 RECORDS_CTE = rf"""
@@ -133,8 +134,8 @@ records AS (
                 THEN try_cast(object ->> 'din_instante' AS TIMESTAMP) END AS din_instante,
            object ->> 'nom_subsistema' AS nom_subsistema,
            object ->> 'nom_tipousina' AS nom_tipousina,
-           {sql_number("(object ->> 'val_geracao')")} AS val_geracao,
-           {sql_number("(object ->> 'val_carga')")} AS val_carga,
+           {sql_number("(object ->> 'val_geracao')", _JSON_NUMBER)} AS val_geracao,
+           {sql_number("(object ->> 'val_carga')", _JSON_NUMBER)} AS val_carga,
            object ->> 'sig_uf' AS sig_uf, object ->> 'dsc_origem' AS dsc_origem
     FROM objects)"""
 

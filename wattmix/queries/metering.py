@@ -94,8 +94,8 @@ GROUP BY 1, 2"""
 
 def peak_load_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources were generating at each day's national load peak."""
-    messages, load = read_input(spark, data_dir, "generation_readings"), inputs.loads(spark, data_dir)
-    return balance.peak_load_mix(messages, load, inputs.labels(spark, data_dir))
+    load, labels = inputs.loads(spark, data_dir), inputs.labels(spark, data_dir)
+    return balance.peak_load_mix(read_input(spark, data_dir, "generation_readings"), load, labels)
 
 
 PEAK_LOAD_MIX_SQL = f"""WITH {READINGS_CTE}, {LOADS_CTE},

@@ -27,7 +27,8 @@ pairs AS (
     FROM (SELECT unnest(['Solar', 'Eólica', 'Solar+Eólica']) AS challenger)),
 gaps AS (
     SELECT challenger, incumbent, year,
-           sum(cents * ((source IN split(challenger, '+'))::INT - (source = incumbent)::INT)) AS gap,
+           sum(cents * ((source IN split(challenger, '+'))::INT - (source = incumbent)::INT))
+               AS gap,
            max(if(gap > 0, 0, year)) OVER (PARTITION BY challenger, incumbent) AS last_behind
     FROM pairs LEFT JOIN facts ON true GROUP BY challenger, incumbent, year)
 SELECT challenger, incumbent, (count(*) FILTER (gap > 0))::INT AS years_ahead,

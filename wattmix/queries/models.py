@@ -68,7 +68,7 @@ def clip_monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_meter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spikes, frozen meters and drift, judged against each unit's normal behaviour."""
+    """Spikes, frozen meters and drift, measured against each unit's normal behaviour."""
     readings, labels = inputs.readings(spark, data_dir), inputs.labels(spark, data_dir)
     return meter_faults.detect_faults(readings, labels)
 

@@ -1,7 +1,9 @@
 """The seven standing reports."""
 
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmix.operators.marts import annual_totals
 from wattmix.operators.reports import report
@@ -99,7 +101,7 @@ FROM sides ORDER BY year"""
 
 
 def seasonality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, extremes and spread of a fact's energy per calendar month, for hydro, wind and solar."""
+    """Mean, extremes and spread of hydro, wind and solar facts per calendar month."""
     return report("seasonality_stats", inputs.facts(spark, data_dir))
 
 
@@ -134,9 +136,11 @@ def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "reports")
     raw = read_input(spark, data_dir, "generation_raw")
     publish_views(raw, inputs.taxonomy(spark, data_dir), folder)
-    delivered = deliver_reports(spark, folder)
-    counts = {"report": list(delivered), "row_count": [table.rows for table in delivered.values()]}
-    return spark.createDataFrame(pa.table(counts))
+    counts = [
+        table.select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name, table in deliver_reports(spark, folder).items()
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 RUN_SQL_REPORTS_SQL = f"""

@@ -21,7 +21,8 @@ typed AS (
 _MERGED_CTE = f"""{FACTS_CTE}, {_TYPED_CTE},
 winners AS (
     SELECT *, date_trunc('month', day)::DATE AS month_start
-    FROM typed WHERE accepted AND day IS NOT NULL AND (withdrawn OR (source IS NOT NULL AND mw >= 0))
+    FROM typed
+    WHERE accepted AND day IS NOT NULL AND (withdrawn OR (source IS NOT NULL AND mw >= 0))
     QUALIFY row_number() OVER (PARTITION BY plant_id, month_start ORDER BY revision_id DESC) = 1),
 merged AS (
     SELECT plant_id, month_start, source, subsystem, avg_mw, cents, NULL::BIGINT AS revision_id
@@ -77,7 +78,8 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_MARTS_INCREMENTAL_SQL = f"""WITH {_MERGED_CTE},
-rebuilt AS (SELECT year(month_start)::INT AS year, source, sum(cents) AS cents FROM merged GROUP BY ALL),
+rebuilt AS (
+    SELECT year(month_start)::INT AS year, source, sum(cents) AS cents FROM merged GROUP BY ALL),
 earlier AS (SELECT year, source, sum(cents) / 100 AS previous_gwh FROM facts GROUP BY ALL)
 SELECT year, source, cents / 100 AS total_gwh, {ANNUAL_SHARE} AS share_pct, previous_gwh,
        year IN (SELECT year(day) FROM winners) AS refreshed

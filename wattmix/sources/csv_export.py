@@ -20,7 +20,7 @@ _DIALECT = {
 
 
 def export_csv(mart: DataFrame, path: str, sort_by: Sequence[str]) -> None:
-    """Replace the file at ``path`` with a sorted mart. One task writes it, so it isn't for facts."""
+    """Replace the file at ``path`` with a sorted mart. One task writes it, so keep to marts."""
     spark = mart.sparkSession
     staging = scratch_dir(spark, "export")
     mart.repartition(1).sortWithinPartitions(*sort_by).write.csv(staging, "append", **_DIALECT)

@@ -7,7 +7,7 @@ objects. Any other is skipped whole, even if it starts well, so that it can be r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmix.functions.parsing import parse_instant, parse_number
+from wattmix.functions.parsing import parse_instant, parse_json_number
 
 # The fields that are landed for each feed, and the one among them that holds mean MW.
 FEED_FIELDS = {
@@ -22,8 +22,8 @@ RECORD_SCHEMA = """
 
 _FIELD_PARSERS = {
     "din_instante": parse_instant,
-    "val_geracao": parse_number,
-    "val_carga": parse_number,
+    "val_geracao": parse_json_number,
+    "val_carga": parse_json_number,
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -60,7 +60,7 @@ def _explode_objects(extracts: DataFrame, objects: Column) -> DataFrame:
     return extracts.select("extract_id", "feed", year, F.explode(objects).alias("record"))
 
 
-def judge_responses(extracts: DataFrame) -> DataFrame:
+def screen_responses(extracts: DataFrame) -> DataFrame:
     """Add ``reason``: why the response failed, or null if it is good. An empty array is good."""
     status, body = F.col("http_status"), F.col("body")
     any_value = _parse_body("string", F.xxhash64("body").cast("string"))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -62,6 +64,13 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = hadoop_path(spark, source)
+    if not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The filter lets the optimizer see that, and drop joins with it."""
     return spark.createDataFrame([], schema).where(F.lit(False))
@@ -80,6 +89,10 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     counted = table.observe(written, F.count("*").alias("rows"))
     counted.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     rows = written.get["rows"]
+    if partition_by and not rows:
+        # Spark has left no file, and readers need one to learn the columns from.
+        folder = posixpath.join(path, *[f"{column}={_NULL_PARTITION}" for column in partition_by])
+        write_table(empty_table(table.sparkSession, table.drop(*partition_by).schema), folder)
     log.info("Wrote %d rows to %s", rows, path)
     return WrittenTable(table.sparkSession, path, table.schema, rows)
 

@@ -1,7 +1,6 @@
 """Alerts on single meter messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import is_finite, positive_or_null
@@ -37,12 +36,10 @@ def alert_over_capacity(
     capacities = register.select(
         "plant_id", (positive_or_null("capacity_kw") / 1000).alias("capacity_mw")
     )
-    # Dividing by 1000 can land one binary digit low, which mustn't flag a unit at full output.
-    exceeds = F.col("val_geracao") > F.col("capacity_mw") * (1 + 1e-15)
     alerts = (
         messages.where(is_finite("val_geracao"))
         .join(capacities, "plant_id")
-        .where(exceeds)
+        .where("val_geracao > capacity_mw")
         .select("reading_id", "plant_id", "unit_id", INSTANT, "val_geracao", "capacity_mw")
     )
     return [append_once(alerts, out_dir, CAPACITY_ALERTS)]

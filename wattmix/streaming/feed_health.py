@@ -1,17 +1,15 @@
 """The health of the live meter feed, per day of arrival."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import is_usable
 from wattmix.functions.dates import day_of, seconds_between
-from wattmix.operators.readings import INSTANT, LATE_AFTER_HOURS, received_within
-from wattmix.sources.storage import read_or_empty, replace_partitions, table_path
+from wattmix.operators.readings import INSTANT, is_late
+from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.streaming.alerts import append_once
-from wattmix.streaming.message_log import for_touched_weeks
+from wattmix.streaming.restatement import SIGN, maintain_totals, signed_count
 
 FEED_HEALTH = "feed_health"
 LATE_MESSAGES = "late_messages"
@@ -19,57 +17,59 @@ LATE_MESSAGES = "late_messages"
 _COUNTS = ("deliveries", "messages", "corrections", "late_messages", "unusable_messages")
 
 
-def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    return counts.groupBy(*keys).agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
-
-
-def _count_messages(logged: DataFrame) -> DataFrame:
-    """The counts per measured week and arrival day.
-
-    Every message of an instant but the lowest is a correction. The lowest is found among the
-    instant's arrival days, not its messages, so the window stays small if a meter floods.
-    """
-    instant = ["week", "unit_id", INSTANT]
-    per_day = (
-        logged.groupBy(logged.columns)
+def _changes(signed: DataFrame) -> DataFrame:
+    """Book every message as a correction, then take back the lowest of each instant."""
+    messages = (
+        signed.groupBy(SIGN, "reading_id", "day", "is_late", "is_unusable", "delay_seconds")
         .count()
-        .groupBy(*instant, "day")
+        .groupBy("day")
         .agg(
-            F.min("reading_id").alias("lowest_id"),
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("messages"),
-            F.count_if("is_late").alias("late_messages"),
-            F.count_if("is_unusable").alias("unusable_messages"),
+            F.sum(F.col(SIGN) * F.col("count")).alias("deliveries"),
+            signed_count().alias("messages"),
+            signed_count().alias("corrections"),
+            signed_count(F.col("is_late")).alias("late_messages"),
+            signed_count(F.col("is_unusable")).alias("unusable_messages"),
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
     )
-    has_first = F.col("lowest_id") == F.min("lowest_id").over(Window.partitionBy(instant))
-    corrections = F.col("messages") - has_first.cast("int")
-    return _add_up(per_day.withColumn("corrections", corrections), "week", "day")
+    originals = (
+        signed.groupBy(SIGN, "unit_id", INSTANT)
+        .agg(F.min_by("day", "reading_id").alias("day"))
+        .groupBy("day")
+        .agg((-signed_count()).alias("corrections"))
+    )
+    return messages.unionByName(originals, allowMissingColumns=True)
 
 
-def monitor_feed(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
-    """Count deliveries, corrections, late and unusable messages, and keep each late one once."""
+def _totals(bookings: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    return bookings.groupBy("day").agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
-    def update(logged: DataFrame, weeks: list[date]) -> None:
-        replace_partitions(_count_messages(logged), table_path(out_dir, FEED_HEALTH), "week", weeks)
 
-    is_late = ~received_within(LATE_AFTER_HOURS)
+def monitor_feed(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
+    """Count deliveries, corrections, late and unusable messages, and keep each late one once."""
     traits = messages.select(
-        *["reading_id", "unit_id", INSTANT],
+        "reading_id",
+        "unit_id",
+        INSTANT,
         day_of("received_at").alias("day"),
-        is_late.alias("is_late"),
+        is_late(),
         (~is_usable("val_geracao").eqNullSafe(True)).alias("is_unusable"),
         seconds_between(INSTANT, "received_at").cast("bigint").alias("delay_seconds"),
     )
-    return [
-        for_touched_weeks(traits, out_dir, FEED_HEALTH, update),
-        append_once(messages.where(is_late), out_dir, LATE_MESSAGES),
-    ]
+    health = maintain_totals(
+        traits,
+        out_dir,
+        FEED_HEALTH,
+        scope=["unit_id", INSTANT],
+        changes=_changes,
+        totals=_totals,
+        moment="day",
+    )
+    return [health, append_once(messages.where(is_late()), out_dir, LATE_MESSAGES)]
 
 
 def read_feed_health(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per arrival day. All but ``deliveries`` count a message once, copies or not."""
     schema = "day date, " + ", ".join(f"{name} bigint" for name in (*_COUNTS, "max_delay_seconds"))
-    return _add_up(read_or_empty(spark, table_path(out_dir, FEED_HEALTH), schema), "day")
+    return read_or_empty(spark, table_path(out_dir, FEED_HEALTH), schema).drop("month")

@@ -1,13 +1,11 @@
 """Running totals of the live meter feeds."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmix.functions.arithmetic import exact_sum, percent, sum_where
-from wattmix.functions.dates import hour_start, hours, week_start
+from wattmix.functions.arithmetic import exact_sum, percent
+from wattmix.functions.dates import day_of, hour_start, hours
 from wattmix.operators.cleaning import located
 from wattmix.operators.readings import (
     GENERATION_FEED,
@@ -16,47 +14,81 @@ from wattmix.operators.readings import (
     MeterFeed,
     current_readings,
     first_reports,
-    plant_days,
+    is_late,
 )
-from wattmix.sources.storage import read_or_empty, replace_partitions, table_path, write_table
-from wattmix.streaming.message_log import for_touched_weeks
+from wattmix.sources.storage import read_or_empty, table_path
+from wattmix.streaming.restatement import SIGN, maintain_totals, signed_count, signed_sum
 from wattmix.vocabulary import RENEWABLE
 
 DAILY_GENERATION = "daily_generation"
 RENEWABLE_SHARE = "renewable_share"
 LOAD_COVERAGE = "load_coverage"
 
-_PANES = "renewable_panes"
 _SCHEMAS = {
     DAILY_GENERATION: "plant_id bigint, day date, mwh double, readings bigint, peak_unit_mw double",
-    _PANES: "pane_start timestamp_ntz, total_mwh double, renewable_mwh double",
     RENEWABLE_SHARE: """
         window_start timestamp_ntz, total_mwh double, renewable_mwh double, renewable_pct double""",
     LOAD_COVERAGE: """
         subsystem string, hour_start timestamp_ntz, generation_mw double, load_mw double,
         coverage_pct double""",
 }
-_EITHER_FEED = MeterFeed("message_id", ("is_load", "meter_id"), "value")
+# With the sign as part of the meter, the states before and after a batch are resolved apart.
+_SIGNED_UNITS = GENERATION_FEED._replace(meter=(SIGN, "unit_id"))
+_SIGNED_METERS = MeterFeed("message_id", (SIGN, "is_load", "meter_id"), "value")
 
 
 def read_totals(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One of the tables that the jobs here maintain."""
-    return read_or_empty(spark, table_path(out_dir, name), _SCHEMAS[name]).drop("week")
+    return read_or_empty(spark, table_path(out_dir, name), _SCHEMAS[name]).drop("month")
 
 
-def _upsert(totals: DataFrame, moment: str, out_dir: str, name: str, weeks: list[date]) -> None:
-    by_week = totals.withColumn("week", week_start(moment))
-    replace_partitions(by_week, table_path(out_dir, name), "week", weeks)
+def _net(bookings: DataFrame, keys: list[str], sums: list[str], counts: list[str]) -> DataFrame:
+    """Add up bookings, keeping the keys that still have readings in each of the ``counts``."""
+    return (
+        bookings.groupBy(keys)
+        .agg(
+            *[exact_sum(name).alias(name) for name in sums],
+            *[F.sum(name).alias(name) for name in counts],
+        )
+        .where(" AND ".join(f"{name} > 0" for name in counts))
+    )
 
 
 def maintain_daily_generation(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
-    """Keep each plant's daily energy, with corrections replacing what they correct however late."""
+    """Keep each plant's daily energy, with corrections replacing what they correct however late.
 
-    def update(logged: DataFrame, weeks: list[date]) -> None:
-        _upsert(plant_days(current_readings(logged)), "day", out_dir, DAILY_GENERATION, weeks)
+    A maximum can't be taken back, so each unit's day is booked under its peak: when the day is
+    restated, the old peak nets to no readings and drops out.
+    """
+    plant_day = ["plant_id", "day"]
+
+    def changes(signed: DataFrame) -> DataFrame:
+        unit_days = current_readings(signed, _SIGNED_UNITS).groupBy(SIGN, "unit_id", *plant_day)
+        return unit_days.agg(
+            signed_sum("mw").alias("mwh"),
+            signed_count().alias("readings"),
+            F.max("mw").alias("peak_unit_mw"),
+        ).drop(SIGN, "unit_id")
+
+    def totals(bookings: DataFrame) -> DataFrame:
+        standing = _net(bookings, [*plant_day, "peak_unit_mw"], ["mwh"], ["readings"])
+        return standing.groupBy(plant_day).agg(
+            exact_sum("mwh").alias("mwh"),
+            F.sum("readings").alias("readings"),
+            F.max("peak_unit_mw").alias("peak_unit_mw"),
+        )
 
     needed = messages.select("reading_id", "plant_id", "unit_id", INSTANT, "val_geracao")
-    return [for_touched_weeks(needed, out_dir, DAILY_GENERATION, update)]
+    writer = maintain_totals(
+        needed.withColumn("day", day_of(INSTANT)),
+        out_dir,
+        DAILY_GENERATION,
+        scope=["unit_id", "day"],
+        changes=changes,
+        totals=totals,
+        moment="day",
+    )
+    return [writer]
 
 
 def maintain_renewable_share(
@@ -69,48 +101,55 @@ def maintain_renewable_share(
 ) -> list[DataStreamWriter]:
     """Keep the renewable share of first reports over sliding windows.
 
-    Readings are summed once into panes of one slide. Windows are then sums of a few panes, of
-    which there are only a handful per day.
+    Readings are summed per slide first, so only those sums are copied into overlapping windows.
     """
     if window_hours % slide_hours:
         raise ValueError("The window must be a whole number of slides")
 
-    def update(logged: DataFrame, weeks: list[date]) -> None:
-        panes = (
-            first_reports(logged)
-            .groupBy(hour_start(INSTANT, every=slide_hours).alias("pane_start"))
+    def changes(signed: DataFrame) -> DataFrame:
+        starts = [F.col("slide") - hours(back) for back in range(0, window_hours, slide_hours)]
+        return (
+            first_reports(signed, _SIGNED_UNITS)
+            .groupBy(hour_start(INSTANT, every=slide_hours).alias("slide"))
             .agg(
-                exact_sum("mw").alias("total_mwh"),
-                sum_where(F.col("is_renewable"), "mw").alias("renewable_mwh"),
+                signed_sum("mw").alias("total_mwh"),
+                signed_sum(F.when(F.col("is_renewable"), F.col("mw"))).alias("renewable_mwh"),
+                signed_count().alias("readings"),
             )
-        )
-        _upsert(panes, "pane_start", out_dir, _PANES, weeks)
-        starts = [F.col("pane_start") - hours(back) for back in range(0, window_hours, slide_hours)]
-        windows = (
-            read_totals(logged.sparkSession, out_dir, _PANES)
             .withColumn("window_start", F.explode(F.array(starts)))
-            .groupBy("window_start")
-            .agg(*[exact_sum(name).alias(name) for name in ("total_mwh", "renewable_mwh")])
-            .withColumn("renewable_pct", percent("renewable_mwh", "total_mwh"))
         )
-        write_table(windows, table_path(out_dir, RENEWABLE_SHARE))
+
+    def totals(bookings: DataFrame) -> DataFrame:
+        windows = _net(bookings, ["window_start"], ["total_mwh", "renewable_mwh"], ["readings"])
+        return windows.withColumn("renewable_pct", percent("renewable_mwh", "total_mwh"))
 
     is_renewable = (F.col("source_type") == RENEWABLE).alias("is_renewable")
     needed = (
         messages.join(labels, "nom_tipousina", "left")
         .join(taxonomy, "source", "left")
-        .select("reading_id", "unit_id", INSTANT, "val_geracao", "received_at", is_renewable)
+        .select("reading_id", "unit_id", INSTANT, "val_geracao", is_late(), is_renewable)
     )
-    return [for_touched_weeks(needed, out_dir, RENEWABLE_SHARE, update)]
+    writer = maintain_totals(
+        needed,
+        out_dir,
+        RENEWABLE_SHARE,
+        scope=["unit_id", INSTANT],
+        changes=changes,
+        totals=totals,
+        moment="window_start",
+    )
+    return [writer]
 
 
-def _as_either_feed(messages: DataFrame, feed: MeterFeed) -> DataFrame:
+def _in_common_columns(messages: DataFrame, feed: MeterFeed) -> DataFrame:
     return messages.select(
         F.lit(feed is LOAD_FEED).alias("is_load"),
         F.col(feed.message_id).alias("message_id"),
         F.col(*feed.meter).alias("meter_id"),
         F.col(feed.value).alias("value"),
-        *[INSTANT, "nom_subsistema", "received_at"],
+        INSTANT,
+        "nom_subsistema",
+        is_late(),
     )
 
 
@@ -119,22 +158,36 @@ def maintain_load_coverage(
 ) -> list[DataStreamWriter]:
     """Keep, from first reports, how much of each subsystem's hourly load its generation covers.
 
-    Both feeds share one log, so an hour appears once it has both sides, whichever runs ahead.
+    Both feeds book into one table, so an hour appears once it has both sides, whichever feed runs
+    ahead and by however much.
     """
+    place_and_hour = ["subsystem", "hour_start"]
 
-    def update(logged: DataFrame, weeks: list[date]) -> None:
+    def changes(signed: DataFrame) -> DataFrame:
         is_load, mw = F.col("is_load"), F.col("mw")
-        matched = (
-            located(first_reports(logged, _EITHER_FEED))
-            .groupBy("subsystem", hour_start(INSTANT).alias("hour_start"))
+        return (
+            located(first_reports(signed, _SIGNED_METERS))
+            .withColumn("hour_start", hour_start(INSTANT))
+            .groupBy(place_and_hour)
             .agg(
-                exact_sum(F.when(~is_load, mw)).alias("generation_mw"),
-                exact_sum(F.when(is_load, mw)).alias("load_mw"),
+                signed_sum(F.when(~is_load, mw)).alias("generation_mw"),
+                signed_sum(F.when(is_load, mw)).alias("load_mw"),
+                signed_count(~is_load).alias("readings"),
+                signed_count(is_load).alias("loads"),
             )
-            .dropna()
-            .withColumn("coverage_pct", percent("generation_mw", "load_mw"))
         )
-        _upsert(matched, "hour_start", out_dir, LOAD_COVERAGE, weeks)
 
-    both = _as_either_feed(generation, GENERATION_FEED).union(_as_either_feed(load, LOAD_FEED))
-    return [for_touched_weeks(both, out_dir, LOAD_COVERAGE, update)]
+    def totals(bookings: DataFrame) -> DataFrame:
+        both = _net(bookings, place_and_hour, ["generation_mw", "load_mw"], ["readings", "loads"])
+        return both.withColumn("coverage_pct", percent("generation_mw", "load_mw"))
+
+    writer = maintain_totals(
+        _in_common_columns(generation, GENERATION_FEED).union(_in_common_columns(load, LOAD_FEED)),
+        out_dir,
+        LOAD_COVERAGE,
+        scope=["is_load", "meter_id", INSTANT],
+        changes=changes,
+        totals=totals,
+        moment="hour_start",
+    )
+    return [writer]

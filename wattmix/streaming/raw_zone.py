@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import exact_sum
-from wattmix.sources.responses import FEED_MEASURES, RECORD_SCHEMA, judge_responses, typed_records
+from wattmix.sources.responses import FEED_MEASURES, RECORD_SCHEMA, screen_responses, typed_records
 from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.streaming.running import checkpointed
 
@@ -22,7 +22,7 @@ def land_responses(extracts: DataFrame, raw_dir: str) -> list[DataStreamWriter]:
 
     return [
         to_table(typed_records(extracts), RECORDS).partitionBy("feed"),
-        to_table(judge_responses(extracts).dropna(subset="reason"), FAILURES),
+        to_table(screen_responses(extracts).dropna(subset="reason"), FAILURES),
     ]
 
 

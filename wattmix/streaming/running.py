@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmix.functions.dates import hour_from_number, hour_number
+from wattmix.functions.dates import hour_number
 from wattmix.session import run_together
 from wattmix.sources.scratch import scratch_dir
+from wattmix.sources.storage import find_paths, move
 
 
 def checkpointed(stream: DataFrame, out_dir: str, name: str) -> DataStreamWriter:
@@ -31,18 +32,12 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def _delivery_filters(tables: Sequence[DataFrame], arrival: str, count: int) -> list[Column]:
-    """Conditions that cut the tables' common span of ``arrival`` into equal stretches of time."""
+def _delivery_number(tables: Sequence[DataFrame], arrival: str, count: int) -> Column:
+    """In which of ``count`` equal stretches of the tables' common time span a row arrived."""
+    hour = hour_number(F.col(arrival).cast("timestamp_ntz"))
     moments = reduce(DataFrame.union, [table.select(arrival) for table in tables])
-    bounds = [hour_number(bound(arrival).cast("timestamp_ntz")) for bound in (F.min, F.max)]
-    first, last = (hour or 0 for hour in moments.agg(*bounds).first())
-    cuts = [first + (last + 1 - first) * part // count for part in range(1, count)]
-    arrival_type = moments.schema[arrival].dataType
-    reached = [F.col(arrival) >= hour_from_number(F.lit(cut)).cast(arrival_type) for cut in cuts]
-    not_reached = [~condition | F.col(arrival).isNull() for condition in reached]
-    return [
-        start & end for start, end in zip([F.lit(True), *reached], [*not_reached, F.lit(True)])
-    ]
+    first, last = moments.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
+    return F.zeroifnull(F.floor((hour - first) / (last - first + 1) * count))
 
 
 def replay(
@@ -56,10 +51,21 @@ def replay(
     Each table becomes a file stream that is passed to ``job``. After every delivery the job runs
     until it has caught up and stops, so the next one finds it only through its checkpoints.
     """
-    spark = tables[0].sparkSession
-    inboxes = [(table, scratch_dir(spark, "inbox")) for table in tables]
-    writers = job(*[spark.readStream.schema(table.schema).parquet(path) for table, path in inboxes])
-    for due in _delivery_filters(tables, arrival, deliveries):
-        drops = [partial(table.where(due).write.parquet, path, "append") for table, path in inboxes]
-        run_together(spark, *drops)
+    spark, delivery = tables[0].sparkSession, _delivery_number(tables, arrival, deliveries)
+
+    def stage(table: DataFrame) -> tuple[str, str]:
+        waiting = scratch_dir(spark, "deliveries")
+        table.withColumn("delivery", delivery).write.parquet(waiting, "append", "delivery")
+        return waiting, scratch_dir(spark, "inbox")
+
+    folders = run_together(spark, *[partial(stage, table) for table in tables])
+    streams = [
+        spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        for table, (_, inbox) in zip(tables, folders)
+    ]
+    writers = job(*streams)
+    for number in range(deliveries):
+        for waiting, inbox in folders:
+            for due in find_paths(spark, posixpath.join(waiting, f"delivery={number}")):
+                move(spark, due, posixpath.join(inbox, str(number)))
         catch_up(writers)
