@@ -2,8 +2,6 @@ import random
 from datetime import date, datetime
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from tests.support import rows_of, table
 from wattmix.functions import arithmetic, dates, parsing
 
@@ -42,11 +40,11 @@ def test_energy_rounds_true_ties_to_even(spark):
 
 def test_percentages_round_true_ties_to_even(spark):
     parts = [Fraction(n, 100) for n in range(-500, 500)]
-    percent = arithmetic.rounded_percent("x", F.lit(40.0))
+    percent = arithmetic.percent("x", "40", digits=2)
     assert evaluate(spark, "double", percent, map(float, parts)) == [
         round(part / 40 * 10_000) / 100 for part in parts
     ]
-    assert evaluate(spark, "double", arithmetic.rounded_percent("x", "x"), [0.0]) == [None]
+    assert evaluate(spark, "double", arithmetic.percent("x", "x", digits=2), [0.0]) == [None]
 
 
 def test_sums_are_exact_under_any_partitioning(spark):

@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, declarations, rows_of, run_duckdb, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    declarations,
+    rows_of,
+    run_duckdb,
+    table,
+)
 from wattmix.models import outliers
 from wattmix.models.change_points import mix_change_points
 from wattmix.models.hydro_rainfall import predict_hydro
@@ -20,6 +28,7 @@ from wattmix.models.source_inference import infer_sources
 from wattmix.operators.cleaning import clean
 from wattmix.queries import inputs, models
 from wattmix.queries.inputs import FACTS_CTE, LOADS_CTE, READINGS_CTE
+from wattmix.queries.metering import READINGS_TO_MONTHLY_SQL
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import HYDRO, SOLAR, THERMAL, WIND
 
@@ -247,6 +256,17 @@ def test_planted_meter_faults_are_found_and_ordinary_behaviour_is_not(spark):
     assert drift.observed_mw < 0.7 * drift.expected_mw
 
 
+def test_screened_months_lack_exactly_the_faulty_readings(spark, data_dir):
+    faulty = [
+        f"unit_id = {row.unit_id} AND din_instante BETWEEN '{row.started_at}' AND '{row.ended_at}'"
+        for row in models.detect_meter_faults(spark, data_dir).collect()
+    ]
+    sql = READINGS_TO_MONTHLY_SQL.replace(
+        "FROM readings WHERE", f"FROM readings WHERE NOT ({' OR '.join(faulty)}) AND"
+    )
+    assert_matches_sql(models.screened_monthly_power(spark, data_dir), sql, data_dir)
+
+
 @pytest.mark.parametrize("step_at", [None, 66])
 def test_a_step_is_told_from_season_growth_and_a_passing_drought(spark, step_at):
     rng, rows = np.random.default_rng(5), []

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wattmix.operators import lookups
 from wattmix.operators.cleaning import clean_and_enrich
 from wattmix.operators.slicing import Slice
 from wattmix.plans.transformation import publish_facts
@@ -32,6 +33,14 @@ def test_cleaning_needs_no_shuffle(spark, small_dir, taxonomy):
     assert "ShuffleQueryStage" not in plan and "Python" not in plan
 
 
+def test_lookups_are_broadcast_only_while_they_are_small(spark, small_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in final_plan(QUERIES["classify_source"](session, small_dir))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 10)
+    assert "BroadcastHashJoin" not in final_plan(QUERIES["classify_source"](session, small_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

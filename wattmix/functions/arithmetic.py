@@ -4,93 +4,91 @@ Adding doubles gives different last digits for different partitionings, which fl
 and rounding. The grid's measures have at most three decimals, so they are added as whole
 thousandths instead. Doubles hold whole numbers exactly up to 2**53, add as fast as any type and,
 unlike decimals, lose only precision when a sender declares an absurd value.
+
+Values and conditions are given as column names or Spark SQL expressions.
 """
 
 import sys
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOURS_PER_MONTH = 24 * 30
 
-_LARGEST = sys.float_info.max
+_LARGEST = f"{sys.float_info.max}D"
+
 
+def _thousandths(value: str) -> str:
+    return f"rint(({value}) * 1000)"
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
 
+def _remainder(value: str) -> str:
+    return f"({value}) - {_thousandths(value)} / 1000"
 
-def is_finite(value: Column | str) -> Column:
+
+def is_finite(value: str) -> Column:
     """False for NaN, which Spark orders above every number, and for infinities."""
-    return F.abs(value) <= _LARGEST
+    return F.expr(f"abs({value}) <= {_LARGEST}")
 
 
-def is_usable(value: Column | str) -> Column:
+def is_usable(value: str) -> Column:
     """Whether a measure is finite and not negative."""
-    return as_column(value).between(0.0, _LARGEST)
+    return F.expr(f"({value}) >= 0 AND ({value}) <= {_LARGEST}")
 
 
-def positive_or_null(value: Column | str) -> Column:
+def positive_or_null(value: str) -> Column:
     """The value if it is finite and above zero."""
-    value = as_column(value)
-    return F.when((value > 0) & is_finite(value), value)
-
+    return F.expr(f"if(({value}) > 0 AND ({value}) <= {_LARGEST}, {value}, NULL)")
 
-def thousandths(value: Column | str) -> Column:
-    """The value as a whole number of thousandths, for exact comparisons and differences."""
-    return F.rint(as_column(value) * 1000)
 
-
-def exact_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
+def exact_sum(value: str, over: WindowSpec | None = None) -> Column:
     """Sum a group or a window. Digits beyond the third decimal are added on the side, not lost."""
-    whole = thousandths(value)
-    total, remainder = F.sum(whole), F.sum(as_column(value) - whole / 1000)
-    if over is not None:
-        total, remainder = total.over(over), remainder.over(over)
-    return total / 1000 + remainder
-
+    whole, rest = f"sum({_thousandths(value)})", f"sum({_remainder(value)})"
+    if over is None:
+        return F.expr(f"{whole} / 1000 + {rest}")
+    return F.expr(whole).over(over) / 1000 + F.expr(rest).over(over)
 
-def exact_mean(value: Column | str) -> Column:
-    """Mean of a group, as the double nearest to the true quotient."""
-    whole = thousandths(value)
-    return F.sum(whole) / (F.count(value) * 1000) + F.avg(as_column(value) - whole / 1000)
 
+def sum_where(condition: str, value: str) -> Column:
+    """Exact sum over the group's rows that meet the condition; 0 if none has a value."""
+    return exact_sum(f"if({condition}, zeroifnull({value}), 0)")
 
-def exact_difference(left: Column | str, right: Column | str) -> Column:
-    """Difference of two exact sums, such that equal differences compare equal."""
-    return (thousandths(left) - thousandths(right)) / 1000
-
-
-def sum_where(condition: Column, value: Column | str) -> Column:
-    """Exact sum over the group's rows that meet the condition; 0 if none does."""
-    return exact_sum(F.when(condition, as_column(value)).otherwise(0.0))
-
-
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """Unrounded percentage; null if the whole is 0."""
-    return F.try_divide(part, whole) * 100
 
+def exact_mean(value: str) -> Column:
+    """Mean of a group, as the double nearest to the true quotient."""
+    whole = f"sum({_thousandths(value)}) / (count({value}) * 1000)"
+    return F.expr(f"{whole} + avg({_remainder(value)})")
 
-def rounded_percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
-    """Percentage rounded half to even; null if the whole is 0.
 
-    Dividing once, whole number by whole number, puts a true tie exactly on the half.
-    """
-    scaled = F.try_divide(thousandths(part) * 10 ** (2 + digits), thousandths(whole))
-    return F.rint(scaled) / 10**digits + 0.0
+def exact_difference(left: str, right: str) -> Column:
+    """Difference of two exact figures, such that equal differences compare equal."""
+    return F.expr(f"({_thousandths(left)} - {_thousandths(right)}) / 1000")
 
 
-def share(value: Column | str, within: WindowSpec, digits: int | None = None) -> Column:
-    """A row's percentage of its window's total, rounded half to even if ``digits`` is given."""
-    total = exact_sum(value, within)
-    return percent(value, total) if digits is None else rounded_percent(value, total, digits)
+def percent(part: str, whole: str, digits: int | None = None) -> Column:
+    """A percentage, rounded half to even if ``digits`` is given; null if the whole is 0."""
+    if digits is None:
+        return F.expr(f"try_divide({part}, {whole}) * 100")
+    # Dividing once, whole number by whole number, puts a true tie exactly on the half.
+    scaled = f"try_divide({_thousandths(part)} * {100 * 10**digits}, {_thousandths(whole)})"
+    return F.expr(f"rint({scaled}) / {10**digits} + 0D")
 
 
-def monthly_gwh(mean_mw: Column | str, digits: int = 2, hours: int = HOURS_PER_MONTH) -> Column:
+def monthly_gwh(mean_mw: str, digits: int = 2, hours: int = HOURS_PER_MONTH) -> Column:
     """Energy of a month at the given mean power, rounded half to even.
 
     A single multiplication takes MW to hundredths of a GWh, which keeps true ties on the half.
     """
-    hundredths = as_column(mean_mw) * (hours / 10)
-    return F.rint(hundredths / 10 ** (2 - digits)) / 10**digits
+    hundredths = f"({mean_mw}) * {hours / 10}D"
+    return F.expr(f"rint({hundredths} / {10 ** (2 - digits)}D) / {10**digits}")
+
+
+def add_share(
+    totals: DataFrame, value: str, within: list[str], digits: int | None = None
+) -> DataFrame:
+    """Add ``share_pct``: each row's percentage among the totals that agree in ``within``."""
+    return (
+        totals.withColumn("whole", exact_sum(value, Window.partitionBy(within)))
+        .withColumn("share_pct", percent(value, "whole", digits))
+        .drop("whole")
+    )

@@ -1,4 +1,4 @@
-"""Calendar and clock arithmetic.
+"""Calendar and clock arithmetic on column names or Spark SQL expressions.
 
 Feed instants are local clock times without a zone. ``date_trunc`` and ``timestampdiff`` would pass
 them through the session's zone and move those that fall in a clock change; nothing here does.
@@ -7,55 +7,53 @@ them through the session's zone and move those that fall in a clock change; noth
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import as_column
-
 
 def hours(count: int) -> Column:
     """An interval of whole hours."""
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
-def day_of(instant: Column | str) -> Column:
+def day_of(instant: str) -> Column:
     """The date of an instant."""
-    return as_column(instant).cast("date")
+    return F.expr(f"date({instant})")
 
 
-def week_start(moment: Column | str) -> Column:
+def week_start(moment: str) -> Column:
     """The Monday on or before a date or instant."""
-    return F.trunc(day_of(moment), "week")
+    return F.expr(f"trunc(date({moment}), 'week')")
 
 
-def month_start(moment: Column | str) -> Column:
+def month_start(moment: str) -> Column:
     """The first day of the month of a date or instant."""
-    return F.trunc(day_of(moment), "month")
+    return F.expr(f"trunc(date({moment}), 'month')")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
-def month_from_number(number: Column | str) -> Column:
+def month_from_number(number: str) -> Column:
     """The first day of the month with that ``month_number``."""
-    return F.add_months(F.expr("DATE '1970-01-01'"), as_column(number) - 1970 * 12)
+    return F.expr(f"add_months(DATE '1970-01-01', ({number}) - 1970 * 12)")
 
 
-def hour_number(instant: Column | str) -> Column:
+def hour_number(instant: str) -> Column:
     """Whole clock hours since 1970, so that consecutive hours differ by one."""
-    return F.unix_date(day_of(instant)) * 24 + F.hour(instant)
+    return F.expr(f"unix_date(date({instant})) * 24 + hour({instant})")
 
 
-def hour_from_number(number: Column | str) -> Column:
+def hour_from_number(number: str) -> Column:
     """The start of the hour with that ``hour_number``."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + hours(1) * as_column(number)
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 HOUR * ({number})")
 
 
-def hour_start(instant: Column | str, every: int = 1) -> Column:
-    """The start of the instant's clock hour, or of its block of ``every`` hours."""
-    number = hour_number(instant)
-    return hour_from_number(number if every == 1 else F.floor(number / every) * every)
+def hour_start(instant: str, every: int = 1) -> Column:
+    """The start of the instant's clock hour, or of its part of the day of ``every`` hours."""
+    midnight = f"cast(date({instant}) AS TIMESTAMP_NTZ)"
+    return F.expr(f"{midnight} + INTERVAL {every:d} HOURS * (hour({instant}) DIV {every:d})")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """The exact clock time from one instant to another, in seconds with six decimals."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return F.expr(f"cast(({end}) - ({start}) AS DECIMAL(18, 6))")

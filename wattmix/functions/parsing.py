@@ -1,4 +1,4 @@
-"""Reading numbers, dates and labels out of text. Unreadable text gives null, never an error.
+"""Reading numbers, dates and labels out of text columns. Unreadable text gives null.
 
 Spark's casts accept too much on their own ('7d', 'NaN', '2024-1', a time zone), so each is
 guarded by a pattern.
@@ -9,7 +9,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import as_column, is_finite
+from wattmix.functions.arithmetic import is_finite
 
 _NUMBER = r" *[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -17,61 +17,66 @@ _YEAR = r"(?!0000)\d{4}"
 _DATE = _YEAR + r"-\d\d-\d\d"
 
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    return as_column(text).rlike(rf"\A{pattern}\z")
+def _matches(text: str, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
 
 
-def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
-    return F.when(_matches(text, pattern), as_column(text).try_cast(data_type))
+def _cast_matching(text: str, pattern: str, data_type: str) -> Column:
+    return F.when(_matches(text, pattern), F.col(text).try_cast(data_type))
 
 
-def is_number_text(text: Column | str) -> Column:
-    """Whether text is digits with an optional sign, decimal point, exponent and outer spaces."""
-    return _matches(text, _NUMBER)
+def _finite_number(text: str, pattern: str) -> Column:
+    value = as_double(text)
+    return F.when(_matches(text, pattern) & is_finite(value), F.expr(value))
+
 
+def as_double(column: str) -> str:
+    """SQL for a lenient cast to double. Adding zero turns a negative zero into the plain one."""
+    return f"try_cast({column} AS DOUBLE) + 0D"
 
-def _finite_number(text: Column | str, pattern: str) -> Column:
-    value = as_column(text).try_cast("double")
-    return F.when(_matches(text, pattern) & is_finite(value), value + 0.0)
+
+def is_number_text(text: str) -> Column:
+    """Whether text is digits with an optional sign, decimal point, exponent and outer spaces."""
+    return _matches(text, _NUMBER)
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """A finite number, written as ``is_number_text`` allows."""
     return _finite_number(text, _NUMBER)
 
 
-def parse_json_number(text: Column | str) -> Column:
+def parse_json_number(text: str) -> Column:
     """A finite number, written as JSON allows."""
     return _finite_number(text, _JSON_NUMBER)
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(text: str) -> Column:
     """A whole number with an optional sign."""
     return _cast_matching(text, r"[+-]?\d+", "bigint")
 
 
-def parse_decimal_comma(text: Column | str) -> Column:
+def parse_decimal_comma(text: str) -> Column:
     """Digits with an optional decimal comma."""
     return F.when(_matches(text, r"\d+(?:,\d+)?"), F.translate(text, ",", ".").cast("double"))
 
 
-def parse_iso_date(text: Column | str) -> Column:
+def parse_iso_date(text: str) -> Column:
     """A real date written exactly YYYY-MM-DD."""
     return _cast_matching(text, _DATE, "date")
 
 
-def parse_day_first_date(text: Column | str) -> Column:
+def parse_day_first_date(text: str) -> Column:
     """A real date written exactly DD/MM/YYYY."""
     iso = F.array_join(F.reverse(F.split(text, "/")), "-")
     return F.when(_matches(text, r"\d\d/\d\d/" + _YEAR), iso.try_cast("date"))
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: str) -> Column:
     """A clock time written YYYY-MM-DD, then 'T' or a space, then HH:MM:SS."""
     return _cast_matching(text, _DATE + r"[T ]\d\d:\d\d:\d\d", "timestamp_ntz")
 
 
-def fold_label(label: Column | str) -> Column:
+def fold_label(label: str) -> Column:
     """A label without outer spaces, capitals or accents, whether composed or combining."""
     # Spark can't decompose letters, so those of the alphabetic scripts are mapped to their base.
     letters = filter(str.isalpha, map(chr, range(0x2200)))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import share
+from wattmix.functions.arithmetic import add_share
 from wattmix.functions.dates import month_from_number, month_number
 from wattmix.operators.cleaning import located
 from wattmix.operators.marts import energy_totals
@@ -87,7 +87,7 @@ def mix_change_points(facts: DataFrame, min_shift_pct: float = 1.0) -> DataFrame
             located(facts), "subsystem", "source", month_number("period").alias("month_no")
         )
         .withColumn("sources", F.collect_set("source").over(Window.partitionBy("subsystem")))
-        .withColumn("share_pct", share("gwh", Window.partitionBy("subsystem", "month_no")))
+        .transform(add_share, "gwh", ["subsystem", "month_no"])
         .dropna(subset="share_pct")
         .groupBy("subsystem", "month_no")
         .agg(
@@ -95,9 +95,7 @@ def mix_change_points(facts: DataFrame, min_shift_pct: float = 1.0) -> DataFrame
             F.map_from_entries(F.collect_list(F.struct("source", "share_pct"))).alias("shares"),
         )
         .withColumn("source", F.explode("sources"))
-        .selectExpr(
-            "subsystem", "source", "month_no", "zeroifnull(shares[source]) AS share_pct"
-        )
+        .selectExpr("subsystem", "source", "month_no", "zeroifnull(shares[source]) AS share_pct")
     )
     shift = F.col("share_after_pct") - F.col("share_before_pct")
     return (

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattmix.functions.dates import hour_from_number, hour_number, seconds_between
+from wattmix.functions.dates import day_of, hour_from_number, hour_number, seconds_between
 from wattmix.models.fitting import clipped, fit_ridge
 from wattmix.operators.readings import INSTANT
 from wattmix.sources.scratch import materialize
@@ -23,7 +23,7 @@ _MAX_DEVIATION = 0.5
 
 def _weekly_shape(training: DataFrame) -> Column:
     """Fit the load of each hour of the week relative to its area's mean; 1 for unseen hours."""
-    hour_of_week = F.weekday(F.col(INSTANT).cast("date")) * 24 + F.hour(INSTANT)
+    hour_of_week = F.weekday(day_of(INSTANT)) * 24 + F.hour(INSTANT)
     relative = F.percentile_approx(F.try_divide("mw", "baseline_mw"), 0.5, 200)
     fitted = dict(training.groupBy(hour_of_week).agg(relative).collect())
     factors = ", ".join(f"{fitted.get(hour) or 1.0}D" for hour in range(_WEEK_HOURS))
@@ -63,19 +63,18 @@ def _add_recent_deviations(loads: DataFrame) -> tuple[DataFrame, list[str]]:
         "last_week": _mean_deviation(all_hours, _WEEK_HOURS),
         "same_hour_last_week": _mean_deviation(same_hour, _WEEK_HOURS),
     }
-    block_start = hour_from_number(F.col("block") * _BLOCK_HOURS)
-    blocks = loads.withColumn("block", F.explode(F.sequence(own_block, last_block))).withColumns(
-        {
-            "second": seconds_between(block_start, INSTANT).cast("double"),
-            "hour_of_day": F.hour(INSTANT),
-        }
+    blocks = (
+        loads.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .withColumn("block_start", hour_from_number(f"block * {_BLOCK_HOURS}"))
+        .withColumn("second", seconds_between("block_start", INSTANT).cast("double"))
+        .withColumn("hour_of_day", F.hour(INSTANT))
     )
     return blocks.withColumns(features).where(F.col("block") == own_block), list(features)
 
 
 def forecast_load(loads: DataFrame, test_from: date) -> DataFrame:
     """Fit on the loads before ``test_from`` and forecast each later load of the areas seen."""
-    in_training = F.col(INSTANT).cast("date") < test_from
+    in_training = day_of(INSTANT) < test_from
     loads = materialize(loads.select("area_id", INSTANT, "mw"), "loads")
     baselines = loads.where(in_training).groupBy("area_id").agg(F.avg("mw").alias("baseline_mw"))
     loads = loads.join(materialize(baselines, "baselines"), "area_id")

@@ -10,8 +10,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.dates import week_start
-from wattmix.operators.readings import INSTANT
+from wattmix.functions.dates import day_of, week_start
+from wattmix.operators.readings import INSTANT, add_source
 from wattmix.operators.series import find_runs
 from wattmix.sources.scratch import materialize
 from wattmix.vocabulary import OTHER
@@ -55,10 +55,15 @@ def _with_neighbours(readings: DataFrame, labels: DataFrame) -> DataFrame:
     stands_alone = ((mw != before) & (mw != after)).eqNullSafe(True)
     follows_a_change = before != F.lag("mw", 2).over(in_week)
     return (
-        readings.join(labels, "nom_tipousina", "left")
+        add_source(readings, labels, unlisted=None)
         .withColumn("monday", week_start(INSTANT))
         .select(
-            *["unit_id", INSTANT, "monday", "mw", "source", "subsystem"],
+            "unit_id",
+            INSTANT,
+            "monday",
+            "mw",
+            "source",
+            "subsystem",
             F.greatest(before, after).alias("neighbour"),
             (mw == before).alias("repeats"),
             F.when(~stands_alone, mw).when(follows_a_change, None).otherwise(0.0).alias("held"),
@@ -201,3 +206,17 @@ def detect_faults(readings: DataFrame, labels: DataFrame) -> DataFrame:
     faults = spikes.unionByName(_frozen(readings, units)).unionByName(_drifting(weeks))
     sources = units.select("unit_id", "source")
     return faults.join(sources, "unit_id", "left").fillna({"source": OTHER})
+
+
+def without_faults(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """The readings that lie in no fault of their unit.
+
+    Faults are spread over the days that they last, so this range join is one on unit and day.
+    """
+    days = F.explode(F.sequence(day_of("started_at"), day_of("ended_at")))
+    spans = faults.select(
+        F.col("unit_id").alias("faulty_unit"), days.alias("faulty_day"), "started_at", "ended_at"
+    )
+    same_day = f"unit_id = faulty_unit AND date({INSTANT}) = faulty_day"
+    inside = F.expr(f"{same_day} AND {INSTANT} BETWEEN started_at AND ended_at")
+    return readings.join(materialize(spans, "fault-days"), inside, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.dates import day_of
-from wattmix.operators.readings import INSTANT
+from wattmix.operators.readings import INSTANT, add_source
 from wattmix.sources.scratch import materialize
 
 # Sums over a unit's readings of a day.
@@ -35,7 +35,7 @@ _MIN_VARIANCE = 1e-4
 def _describe_units(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each unit's plant, traits and commonest listed source; ties go to the first by code point."""
     by_source = (
-        readings.join(labels, "nom_tipousina", "left")
+        add_source(readings, labels, unlisted=None)
         .groupBy("unit_id", "plant_id", "source", day_of(INSTANT).alias("day"))
         .agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in _DAILY_SUMS.items()])
     )

@@ -1,11 +1,12 @@
 """Generation set against load. Each feed is summed per instant before the two meet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_sum, share
+from wattmix.functions.arithmetic import add_share, exact_sum
 from wattmix.functions.dates import day_of, hours
 from wattmix.operators.cleaning import located
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT, add_source, current_readings
 from wattmix.sources.scratch import materialize
 from wattmix.vocabulary import SOLAR, WIND
@@ -36,11 +37,11 @@ def net_load_ramps(
     readings: DataFrame, loads: DataFrame, labels: DataFrame, ramp_hours: int = 3
 ) -> DataFrame:
     """Per subsystem and day, the extremes and the steepest rise of load less solar and wind."""
-    variable = readings.join(labels.where(F.col("source").isin(SOLAR, WIND)), "nom_tipousina")
+    variable = add_source(readings, labels).where(F.col("source").isin(SOLAR, WIND))
     at = F.col(INSTANT)
     net = (
         generation_load_balance(variable, loads)
-        .where(F.col("load_mw").isNotNull())
+        .where("load_mw IS NOT NULL")
         .select(*_PLACE_AND_TIME, (F.col("load_mw") - F.zeroifnull("generation_mw")).alias("mw"))
     )
     # Each value is filed under its own instant and under the one whose ramp starts from it.
@@ -50,8 +51,8 @@ def net_load_ramps(
         net.select("subsystem", roles.alias(INSTANT, "now", "earlier"))
         .groupBy(_PLACE_AND_TIME)
         .agg(F.max("now").alias("now"), F.max("earlier").alias("earlier"))
-        .where(F.col("now").isNotNull())
-        .groupBy("subsystem", day_of(at).alias("day"))
+        .where("now IS NOT NULL")
+        .groupBy("subsystem", day_of(INSTANT).alias("day"))
         .agg(
             F.min("now").alias("min_net_mw"),
             F.max("now").alias("max_net_mw"),
@@ -75,7 +76,7 @@ def peak_load_mix(messages: DataFrame, loads: DataFrame, labels: DataFrame) -> D
     This takes meter messages rather than readings: it finds the peaks first, so that only the
     messages of one instant a day are shuffled to apply corrections.
     """
-    peaks = materialize(daily_peaks(loads), "peaks")
+    peaks = broadcast_if_small(materialize(daily_peaks(loads), "peaks"))
     at_peak = F.col(INSTANT) == F.col("peak_at")
     readings = current_readings(messages.join(peaks, at_peak, "left_semi"))
     return (
@@ -84,5 +85,5 @@ def peak_load_mix(messages: DataFrame, loads: DataFrame, labels: DataFrame) -> D
         .agg(exact_sum("mw").alias("generation_mw"))
         .join(peaks, at_peak)
         .select("day", "source", "peak_at", "peak_load_mw", "generation_mw")
-        .withColumn("share_pct", share("generation_mw", Window.partitionBy("day")))
+        .transform(add_share, "generation_mw", ["day"])
     )

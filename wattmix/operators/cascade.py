@@ -25,7 +25,7 @@ def _double(plants: DataFrame) -> DataFrame:
     with the links ``to_lowest``. On a loop these become the loop's name and a position on it.
     """
     arriving = (
-        plants.where(F.col("jump").isNotNull())
+        plants.where("jump IS NOT NULL")
         .groupBy(F.col("jump").alias("plant_id"))
         .agg(
             F.sum("plants").alias("far_plants"),

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import HOURS_PER_MONTH, is_usable, monthly_gwh
-from wattmix.functions.parsing import is_number_text
+from wattmix.functions.dates import day_of
+from wattmix.functions.parsing import as_double, is_number_text
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.vocabulary import OTHER, RENEWABLE
 
 FACT_TYPES = {
@@ -27,29 +29,28 @@ FACT_TYPES = {
 
 def is_valid(raw: DataFrame) -> Column:
     """Whether a declaration has a source and a finite, non-negative power, as text or number."""
-    usable = is_usable(F.col("avg_mw").try_cast("double"))
+    usable = is_usable(as_double("avg_mw"))
     if ("avg_mw", "string") in raw.dtypes:
         usable = is_number_text("avg_mw") & usable
-    return F.col("source").isNotNull() & usable
+    return F.isnotnull("source") & usable
 
 
 def drop_invalid(raw: DataFrame) -> DataFrame:
     """Keep valid declarations, repeats included, with ``avg_mw`` as a number."""
-    return raw.where(is_valid(raw)).withColumn("avg_mw", F.col("avg_mw").try_cast("double") + 0.0)
+    return raw.where(is_valid(raw)).withColumn("avg_mw", F.expr(as_double("avg_mw")))
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """Derive the calendar columns from ``period``, overriding what the sender stated."""
-    period = F.col("period").cast("date")
-    month = F.month(period)
+    period = day_of("period")
     return rows.withColumns(
         {
             "period": period,
             "year": F.year(period),
-            "month": month,
+            "month": F.month(period),
             "quarter": F.quarter(period),
             "year_month": F.date_format(period, "yyyy-MM"),
-            "half": F.when(month <= 6, 1).when(month > 6, 2),
+            "half": F.expr("int((month(date(period)) + 5) DIV 6)"),
         }
     )
 
@@ -61,13 +62,18 @@ def add_energy(rows: DataFrame, digits: int = 2, hours: int = HOURS_PER_MONTH) -
 
 def classify_source(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add each source's type, group and renewable flag. Unlisted labels fall into 'Outro'."""
-    source_type = F.coalesce("source_type", F.lit(OTHER))
     classes = {
-        "source_type": source_type,
+        "source_type": F.coalesce("source_type", F.lit(OTHER)),
         "source_group": F.coalesce("source_group", F.lit(OTHER)),
-        "is_renewable": source_type == RENEWABLE,
+        "is_renewable": F.equal_null("source_type", F.lit(RENEWABLE)),
     }
-    return rows.drop(*classes).join(taxonomy, "source", "left").withColumns(classes)
+    matched = rows.drop(*classes).join(broadcast_if_small(taxonomy), "source", "left")
+    return matched.withColumns(classes)
+
+
+def listed_in(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The rows whose source the taxonomy, or a part of it, lists."""
+    return rows.join(broadcast_if_small(taxonomy), "source", "left_semi")
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -84,12 +90,12 @@ def clean_and_enrich(raw: DataFrame, taxonomy: DataFrame, *carried: str) -> Data
 
 def dated(facts: DataFrame) -> DataFrame:
     """The facts that have a period. The others stay in the fact table but belong to no year."""
-    return facts.where(F.col("period").isNotNull())
+    return facts.where("period IS NOT NULL")
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows that name their subsystem."""
-    return rows.where(F.col("subsystem").isNotNull())
+    return rows.where("subsystem IS NOT NULL")
 
 
 def normalize_schema(dataset: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_sum, percent, rounded_percent, share, sum_where
+from wattmix.functions.arithmetic import add_share, exact_sum, percent, sum_where
 from wattmix.operators.cleaning import classify_source
 from wattmix.operators.marts import annual_shares, renewable_mix, renewable_share
 from wattmix.operators.slicing import RequestedSlices
@@ -75,11 +75,9 @@ def slice_annual(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) ->
     """Per request, each source's yearly energy and share: the line and area charts."""
     slices = RequestedSlices(requests)
     yearly = _total(slices.select(cells), "slice_id", "year", "source")
-    of_year = share("gwh", Window.partitionBy("slice_id", "year"), digits=2).alias("share_pct")
-    return slices.answer(
-        classify_source(yearly, taxonomy).select(
-            "slice_id", "year", "source", "source_type", "is_renewable", "gwh", of_year
-        )
+    shares = add_share(classify_source(yearly, taxonomy), "gwh", ["slice_id", "year"], digits=2)
+    return slices.answer(shares).select(
+        "request_id", "year", "source", "source_type", "is_renewable", "gwh", "share_pct"
     )
 
 
@@ -87,8 +85,7 @@ def period_composition(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, each source's energy and share over all selected years: the donut chart."""
     slices = RequestedSlices(requests)
     totals = _total(slices.select(cells), "slice_id", "source")
-    of_slice = share("gwh", Window.partitionBy("slice_id"), digits=2)
-    return slices.answer(totals.withColumn("share_pct", of_slice))
+    return slices.answer(add_share(totals, "gwh", ["slice_id"], digits=2))
 
 
 def slice_renewable_mix(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -113,89 +110,83 @@ def _endpoints(slices: RequestedSlices, cells: DataFrame) -> DataFrame:
     ``last_gwh`` is null for a source without facts in the last year.
     """
     yearly = _total(slices.select(cells), "slice_id", "year_from", "year", "source")
-    year = F.col("year")
     return (
-        yearly.withColumn("last_year", F.max(year).over(Window.partitionBy("slice_id")))
-        .groupBy("slice_id", F.col("year_from").alias("start_year"), "last_year", "source")
+        yearly.withColumn("last_year", F.max("year").over(Window.partitionBy("slice_id")))
+        .where("year IN (year_from, last_year)")
+        .groupBy("slice_id", F.expr("year_from AS start_year"), "last_year", "source")
         .agg(
-            sum_where(year == F.col("year_from"), "gwh").alias("start_gwh"),
-            F.max(F.when(year == F.col("last_year"), F.col("gwh"))).alias("last_gwh"),
+            F.expr("max(if(year = year_from, gwh, 0)) AS start_gwh"),
+            F.expr("max(if(year = last_year, gwh, NULL)) AS last_gwh"),
         )
     )
 
 
-def _growth(start: Column, last: Column) -> Column:
+def _growth(start: str, last: str) -> Column:
     """Cumulative growth in percent: 0 without a positive start, -100 for what has vanished."""
-    return F.when(start > 0, (F.try_divide(F.zeroifnull(last), start) - 1) * 100).otherwise(0.0)
+    return F.expr(f"if({start} > 0, ({last} / {start} - 1) * 100, 0)")
 
 
 def _leader() -> Column:
     """The largest source of the last year; ties go to the first by code point."""
-    last = F.col("last_gwh")
-    return F.min(F.when(last.isNotNull(), F.struct(-last, "source")))["source"]
+    return F.expr("min_by(source, (-last_gwh, source)) FILTER (WHERE last_gwh IS NOT NULL)")
 
 
 def leading_source(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, the largest source of its last year and that source's share."""
     slices = RequestedSlices(requests)
-    leaders = (
-        _endpoints(slices, cells)
-        .groupBy("slice_id", "last_year")
-        .agg(
-            _leader().alias("source"),
-            rounded_percent(F.max("last_gwh"), exact_sum("last_gwh")).alias("share_pct"),
-        )
-    )
-    return slices.answer(leaders)
+    share = percent("max(last_gwh)", "sum(last_gwh)", digits=2)
+    per_slice = _endpoints(slices, cells).groupBy("slice_id", "last_year")
+    return slices.answer(per_slice.agg(_leader().alias("source"), share.alias("share_pct")))
 
 
 def kpi_source_growth(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per request, the growth of every source in the taxonomy, selected or not."""
     slices = RequestedSlices(requests)
     figures = F.struct("source", F.struct("start_gwh", "last_gwh"))
-    per_slice = (
+    return slices.answer(
         _endpoints(slices, cells)
         .groupBy("slice_id", "start_year", "last_year")
         .agg(F.map_from_entries(F.collect_list(figures)).alias("by_source"))
         .withColumn("known_sources", taxonomy.agg(F.collect_list("source")).scalar())
-    )
-    own = F.try_element_at("by_source", "source")
-    start, last = F.zeroifnull(own["start_gwh"]), F.zeroifnull(own["last_gwh"])
-    return slices.answer(
-        per_slice.withColumn("source", F.explode("known_sources")).select(
+        .withColumn("source", F.explode("known_sources"))
+        .selectExpr(
             "slice_id",
             "source",
             "start_year",
             "last_year",
-            start.alias("start_gwh"),
-            last.alias("last_gwh"),
-            _growth(start, last).alias("growth_pct"),
+            "zeroifnull(by_source[source].start_gwh) AS start_gwh",
+            "zeroifnull(by_source[source].last_gwh) AS last_gwh",
         )
+        .withColumn("growth_pct", _growth("start_gwh", "last_gwh"))
     )
 
 
 def slice_summary(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per request, one row with the figures of all KPI cards and insights, unrounded."""
-
-    def growth_of(source: str) -> Column:
-        own = F.col("source") == source
-        return _growth(sum_where(own, "start_gwh"), sum_where(own, "last_gwh"))
-
     slices = RequestedSlices(requests)
-    start, last = exact_sum("start_gwh"), exact_sum("last_gwh")
-    return slices.answer(
+    totals = (
         classify_source(_endpoints(slices, cells), taxonomy)
         .groupBy("slice_id", "last_year")
         .agg(
-            start.alias("start_gwh"),
-            last.alias("last_gwh"),
-            (last / 1000).alias("total_twh"),
-            _growth(start, last).alias("change_pct"),
-            growth_of(SOLAR).alias("solar_growth_pct"),
-            growth_of(WIND).alias("wind_growth_pct"),
-            percent(sum_where(F.col("is_renewable"), F.zeroifnull("last_gwh")), last).alias(
-                "renewable_pct"
-            ),
+            exact_sum("start_gwh").alias("start_gwh"),
+            exact_sum("last_gwh").alias("last_gwh"),
+            sum_where(f"source = '{SOLAR}'", "start_gwh").alias("solar_start"),
+            sum_where(f"source = '{SOLAR}'", "last_gwh").alias("solar_last"),
+            sum_where(f"source = '{WIND}'", "start_gwh").alias("wind_start"),
+            sum_where(f"source = '{WIND}'", "last_gwh").alias("wind_last"),
+            sum_where("is_renewable", "last_gwh").alias("renewable_last"),
             _leader().alias("leading_source"),
         )
     )
+    return slices.answer(totals).select(
+        "request_id",
+        "last_year",
+        "start_gwh",
+        "last_gwh",
+        F.expr("last_gwh / 1000 AS total_twh"),
+        _growth("start_gwh", "last_gwh").alias("change_pct"),
+        _growth("solar_start", "solar_last").alias("solar_growth_pct"),
+        _growth("wind_start", "wind_last").alias("wind_growth_pct"),
+        percent("renewable_last", "last_gwh").alias("renewable_pct"),
+        "leading_source",
+    )

@@ -1,13 +1,15 @@
 """Answers from mergeable sketches and samples, where exact ones would need whole groups."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_sum, share
+from wattmix.functions.arithmetic import add_share, exact_sum
 from wattmix.functions.dates import month_start
 from wattmix.operators.cleaning import dated
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT, add_source
 from wattmix.operators.slicing import RequestedSlices
+from wattmix.sources.scratch import materialize
 
 POWER_PERCENTILES = (10, 50, 90, 99)
 EXCEEDED_PERCENTAGES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
@@ -51,25 +53,30 @@ def load_duration_curve(loads: DataFrame) -> DataFrame:
 def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, about how many distinct plants generated in its slice; 0 for an empty one.
 
-    The facts are sketched once per year, month and source. Requests use few distinct year
-    ranges, so the years are merged once per range and a slice merges only months and sources.
+    The facts are sketched once per year, month and source. Cut to the years that have facts,
+    requests use few distinct ranges, so the years are merged once per range and a slice merges
+    only months and sources.
     """
-    slices = RequestedSlices(requests)
-    cells = (
+    cells = materialize(
         dated(facts)
-        .where(F.col("avg_mw") > 0)
+        .where("avg_mw > 0")
         .groupBy("year", "month", "source")
-        .agg(F.hll_sketch_agg("plant_id", _SKETCH_BITS).alias("plants"))
+        .agg(F.hll_sketch_agg("plant_id", _SKETCH_BITS).alias("plants")),
+        "sketches",
+    )
+    first, last = cells.agg(F.zeroifnull(F.min("year")), F.zeroifnull(F.max("year"))).first()
+    requests = requests.withColumns(
+        {
+            "year_from": F.greatest("year_from", F.lit(first)),
+            "year_to": F.least("year_to", F.lit(last)),
+        }
     )
-    first, last = F.greatest("year_from", F.lit(1)), F.least("year_to", F.lit(9999))
+    slices = RequestedSlices(requests)
     range_years = (
-        requests.select("year_from", "year_to")
-        .where(first <= last)
+        requests.where("year_from <= year_to")
+        .select(F.struct("year_from", "year_to").alias("years"))
         .distinct()
-        .select(
-            F.struct("year_from", "year_to").alias("years"),
-            F.explode(F.sequence(first, last)).alias("year"),
-        )
+        .withColumn("year", F.explode(F.sequence("years.year_from", "years.year_to")))
     )
     range_cells = (
         range_years.join(cells, "year")
@@ -77,7 +84,7 @@ def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.hll_union_agg("plants").alias("plants"))
     )
     estimates = (
-        slices.select(range_cells, in_years=F.col("years") == F.struct("year_from", "year_to"))
+        slices.select(range_cells, in_years="years = struct(year_from, year_to)")
         .groupBy("slice_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("plants")).alias("active_plants"))
     )
@@ -99,7 +106,7 @@ def weighted_sample(facts: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     return (
         dated(facts)
         .withColumn("lot", F.rand(seed))
-        .join(rates, STRATUM)
+        .join(broadcast_if_small(rates), STRATUM)
         .where("lot < sample_rate")
         .select(*facts.columns, (1 / F.col("sample_rate")).alias("weight"))
     )
@@ -114,6 +121,6 @@ def estimate_mix(sample: DataFrame, rates: DataFrame) -> DataFrame:
         rates.join(drawn, STRATUM, "left")
         .fillna({"sampled_rows": 0, "gwh": 0.0})
         .withColumn("estimated_gwh", F.col("gwh") / F.col("sample_rate"))
-        .withColumn("share_pct", share("estimated_gwh", Window.partitionBy("year")))
+        .transform(add_share, "estimated_gwh", ["year"])
         .drop("gwh")
     )

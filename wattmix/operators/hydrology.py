@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_mean, exact_sum, is_usable, sum_where, thousandths
+from wattmix.functions.arithmetic import (
+    exact_difference,
+    exact_mean,
+    exact_sum,
+    is_usable,
+    sum_where,
+)
 from wattmix.functions.dates import month_number, month_start
 from wattmix.operators.cleaning import dated, located
 from wattmix.operators.marts import energy_totals
@@ -19,14 +25,14 @@ def _hydro_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
 
 def hydro_dry_wet_season(facts: DataFrame, dry_months: tuple[int, ...] = DRY_MONTHS) -> DataFrame:
     """Mean monthly hydro energy in the dry season against the rest of the same calendar year."""
-    is_dry = F.col("month").isin(*dry_months)
-    dry, wet = F.when(is_dry, F.col("gwh")), F.when(~is_dry, F.col("gwh"))
+    dry, wet = "if(is_dry, gwh, NULL)", "if(is_dry, NULL, gwh)"
     return (
         _hydro_totals(facts, "year", "month")
+        .withColumn("is_dry", F.col("month").isin(*dry_months))
         .groupBy("subsystem", "year")
         .agg(
-            F.count(dry).cast("int").alias("dry_months"),
-            F.count(wet).cast("int").alias("wet_months"),
+            F.expr(f"int(count({dry})) AS dry_months"),
+            F.expr(f"int(count({wet})) AS wet_months"),
             exact_mean(dry).alias("dry_avg_gwh"),
             exact_mean(wet).alias("wet_avg_gwh"),
         )
@@ -42,37 +48,36 @@ def drought_thermal_response(
     A norm is the mean over all years for that subsystem and calendar month. Only months with
     hydro facts count; any other ends a spell.
     """
-    source = F.col("source")
     monthly = (
         located(dated(facts))
-        .where(source.isin(HYDRO, THERMAL))
+        .where(F.col("source").isin(HYDRO, THERMAL))
         .groupBy("subsystem", month_start("period").alias("period"))
         .agg(
-            exact_sum(F.when(source == HYDRO, F.col("gwh"))).alias("hydro"),
-            sum_where(source == THERMAL, "gwh").alias("thermal"),
+            exact_sum(f"if(source = '{HYDRO}', gwh, NULL)").alias("hydro"),
+            sum_where(f"source = '{THERMAL}'", "gwh").alias("thermal"),
         )
-        .where(F.col("hydro").isNotNull())
+        .where("hydro IS NOT NULL")
     )
     same_month = Window.partitionBy("subsystem", F.month("period"))
-    years, hydro_total = F.count("*").over(same_month), exact_sum("hydro", same_month)
-    against_norm = monthly.withColumns(
+    with_norms = monthly.withColumns(
         {
-            "is_low": thousandths("hydro") * years * 100 < thousandths(hydro_total) * below_pct,
-            "shortfall": hydro_total / years - F.col("hydro"),
-            "excess": F.col("thermal") - exact_sum("thermal", same_month) / years,
+            "years": F.count("*").over(same_month),
+            "all_hydro": exact_sum("hydro", same_month),
+            "all_thermal": exact_sum("thermal", same_month),
         }
     )
+    is_low = exact_difference("hydro * years * 100", f"all_hydro * {below_pct:d}") < 0
     low_so_far = F.row_number().over(Window.partitionBy("subsystem").orderBy("period"))
     return (
-        against_norm.where("is_low")
+        with_norms.where(is_low)
         .withColumn("spell", month_number("period") - low_so_far)
         .groupBy("subsystem", "spell")
         .agg(
             F.min("period").alias("first_month"),
             F.max("period").alias("last_month"),
             F.count("*").cast("int").alias("months"),
-            F.sum("shortfall").alias("hydro_shortfall_gwh"),
-            F.sum("excess").alias("thermal_excess_gwh"),
+            F.expr("sum(all_hydro / years - hydro) AS hydro_shortfall_gwh"),
+            F.expr("sum(thermal - all_thermal / years) AS thermal_excess_gwh"),
         )
         .where(F.col("months") >= min_months)
         .drop("spell")

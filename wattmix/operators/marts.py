@@ -7,8 +7,8 @@ Joins and windows then see only one row per period and label, however many facts
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_sum, rounded_percent, share, sum_where
-from wattmix.operators.cleaning import classify_source, dated
+from wattmix.functions.arithmetic import add_share, exact_sum, percent
+from wattmix.operators.cleaning import classify_source, dated, listed_in
 from wattmix.vocabulary import NEW_RENEWABLES
 
 ANNUAL_SCHEMA = """
@@ -28,8 +28,7 @@ def annual_totals(facts: DataFrame) -> DataFrame:
 
 def annual_shares(totals: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add source classes and each source's share of its year to annual totals."""
-    of_year = share("total_gwh", Window.partitionBy("year"), digits=2)
-    return classify_source(totals, taxonomy).withColumn("share_pct", of_year)
+    return add_share(classify_source(totals, taxonomy), "total_gwh", ["year"], digits=2)
 
 
 def annual_by_source(facts: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -47,30 +46,28 @@ def new_renewables_growth(
     Missing months aren't filled, so after a gap the comparison reaches further than a year.
     """
     members = taxonomy.where(F.col("source_group") == group)
-    monthly = energy_totals(facts.join(members, "source", "left_semi"), "year", "month", "source")
+    monthly = energy_totals(listed_in(facts, members), "year", "month", "source")
     earlier = F.lag("gwh", lag).over(Window.partitionBy("source").orderBy("year", "month"))
-    return monthly.select(
-        F.format_string("%04d-%02d", "year", "month").alias("year_month"),
-        "year",
-        "month",
-        "source",
-        "gwh",
-        rounded_percent(F.col("gwh") - earlier, earlier).alias("yoy_pct"),
-    ).orderBy("source", "year_month")
+    return (
+        monthly.withColumn("earlier", earlier)
+        .withColumn("year_month", F.format_string("%04d-%02d", "year", "month"))
+        .withColumn("yoy_pct", percent("gwh - earlier", "earlier", digits=2))
+        .select("year_month", "year", "month", "source", "gwh", "yoy_pct")
+        .orderBy("source", "year_month")
+    )
 
 
 def renewable_share(totals: DataFrame, keys: list[str], gwh: str, digits: int) -> DataFrame:
     """Renewable energy and its percentage per key, for the keys that have a renewable row."""
-    renewable = sum_where(F.col("is_renewable"), gwh)
     return (
         totals.groupBy(keys)
         .agg(
-            renewable.alias("renewable_gwh"),
-            rounded_percent(renewable, exact_sum(gwh), digits).alias("renewable_pct"),
-            F.bool_or("is_renewable").alias("has_renewable"),
+            exact_sum(f"if(is_renewable, {gwh}, NULL)").alias("renewable_gwh"),
+            exact_sum(gwh).alias("all_gwh"),
         )
-        .where("has_renewable")
-        .drop("has_renewable")
+        .where("renewable_gwh IS NOT NULL")
+        .withColumn("renewable_pct", percent("renewable_gwh", "all_gwh", digits))
+        .drop("all_gwh")
     )
 
 
@@ -81,8 +78,8 @@ def renewable_mix(annual: DataFrame, digits: int = 2) -> DataFrame:
 
 def monthly_share(facts: DataFrame) -> DataFrame:
     """Each source's energy and share of the mix in every month."""
-    of_month = share("gwh", Window.partitionBy("year", "month"), digits=2)
-    return energy_totals(facts, "year", "month", "source").withColumn("share_pct", of_month)
+    monthly = energy_totals(facts, "year", "month", "source")
+    return add_share(monthly, "gwh", ["year", "month"], digits=2)
 
 
 def latest_year(table: DataFrame) -> DataFrame:

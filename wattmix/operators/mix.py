@@ -6,32 +6,35 @@ Windows here, also those without a partition, run over totals per period and lab
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmix.functions.arithmetic import exact_difference, exact_sum, percent, share, sum_where
+from wattmix.functions.arithmetic import add_share, exact_difference, exact_sum, percent, sum_where
 from wattmix.functions.dates import month_from_number, month_number
-from wattmix.operators.cleaning import dated, located
+from wattmix.operators.cleaning import dated, listed_in, located
 from wattmix.operators.marts import energy_totals
 from wattmix.vocabulary import BIOMASS, HYDRO, LAST_YEAR, NUCLEAR, SOLAR, THERMAL, WIND
 
-CHALLENGERS = ((SOLAR,), (WIND,), (SOLAR, WIND))
+# Each challenger with the sources that it consists of.
+CHALLENGERS = {SOLAR: (SOLAR,), WIND: (WIND,), f"{SOLAR}+{WIND}": (SOLAR, WIND)}
 INCUMBENTS = (HYDRO, THERMAL, NUCLEAR, BIOMASS)
 
 
+def _total_of(*sources: str) -> str:
+    return " + ".join(f"zeroifnull(by_source['{source}'])" for source in sources)
+
+
 def source_crossovers(facts: DataFrame) -> DataFrame:
     """Whether and when solar, wind and the two together overtook each traditional source.
 
     Only years with facts count, and a challenger is ahead if its total is strictly greater.
     """
-    sides = {"+".join(sources): sources for sources in CHALLENGERS}
-    pairs = [(challenger, incumbent) for challenger in sides for incumbent in INCUMBENTS]
-    sides |= {source: (source,) for source in INCUMBENTS}
-    totals = [sum_where(F.col("source").isin(*of), "gwh").alias(side) for side, of in sides.items()]
-    gaps = F.array(*[exact_difference(challenger, incumbent) for challenger, incumbent in pairs])
-    yearly = dated(facts).groupBy("year").agg(*totals)
+    pairs = [[challenger, incumbent] for challenger in CHALLENGERS for incumbent in INCUMBENTS]
+    gaps = [exact_difference(_total_of(*CHALLENGERS[new]), _total_of(old)) for new, old in pairs]
+    by_source = F.map_from_entries(F.collect_list(F.struct("source", "gwh"))).alias("by_source")
+    yearly = energy_totals(facts, "year", "source").groupBy("year").agg(by_source)
 
     year, ahead = F.col("year"), F.col("gap") > 0
     from_here_on = Window.partitionBy("pair").orderBy(year.desc())
     outcomes = (
-        yearly.select(year, F.posexplode(gaps).alias("pair", "gap"))
+        yearly.select(year, F.posexplode(F.array(gaps)).alias("pair", "gap"))
         .withColumn("stays_ahead", F.bool_and(ahead).over(from_here_on))
         .groupBy("pair")
         .agg(
@@ -41,7 +44,7 @@ def source_crossovers(facts: DataFrame) -> DataFrame:
             F.max_by("gap", year).alias("last_gap_gwh"),
         )
     )
-    names = facts.sparkSession.tvf.posexplode(F.lit([list(pair) for pair in pairs])).selectExpr(
+    names = facts.sparkSession.tvf.posexplode(F.lit(pairs)).selectExpr(
         "pos AS pair", "col[0] AS challenger", "col[1] AS incumbent"
     )
     return names.join(outcomes, "pair", "left").drop("pair").fillna({"years_ahead": 0})
@@ -50,27 +53,20 @@ def source_crossovers(facts: DataFrame) -> DataFrame:
 def regional_expansion(facts: DataFrame) -> DataFrame:
     """Per source, what each subsystem added between the first and the last year, and its rank."""
     yearly = energy_totals(located(facts), "source", "subsystem", "year")
-    year, all_totals, of_source = F.col("year"), Window.partitionBy(), Window.partitionBy("source")
-    ends = yearly.withColumns(
-        {
-            "is_first": year == F.min(year).over(all_totals),
-            "is_last": year == F.max(year).over(all_totals),
-        }
-    )
-    added = exact_difference("last_gwh", "first_gwh")
+    all_totals = Window.partitionBy()
+    most_added = Window.partitionBy("source").orderBy(F.desc("added_gwh"))
     return (
-        ends.groupBy("source", "subsystem")
+        yearly.withColumn("first_year", F.min("year").over(all_totals))
+        .withColumn("last_year", F.max("year").over(all_totals))
+        .groupBy("source", "subsystem")
         .agg(
-            sum_where(F.col("is_first"), "gwh").alias("first_gwh"),
-            sum_where(F.col("is_last"), "gwh").alias("last_gwh"),
-        )
-        .withColumns(
-            {
-                "added_gwh": added,
-                "last_share_pct": share("last_gwh", of_source),
-                "ranking": F.rank().over(of_source.orderBy(added.desc())),
-            }
+            sum_where("year = first_year", "gwh").alias("first_gwh"),
+            sum_where("year = last_year", "gwh").alias("last_gwh"),
         )
+        .withColumn("added_gwh", exact_difference("last_gwh", "first_gwh"))
+        .transform(add_share, "last_gwh", ["source"])
+        .withColumnRenamed("share_pct", "last_share_pct")
+        .withColumn("ranking", F.rank().over(most_added))
     )
 
 
@@ -94,19 +90,18 @@ def trailing_year_mix(facts: DataFrame, months: int = 12) -> DataFrame:
         .where("window_end BETWEEN first_end AND last_end")
         .groupBy(month_from_number("window_end").alias("period"), "subsystem", "source")
         .agg(exact_sum("gwh").alias("trailing_gwh"))
-        .withColumn("share_pct", share("trailing_gwh", Window.partitionBy("period", "subsystem")))
+        .transform(add_share, "trailing_gwh", ["period", "subsystem"])
     )
 
 
 def calendar_energy(facts: DataFrame) -> DataFrame:
     """Yearly energy with each month's real length, beside that of the fixed 720-hour month."""
-    megawatt_days = F.col("avg_mw") * F.dayofmonth(F.last_day("period"))
     return (
         dated(facts)
         .groupBy("year", "source")
         .agg(
             exact_sum("gwh").alias("fixed_gwh"),
-            (exact_sum(megawatt_days) * 24 / 1000).alias("calendar_gwh"),
+            (exact_sum("avg_mw * day(last_day(period))") * 24 / 1000).alias("calendar_gwh"),
         )
         .withColumn("fixed_pct", percent("fixed_gwh", "calendar_gwh"))
     )
@@ -123,7 +118,7 @@ def project_mix(
 
     Absent years aren't zeros, and a line that falls below zero stays at zero.
     """
-    known = located(facts).join(taxonomy, "source", "left_semi")
+    known = listed_in(located(facts), taxonomy)
     lines = (
         energy_totals(known, "subsystem", "source", "year")
         .groupBy("subsystem", "source")
@@ -139,5 +134,5 @@ def project_mix(
     return (
         lines.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .select("subsystem", "source", "year", "slope_gwh", projected.alias("projected_gwh"))
-        .withColumn("share_pct", share("projected_gwh", Window.partitionBy("subsystem", "year")))
+        .transform(add_share, "projected_gwh", ["subsystem", "year"])
     )

@@ -87,13 +87,12 @@ def register_coverage(
             "months": F.coalesce("months", F.array()),
         }
     )
-    missing = F.array_except("expected", "months")
-    return plants.select(
+    return plants.withColumn("missing", F.array_except("expected", "months")).select(
         "plant_id",
         F.col("registered").isNotNull().alias("registered"),
         F.size("expected").alias("expected_months"),
         F.size("months").alias("reported_months"),
-        F.size(missing).alias("missing_months"),
-        month_from_number(F.array_min(missing)).alias("first_missing"),
+        F.size("missing").alias("missing_months"),
+        month_from_number("array_min(missing)").alias("first_missing"),
         F.size(F.array_except("months", "expected")).alias("unexpected_months"),
     )

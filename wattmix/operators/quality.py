@@ -8,20 +8,19 @@ from wattmix.functions.parsing import fold_label, parse_number
 
 def rejection_reason() -> Column:
     """The first reason for which cleaning drops a declaration; null if it is valid."""
-    text = F.col("avg_mw").cast("string")
-    power = parse_number(text)
+    power = parse_number("avg_mw")
     return (
-        F.when(F.col("source").isNull(), "missing_source")
-        .when(power >= 0, F.lit(None))
-        .when(text.isNull() | (F.trim(text) == ""), "missing_power")
-        .when(power.isNull(), "unreadable_power")
+        F.when(F.isnull("source"), "missing_source")
+        .when(power >= 0, None)
+        .when(F.expr("avg_mw IS NULL OR trim(avg_mw) = ''"), "missing_power")
+        .when(F.isnull(power), "unreadable_power")
         .otherwise("negative_power")
     )
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The declarations that cleaning drops, unchanged, each with its ``reason``."""
-    return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
 
 
 def row_audit(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattmix.functions.arithmetic import exact_mean, exact_sum, is_usable
 from wattmix.functions.dates import hours, month_start
 from wattmix.operators.cleaning import dated, located
-from wattmix.sources.scratch import materialize
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.vocabulary import OTHER
 
 INSTANT = "din_instante"
@@ -66,11 +66,11 @@ def _one_per_instant(
 def revisited_keys(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The keys of new rows that may be stored already, going by the key's last column, a time.
 
-    Most of a load is newer than anything stored. The rest is usually small enough to broadcast,
-    which spares the stored rows a shuffle.
+    Most of a load is newer than anything stored. Once written, the rest is usually small enough
+    for Spark to broadcast, which spares the stored rows a shuffle.
     """
     not_newer = F.col(key[-1]) <= stored.agg(F.max(key[-1])).scalar()
-    return materialize(new.where(not_newer).select(key).distinct(), "revisited")
+    return new.where(not_newer).select(key).distinct()
 
 
 def as_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
@@ -89,9 +89,10 @@ def first_reports(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> Dat
     return as_readings(_one_per_instant(messages, feed, F.min_by).where("NOT is_late"), feed)
 
 
-def add_source(readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``source`` of each row's plant type. Unlisted types fall into 'Outro'."""
-    return readings.join(labels, "nom_tipousina", "left").fillna({"source": OTHER})
+def add_source(readings: DataFrame, labels: DataFrame, unlisted: str | None = OTHER) -> DataFrame:
+    """Add the ``source`` of each row's plant type, or ``unlisted`` if the labels lack it."""
+    matched = readings.join(broadcast_if_small(labels), "nom_tipousina", "left")
+    return matched.withColumn("source", F.coalesce("source", F.lit(unlisted)))
 
 
 def monthly_power(readings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def newest_per_month(revisions: DataFrame) -> DataFrame:
 
 def winning_revisions(screened: DataFrame) -> DataFrame:
     """The newest usable revision of each plant and month, typed as in ``WINNER_SCHEMA``."""
-    typed = {"period": month_start(parse_iso_date("period")), "avg_mw": parse_number("avg_mw")}
-    return newest_per_month(screened.where(F.col("reason").isNull()).withColumns(typed))
+    typed = {"period": F.trunc(parse_iso_date("period"), "month"), "avg_mw": parse_number("avg_mw")}
+    return newest_per_month(screened.where("reason IS NULL").withColumns(typed))
 
 
 def apply_revisions(facts: DataFrame, winners: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def find_runs(readings: DataFrame, state: Column, min_length: int) -> DataFrame:
     at, own = F.col(INSTANT), F.col("state")
     in_week = Window.partitionBy("unit_id", "week").orderBy(at)
     boundaries = (
-        readings.select("unit_id", at, state.alias("state"), week_start(at).alias("week"))
+        readings.select("unit_id", at, state.alias("state"), week_start(INSTANT).alias("week"))
         .withColumns(
             {
                 "place": F.row_number().over(in_week),
@@ -134,5 +134,5 @@ def fill_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     )
     measured = hourly.select("unit_id", "hour", "mw", F.lit("measured").alias("quality"))
     return measured.unionByName(unmeasured).select(
-        "unit_id", hour_from_number(hour).alias("hour_start"), "mw", "quality"
+        "unit_id", hour_from_number("hour").alias("hour_start"), "mw", "quality"
     )

@@ -7,7 +7,7 @@ match nothing, and repeated ones change nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmix.sources.tables import SCHEMAS
@@ -18,26 +18,15 @@ _ALL_MONTHS = sum(1 << month for month in range(1, 13))
 # group and join key below, even if one setting makes up most of the requests.
 _ID_BLOCK_BITS = 18
 
-
-def _means_all(entries: Column) -> Column:
-    return entries.isNull() | (F.size(entries) == 0)
-
-
-def _month_mask(month_list: Column) -> Column:
-    """The listed months as an integer with bit ``m`` set for month ``m``."""
-
-    def include(mask: Column, entry: Column) -> Column:
-        month = entry.try_cast("int")
-        bit = F.when(month.between(1, 12), F.pow(2, month).cast("int")).otherwise(0)
-        return mask.bitwiseOR(bit)
-
-    listed = F.aggregate(month_list, F.lit(0), include)
-    return F.when(_means_all(month_list), _ALL_MONTHS).otherwise(listed)
-
-
-def _month_selected(mask: Column) -> Column:
-    month = F.col("month")
-    return F.bit_get(mask, F.when(month.between(1, 12), month)) == 1
+# The listed months as an integer that has bit m set for month m.
+_MONTH_MASK = f"""
+    if(month_list IS NULL OR size(month_list) = 0, {_ALL_MONTHS},
+       aggregate(try_cast(month_list AS ARRAY<INT>), 0,
+                 (mask, m) -> if(m >= 1 AND m <= 12, mask | shiftleft(1, m), mask)))"""
+# The listed sources in a canonical order; a single null stands for all.
+_SOURCES = """
+    if(source_list IS NULL OR size(source_list) = 0, array(NULL),
+       sort_array(array_distinct(array_compact(source_list))))"""
 
 
 @dataclass(frozen=True)
@@ -73,16 +62,12 @@ class RequestedSlices:
     """
 
     def __init__(self, requests: DataFrame):
-        source_list = F.col("source_list")
-        listed_sources = F.sort_array(F.array_distinct(F.array_compact(source_list)))
-        settings = requests.select(
+        settings = requests.selectExpr(
             "request_id",
             "year_from",
             "year_to",
-            _month_mask(F.col("month_list")).alias("month_mask"),
-            F.when(_means_all(source_list), F.array(F.lit(None).cast("string")))
-            .otherwise(listed_sources)
-            .alias("sources"),
+            f"{_MONTH_MASK} AS month_mask",
+            f"{_SOURCES} AS sources",
         )
         same_setting = Window.partitionBy(
             *settings.columns[1:], F.shiftright("request_id", _ID_BLOCK_BITS)
@@ -91,19 +76,19 @@ class RequestedSlices:
         self.members = grouped.select("request_id", "slice_id")
         self.settings = grouped.where("request_id = slice_id").drop("request_id")
 
-    def select(self, cells: DataFrame, in_years: Column | None = None) -> DataFrame:
+    def select(
+        self, cells: DataFrame, in_years: str = "year BETWEEN year_from AND year_to"
+    ) -> DataFrame:
         """Pair each setting with the pre-aggregated cells inside it.
 
         Cells have ``month``, ``source`` and ``year``, unless ``in_years`` matches years another
         way. This is an equi-join on the source: every cell is also filed under null, the key of
         the settings that take all sources.
         """
-        if in_years is None:
-            in_years = F.col("year").between(F.col("year_from"), F.col("year_to"))
         wanted = self.settings.withColumn("wanted", F.explode("sources")).drop("sources")
         filed = cells.withColumn("filed", F.explode(F.array("source", F.lit(None))))
-        inside = F.col("wanted").eqNullSafe(F.col("filed")) & in_years
-        matches = wanted.join(filed, inside & _month_selected(F.col("month_mask")))
+        in_months = "bit_get(month_mask, if(month BETWEEN 1 AND 12, month, 0)) = 1"
+        matches = wanted.join(filed, F.expr(f"wanted <=> filed AND {in_years} AND {in_months}"))
         return matches.drop("wanted", "filed", "month_mask")
 
     def answer(self, answers: DataFrame, keep_empty: bool = False) -> DataFrame:

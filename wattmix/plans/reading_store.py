@@ -14,11 +14,13 @@ _KEY = ["week", "unit_id", INSTANT]
 _PAYLOAD = ["plant_id", "nom_subsistema", "nom_tipousina", "val_geracao", "received_at"]
 _CURRENT_SCHEMA = f"{SCHEMAS['generation_readings']}, versions bigint, week date"
 _SEEN_SCHEMA = f"reading_id bigint, unit_id bigint, {INSTANT} timestamp_ntz, week date"
+# Every task writes a file per week. Beyond this many, one more shuffle is the smaller price.
+_MAX_FILES_PER_TASK = 32
 
 
 def _merge(stored: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
     """Fold new messages into stored rows, passing through those that they don't revisit."""
-    revisited = revisited_keys(new, stored, _KEY)
+    revisited = materialize(revisited_keys(new, stored, _KEY), "revisited")
     # Stored and new rows compete for the payload by ``rank``; seen and new ids count as versions.
     message_id = F.col("reading_id")
     rivals = stored.join(revisited, _KEY, "left_semi").withColumn("rank", message_id)
@@ -62,10 +64,15 @@ class ReadingStore:
         messages = messages.withColumn("week", week_start(INSTANT))
         seen = storage.read_or_empty(self._spark, self._seen, _SEEN_SCHEMA)
         seen = seen.where(F.col("week").isin(storage.partition_values(messages, "week")))
-        unseen = messages.join(seen, "reading_id", "left_anti").distinct()
+        unseen = messages.distinct().join(seen, "reading_id", "left_anti")
         new = materialize(unseen, "new-messages")
         weeks = storage.partition_values(new, "week")
-        if weeks:
-            stored = self._stored().where(F.col("week").isin(weeks))
-            storage.overwrite_partitions(_merge(stored, seen, new), self._current, "week")
-            new.select(seen.columns).write.parquet(self._seen, mode="append", partitionBy="week")
+        if not weeks:
+            return
+
+        current = _merge(self._stored().where(F.col("week").isin(weeks)), seen, new)
+        new_ids = new.select(seen.columns)
+        if len(weeks) > _MAX_FILES_PER_TASK:
+            current, new_ids = current.hint("rebalance", "week"), new_ids.hint("rebalance", "week")
+        storage.overwrite_partitions(current, self._current, "week")
+        new_ids.write.parquet(self._seen, mode="append", partitionBy="week")

@@ -115,9 +115,15 @@ def publish_monthly_power(readings: DataFrame, labels: DataFrame, raw_dir: str)
     """
     monthly = add_calendar(monthly_power(readings, labels)).select(
         F.lit(None).cast("bigint").alias("plant_id"),
-        *["period", "year", "month", "quarter", "source", "subsystem"],
+        "period",
+        "year",
+        "month",
+        "quarter",
+        "source",
+        "subsystem",
         F.col("avg_mw").cast("string"),
-        *["instants", "readings"],
+        "instants",
+        "readings",
     )
     return write_table(monthly, table_path(raw_dir, METERED_MONTHS)).read()
 

@@ -11,9 +11,10 @@ from wattmix.models.hydro_rainfall import predict_hydro
 from wattmix.models.load_forecast import forecast_load
 from wattmix.models.plant_forecast import forecast_plants
 from wattmix.models.season_index import season_indexes
+from wattmix.operators.readings import monthly_power
 from wattmix.plans import analyses
 from wattmix.queries import inputs
-from wattmix.sources.scratch import scratch_dir
+from wattmix.sources.scratch import materialize, scratch_dir
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import LAST_YEAR
 
@@ -73,6 +74,15 @@ def detect_meter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_faults.detect_faults(readings, labels)
 
 
+def screened_monthly_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mean power per source and subsystem, from the readings that show no fault."""
+    labels = inputs.labels(spark, data_dir)
+    readings = inputs.readings(spark, data_dir).drop("reading_id", "plant_id", "received_at")
+    readings = materialize(readings, "readings")
+    sound = meter_faults.without_faults(readings, meter_faults.detect_faults(readings, labels))
+    return monthly_power(sound, labels)
+
+
 def mix_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a source's share of a subsystem's mix shifted lastingly."""
     return change_points.mix_change_points(inputs.facts(spark, data_dir))

@@ -27,8 +27,8 @@ def _changes(signed: DataFrame) -> DataFrame:
             F.sum(F.col(SIGN) * F.col("count")).alias("deliveries"),
             signed_count().alias("messages"),
             signed_count().alias("corrections"),
-            signed_count(F.col("is_late")).alias("late_messages"),
-            signed_count(F.col("is_unusable")).alias("unusable_messages"),
+            signed_count("is_late").alias("late_messages"),
+            signed_count("is_unusable").alias("unusable_messages"),
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
     )

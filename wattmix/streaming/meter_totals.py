@@ -6,19 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import exact_sum, percent
 from wattmix.functions.dates import day_of, hour_start, hours
-from wattmix.operators.cleaning import located
+from wattmix.operators.cleaning import classify_source, located
 from wattmix.operators.readings import (
     GENERATION_FEED,
     INSTANT,
     LOAD_FEED,
     MeterFeed,
+    add_source,
     current_readings,
     first_reports,
     is_late,
 )
 from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.streaming.restatement import SIGN, maintain_totals, signed_count, signed_sum
-from wattmix.vocabulary import RENEWABLE
 
 DAILY_GENERATION = "daily_generation"
 RENEWABLE_SHARE = "renewable_share"
@@ -103,8 +103,8 @@ def maintain_renewable_share(
 
     Readings are summed per slide first, so only those sums are copied into overlapping windows.
     """
-    if window_hours % slide_hours:
-        raise ValueError("The window must be a whole number of slides")
+    if window_hours % slide_hours or 24 % slide_hours:
+        raise ValueError("Both the window and the day must be a whole number of slides")
 
     def changes(signed: DataFrame) -> DataFrame:
         starts = [F.col("slide") - hours(back) for back in range(0, window_hours, slide_hours)]
@@ -113,7 +113,7 @@ def maintain_renewable_share(
             .groupBy(hour_start(INSTANT, every=slide_hours).alias("slide"))
             .agg(
                 signed_sum("mw").alias("total_mwh"),
-                signed_sum(F.when(F.col("is_renewable"), F.col("mw"))).alias("renewable_mwh"),
+                signed_sum("mw", "is_renewable").alias("renewable_mwh"),
                 signed_count().alias("readings"),
             )
             .withColumn("window_start", F.explode(F.array(starts)))
@@ -123,11 +123,8 @@ def maintain_renewable_share(
         windows = _net(bookings, ["window_start"], ["total_mwh", "renewable_mwh"], ["readings"])
         return windows.withColumn("renewable_pct", percent("renewable_mwh", "total_mwh"))
 
-    is_renewable = (F.col("source_type") == RENEWABLE).alias("is_renewable")
-    needed = (
-        messages.join(labels, "nom_tipousina", "left")
-        .join(taxonomy, "source", "left")
-        .select("reading_id", "unit_id", INSTANT, "val_geracao", is_late(), is_renewable)
+    needed = classify_source(add_source(messages, labels), taxonomy).select(
+        "reading_id", "unit_id", INSTANT, "val_geracao", is_late(), "is_renewable"
     )
     writer = maintain_totals(
         needed,
@@ -164,16 +161,15 @@ def maintain_load_coverage(
     place_and_hour = ["subsystem", "hour_start"]
 
     def changes(signed: DataFrame) -> DataFrame:
-        is_load, mw = F.col("is_load"), F.col("mw")
         return (
             located(first_reports(signed, _SIGNED_METERS))
             .withColumn("hour_start", hour_start(INSTANT))
             .groupBy(place_and_hour)
             .agg(
-                signed_sum(F.when(~is_load, mw)).alias("generation_mw"),
-                signed_sum(F.when(is_load, mw)).alias("load_mw"),
-                signed_count(~is_load).alias("readings"),
-                signed_count(is_load).alias("loads"),
+                signed_sum("mw", "NOT is_load").alias("generation_mw"),
+                signed_sum("mw", "is_load").alias("load_mw"),
+                signed_count("NOT is_load").alias("readings"),
+                signed_count("is_load").alias("loads"),
             )
         )
 

@@ -32,12 +32,13 @@ def landed_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     mw = F.coalesce(*[F.when(feed == name, F.col(field)) for name, field in FEED_MEASURES.items()])
     return (
         read_or_empty(spark, table_path(raw_dir, RECORDS), RECORD_SCHEMA)
+        .withColumn("mw", mw)
         .groupBy("feed", "year")
         .agg(
             F.count_distinct("extract_id").alias("extracts"),
             F.count("*").alias("records"),
             F.min("din_instante").alias("first_instant"),
             F.max("din_instante").alias("last_instant"),
-            exact_sum(mw).alias("total_mw"),
+            exact_sum("mw").alias("total_mw"),
         )
     )

@@ -17,23 +17,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmix.functions.arithmetic import as_column, exact_sum
+from wattmix.functions.arithmetic import sum_where
 from wattmix.functions.dates import month_start
 from wattmix.operators.readings import revisited_keys
-from wattmix.sources.storage import overwrite_partitions, replace_partitions, table_path
+from wattmix.sources.storage import (
+    overwrite_partitions,
+    replace_partitions,
+    table_path,
+    write_table,
+)
 from wattmix.streaming.running import checkpointed
 
 SIGN = "sign"
 
 
-def signed_sum(value: Column | str) -> Column:
-    """The net change in a measure's total."""
-    return F.zeroifnull(exact_sum(as_column(value) * F.col(SIGN)))
+def signed_sum(value: str, condition: str = "true") -> Column:
+    """The net change in a measure's total over the rows that meet a condition."""
+    return sum_where(condition, f"{value} * {SIGN}")
 
 
-def signed_count(condition: Column | None = None) -> Column:
-    """The net change in the number of rows, or of those that meet a condition."""
-    return F.sum(SIGN if condition is None else F.when(condition, F.col(SIGN)).otherwise(0))
+def signed_count(condition: str = "true") -> Column:
+    """The net change in the number of rows that meet a condition."""
+    return F.expr(f"sum(if({condition}, {SIGN}, 0))")
 
 
 def _book(rows: DataFrame, moment: str, batch_id: int, path: str) -> tuple[list[date], DataFrame]:
@@ -63,16 +68,19 @@ def maintain_totals(
     bookings up. Both results have the time column ``moment``.
     """
 
+    def path(part: str) -> str:
+        return table_path(out_dir, f"{name}_{part}")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, logged = _book(batch, scope[-1], batch_id, table_path(out_dir, f"{name}_messages"))
+        _, logged = _book(batch, scope[-1], batch_id, path("messages"))
         signed = logged.where(F.col("batch_id") == batch_id).withColumn(SIGN, F.lit(1))
         if batch_id > 0:
             earlier = logged.where(F.col("batch_id") < batch_id)
-            revisited = earlier.join(revisited_keys(signed, earlier, scope), scope, "left_semi")
+            keys = write_table(revisited_keys(signed, earlier, scope), path("revisited")).read()
+            revisited = earlier.join(keys, scope, "left_semi")
             signed = signed.unionByName(revisited.withColumn(SIGN, F.explode(F.lit([1, -1]))))
 
-        bookings_path = table_path(out_dir, f"{name}_changes")
-        months, bookings = _book(changes(signed), moment, batch_id, bookings_path)
+        months, bookings = _book(changes(signed), moment, batch_id, path("changes"))
         by_month = totals(bookings).withColumn("month", month_start(moment))
         replace_partitions(by_month, table_path(out_dir, name), "month", months)
 

@@ -34,7 +34,7 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
 
 def _delivery_number(tables: Sequence[DataFrame], arrival: str, count: int) -> Column:
     """In which of ``count`` equal stretches of the tables' common time span a row arrived."""
-    hour = hour_number(F.col(arrival).cast("timestamp_ntz"))
+    hour = hour_number(f"cast({arrival} AS TIMESTAMP_NTZ)")
     moments = reduce(DataFrame.union, [table.select(arrival) for table in tables])
     first, last = moments.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
     return F.zeroifnull(F.floor((hour - first) / (last - first + 1) * count))
