@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, run_duckdb, table
 from wattmix.operators import estimates
 from wattmix.queries import dashboard, metering, mix
-from wattmix.queries.inputs import FACTS_CTE, LOADS_CTE, READINGS_CTE
 from wattmix.vocabulary import SOLAR
 
 
@@ -26,9 +25,7 @@ def assert_near_quantile(estimate, ordered, quantile):
 
 
 def test_power_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = f"""WITH {READINGS_CTE}
-        SELECT source, date_trunc('month', din_instante)::DATE, list(mw ORDER BY mw)
-        FROM readings GROUP BY ALL"""
+    sql = metering.SORTED_UNIT_POWERS_SQL
     exact = {row[:2]: row[2] for row in rows_of(run_duckdb(sql, data_dir), in_order=True)}
     for source, period, count, *found in rows_of(metering.approx_power_quantiles(spark, data_dir)):
         ordered = exact.pop((source, period))
@@ -39,7 +36,7 @@ def test_power_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_duration_curves_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = f"WITH {LOADS_CTE} SELECT area_id, list(mw ORDER BY mw) FROM loads GROUP BY ALL"
+    sql = metering.SORTED_AREA_LOADS_SQL
     exact = dict(rows_of(run_duckdb(sql, data_dir), in_order=True))
     curves = rows_of(metering.load_duration_curve(spark, data_dir))
     assert len(curves) == 9 * len(exact)
@@ -71,9 +68,7 @@ def test_a_large_fleet_counts_each_plant_once_across_months(spark):
 
 
 def test_samples_keep_rare_sources_and_estimate_their_totals(spark, data_dir):
-    sql = f"""WITH {FACTS_CTE}
-        SELECT year, source, count(*), sum(cents) / 100, sum(cents * cents) / 10000
-        FROM facts GROUP BY ALL"""
+    sql = mix.STRATUM_MOMENTS_SQL
     exact = {row[:2]: row[2:] for row in rows_of(run_duckdb(sql, data_dir))}
     for row in mix.sampled_mix_estimate(spark, data_dir).collect():
         count, total, squares = exact.pop((row.year, row.source))

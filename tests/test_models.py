@@ -27,7 +27,6 @@ from wattmix.models.season_index import fit_indexes
 from wattmix.models.source_inference import infer_sources
 from wattmix.operators.cleaning import clean
 from wattmix.queries import inputs, models
-from wattmix.queries.inputs import FACTS_CTE, LOADS_CTE, READINGS_CTE
 from wattmix.queries.metering import READINGS_TO_MONTHLY_SQL
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import HYDRO, SOLAR, THERMAL, WIND
@@ -52,11 +51,7 @@ def tripled_from(rows, condition, column):
 
 
 def test_plant_forecasts_cover_the_established_plants(spark, data_dir):
-    sql = f"""WITH {FACTS_CTE},
-        months AS (SELECT plant_id, month_start, year, avg(avg_mw) AS mw FROM facts GROUP BY ALL)
-        SELECT plant_id, month_start, mw, avg(mw) FILTER (year < 2024) OVER plant
-        FROM months WINDOW plant AS (PARTITION BY plant_id)
-        QUALIFY year = 2024 AND count(*) FILTER (year < 2024) OVER plant >= 24"""
+    sql = models.HELD_OUT_PLANT_MONTHS_SQL
     forecasts = models.forecast_plant_generation(spark, data_dir)
     assert_rows(forecasts.drop("forecast_mw"), rows_of(run_duckdb(sql, data_dir)))
     errors(forecasts.toPandas(), "forecast_mw")
@@ -73,12 +68,7 @@ def test_plant_forecasts_beat_the_mean_without_seeing_the_test_year(spark, small
 
 
 def test_hydro_predictions_cover_the_months_seen_in_training(spark, data_dir):
-    sql = f"""WITH {FACTS_CTE}
-        SELECT plant_id, month_start, mw,
-               avg(mw) FILTER (year < 2023) OVER (PARTITION BY plant_id, month) AS baseline
-        FROM (SELECT plant_id, month_start, year, month, avg(avg_mw) AS mw
-              FROM facts WHERE source = 'Hidráulica' GROUP BY ALL)
-        QUALIFY year >= 2023 AND baseline IS NOT NULL"""
+    sql = models.HELD_OUT_HYDRO_MONTHS_SQL
     predictions = models.predict_hydro_from_rainfall(spark, data_dir)
     assert_rows(predictions.drop("predicted_mw"), rows_of(run_duckdb(sql, data_dir)))
     errors(predictions.toPandas(), "predicted_mw")
@@ -99,21 +89,14 @@ def test_rain_explains_hydro_without_later_power_or_later_rain(spark, small_dir)
 
 
 def test_load_forecasts_cover_every_later_load(spark, awkward_dir):
-    sql = f"""WITH {LOADS_CTE}
-        SELECT area_id, din_instante, mw,
-               avg(mw) FILTER (year(din_instante) < 2024) OVER (PARTITION BY area_id) AS baseline
-        FROM loads QUALIFY year(din_instante) >= 2024 AND baseline IS NOT NULL"""
+    sql = models.HELD_OUT_LOADS_SQL
     forecasts = models.forecast_load_day_ahead(spark, awkward_dir)
     assert_rows(forecasts.drop("forecast_mw"), rows_of(run_duckdb(sql, awkward_dir)))
     errors(forecasts.toPandas(), "forecast_mw")
 
 
 def test_load_forecasts_beat_yesterday_without_seeing_the_last_day(spark, medium_dir):
-    sql = f"""WITH {LOADS_CTE}
-        SELECT sum(abs(now.mw - earlier.mw)) FROM loads AS now ASOF JOIN loads AS earlier
-        ON now.area_id = earlier.area_id
-           AND now.din_instante - INTERVAL 24 HOUR >= earlier.din_instante
-        WHERE year(now.din_instante) >= 2024"""
+    sql = models.ERROR_OF_REPEATING_YESTERDAY_SQL
     ((repeating_yesterday,),) = rows_of(run_duckdb(sql, medium_dir))
     loads = inputs.loads(spark, medium_dir)
     forecasts = forecast_load(loads, date(2024, 1, 1))
@@ -130,9 +113,7 @@ def test_load_forecasts_beat_yesterday_without_seeing_the_last_day(spark, medium
 
 
 def test_every_unit_gets_one_of_the_known_sources(spark, data_dir, small_dir):
-    sql = f"""WITH {READINGS_CTE}
-        SELECT unit_id, first(source ORDER BY votes DESC, source) FILTER (source <> 'Outro')
-        FROM (SELECT unit_id, source, count(*) AS votes FROM readings GROUP BY ALL) GROUP BY ALL"""
+    sql = models.KNOWN_UNIT_SOURCES_SQL
     units = rows_of(models.infer_unit_source(spark, data_dir))
     assert {row[:2] for row in units} == set(rows_of(run_duckdb(sql, data_dir)))
     assert {predicted for _, _, predicted in units} <= {known for _, known, _ in units if known}
@@ -156,7 +137,7 @@ def test_a_plants_own_labels_take_no_part_in_its_prediction(spark):
 
 
 def test_clusters_are_tight_and_describe_their_members(spark, data_dir, small_dir):
-    sql = f"WITH {FACTS_CTE} SELECT plant_id, month, avg(avg_mw) AS mw FROM facts GROUP BY ALL"
+    sql = models.CALENDAR_MONTH_MEANS_SQL
     means = run_duckdb(sql, data_dir).to_pandas().pivot(index="plant_id", columns="month").dropna()
     profiles = means.div(means.mean(axis=1), axis=0).dropna()
     found = models.cluster_plant_seasonality(spark, data_dir).toPandas().set_index("plant_id")
@@ -180,8 +161,7 @@ def assert_indexes_fit(power, indexes):
 
 
 def test_season_indexes_reproduce_every_yearly_and_monthly_sum(spark, data_dir):
-    sql = f"""WITH {FACTS_CTE}
-        SELECT plant_id, year, month, avg(avg_mw) AS mw FROM facts GROUP BY ALL HAVING mw > 0"""
+    sql = models.POSITIVE_PLANT_MONTHS_SQL
     found = models.trend_season_decomposition(spark, data_dir).toPandas().sort_values("month")
     for plant, months in run_duckdb(sql, data_dir).to_pandas().groupby("plant_id"):
         power = months.pivot(index="year", columns="month", values="mw").fillna(0).to_numpy()

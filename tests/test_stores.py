@@ -17,7 +17,9 @@ from tests.support import (
 )
 from wattmix.plans import register_store
 from wattmix.plans.fact_store import FactStore
+from wattmix.plans.ingestion import land_declarations
 from wattmix.plans.reading_store import ReadingStore
+from wattmix.plans.transformation import run_transformation
 from wattmix.queries.plants import CAPACITY_HISTORY_SQL
 from wattmix.sources import storage
 from wattmix.sources.tables import read_input
@@ -65,6 +67,21 @@ def test_late_repeated_and_reloaded_input_undoes_no_revision(spark, store, tmp_p
     assert_rows(store.facts().select("year", "avg_mw", "revision_id"), expected)
 
 
+def test_a_full_transformation_keeps_merged_revisions(spark, store, taxonomy, tmp_path):
+    store.merge_revisions(revisions(spark, (1, 2020, "7"), (2, 2021, None)))
+    land_declarations(declarations(spark, RAW), str(tmp_path))
+    run_transformation(spark, str(tmp_path), str(tmp_path), taxonomy)
+    assert rows_of(store.facts().select("year", "avg_mw")) == [(2019, 100.0), (2020, 7.0)]
+
+
+def test_unusable_revisions_stay_set_aside_across_merges(spark, store, tmp_path):
+    store.merge_revisions(revisions(spark, (1, 2020, "-7"), (2, 2020, "n/d")))
+    store.merge_revisions(revisions(spark, (2, 2020, "n/d"), (3, "20x0", "7")))
+    rejected = spark.read.parquet(str(tmp_path / "rejected_revisions.parquet"))
+    reasons = [(1, "negative_power"), (2, "unreadable_power"), (3, "refused_batch")]
+    assert rows_of(rejected.select("revision_id", "reason")) == reasons
+
+
 def test_a_refresh_restarted_after_the_merge_still_rewrites_its_years(spark, store, tmp_path):
     store.publish_annual_mart()
     untouched = data_files(tmp_path / "annual_by_source.parquet" / "year=2019")

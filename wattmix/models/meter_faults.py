@@ -19,12 +19,18 @@ from wattmix.vocabulary import OTHER
 _QUANTILE_ACCURACY = 500
 _MIN_READINGS_PER_HOUR = 5
 
+# A spike exceeds its neighbours by the factor and its hour's high by the margin, or else the unit's
+# peak by the factor. A small share of the peak is always forgiven, for dawn and dusk.
 _SPIKE_FACTOR = 3.0
+_SPIKE_MARGIN = 1.25
 _SPIKE_MIN_SHARE_OF_PEAK = 0.02
 
 _FROZEN_MIN_READINGS = 6
 _FROZEN_MAX_CHANCE = 1e-7
+# A meter that repeats this often has been frozen all along, so chance is no excuse.
+_FROZEN_THROUGHOUT = 0.98
 
+# A drift is a stretch of weeks whose offset from the peers lies close to a steep enough line.
 _DRIFT_WEEKS = 10
 _DRIFT_MIN_WEEKS = 6
 _DRIFT_MIN_PEERS = 3
@@ -102,8 +108,10 @@ def _hourly_norms(producing: DataFrame) -> DataFrame:
 def _is_spike() -> Column:
     excess = F.col("mw") - F.col("peak") * _SPIKE_MIN_SHARE_OF_PEAK
     neighbour = F.coalesce(F.nullif("neighbour", F.lit(0.0)), "high")
-    above_neighbours = (excess > F.col("high") * 1.25) & (F.col("mw") > neighbour * _SPIKE_FACTOR)
-    return (above_neighbours | (excess > F.col("peak") * _SPIKE_FACTOR)).eqNullSafe(True)
+    above_hour = excess > F.col("high") * _SPIKE_MARGIN
+    above_neighbours = F.col("mw") > neighbour * _SPIKE_FACTOR
+    above_peak = excess > F.col("peak") * _SPIKE_FACTOR
+    return ((above_hour & above_neighbours) | above_peak).eqNullSafe(True)
 
 
 def _unit_weeks(scored: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def _unit_weeks(scored: DataFrame) -> DataFrame:
 
 def _frozen(readings: DataFrame, units: DataFrame) -> DataFrame:
     by_chance = F.pow("repeat_chance", F.col("length") - 1)
-    never_moves = F.col("repeat_chance") > 0.98
+    never_moves = F.col("repeat_chance") > _FROZEN_THROUGHOUT
     improbable = (F.col("state") < F.col("full_output")) & (by_chance < _FROZEN_MAX_CHANCE)
     return (
         find_runs(readings.dropna(subset="held"), F.col("held"), _FROZEN_MIN_READINGS)

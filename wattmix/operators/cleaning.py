@@ -101,7 +101,8 @@ def located(rows: DataFrame) -> DataFrame:
 def normalize_schema(dataset: DataFrame) -> DataFrame:
     """Give a published dataset the ``gwh``, ``year`` and ``month`` that the dashboard needs.
 
-    Only absent columns are derived, energy to one decimal. Present ones are trusted.
+    Only absent columns are derived, and present ones are trusted. Energy is derived to one decimal,
+    for the rows that cleaning would keep.
     """
     if "gwh" not in dataset.columns:
         dataset = add_energy(drop_invalid(dataset), digits=1)

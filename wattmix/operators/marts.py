@@ -83,7 +83,7 @@ def monthly_share(facts: DataFrame) -> DataFrame:
 
 
 def latest_year(table: DataFrame) -> DataFrame:
-    """The rows of the latest year. On a table partitioned by year, only that one is scanned."""
+    """The rows of the latest year."""
     return table.where(F.col("year") == table.agg(F.max("year")).scalar())
 
 

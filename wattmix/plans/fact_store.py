@@ -11,6 +11,7 @@ from wattmix.operators import marts, revisions
 from wattmix.operators.cleaning import FACT_TYPES, clean_and_enrich
 from wattmix.plans.transformation import (
     ANNUAL_MART,
+    APPLIED_REVISIONS,
     FACTS,
     GROWTH_MART,
     MIX_MART,
@@ -52,10 +53,10 @@ class FactStore:
     def facts(self) -> DataFrame:
         """The stored facts."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _STORED_TYPES.items())
-        return storage.read_or_empty(self._spark, self._path(FACTS), schema)
+        return self._spark.read.schema(schema).parquet(self._path(FACTS))
 
     def _applied(self, years: Collection[int] | None = None) -> DataFrame:
-        path = self._path("applied_revisions")
+        path = self._path(APPLIED_REVISIONS)
         applied = storage.read_or_empty(self._spark, path, revisions.WINNER_SCHEMA)
         return applied if years is None else applied.where(F.col("year").isin(*years))
 
@@ -81,11 +82,12 @@ class FactStore:
         """Set aside what can't be applied, with a reason, and return the winners of the rest."""
         refused = report_refused_batches(incoming, self._folder)
         screened = revisions.screen_revisions(incoming, refused)
-        rejected = screened.dropna(subset="reason")
+        rejected = screened.dropna(subset="reason").withColumn("issued_in", F.year("issued_at"))
+        rejects_path = self._path("rejected_revisions")
         winners, _ = run_together(
             self._spark,
             lambda: materialize(revisions.winning_revisions(screened), "revisions"),
-            lambda: storage.write_table(rejected, self._path("rejected_revisions")),
+            lambda: storage.append_new(rejected, rejects_path, "revision_id", "issued_in"),
         )
         return winners
 
@@ -109,7 +111,7 @@ class FactStore:
             facts = revisions.apply_revisions(stored, newer, self._taxonomy)
             storage.replace_partitions(facts, self._path(FACTS), "year", changed_years)
             newest = revisions.newest_per_month(self._applied(changed_years).unionByName(newer))
-            storage.overwrite_partitions(newest, self._path("applied_revisions"), "year")
+            storage.overwrite_partitions(newest, self._path(APPLIED_REVISIONS), "year")
         return years
 
     def publish_annual_mart(self) -> None:
@@ -119,7 +121,7 @@ class FactStore:
 
     def annual_mart(self) -> DataFrame:
         """The stored annual mart."""
-        return storage.read_or_empty(self._spark, self._path(ANNUAL_MART), marts.ANNUAL_SCHEMA)
+        return self._spark.read.schema(marts.ANNUAL_SCHEMA).parquet(self._path(ANNUAL_MART))
 
     def refresh_annual_mart(self, years: Collection[int]) -> DataFrame:
         """Rewrite these years of the annual mart. Shares are per year, so no other can change.

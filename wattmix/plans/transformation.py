@@ -16,11 +16,12 @@ from wattmix.operators import marts
 from wattmix.operators.cleaning import add_calendar, clean_and_enrich, is_valid
 from wattmix.operators.quality import invalid_rows
 from wattmix.operators.readings import as_readings, monthly_power
+from wattmix.operators.revisions import WINNER_SCHEMA, apply_revisions
 from wattmix.plans.ingestion import ingest_feed
 from wattmix.session import run_together
 from wattmix.sources.csv_export import export_csv, read_export
 from wattmix.sources.datasets import read_first_available
-from wattmix.sources.storage import table_path, write_table
+from wattmix.sources.storage import exists, table_path, write_table
 from wattmix.vocabulary import FIRST_YEAR, LAST_YEAR
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,12 @@ FACTS = "generation"
 ANNUAL_MART = "annual_by_source"
 GROWTH_MART = "new_renewables_growth"
 MIX_MART = "renewable_mix"
+APPLIED_REVISIONS = "applied_revisions"
 
+DECLARATIONS = "generation_raw"
 METERED_MONTHS = "metered_monthly"
 # The monthly datasets of a raw zone, in order of preference.
-RAW_DATASETS = ("generation_raw", METERED_MONTHS)
+RAW_DATASETS = (DECLARATIONS, METERED_MONTHS)
 
 _EXPORT_ORDER = {ANNUAL_MART: ["year", "source"], MIX_MART: ["year"]}
 _ENERGY_COLUMNS = {
@@ -43,11 +46,17 @@ _ENERGY_COLUMNS = {
 }
 
 
-def publish_facts(raw: DataFrame, taxonomy: DataFrame, processed_dir: str) -> DataFrame:
-    """Replace the fact table, partitioned by year, and read it back."""
-    written = write_table(
-        clean_and_enrich(raw, taxonomy), table_path(processed_dir, FACTS), ["year"]
-    )
+def publish_facts(
+    raw: DataFrame, taxonomy: DataFrame, processed_dir: str, revised: DataFrame | None = None
+) -> DataFrame:
+    """Replace the fact table, partitioned by year, and read it back.
+
+    ``revised`` holds winning revisions, if any, that take the place of their plant months.
+    """
+    facts = clean_and_enrich(raw, taxonomy)
+    if revised is not None:
+        facts = apply_revisions(facts, revised, taxonomy)
+    written = write_table(facts, table_path(processed_dir, FACTS), ["year"])
     log.info("Cleaning left %d valid rows", written.rows)
     return written.read()
 
@@ -58,9 +67,10 @@ def publish_mart(mart: DataFrame, name: str, processed_dir: str) -> DataFrame:
     return write_table(mart, table_path(processed_dir, name), partition_by).read()
 
 
-def publish_tables(raw: DataFrame, taxonomy: DataFrame, processed_dir: str) -> dict[str, DataFrame]:
-    """Replace the fact table and the three marts and read them back, by name."""
-    facts = publish_facts(raw, taxonomy, processed_dir)
+def publish_marts(
+    facts: DataFrame, taxonomy: DataFrame, processed_dir: str
+) -> dict[str, DataFrame]:
+    """Replace the three marts. Returns them as read back, and the facts, by table name."""
     publish = partial(publish_mart, processed_dir=processed_dir)
     annual, growth = run_together(
         facts.sparkSession,
@@ -100,10 +110,17 @@ def describe_outputs(outputs: dict[str, DataFrame], file_format: str) -> DataFra
 def run_transformation(
     spark: SparkSession, raw_dir: str, processed_dir: str, taxonomy: DataFrame
 ) -> DataFrame:
-    """Clean the first raw dataset that exists, publish all six outputs and describe them."""
-    raw = read_first_available(spark, [table_path(raw_dir, name) for name in RAW_DATASETS]).table
-    log.info("Loaded %d raw rows", raw.count())
-    tables = publish_tables(raw, taxonomy, processed_dir)
+    """Clean the first raw dataset that exists, publish all six outputs and describe them.
+
+    Revisions that were merged into the processed zone earlier are applied to declarations again.
+    """
+    choice = read_first_available(spark, [table_path(raw_dir, name) for name in RAW_DATASETS])
+    log.info("Loaded %d raw rows", choice.table.count())
+    applied, revised = table_path(processed_dir, APPLIED_REVISIONS), None
+    if choice.path == table_path(raw_dir, DECLARATIONS) and exists(spark, applied):
+        revised = spark.read.schema(WINNER_SCHEMA).parquet(applied)
+    facts = publish_facts(choice.table, taxonomy, processed_dir, revised)
+    tables = publish_marts(facts, taxonomy, processed_dir)
     exports = export_marts(tables, processed_dir)
     return describe_outputs(tables, "parquet").union(describe_outputs(exports, "csv"))
 
@@ -140,7 +157,8 @@ def responses_to_marts(
     """Take generation responses through every stage, and return the published annual mart."""
     records = ingest_feed(extracts, "generation", raw_dir, first_year, last_year).rows
     monthly = publish_monthly_power(as_readings(records), labels, raw_dir)
-    return publish_tables(monthly, taxonomy, processed_dir)[ANNUAL_MART]
+    facts = publish_facts(monthly, taxonomy, processed_dir)
+    return publish_marts(facts, taxonomy, processed_dir)[ANNUAL_MART]
 
 
 def quarantine_invalid(raw: DataFrame, raw_dir: str) -> DataFrame:

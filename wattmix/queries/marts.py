@@ -135,7 +135,8 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table and the three marts as Parquet only, and show what each holds."""
     processed_dir, taxonomy = scratch_dir(spark, "processed"), inputs.taxonomy(spark, data_dir)
     raw = read_input(spark, data_dir, "generation_raw")
-    tables = transformation.publish_tables(raw, taxonomy, processed_dir)
+    facts = transformation.publish_facts(raw, taxonomy, processed_dir)
+    tables = transformation.publish_marts(facts, taxonomy, processed_dir)
     return transformation.describe_outputs(tables, "parquet")
 
 

@@ -149,6 +149,15 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.power_quantiles(generation, labels)
 
 
+SORTED_UNIT_POWERS_SQL = f"""WITH {READINGS_CTE}
+SELECT source, date_trunc('month', din_instante)::DATE, list(mw ORDER BY mw)
+FROM readings GROUP BY ALL"""
+
+
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load area's estimated duration curve: the load exceeded for a share of its hours."""
     return estimates.load_duration_curve(inputs.loads(spark, data_dir))
+
+
+SORTED_AREA_LOADS_SQL = f"""WITH {LOADS_CTE}
+SELECT area_id, list(mw ORDER BY mw) FROM loads GROUP BY ALL"""

@@ -165,3 +165,8 @@ FROM lagged LEFT JOIN rain USING (subsystem, rain_month) GROUP BY subsystem, lag
 def sampled_mix_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a weighted sample of facts that keeps rare sources, and estimate the annual mix."""
     return publish_sample(inputs.facts(spark, data_dir), scratch_dir(spark, "sample"))
+
+
+STRATUM_MOMENTS_SQL = f"""WITH {FACTS_CTE}
+SELECT year, source, count(*), sum(cents) / 100, sum(cents * cents) / 10000
+FROM facts GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Forecasts, patterns and anomalies."""
+"""Forecasts, patterns and anomalies. The SQL here states only what doesn't depend on a model."""
 
 from datetime import date
 from functools import partial
@@ -14,6 +14,7 @@ from wattmix.models.season_index import season_indexes
 from wattmix.operators.readings import monthly_power
 from wattmix.plans import analyses
 from wattmix.queries import inputs
+from wattmix.queries.inputs import FACTS_CTE, LOADS_CTE, READINGS_CTE
 from wattmix.sources.scratch import materialize, scratch_dir
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import LAST_YEAR
@@ -30,12 +31,32 @@ def forecast_plant_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtested(forecast_plants(inputs.facts(spark, data_dir), LAST_YEAR), "forecast_mw")
 
 
+HELD_OUT_PLANT_MONTHS_SQL = f"""WITH {FACTS_CTE},
+months AS (SELECT plant_id, month_start, year, avg(avg_mw) AS mw FROM facts GROUP BY ALL)
+SELECT plant_id, month_start, mw, avg(mw) FILTER (year < 2024) OVER plant
+FROM months WINDOW plant AS (PARTITION BY plant_id)
+QUALIFY year = 2024 AND count(*) FILTER (year < 2024) OVER plant >= 24"""
+
+
 def forecast_load_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each area's loads from 2024 on a day ahead, with a model of earlier ones."""
     forecasts = forecast_load(inputs.loads(spark, data_dir), date(LAST_YEAR, 1, 1))
     return _backtested(forecasts, "forecast_mw")
 
 
+HELD_OUT_LOADS_SQL = f"""WITH {LOADS_CTE}
+SELECT area_id, din_instante, mw,
+       avg(mw) FILTER (year(din_instante) < 2024) OVER (PARTITION BY area_id) AS baseline
+FROM loads QUALIFY year(din_instante) >= 2024 AND baseline IS NOT NULL"""
+
+
+ERROR_OF_REPEATING_YESTERDAY_SQL = f"""WITH {LOADS_CTE}
+SELECT sum(abs(now.mw - earlier.mw)) FROM loads AS now ASOF JOIN loads AS earlier
+ON now.area_id = earlier.area_id
+   AND now.din_instante - INTERVAL 24 HOUR >= earlier.din_instante
+WHERE year(now.din_instante) >= 2024"""
+
+
 def predict_hydro_from_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how recent rain drives each hydro plant, and test that on the months from 2023 on."""
     rainfall = read_input(spark, data_dir, "rainfall_monthly")
@@ -43,6 +64,14 @@ def predict_hydro_from_rainfall(spark: SparkSession, data_dir: str) -> DataFrame
     return _backtested(predictions, "predicted_mw")
 
 
+HELD_OUT_HYDRO_MONTHS_SQL = f"""WITH {FACTS_CTE}
+SELECT plant_id, month_start, mw,
+       avg(mw) FILTER (year < 2023) OVER (PARTITION BY plant_id, month) AS baseline
+FROM (SELECT plant_id, month_start, year, month, avg(avg_mw) AS mw
+      FROM facts WHERE source = 'Hidráulica' GROUP BY ALL)
+QUALIFY year >= 2023 AND baseline IS NOT NULL"""
+
+
 def infer_unit_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer every unit's source from how it generates, and score that on held-out plants."""
     readings, labels = inputs.readings(spark, data_dir), inputs.labels(spark, data_dir)
@@ -53,16 +82,29 @@ def infer_unit_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+KNOWN_UNIT_SOURCES_SQL = f"""WITH {READINGS_CTE}
+SELECT unit_id, first(source ORDER BY votes DESC, source) FILTER (source <> 'Outro')
+FROM (SELECT unit_id, source, count(*) AS votes FROM readings GROUP BY ALL) GROUP BY ALL"""
+
+
 def cluster_plant_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group plants by the shape of their year, to find fleets whose seasons complement."""
     return analyses.publish_clusters(inputs.facts(spark, data_dir), scratch_dir(spark, "clusters"))
 
 
+CALENDAR_MONTH_MEANS_SQL = f"""WITH {FACTS_CTE}
+SELECT plant_id, month, avg(avg_mw) AS mw FROM facts GROUP BY ALL"""
+
+
 def trend_season_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's seasonal indexes, undistorted by its growth and its missing months."""
     return season_indexes(inputs.facts(spark, data_dir))
 
 
+POSITIVE_PLANT_MONTHS_SQL = f"""WITH {FACTS_CTE}
+SELECT plant_id, year, month, avg(avg_mw) AS mw FROM facts GROUP BY ALL HAVING mw > 0"""
+
+
 def clip_monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each plant's outlying monthly values until none remain, and describe the rest."""
     return analyses.screen_outliers(inputs.facts(spark, data_dir), scratch_dir(spark, "outliers"))

@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's defaults, stated so that a cluster's own can't keep stale partitions or omit _SUCCESS.
+_WHOLE_TABLE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,8 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Replace a table and log its row count, which is taken during the write."""
     written = Observation()
     counted = table.observe(written, F.count("*").alias("rows"))
-    counted.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = counted.write.options(**_WHOLE_TABLE_OPTIONS)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     rows = written.get["rows"]
     if partition_by and not rows:
         # Spark has left no file, and readers need one to learn the columns from.

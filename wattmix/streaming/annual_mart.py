@@ -9,7 +9,10 @@ from wattmix.operators.cleaning import clean, clean_and_enrich, dated
 from wattmix.operators.marts import ANNUAL_SCHEMA, annual_shares
 from wattmix.plans.transformation import ANNUAL_MART, FACTS
 from wattmix.sources.storage import read_or_empty, table_path, write_table
-from wattmix.streaming.running import checkpointed
+from wattmix.streaming.running import append_to_table, checkpointed
+
+# Every store commits files with every batch, and this state is only a few hundred rows.
+_STATE_STORES = 4
 
 
 def maintain_annual_mart(
@@ -29,10 +32,10 @@ def maintain_annual_mart(
         .groupBy("year", "source")
         .agg(F.count("*").alias("row_count"), exact_sum("gwh").alias("total_gwh"))
     )
-    facts = checkpointed(clean_and_enrich(raw, taxonomy), out_dir, FACTS)
+    mart = checkpointed(totals, out_dir, ANNUAL_MART, state_stores=_STATE_STORES)
     return [
-        facts.format("parquet").partitionBy("year").option("path", table_path(out_dir, FACTS)),
-        checkpointed(totals, out_dir, ANNUAL_MART).outputMode("complete").foreachBatch(publish),
+        append_to_table(clean_and_enrich(raw, taxonomy), out_dir, FACTS).partitionBy("year"),
+        mart.outputMode("complete").foreachBatch(publish),
     ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattmix.functions.arithmetic import exact_sum
 from wattmix.sources.responses import FEED_MEASURES, RECORD_SCHEMA, screen_responses, typed_records
 from wattmix.sources.storage import read_or_empty, table_path
-from wattmix.streaming.running import checkpointed
+from wattmix.streaming.running import append_to_table
 
 RECORDS = "streamed_records"
 FAILURES = "streamed_failures"
@@ -15,14 +15,9 @@ FAILURES = "streamed_failures"
 
 def land_responses(extracts: DataFrame, raw_dir: str) -> list[DataStreamWriter]:
     """Append the records of good responses to the raw zone, and set failed responses aside."""
-
-    def to_table(stream: DataFrame, name: str) -> DataStreamWriter:
-        writer = checkpointed(stream, raw_dir, name).format("parquet")
-        return writer.option("path", table_path(raw_dir, name))
-
     return [
-        to_table(typed_records(extracts), RECORDS).partitionBy("feed"),
-        to_table(screen_responses(extracts).dropna(subset="reason"), FAILURES),
+        append_to_table(typed_records(extracts), raw_dir, RECORDS).partitionBy("feed"),
+        append_to_table(screen_responses(extracts).dropna(subset="reason"), raw_dir, FAILURES),
     ]
 
 

@@ -6,18 +6,46 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattmix.functions.dates import hour_number
 from wattmix.session import run_together
 from wattmix.sources.scratch import scratch_dir
-from wattmix.sources.storage import find_paths, move
+from wattmix.sources.storage import find_paths, move, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def checkpointed(stream: DataFrame, out_dir: str, name: str) -> DataStreamWriter:
+
+class _SizedStateWriter(DataStreamWriter):
+    """Starts its query with a given number of state stores, not one per shuffle partition."""
+
+    def __init__(self, stream: DataFrame, state_stores: int):
+        super().__init__(stream)
+        self._settings = stream.sparkSession.conf
+        self._state_stores = state_stores
+
+    def start(self, *args, **kwargs) -> StreamingQuery:
+        # A query copies the session's settings as it starts.
+        usual = self._settings.get(_SHUFFLE_PARTITIONS)
+        self._settings.set(_SHUFFLE_PARTITIONS, self._state_stores)
+        try:
+            return super().start(*args, **kwargs)
+        finally:
+            self._settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def checkpointed(
+    stream: DataFrame, out_dir: str, name: str, state_stores: int | None = None
+) -> DataStreamWriter:
     """A writer whose progress is kept beside the tables that it writes."""
-    location = posixpath.join(out_dir, "checkpoints", name)
-    return stream.writeStream.option("checkpointLocation", location)
+    writer = _SizedStateWriter(stream, state_stores) if state_stores else stream.writeStream
+    return writer.option("checkpointLocation", posixpath.join(out_dir, "checkpoints", name))
+
+
+def append_to_table(stream: DataFrame, out_dir: str, name: str) -> DataStreamWriter:
+    """A writer that appends each row exactly once to a Parquet table."""
+    writer = checkpointed(stream, out_dir, name).format("parquet")
+    return writer.option("path", table_path(out_dir, name))
 
 
 def catch_up(writers: Sequence[DataStreamWriter]) -> None:
