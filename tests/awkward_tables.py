@@ -100,6 +100,8 @@ def _readings(rng: random.Random) -> list[tuple]:
         + (rng.choice(SUBSYSTEMS), rng.choice(ALL_PLANT_TYPES), value, received_at)
         for number, unit, instant, value, received_at in _messages(rng, 6)
     ]
+    # A meter whose clock was never set.
+    rows.append((-1, 7, 77, datetime.min, "Sul", "SOLAR", 1.0, datetime.min + timedelta(hours=1)))
     return _with_copies(rng, rows)
 
 

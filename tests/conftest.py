@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Hundreds of tiny jobs never earn back the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with a clock change inside the awkward tables; no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",

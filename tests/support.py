@@ -84,12 +84,18 @@ def assert_rows(
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def _instants_as_text(result: pa.Table) -> pa.Table:
+    """Python has no datetime for a window that starts before year 1."""
+    types = [pa.string() if pa.types.is_timestamp(kind) else kind for kind in result.schema.types]
+    return result.cast(pa.schema(list(zip(result.schema.names, types))))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, in_order: bool = False) -> None:
     """Assert that a result has the columns, types and rows that DuckDB gets from the SQL."""
     actual, expected = result.toArrow(), run_duckdb(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_rows(actual, rows_of(expected, in_order), in_order)
+    assert_rows(_instants_as_text(actual), rows_of(_instants_as_text(expected), in_order), in_order)
 
 
 def data_files(folder: str | Path) -> dict[Path, int]:

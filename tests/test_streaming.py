@@ -1,18 +1,19 @@
 """Streaming jobs between deliveries, and when a batch has to run a second time."""
 
 import itertools
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import arrow_table, assert_rows, at, data_files, message, rows_of, table
 from wattmix.sources.tables import stream_input
 from wattmix.streaming import alerts, annual_mart, feed_health, meter_totals, raw_zone, silences
-from wattmix.streaming.running import catch_up
+from wattmix.streaming.running import append_to_table, catch_up, replay
 from wattmix.vocabulary import SOLAR, WIND
 
 
@@ -66,6 +67,20 @@ def catch_up_after_stop(writers):
     catch_up(writers)
 
 
+def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, out):
+    arrivals = [None, datetime.min, *map(at, range(28))]
+    rows = table(spark, "n int, received_at timestamp_ntz", list(enumerate(arrivals)))
+
+    def job(stream):
+        return [append_to_table(stream.withColumn("batch", F.current_timestamp()), out, "rows")]
+
+    replay(job, [rows], "received_at")
+    landed = spark.read.parquet(f"{out}/rows.parquet").groupBy("batch").agg(F.collect_list("n"))
+    batches = [sorted(numbers) for _, numbers in sorted(landed.collect())]
+    assert [len(batch) for batch in batches] == [11, 9, 10]
+    assert sum(batches, []) == list(range(30))
+
+
 def test_late_corrections_replace_or_remove_daily_energy(spark, meters, out):
     job = meter_totals.maintain_daily_generation(meters.stream, out)
     meters.deliver(*[message(n, 1, hour, 9.0) for n, hour in enumerate([0, 1, 1000, 2000])])

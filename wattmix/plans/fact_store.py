@@ -37,6 +37,10 @@ def report_refused_batches(incoming: DataFrame, folder: str) -> DataFrame:
     return refused.read()
 
 
+def _years_of(rows: DataFrame) -> list[int]:
+    return sorted(map(int, storage.partition_values(rows, "year")))
+
+
 class FactStore:
     """The fact table of a processed zone, changed a year at a time.
 
@@ -98,7 +102,7 @@ class FactStore:
         recorded as applied last, so a merge that was stopped is simply run again.
         """
         winners = self._screen(incoming)
-        years = storage.partition_values(winners, "year")
+        years = _years_of(winners)
         applied = self._applied(years)
         applied_ids = applied.select(*revisions.PLANT_MONTH, F.col("revision_id").alias("applied"))
         newer = (
@@ -106,7 +110,7 @@ class FactStore:
             .where("applied IS NULL OR revision_id > applied")
             .drop("applied")
         )
-        if changed_years := storage.partition_values(newer, "year"):
+        if changed_years := _years_of(newer):
             stored = self.facts().where(F.col("year").isin(changed_years))
             facts = revisions.apply_revisions(stored, newer, self._taxonomy)
             storage.replace_partitions(facts, self._path(FACTS), "year", changed_years)

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,19 +103,24 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return WrittenTable(table.sparkSession, path, table.schema, rows)
 
 
-def partition_values(table: DataFrame, column: str) -> list:
+def _values_as_text(column: str) -> Column:
+    """Text, because a stray date such as 0001-01-01 may not survive the trip through Python."""
+    return F.collect_set(column).cast("array<string>").alias("values")
+
+
+def partition_values(table: DataFrame, column: str) -> list[str]:
     """The values of a calendar partition column, such as the years that some rows fall in."""
-    return sorted(table.agg(F.collect_set(column)).first()[0])
+    return sorted(table.agg(_values_as_text(column)).first()[0])
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str, *subcolumns: str) -> list:
+def overwrite_partitions(rows: DataFrame, path: str, column: str, *subcolumns: str) -> list[str]:
     """Replace the partitions that the rows fall in, and return their values of ``column``.
 
     Old files stay until the job commits, so the rows may be computed from the table itself and
     lost tasks can run again.
     """
     written = Observation()
-    observed = rows.observe(written, F.collect_set(column).alias("values"))
+    observed = rows.observe(written, _values_as_text(column))
     writer = observed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=[column, *subcolumns])
     return sorted(written.get["values"])
@@ -127,7 +132,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
     Spark alone would skip a partition that gets no rows and so keep its stale ones.
     """
     filled = overwrite_partitions(rows, path, column)
-    for value in set(values) - set(filled):
+    for value in set(map(str, values)) - set(filled):
         partition = posixpath.join(path, f"{column}={value}")
         if exists(rows.sparkSession, partition):
             write_table(empty_table(rows.sparkSession, rows.drop(column).schema), partition)

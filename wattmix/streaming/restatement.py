@@ -11,7 +11,6 @@ by month and batch, so a batch that runs again replaces its own entries.
 
 import posixpath
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ def signed_count(condition: str = "true") -> Column:
     return F.expr(f"sum(if({condition}, {SIGN}, 0))")
 
 
-def _book(rows: DataFrame, moment: str, batch_id: int, path: str) -> tuple[list[date], DataFrame]:
+def _book(rows: DataFrame, moment: str, batch_id: int, path: str) -> tuple[list[str], DataFrame]:
     """Store a batch's rows; return the months of their ``moment`` and all rows of those months."""
     rows = rows.withColumns({"month": month_start(moment), "batch_id": F.lit(batch_id)})
     months = overwrite_partitions(rows, path, "month", "batch_id")

@@ -61,11 +61,12 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
 
 
 def _delivery_number(tables: Sequence[DataFrame], arrival: str, count: int) -> Column:
-    """In which of ``count`` equal stretches of the tables' common time span a row arrived."""
+    """In which of ``count`` stretches of time, with about equally many rows, a row arrived."""
     hour = hour_number(f"cast({arrival} AS TIMESTAMP_NTZ)")
-    moments = reduce(DataFrame.union, [table.select(arrival) for table in tables])
-    first, last = moments.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
-    return F.zeroifnull(F.floor((hour - first) / (last - first + 1) * count))
+    arrivals = reduce(DataFrame.union, [table.select(hour.alias("hour")) for table in tables])
+    fractions = [part / count for part in range(1, count + 1)]
+    ends = arrivals.groupBy("hour").count().agg(F.percentile("hour", fractions, F.col("count")))
+    return sum((F.zeroifnull((hour > end).cast("int")) for end in ends.first()[0] or []), F.lit(0))
 
 
 def replay(
