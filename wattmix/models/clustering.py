@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.operators.cleaning import dated
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.session import run_together
 
 
@@ -49,7 +50,7 @@ def cluster_centres(members: DataFrame) -> DataFrame:
 def describe_members(members: DataFrame, centres: DataFrame) -> DataFrame:
     """Each plant's highest monthly index, its cluster and its distance from that centre."""
     squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
-    return members.join(centres, "cluster_id").select(
+    return members.join(broadcast_if_small(centres), "cluster_id").select(
         "plant_id",
         F.array_max("profile").alias("peak_index"),
         "cluster_id",

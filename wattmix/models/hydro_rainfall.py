@@ -13,6 +13,7 @@ from wattmix.functions.dates import month_from_number, month_number
 from wattmix.models.fitting import clipped, fit_ridge
 from wattmix.operators.cleaning import dated
 from wattmix.operators.hydrology import subsystem_rainfall
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.sources.scratch import materialize
 from wattmix.vocabulary import HYDRO
 
@@ -73,7 +74,7 @@ def predict_hydro(facts: DataFrame, rainfall: DataFrame, first_test_year: int) -
     Missing rain counts as normal. Calendar months that a plant lacks in training are left out.
     """
     first_test_month = first_test_year * 12
-    rain = materialize(_rain_anomalies(rainfall, first_test_month), "rain")
+    rain = broadcast_if_small(materialize(_rain_anomalies(rainfall, first_test_month), "rain"))
     months = _hydro_months(facts, first_test_month).join(rain, ["subsystem", "month_no"], "left")
     months = materialize(months.fillna(0.0, _RAIN_LAGS), "hydro-months")
 

@@ -3,6 +3,8 @@
 An area's expected load is its mean times a weekly shape that all areas share. A regression then
 corrects that by how far the area has lately run from its expectation, looking only at loads that
 are at least 24 hours old.
+
+Joins and windows are keyed by area and block of weeks, so no task holds an area's whole series.
 """
 
 from datetime import date
@@ -17,14 +19,17 @@ from wattmix.sources.scratch import materialize
 
 _LEAD_HOURS = 24
 _WEEK_HOURS = 7 * 24
-_BLOCK_HOURS = 8 * _WEEK_HOURS
+_BLOCK_HOURS = 4 * _WEEK_HOURS
+_AREA_BLOCK = ["area_id", "block"]
+# Spikes are cut off at these bounds before anything is learned from them.
+_MAX_RELATIVE_LOAD = 3.0
 _MAX_DEVIATION = 0.5
 
 
 def _weekly_shape(training: DataFrame) -> Column:
     """Fit the load of each hour of the week relative to its area's mean; 1 for unseen hours."""
     hour_of_week = F.weekday(day_of(INSTANT)) * 24 + F.hour(INSTANT)
-    relative = F.percentile_approx(F.try_divide("mw", "baseline_mw"), 0.5, 200)
+    relative = F.avg(clipped(F.try_divide("mw", "baseline_mw"), _MAX_RELATIVE_LOAD))
     fitted = dict(training.groupBy(hour_of_week).agg(relative).collect())
     factors = ", ".join(f"{fitted.get(hour) or 1.0}D" for hour in range(_WEEK_HOURS))
     return F.expr(f"array({factors})")[hour_of_week]
@@ -46,47 +51,57 @@ def _mean_deviation(series: WindowSpec, span_hours: int) -> Column:
     return F.zeroifnull(F.try_divide(in_span(F.sum("deviation")), in_span(F.count("deviation"))))
 
 
-def _add_recent_deviations(loads: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the regression's features and return their names.
-
-    An area's series is cut into blocks, each with a copy of the days that it looks back on, so no
-    window holds the whole series.
-    """
-    hour = hour_number(INSTANT)
-    own_block = F.floor(hour / _BLOCK_HOURS)
-    last_block = F.floor((hour + _LEAD_HOURS + _WEEK_HOURS) / _BLOCK_HOURS)
-    all_hours = Window.partitionBy("area_id", "block").orderBy("second")
-    same_hour = Window.partitionBy("area_id", "block", "hour_of_day").orderBy("second")
-    features = {
+def _features() -> dict[str, Column]:
+    all_hours = Window.partitionBy(_AREA_BLOCK).orderBy("second")
+    same_hour = Window.partitionBy(*_AREA_BLOCK, "hour_of_day").orderBy("second")
+    return {
         "last_hour": _mean_deviation(all_hours, 1),
         "last_day": _mean_deviation(all_hours, 24),
         "last_week": _mean_deviation(all_hours, _WEEK_HOURS),
         "same_hour_last_week": _mean_deviation(same_hour, _WEEK_HOURS),
     }
-    blocks = (
-        loads.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .withColumn("block_start", hour_from_number(f"block * {_BLOCK_HOURS}"))
-        .withColumn("second", seconds_between("block_start", INSTANT).cast("double"))
-        .withColumn("hour_of_day", F.hour(INSTANT))
+
+
+def _block(hours_later: int = 0) -> Column:
+    return F.floor((hour_number(INSTANT) + hours_later) / _BLOCK_HOURS)
+
+
+def _baselines(loads: DataFrame) -> DataFrame:
+    """The mean training load of each area that has any, repeated for each of its blocks."""
+    area, known = Window.partitionBy("area_id"), F.when(F.col("in_training"), F.col("mw"))
+    baseline = F.try_divide(F.sum("total").over(area), F.sum("count").over(area))
+    return (
+        loads.groupBy(_AREA_BLOCK)
+        .agg(F.sum(known).alias("total"), F.count(known).alias("count"))
+        .select(*_AREA_BLOCK, baseline.alias("baseline_mw"))
+        .dropna()
     )
-    return blocks.withColumns(features).where(F.col("block") == own_block), list(features)
 
 
 def forecast_load(loads: DataFrame, test_from: date) -> DataFrame:
     """Fit on the loads before ``test_from`` and forecast each later load of the areas seen."""
-    in_training = day_of(INSTANT) < test_from
-    loads = materialize(loads.select("area_id", INSTANT, "mw"), "loads")
-    baselines = loads.where(in_training).groupBy("area_id").agg(F.avg("mw").alias("baseline_mw"))
-    loads = loads.join(materialize(baselines, "baselines"), "area_id")
-
-    expected = F.col("baseline_mw") * _weekly_shape(loads.where(in_training))
-    deviations = loads.withColumn("expected", expected).withColumn(
-        "deviation", clipped(F.try_divide("mw", "expected") - 1, _MAX_DEVIATION)
+    in_training = (day_of(INSTANT) < test_from).alias("in_training")
+    loads = loads.select("area_id", INSTANT, "mw", in_training, _block().alias("block"))
+    loads = materialize(loads, "loads")
+    baselines = materialize(_baselines(loads), "baselines")
+    shape = _weekly_shape(loads.where("in_training").join(baselines, _AREA_BLOCK))
+
+    # Each block also gets a copy of the days that it looks back on.
+    blocks, features = F.sequence("block", _block(_LEAD_HOURS + _WEEK_HOURS)), _features()
+    examples = materialize(
+        loads.withColumn("block", F.explode(blocks))
+        .join(baselines, _AREA_BLOCK)
+        .withColumn("expected", F.col("baseline_mw") * shape)
+        .withColumn("deviation", clipped(F.try_divide("mw", "expected") - 1, _MAX_DEVIATION))
+        .withColumn("block_start", hour_from_number(f"block * {_BLOCK_HOURS}"))
+        .withColumn("second", seconds_between("block_start", INSTANT).cast("double"))
+        .withColumn("hour_of_day", F.hour(INSTANT))
+        .withColumns(features)
+        .where("second >= 0"),
+        "load-features",
     )
-    examples, features = _add_recent_deviations(deviations)
-    examples = materialize(examples, "load-features")
-    correction = fit_ridge(examples.where(in_training), features, "deviation", penalty=0.01)
-    return examples.where(~in_training).select(
+    correction = fit_ridge(examples.where("in_training"), list(features), "deviation", penalty=0.01)
+    return examples.where("NOT in_training").select(
         "area_id",
         INSTANT,
         F.col("mw").alias("actual_mw"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.operators.cleaning import dated
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.session import ship_with_tasks
 from wattmix.sources.scratch import materialize
 
@@ -65,14 +66,16 @@ def _clip_in_tasks(tallies: DataFrame) -> DataFrame:
 
 def _clip_by_aggregates(values: DataFrame, sizes: DataFrame) -> DataFrame:
     """Narrow each plant's bounds with one aggregate per step, until no plant has an outlier."""
-    values = materialize(values.join(sizes, "plant_id", "left_semi"), "large-plants")
+    values = values.join(broadcast_if_small(sizes), "plant_id", "left_semi")
+    values = materialize(values, "large-plants")
     plants = sizes.selectExpr(
         "plant_id", "size", "size AS kept_rows", "0 AS rounds", "0D AS low", "double('inf') AS high"
     )
     mean, lowest, highest = F.avg("avg_mw"), F.min("avg_mw"), F.max("avg_mw")
     reach = F.when(lowest < highest, F.stddev_samp("avg_mw") * _SIGMAS)
     while True:
-        kept = values.join(plants, "plant_id").where("avg_mw BETWEEN low AND high")
+        bounded = values.join(broadcast_if_small(plants), "plant_id")
+        kept = bounded.where("avg_mw BETWEEN low AND high")
         narrowed = kept.groupBy("plant_id", "size").agg(
             F.count("*").alias("kept_rows"),
             (F.col("size") - F.count("*")).alias("removed_rows"),
@@ -103,7 +106,7 @@ def clip_outliers(facts: DataFrame, gather_up_to: int = 100_000) -> DataFrame:
     if large.isEmpty():
         return _clip_in_tasks(tallies)
     large = materialize(large, "plant-sizes")
-    ordinary = tallies.join(large, "plant_id", "left_anti")
+    ordinary = tallies.join(broadcast_if_small(large), "plant_id", "left_anti")
     return _clip_in_tasks(ordinary).unionByName(_clip_by_aggregates(values, large))
 
 

@@ -64,7 +64,8 @@ class ReadingStore:
         messages = messages.withColumn("week", week_start(INSTANT))
         seen = storage.read_or_empty(self._spark, self._seen, _SEEN_SCHEMA)
         seen = seen.where(F.col("week").isin(storage.partition_values(messages, "week")))
-        unseen = messages.distinct().join(seen, "reading_id", "left_anti")
+        # Equal ids are copies, so one shuffle by id both drops them and finds the unseen ones.
+        unseen = messages.dropDuplicates(["reading_id"]).join(seen, "reading_id", "left_anti")
         new = materialize(unseen, "new-messages")
         weeks = storage.partition_values(new, "week")
         if not weeks:
