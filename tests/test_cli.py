@@ -1,6 +1,7 @@
 """The commands, run in the order in which an operator would."""
 
 import json
+import shutil
 
 import pandas as pd
 import pytest
@@ -21,9 +22,13 @@ def test_from_declarations_to_reports_dashboard_and_revisions(spark, run, small_
         return spark.read.parquet(str(tmp_path / name))
 
     processed = tmp_path / "processed"
-    for attempt in ("first", "second"):
-        run("transform", small_dir, processed, "--output", tmp_path / attempt)
-    assert_matches_sql(read("second"), marts.RUN_TRANSFORMATION_SQL, small_dir)
+    run("transform", small_dir, processed)
+    # What a run that was stopped midway may leave: a surplus file and a cut-off export.
+    part = next((processed / "generation.parquet" / "year=2020").glob("part-*"))
+    shutil.copy(part, part.with_name("part-leftover.parquet"))
+    (processed / "renewable_mix.csv").write_text("year,renew")
+    run("transform", small_dir, processed, "--output", tmp_path / "outputs")
+    assert_matches_sql(read("outputs"), marts.RUN_TRANSFORMATION_SQL, small_dir)
 
     run("reports", processed, tmp_path)
     assert_matches_sql(read("source_ranking.parquet"), reports.SOURCE_RANKING_SQL, small_dir)
@@ -95,3 +100,16 @@ def test_a_stream_catches_up_with_its_folder(spark, run, tmp_path):
     run("stream", "daily-generation", tmp_path, tmp_path / "live")
     daily = spark.read.parquet(str(tmp_path / "live" / "daily_generation.parquet"))
     assert rows_of(daily.select("mwh")) == [(5.0,)]
+
+
+@pytest.mark.parametrize(
+    ("command", "stored"),
+    [
+        (["resume"], "records.parquet"),
+        (["compact"], "current_readings.parquet"),
+        (["register", "--start"], "plant_register.parquet/snapshot=2"),
+    ],
+)
+def test_an_incremental_command_fills_its_store(spark, run, small_dir, tmp_path, command, stored):
+    run(*command, small_dir, tmp_path)
+    assert not spark.read.parquet(str(tmp_path / stored)).isEmpty()

@@ -84,6 +84,11 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
     assert data_files(tmp_path / "year=3") == untouched
 
 
+def test_a_partitioned_table_without_rows_still_has_its_columns(spark, tmp_path):
+    storage.write_table(table(spark, "value int, year int", []), str(tmp_path), ["year"])
+    assert spark.read.parquet(str(tmp_path)).columns == ["value", "year"]
+
+
 def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     storage.write_snapshot(spark.range(1), str(tmp_path))
     (tmp_path / "snapshot=2").mkdir()

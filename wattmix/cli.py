@@ -157,15 +157,23 @@ def compact(spark: SparkSession, data_dir: str, store_dir: str) -> None:
 
 
 def stream(
-    spark: SparkSession, job: str, data_dir: str, out_dir: str, *, every: str | None
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    out_dir: str,
+    *,
+    every: str | None,
+    taxonomy: str | None,
 ) -> None:
     """Run a streaming job on the files that arrive in its tables' folders."""
+
+    def read_fixed(name: str) -> DataFrame:
+        is_taxonomy = name == "source_taxonomy"
+        return read_taxonomy(spark, taxonomy) if is_taxonomy else read_input(spark, data_dir, name)
+
     build, streamed, fixed = STREAM_JOBS[job]
-    writers = build(
-        *[stream_input(spark, data_dir, name) for name in streamed],
-        *[read_input(spark, data_dir, name) for name in fixed],
-        out_dir,
-    )
+    streams = [stream_input(spark, data_dir, name) for name in streamed]
+    writers = build(*streams, *map(read_fixed, fixed), out_dir)
     if every is None:
         catch_up(writers)
         return

@@ -6,6 +6,8 @@ Totals are instead handed downstream by pointer doubling: every pass doubles the
 and keeps one row per plant, so the number of passes is the logarithm of the longest river.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wattmix.functions.arithmetic import positive_or_null
 from wattmix.sources.scratch import materialize
 from wattmix.vocabulary import HYDRO
 
+_OWN_COLUMNS = ("plant_id", "source", "link", "own_kw")
 # Loops are cut into stretches of this many plants, so that no window holds a long one whole.
 _STRETCH = 4096
 
@@ -26,59 +29,47 @@ def _double(plants: DataFrame) -> DataFrame:
     """
     arriving = (
         plants.where("jump IS NOT NULL")
-        .groupBy(F.col("jump").alias("plant_id"))
-        .agg(
-            F.sum("plants").alias("far_plants"),
-            F.sum("kw").alias("far_kw"),
-            F.max("depth").alias("far_depth"),
-        )
+        .groupBy(F.expr("jump AS plant_id"))
+        .agg(F.expr("struct(sum(plants) AS plants, sum(kw) AS kw, max(depth) AS depth) AS far"))
     )
-    ahead = plants.select(
-        F.col("plant_id").alias("target"), F.struct("jump", "lowest", "to_lowest").alias("ahead")
-    )
-    span, lower_ahead = F.col("span"), F.col("ahead.lowest") < F.col("lowest")
+    ahead = plants.selectExpr("plant_id AS target", "struct(jump, lowest, to_lowest) AS ahead")
+    # Plants at the end of their path look themselves up; null keys would all meet in one task.
+    is_target = F.expr("coalesce(jump, plant_id) = target")
     return (
         plants.join(arriving, "plant_id", "left")
-        # Plants at the end of their path look themselves up; null keys would all meet in one task.
-        .withColumn("target", F.coalesce("jump", "plant_id"))
-        .join(ahead, "target", "left")
-        .withColumns(
-            {
-                "plants": F.col("plants") + F.zeroifnull("far_plants"),
-                "kw": F.col("kw") + F.zeroifnull("far_kw"),
-                "depth": F.greatest("depth", F.col("far_depth") + span),
-                "jump": F.col("ahead.jump"),
-                "lowest": F.least("lowest", "ahead.lowest"),
-                "to_lowest": F.when(lower_ahead, F.col("ahead.to_lowest") + span).otherwise(
-                    F.col("to_lowest")
-                ),
-                "reached": F.col("far_plants").isNotNull(),
-                "renamed": lower_ahead,
-                "span": span * 2,
-            }
+        .join(ahead, is_target, "left")
+        .selectExpr(
+            *_OWN_COLUMNS,
+            "span * 2 AS span",
+            "plants + zeroifnull(far.plants) AS plants",
+            "kw + zeroifnull(far.kw) AS kw",
+            "greatest(depth, far.depth + span) AS depth",
+            "ahead.jump",
+            "least(lowest, ahead.lowest) AS lowest",
+            "if(ahead.lowest < lowest, ahead.to_lowest + span, to_lowest) AS to_lowest",
+            "far IS NOT NULL AS reached",
+            "ahead.lowest < lowest AS renamed",
         )
-        .drop("target", "ahead", "far_plants", "far_kw", "far_depth")
     )
 
 
 def _follow_links(register: DataFrame) -> tuple[DataFrame, bool]:
     """Double until only plants on loops are still ``reached``; also tell whether there are any."""
-    own_kw = F.zeroifnull(positive_or_null("capacity_kw"))
-    link = F.nullif("downstream_plant_id", "plant_id")
-    plants = register.select(
-        "plant_id",
-        "source",
-        link.alias("link"),
-        own_kw.alias("own_kw"),
-        F.lit(1).cast("bigint").alias("plants"),
-        own_kw.alias("kw"),
-        F.lit(0).cast("bigint").alias("depth"),
-        link.alias("jump"),
-        F.col("plant_id").alias("lowest"),
-        F.lit(0).cast("bigint").alias("to_lowest"),
-        F.lit(1).cast("bigint").alias("span"),
+    plants = (
+        register.withColumn("link", F.nullif("downstream_plant_id", "plant_id"))
+        .withColumn("own_kw", F.zeroifnull(positive_or_null("capacity_kw")))
+        .selectExpr(
+            *_OWN_COLUMNS,
+            "1L AS span",
+            "1L AS plants",
+            "own_kw AS kw",
+            "0L AS depth",
+            "link AS jump",
+            "plant_id AS lowest",
+            "0L AS to_lowest",
+        )
     )
-    reached_before = None
+    finished, reached_before = [], None
     while True:
         progress = Observation()
         doubled = _double(plants).observe(
@@ -89,8 +80,10 @@ def _follow_links(register: DataFrame) -> tuple[DataFrame, bool]:
         plants = materialize(doubled, "cascade")
         reached, renamed = progress.get["reached"], progress.get["renamed"]
         if reached == 0 or (reached == reached_before and renamed == 0):
-            return plants, reached > 0
-        reached_before = reached
+            return reduce(DataFrame.union, finished, plants), reached > 0
+        # A plant that reaches none and that none reaches has no part in later passes.
+        finished.append(plants.where("jump IS NULL AND NOT reached"))
+        plants, reached_before = plants.where("jump IS NOT NULL OR reached"), reached
 
 
 def _loop_totals(plants: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Splits a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job can generate more classes than the default of 100, and would then compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets Spark open Parquet files from pandas, whose timestamps are nanoseconds.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording the call site of every column expression makes plans several times slower to build.
