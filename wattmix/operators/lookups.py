@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a stored lookup for broadcast if its size allows; a larger one is shuffled as usual.
 
     Shuffling facts by source would send a third of them to one task, so these joins shouldn't
     depend on whether the cluster broadcasts on its own.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

@@ -3,6 +3,7 @@
 import posixpath
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,32 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also shows Spark the table's
     real size, so a later join broadcasts it only if it is small and can otherwise split hot keys.
     """
-    spark = table.sparkSession
-    path = scratch_dir(spark, purpose)
+    return _write_and_read(table, scratch_dir(table.sparkSession, purpose))
+
+
+def _write_and_read(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path, mode="append")
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+class Workspace:
+    """A scratch folder for the intermediate tables of one job, removed when its block ends.
+
+    Whatever is needed afterwards must first be written elsewhere, as ``materialize`` does.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_dir(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system.cancelDeleteOnExit(folder)
+        file_system.delete(folder, True)
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like ``materialize``, but for the length of the block."""
+        return _write_and_read(table, posixpath.join(self._folder, uuid.uuid4().hex))
