@@ -17,15 +17,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join that deals the rows of hot keys over many tasks by ``spread_by``.
 
-    The keys of ``rows`` are counted first, so it should be a stored table. Only the commonest
-    ``MAX_HOT_KEYS`` are salted; any other key has too small a share to hold the job up.
+    The keys are counted first, in ``rows`` or in a cheaper table with the same keys (``counted``).
+    Only the commonest ``MAX_HOT_KEYS`` are salted; any other has a small share of the rows.
     """
-    frequent = rows.groupBy(key).count().where(F.col("count") > HOT_ROWS)
-    hot = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    tallies = (rows if counted is None else counted).groupBy(key).count()
+    hot = tallies.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, key, how)
     ways = min(shuffle_partitions(rows.sparkSession), math.ceil(hot[0]["count"] / HOT_ROWS))
