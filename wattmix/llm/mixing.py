@@ -110,6 +110,11 @@ def _schedule(measured: DataFrame, budget: float, seed: int) -> DataFrame:
     return merged.where(F.col("position") + F.col("size") <= budget).drop("finish")
 
 
+def _draw(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
+    draws = _schedule(*_measure(docs, recipe), recipe.seed)
+    return docs.select(_identity(), row).dropDuplicates(["document"]).join(draws, "document")
+
+
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixed corpus: a row per draw, with its ``epoch`` and its ``position`` in words.
 
@@ -122,9 +127,12 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and text, one supplies the other columns, which pass through unless a result replaces them. An
     empty table gives an empty mix. Only sizes are queued and sorted; texts are shuffled once.
     """
-    draws = _schedule(*_measure(docs, recipe), recipe.seed)
-    rows = docs.select(_identity(), boxed(docs, "epoch", "position")).dropDuplicates(["document"])
-    return rows.join(draws, "document").select("row.*", "epoch", "position")
+    return _draw(docs, boxed(docs, "epoch", "position"), recipe).select("row.*", "epoch", "position")
+
+
+def resample(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of ``mix`` with the table's own columns only."""
+    return _draw(docs, boxed(docs), recipe).select("row.*")
 
 
 def account(docs: DataFrame, recipe: Recipe) -> DataFrame:

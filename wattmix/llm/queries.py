@@ -5,16 +5,30 @@ Where SQL can state a result, a constant beside the query does so for DuckDB.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmix.llm import exact_dedup, licenses, mixing, pseudonyms, sharding
-from wattmix.llm.corpus import read_documents, text_or_empty
+from wattmix.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    tokens,
+    toxicity,
+)
+from wattmix.llm.corpus import in_fold, read_documents, read_labels, text_or_empty
 
 log = logging.getLogger(__name__)
 
+SEQUENCE_TOKENS = 2048
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+# The fold, out of so many, whose labels each classifier never sees.
+QUALITY_HOLDOUT, TOXICITY_HOLDOUT = (1, 3), (0, 5)
 PSEUDONYM_KEY_SETTING = "spark.wattmix.pseudonyms.secret"
 
 
@@ -23,6 +37,25 @@ def standard_recipe() -> mixing.Recipe:
     return mixing.Recipe(mixing.weights_in_turn(SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
 
 
+def standard_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted on these documents' labels outside the held-out fold."""
+    labels = read_labels(docs.sparkSession, data_dir, "quality")
+    return quality.fit_quality(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)))
+
+
+def _prediction(holdout: tuple[int, int]) -> list[Column | str]:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return ["doc_id", in_fold(*holdout).alias("held_out"), "score", predicted]
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens, with its checksum."""
+    docs = read_documents(spark, data_dir)
+    pieces = tokens.cut_into_pieces(docs, tokens.tokenizer_file(), SEQUENCE_TOKENS)
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(checksums, SEQUENCE_TOKENS)
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and how many values of which kinds were.
 
@@ -54,11 +87,24 @@ EXACT_COPIES_SQL = r"""
     WINDOW same AS (PARTITION BY normal)"""
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity: ``predicted`` at 0.5, ``flagged`` by its language's threshold."""
+    docs = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir, "toxic").where(~in_fold(*TOXICITY_HOLDOUT))
+    flagged = toxicity.flag_toxic(docs, labels, toxicity.fit_toxicity(docs, labels))
+    return flagged.select(*_prediction(TOXICITY_HOLDOUT), "threshold", "flagged")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document, beside its source's target."""
     return mixing.account(read_documents(spark, data_dir), standard_recipe())
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked at 75% of their five-word shingles."""
+    return near_dedup.find_near_duplicates(read_documents(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names or quotes, and where it names them."""
     return licenses.scan_licenses(read_documents(spark, data_dir))
@@ -85,6 +131,13 @@ LICENSE_NAMES_SQL = r"""
     FROM named"""
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by the vote of its nearest labelled neighbours."""
+    docs = read_documents(spark, data_dir)
+    scored = quality.score_quality(docs, standard_quality_model(docs, data_dir))
+    return scored.select(_prediction(QUALITY_HOLDOUT))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 contiguous shards of near equal bytes."""
     return sharding.assign_shards(read_documents(spark, data_dir), SHARDS).select(
