@@ -20,10 +20,10 @@ SLICE_BYTES = 2**21
 _BYTES_PER_ROW = 2**10
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``, and never very many."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about so many bytes, and never very many rows."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     edges = [0, *cuts.tolist(), len(texts)]
     return map(slice, edges, edges[1:])
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,8 +20,9 @@ ship_with_tasks(__name__)
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_CHARS = 64
+# The more text is encoded together, the fewer of its words are new.
+_BYTES_AT_ONCE = 40 * 2**20
+_WORDS_AT_ONCE = 512
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -42,7 +42,7 @@ def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _from_bytes(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -60,7 +60,6 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
 
     @staticmethod
     def works_by_word(definition: str) -> bool:
@@ -86,28 +85,24 @@ class Encoder:
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            texts = [word.decode(errors="replace") for word in words[places]]
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as one binary, which Arrow can then copy to wherever the word stands."""
+        lists = [pa.array([], pa.large_list(pa.uint32()))]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-        if len(self._known) < _MAX_REMEMBERED_WORDS:
-            short = (place for place in missing if len(words[place]) <= _MAX_REMEMBERED_CHARS)
-            self._known.update((words[place], found[place]) for place in short)
-        return pa.array(found, pa.large_binary())
+            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
+        ids = pa.concat_arrays(lists)
+        return _from_bytes(ids.offsets.to_numpy() * ID_TYPE.itemsize, ids.values.to_numpy())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets at which each text's ids start."""
         text_offsets, data = _offsets_and_bytes(texts)
         cuts = self._cuts(text_offsets, data)
         words = _from_bytes(cuts, data).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        id_offsets, ids = _offsets_and_bytes(encoded.take(words.indices))
-        return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, text_offsets)] // 4
+        starts, ids = _offsets_and_bytes(self._encode_each(words.dictionary).take(words.indices))
+        return ids.view(np.uint32), starts[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, limit: int) -> pa.RecordBatch:
@@ -148,7 +143,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, limit: int, end_id: in
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, by_word)
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], _BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][part])
                 closed = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][part], closed, offsets + np.arange(len(offsets)), limit)
