@@ -1,6 +1,6 @@
 """A small convolutional text classifier in NumPy.
 
-A word's vector is the sum of two hashed embeddings, of the word and of its first letters, so that
+A word's vector is the sum of hashed embeddings of the word and of its first letters, so that
 inflections share what is learnt. Filters of several widths slide over the vectors, each keeps its
 strongest response anywhere in the text, and a logistic layer weighs those.
 """
@@ -21,24 +21,27 @@ BUCKETS = 2**20
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+STEM_LETTERS = (3, 5)
+ROWS_PER_WORD = 1 + len(STEM_LETTERS)
 
 _WIDEST = max(WIDTHS)
-_STEM_LETTERS = 4
 _WINDOWS_AT_ONCE = 2**14
 _MIN_STEPS = 8000
 _RATE, _EMBEDDING_RATE = 0.05, 0.05
 # Filters share one matrix. This marks the entries that lie within each one's width.
-_REACH = np.arange(_WIDEST * DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
+_FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
+_REACH = np.arange(_WIDEST * DIMENSIONS) < _FILTER_WIDTHS[:, None] * DIMENSIONS
 
 
 def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The texts' lower-cased words, and the two embedding rows of each distinct one."""
+    """The texts' lower-cased words, and the embedding rows of each distinct one."""
     words = Words.of(pc.split_pattern_regex(texts, r"[^\pL\pM\pN]+"))
     lowered = pc.utf8_lower(words.vocabulary)
-    stems = pc.utf8_slice_codeunits(lowered, 0, _STEM_LETTERS).dictionary_encode()
-    stem_hashes = hash_strings(stems.dictionary)[stems.indices.to_numpy()] >> np.uint64(32)
-    rows = np.column_stack([hash_strings(lowered), stem_hashes]) % np.uint64(BUCKETS)
-    return words, rows.astype(np.int32)
+    hashes = [hash_strings(lowered)]
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(lowered, 0, letters).dictionary_encode()
+        hashes.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()] + np.uint64(letters))
+    return words, (np.column_stack(hashes) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
@@ -56,7 +59,7 @@ class Network:
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         """The words' vectors and, at index -1, the zero vector that pads a text."""
-        vectors = self.embeddings[rows[:, 0]] + self.embeddings[rows[:, 1]]
+        vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         return np.concatenate([vectors, np.zeros((1, DIMENSIONS), np.float32)])
 
     def _pool(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

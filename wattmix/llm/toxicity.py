@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmix.llm import text_cnn
 from wattmix.llm.batches import as_lists, map_texts
 from wattmix.llm.skew import join_lookup
-from wattmix.llm.text_cnn import Network, hashed_words
+from wattmix.llm.text_cnn import ROWS_PER_WORD, Network, hashed_words
 from wattmix.llm.training import SampleBound, clean_labels, sample_examples
 from wattmix.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ _STEPS = 100
 def _embedding_rows(text: Column) -> Column:
     def look_up(texts: pa.Array) -> pa.Array:
         words, rows = hashed_words(texts)
-        return as_lists(rows[words.codes].ravel(), words.offsets * 2)
+        return as_lists(rows[words.codes].ravel(), words.offsets * ROWS_PER_WORD)
 
     return map_texts(look_up, text, "array<int>")
 
@@ -36,7 +36,7 @@ def fit_toxicity(
     ``bound`` limits the sample. The network takes 32 MB whatever the corpus.
     """
     examples = sample_examples(docs, labels, _embedding_rows, bound)
-    texts = [np.asarray(rows.values).reshape(-1, 2) for rows in examples.features]
+    texts = [np.asarray(rows.values).reshape(-1, ROWS_PER_WORD) for rows in examples.features]
     return text_cnn.train(texts, examples.labels, epochs, seed)
 
 
