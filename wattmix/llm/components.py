@@ -30,8 +30,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
             F.least(one, other).alias("low"),
             ((one != F.col("high")) | (other != F.col("low"))).alias("moved"),
         )
-        distinct = moved.where(F.col("high") != F.col("low")).groupBy("high", "low")
-        edges = work.store(distinct.agg(F.max("moved").alias("moved")))
+        edges = work.store(moved.where(F.col("high") != F.col("low")))
         if edges.where("moved").isEmpty():
-            return edges.select("high", "low").toDF(*ends)
+            return parents.toDF(*ends)
         edges = edges.drop("moved")

@@ -1,6 +1,5 @@
 """MinHash fingerprints of documents, and the groups of documents whose fingerprints match."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ def fingerprint(text: Column, permutations: int = PERMUTATIONS, shingle_words: i
 
     def sign(texts: pa.Array) -> pa.Array:
         minima = ShingleSets.of_texts(texts, shingle_words).minhashes(permutations)
-        return pa.array([row.tobytes().hex() for row in minima.astype(np.dtype(">u2"))], pa.string())
+        return pa.array([row.tobytes().hex() for row in minima.astype(">u2")], pa.string())
 
     return map_texts(sign, text, "string")
 
@@ -50,7 +49,7 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _single_bands(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", F.explode("bands").alias("key"))
+    return texts.select("doc_id", F.explode("bands").alias("band")).withColumn("key", F.col("band"))
 
 
 def match_fingerprints(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

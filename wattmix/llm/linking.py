@@ -45,7 +45,8 @@ class Similarity:
 class Banding:
     """So many ``bands`` of so many minhashes (``rows``), and how they become bucket keys.
 
-    ``keys`` turns rows of ``doc_id`` and its array of ``bands`` into rows of ``doc_id`` and ``key``.
+    ``keys`` turns rows of ``doc_id`` and its array of ``bands`` into rows of ``doc_id``, ``key``
+    and the first ``band`` that the key is made of.
     """
 
     bands: int
@@ -83,7 +84,7 @@ def _shared_bands(originals: DataFrame) -> DataFrame:
 
 def _as_other(table: DataFrame) -> DataFrame:
     """A table of documents, with its columns renamed for the second side of a pair."""
-    renamed = {name: f"other_{name}" for name in table.columns if name != "key"}
+    renamed = {name: f"other_{name}" for name in table.columns if name != "band"}
     return table.withColumnsRenamed(renamed | {"doc_id": "other_id"})
 
 
@@ -128,24 +129,29 @@ def _pairs_with_smallest(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, stars: DataFrame, work: Workspace) -> DataFrame:
-    """The members of buckets that span several components, and each bucket's largest (``main``)."""
+    """The members of buckets that span several components, once per ``band`` of such buckets.
+
+    Buckets of one band have much the same members, who would otherwise meet again in each. A member
+    is an ``outsider`` if it isn't in the largest component of one of them.
+    """
     untried = members.where((F.col("members") > 2) & (F.col("doc_id") != F.col("smallest")))
     labelled = join_lookup(untried, stars, "doc_id", spread_by="key", how="left")
     component = F.coalesce("other_id", "doc_id").alias("component")
-    labelled = work.store(labelled.select("key", "doc_id", component))
+    labelled = work.store(labelled.select("key", "band", "doc_id", component))
     parts = labelled.groupBy("key", "component").count().groupBy("key")
     buckets = parts.agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.count("*").alias("parts"),
     )
-    mixed = work.store(buckets.where(F.col("parts") > 1).drop("parts"))
-    return salted_join(labelled, mixed, "key", spread_by="doc_id")
+    mixed = salted_join(labelled, buckets.where(F.col("parts") > 1), "key", spread_by="doc_id")
+    outsider = F.max(F.col("component") != F.col("largest")).alias("outsider")
+    return mixed.groupBy("band", "doc_id", "component").agg(outsider)
 
 
 def _pairs_across_components(unsettled: DataFrame) -> DataFrame:
-    outsiders = unsettled.where(F.col("component") != F.col("main")).drop("main")
-    paired = salted_join(unsettled, _as_other(outsiders), "key", spread_by="doc_id")
-    return paired.where("component = main OR component < other_component")
+    outsiders = _as_other(unsettled.where("outsider"))
+    paired = salted_join(unsettled, outsiders, "band", spread_by="doc_id")
+    return paired.where("if(outsider, component < other_component, component != other_component)")
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
