@@ -117,18 +117,19 @@ LICENSE_NAMES_SQL = r"""
                       'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM documents),
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
     named AS (
-        SELECT doc_id, len(words) AS n_words, [
-            {'start': i - 1, 'label': replace(words[i], 'general', 'gpl')}
-            FOR i IN range(1, len(words))
-            IF words[i:i + 1] IN (['mit', 'license'], ['apache', 'license'])
-               OR words[i:i + 2] = ['general', 'public', 'license']] AS places
-        FROM worded)
-    SELECT doc_id, n_words, len(places) AS n_base, places[1].start AS first_word,
-           places[-1].start AS last_word,
-           coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN places])), ','), '')
-               AS base_labels
-    FROM named"""
+        SELECT doc_id, place, replace(word, 'general', 'gpl') AS label
+        FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY word IN ('mit', 'apache') AND lead(word) OVER onward = 'license'
+             OR word = 'general' AND lead(word) OVER onward = 'public'
+                AND lead(word, 2) OVER onward = 'license')
+    SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word,
+           max(place) AS last_word,
+           coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN named USING (doc_id)
+    GROUP BY doc_id, n_words"""
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
