@@ -21,8 +21,10 @@ from wattmix.sources.scratch import materialize
 GRAM_WORDS = 3
 MIN_SIMILARITY = 0.7
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits. Java looks single characters up in one table, whereas it
+# tests ranges one after the other, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # A template may drift by one diagonal for so many of its words. Shorter ones must match exactly.
 _WORDS_PER_DRIFT = 8
 
