@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,10 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # The more text is encoded together, the fewer of its words are new.
 _BYTES_AT_ONCE = 40 * 2**20
-_WORDS_AT_ONCE = 512
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# No word can hold this mark, because a text would be cut inside it.
+_WORD_END, _WORD_END_ID = "[ ]", 2**31 - 1
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -46,55 +50,82 @@ def _from_bytes(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-class Encoder:
-    """Gives the ids that a ``tokenizers`` definition gives, encoding each distinct word only once.
+def _byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a vocabulary. Visible ones stand for themselves."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(0x100)) - set(visible))
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
-    A plain byte-level tokenizer never joins white space to the character before it, so texts can be
-    cut there and their words looked up. Any other tokenizer gets whole texts.
-    """
 
-    def __init__(self, definition: str, by_word: bool) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether a tokenizer only splits by the byte-level pattern and merges in order of its ids."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    extras = [
+        definition.get("normalizer"),
+        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+    ]
+    for token in definition["added_tokens"]:
+        extras += [*map(token.get, ("lstrip", "rstrip", "single_word"))]
+        extras.append(token["content"].split() != [token["content"]])
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(set(merged)) and _byte_alphabet().keys() <= model["vocab"].keys()
 
-    @staticmethod
-    def works_by_word(definition: str) -> bool:
-        """Whether a tokenizer splits texts by the byte-level pattern and nothing else."""
-        settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        added = settings.get("added_tokens", [])
-        return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and not any(t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
+
+class TextEncoder:
+    """Encodes whole texts with any ``tokenizers`` definition."""
+
+    def __init__(self, definition: dict) -> None:
+        unbounded = definition | {"truncation": None, "padding": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(unbounded))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets at which each text's ids start."""
+        encodings = (self._tokenizer.encode(str(text), add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate(ids), offsets_of([len(part) for part in ids])
+
+
+class WordEncoder:
+    """Gives the same ids for a plain byte-level BPE, but merges each distinct word only once.
+
+    Such a tokenizer never joins white space to the character before it, so texts can be cut there.
+    """
+
+    def __init__(self, definition: dict) -> None:
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        alphabet = _byte_alphabet()
+        ranks = {
+            bytes(alphabet[letter] for letter in token): rank
+            for token, rank in definition["model"]["vocab"].items()
+            if token not in added
+        }
+        self._merger = tiktoken.Encoding(
+            "words",
+            pat_str=_BYTE_LEVEL_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens=added | {_WORD_END: _WORD_END_ID},
         )
 
-    def _cuts(self, text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _cuts(text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        # Visible ASCII and U+00C0 to U+07FF are never white space; after others, don't cut.
         cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # Visible ASCII and U+00C0 to U+07FF are never white space; after others, don't cut.
-            cut[1:] = (data > 0x20) & (data < 0x7F)
-            cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cut[:-1] &= (data == ord(" ")) | (data == ord("\n"))
+        cut[1:] = (data > 0x20) & (data < 0x7F)
+        cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        cut[:-1] &= (data == ord(" ")) | (data == ord("\n"))
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         """Each word's ids as one binary, which Arrow can then copy to wherever the word stands."""
-        lists = [pa.array([], pa.large_list(pa.uint32()))]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
-        ids = pa.concat_arrays(lists)
-        return _from_bytes(ids.offsets.to_numpy() * ID_TYPE.itemsize, ids.values.to_numpy())
+        listed = _WORD_END.encode().join([*words.to_numpy(zero_copy_only=False), b""])
+        ids = self._merger.encode_to_numpy(listed.decode(errors="replace"), allowed_special="all")
+        ends = np.flatnonzero(ids == _WORD_END_ID)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        return _from_bytes(offsets * ID_TYPE.itemsize, np.delete(ids, ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets at which each text's ids start."""
@@ -105,6 +136,12 @@ class Encoder:
         return ids.view(np.uint32), starts[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
 
+def load_encoder(path: str) -> TextEncoder | WordEncoder:
+    """The faster encoder that gives exactly the ids of a ``tokenizers`` JSON file."""
+    definition = json.loads(Path(path).read_text(encoding="utf-8"))
+    return WordEncoder(definition) if _is_plain_byte_bpe(definition) else TextEncoder(definition)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, limit: int) -> pa.RecordBatch:
     """Cut each document's ids from its end, so that only its first piece can be short."""
     counts = -(-np.diff(offsets) // limit)
@@ -136,12 +173,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, limit: int, end_id: in
     """
     if limit < 1:
         raise ValueError("A piece must hold at least one id")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = Encoder.works_by_word(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = load_encoder(tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, by_word)
         for batch in batches:
             for part in slices(batch["text"], _BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][part])
