@@ -10,8 +10,8 @@ from wattmix.sources import storage
 from wattmix.sources.csv_export import export_csv, read_export
 from wattmix.sources.datasets import MEASURE_COLUMNS, read_dataset, read_first_available
 from wattmix.sources.register_files import ENCODING, HEADER, register_lines
-from wattmix.sources.responses import screen_responses
-from wattmix.sources.scratch import CHECKPOINT_SETTING, scratch_dir
+from wattmix.sources.responses import parse_responses
+from wattmix.sources.scratch import CHECKPOINT_SETTING, Workspace, scratch_dir
 
 
 def test_only_one_whole_array_of_objects_is_a_good_response(spark):
@@ -29,8 +29,9 @@ def test_only_one_whole_array_of_objects_is_a_good_response(spark):
         '[{"a": 1}, null]': "not_records",
         "\n": "empty_body",
     }
-    responses = table(spark, "http_status int, body string", [(200, body) for body in reasons])
-    assert dict(screen_responses(responses).select("body", "reason").collect()) == reasons
+    responses = table(spark, "http_status int, sent string", [(200, body) for body in reasons])
+    parsed = parse_responses(responses.selectExpr("*", "sent AS body"))
+    assert dict(parsed.select("sent", "reason").collect()) == reasons
 
 
 def test_register_lines_are_padded_skipped_and_typed(spark):
@@ -77,7 +78,7 @@ def test_a_pandas_dataset_with_portuguese_columns_is_understood(spark, tmp_path)
 
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spark, tmp_path):
     schema, path = "value int, year int", str(tmp_path)
-    stored = storage.write_table(table(spark, schema, [(1, 1), (2, 2), (3, 3)]), path, ["year"])
+    stored = storage.write_table(table(spark, schema, [(1, 1), (2, 2), (3, 3)]), path, "year")
     untouched = data_files(tmp_path / "year=3")
     storage.replace_partitions(table(spark, schema, [(10, 1)]), path, "year", [1, 2])
     assert rows_of(stored.read()) == [(10, 1), (3, 3)]
@@ -85,10 +86,39 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
 
 
 def test_a_partitioned_table_without_rows_still_has_its_columns(spark, tmp_path):
-    storage.write_table(table(spark, "value int, year int", []), str(tmp_path), ["year"])
+    storage.write_table(table(spark, "value int, year int", []), str(tmp_path), "year")
     assert spark.read.parquet(str(tmp_path)).columns == ["value", "year"]
 
 
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_a_failed_write_keeps_the_table_and_a_good_one_replaces_it(spark, tmp_path, partition_by):
+    schema, path = "value int, year int", str(tmp_path / "table")
+    storage.write_table(table(spark, schema, [(1, 1), (2, 2), (3, None)]), path, partition_by)
+    before = data_files(tmp_path)
+    broken = table(spark, schema, [(0, 1)]).selectExpr("int(1 DIV value) AS value", "year")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        storage.write_table(broken, path, partition_by)
+    assert data_files(tmp_path) == before
+
+    for rows in ([(4, 2)], [(5, None)], []):
+        storage.write_table(table(spark, schema, rows), path, partition_by)
+        assert rows_of(spark.read.parquet(path)) == rows
+    assert [folder.name for folder in tmp_path.iterdir()] == ["table"]
+
+
+def test_many_tasks_write_one_file_into_a_small_partition(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=16).selectExpr("id", "id % 5 AS year")
+    storage.write_table(rows, str(tmp_path / "table"), "year")
+    assert len(list(tmp_path.rglob("part-*"))) == 5
+
+
+def test_a_workspace_removes_its_own_tables_when_it_ends(spark):
+    with Workspace(spark, "test") as work:
+        (stored,) = work.store(spark.range(1, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, stored)
+    assert not storage.exists(spark, stored)
+
+
 def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     storage.write_snapshot(spark.range(1), str(tmp_path))
     (tmp_path / "snapshot=2").mkdir()

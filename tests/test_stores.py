@@ -74,6 +74,19 @@ def test_a_full_transformation_keeps_merged_revisions(spark, store, taxonomy, tm
     assert rows_of(store.facts().select("year", "avg_mw")) == [(2019, 100.0), (2020, 7.0)]
 
 
+def test_a_transformation_that_fails_on_a_date_leaves_all_outputs(spark, taxonomy, tmp_path):
+    def transform(period):
+        raw = table(spark, "period string, source string, avg_mw double", [(period, SOLAR, 1.0)])
+        storage.write_table(raw, storage.table_path(str(tmp_path), "generation_raw"))
+        run_transformation(spark, str(tmp_path), str(tmp_path / "out"), taxonomy)
+
+    transform("2020-01-01")
+    before = data_files(tmp_path / "out")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        transform("not a date")
+    assert data_files(tmp_path / "out") == before
+
+
 def test_unusable_revisions_stay_set_aside_across_merges(spark, store, tmp_path):
     store.merge_revisions(revisions(spark, (1, 2020, "-7"), (2, 2020, "n/d")))
     store.merge_revisions(revisions(spark, (2, 2020, "n/d"), (3, "20x0", "7")))
@@ -82,16 +95,17 @@ def test_unusable_revisions_stay_set_aside_across_merges(spark, store, tmp_path)
     assert rows_of(rejected.select("revision_id", "reason")) == reasons
 
 
-def test_a_refresh_restarted_after_the_merge_still_rewrites_its_years(spark, store, tmp_path):
+def test_a_restarted_or_repeated_refresh_reports_the_same_changes(spark, store, tmp_path):
     store.publish_annual_mart()
     untouched = data_files(tmp_path / "annual_by_source.parquet" / "year=2019")
     incoming = revisions(spark, (1, 2020, "50"), (2, 2021, None))
     store.merge_revisions(incoming)
-    mart = store.refresh_annual_mart(store.merge_revisions(incoming))
-    assert_rows(
-        mart.select("year", "total_gwh", "previous_gwh", "refreshed"),
-        [(2019, 72.0, 72.0, False), (2020, 36.0, 144.0, True)],
-    )
+    for _ in range(2):
+        mart = store.refresh_annual_mart(store.merge_revisions(incoming))
+        assert_rows(
+            mart.select("year", "total_gwh", "previous_gwh", "refreshed"),
+            [(2019, 72.0, 72.0, False), (2020, 36.0, 144.0, True)],
+        )
     assert data_files(tmp_path / "annual_by_source.parquet" / "year=2019") == untouched
 
 
@@ -132,7 +146,9 @@ def test_merging_the_same_files_again_keeps_the_register(spark, small_dir, tmp_p
     files = read_input(spark, small_dir, "capacity_files")
     register_store.store_register(register, str(tmp_path))
     once = register_store.merge_into_register(files, str(tmp_path))
+    before = data_files(tmp_path)
     twice = register_store.merge_into_register(files, str(tmp_path))
+    assert data_files(tmp_path) == before
     assert rows_of(twice) == rows_of(once.withColumn("outcome", F.lit("kept")))
 
     unpublished = ["plant_id", "subsystem", "retired_on", "downstream_plant_id"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattmix.functions.dates import month_start
 from wattmix.functions.parsing import parse_iso_date, parse_number
 from wattmix.operators.cleaning import clean_and_enrich
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.quality import rejection_reason
 
 PLANT_MONTH = ["plant_id", "period"]
@@ -25,7 +26,8 @@ def refused_batches(revisions: DataFrame) -> DataFrame:
 
 def _mark_accepted(revisions: DataFrame, refused: DataFrame) -> DataFrame:
     accepted = F.col("offending_period").isNull().alias("accepted")
-    return revisions.join(refused, "batch_id", "left").select(*revisions.columns, accepted)
+    matched = revisions.join(broadcast_if_small(refused), "batch_id", "left")
+    return matched.select(*revisions.columns, accepted)
 
 
 def coerce_types(revisions: DataFrame, refused: DataFrame) -> DataFrame:
@@ -62,19 +64,28 @@ def newest_per_month(revisions: DataFrame) -> DataFrame:
     )
 
 
+def usable_revisions(screened: DataFrame) -> DataFrame:
+    """The revisions without a reason against them, typed and dated to the first of their month."""
+    typed = {"period": F.trunc(parse_iso_date("period"), "month"), "avg_mw": parse_number("avg_mw")}
+    return screened.where("reason IS NULL").withColumns(typed)
+
+
 def winning_revisions(screened: DataFrame) -> DataFrame:
     """The newest usable revision of each plant and month, typed as in ``WINNER_SCHEMA``."""
-    typed = {"period": F.trunc(parse_iso_date("period"), "month"), "avg_mw": parse_number("avg_mw")}
-    return newest_per_month(screened.where("reason IS NULL").withColumns(typed))
+    return newest_per_month(usable_revisions(screened))
 
 
-def apply_revisions(facts: DataFrame, winners: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Replace all facts of each revised plant month with its winner, or with none if withdrawn."""
+def unrevised(facts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The facts of the plant months that have no winning revision."""
     revised_months = winners.select(
         F.col("plant_id").alias("revised_plant"), F.col("period").alias("revised_month")
     )
     same_plant = F.col("plant_id") == F.col("revised_plant")
     same_month = month_start("period") == F.col("revised_month")
-    untouched = facts.join(revised_months, same_plant & same_month, "left_anti")
+    return facts.join(revised_months, same_plant & same_month, "left_anti")
+
+
+def apply_revisions(facts: DataFrame, winners: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Replace all facts of each revised plant month with its winner, or with none if withdrawn."""
     replacements = clean_and_enrich(winners.where("NOT withdrawn"), taxonomy, "revision_id")
-    return untouched.unionByName(replacements, allowMissingColumns=True)
+    return unrevised(facts, winners).unionByName(replacements, allowMissingColumns=True)

@@ -59,7 +59,8 @@ class FactStore:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _STORED_TYPES.items())
         return self._spark.read.schema(schema).parquet(self._path(FACTS))
 
-    def _applied(self, years: Collection[int] | None = None) -> DataFrame:
+    def applied(self, years: Collection[int] | None = None) -> DataFrame:
+        """The newest merged revision of each plant month, in all years or the chosen ones."""
         path = self._path(APPLIED_REVISIONS)
         applied = storage.read_or_empty(self._spark, path, revisions.WINNER_SCHEMA)
         return applied if years is None else applied.where(F.col("year").isin(*years))
@@ -71,7 +72,7 @@ class FactStore:
 
     def load(self, raw: DataFrame, load_no: int = 1) -> None:
         """Replace the whole table with the facts of these declarations."""
-        storage.write_table(self._load(raw, load_no, self._applied()), self._path(FACTS), ["year"])
+        storage.write_table(self._load(raw, load_no, self.applied()), self._path(FACTS), "year")
 
     def reload_years(self, raw: DataFrame, years: Collection[int], load_no: int) -> None:
         """Replace the chosen years from these declarations. No other year's files are touched."""
@@ -79,7 +80,7 @@ class FactStore:
         # Unlike the year of a date, a range of dates is pushed into the scan.
         in_range = period.between(f"{min(years):04d}-01-01", f"{max(years):04d}-12-31")
         chosen = raw.where(in_range & F.year(period).isin(*years))
-        facts = self._load(chosen, load_no, self._applied(years))
+        facts = self._load(chosen, load_no, self.applied(years))
         storage.replace_partitions(facts, self._path(FACTS), "year", years)
 
     def _screen(self, incoming: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ class FactStore:
         """
         winners = self._screen(incoming)
         years = _years_of(winners)
-        applied = self._applied(years)
+        applied = self.applied(years)
         applied_ids = applied.select(*revisions.PLANT_MONTH, F.col("revision_id").alias("applied"))
         newer = (
             winners.join(applied_ids, revisions.PLANT_MONTH, "left")
@@ -114,7 +115,7 @@ class FactStore:
             stored = self.facts().where(F.col("year").isin(changed_years))
             facts = revisions.apply_revisions(stored, newer, self._taxonomy)
             storage.replace_partitions(facts, self._path(FACTS), "year", changed_years)
-            newest = revisions.newest_per_month(self._applied(changed_years).unionByName(newer))
+            newest = revisions.newest_per_month(self.applied(changed_years).unionByName(newer))
             storage.overwrite_partitions(newest, self._path(APPLIED_REVISIONS), "year")
         return years
 
@@ -130,15 +131,21 @@ class FactStore:
     def refresh_annual_mart(self, years: Collection[int]) -> DataFrame:
         """Rewrite these years of the annual mart. Shares are per year, so no other can change.
 
-        Returns the mart with each row's ``previous_gwh`` and whether it was ``refreshed``.
+        Returns the mart with each row's ``previous_gwh`` and whether it was ``refreshed``. The
+        earlier totals are stored first, so a refresh that is repeated reports the same ones.
         """
-        before = self.annual_mart().selectExpr("year", "source", "total_gwh AS previous_gwh")
-        before = materialize(before, "previous-mart")
         refreshed = F.col("year").isin(list(years))
-        rows = marts.annual_by_source(self.facts().where(refreshed), self._taxonomy)
-        storage.replace_partitions(rows, self._path(ANNUAL_MART), "year", years)
+        rebuilt = marts.annual_by_source(self.facts().where(refreshed), self._taxonomy)
+        rows, stored = materialize(rebuilt, "refreshed-years"), self.annual_mart()
+        earlier = stored.selectExpr("year", "source", "total_gwh AS previous_gwh")
+        path = self._path("previous_totals")
+        if not (storage.exists(self._spark, path) and storage.same_rows(rows, stored[refreshed])):
+            storage.write_table(earlier, path)
+            storage.replace_partitions(rows, self._path(ANNUAL_MART), "year", years)
+        before = self._spark.read.schema(earlier.schema).parquet(path)
+        previous = F.when(refreshed, F.col("previous_gwh")).otherwise(F.col("total_gwh"))
         after = self.annual_mart().join(before, ["year", "source"], "left")
-        return after.withColumn("refreshed", refreshed)
+        return after.withColumns({"previous_gwh": previous, "refreshed": refreshed})
 
     def refresh_marts(self, years: Collection[int]) -> DataFrame:
         """Refresh the annual mart, as above, and republish the other marts and the exports."""

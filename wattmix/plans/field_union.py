@@ -1,10 +1,10 @@
 """Combining responses whose fields change over the years, without knowing the fields beforehand."""
 
-from collections import defaultdict
+from collections.abc import Collection, Iterable
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.session import run_together
@@ -12,12 +12,10 @@ from wattmix.sources.responses import untyped_records
 from wattmix.sources.scratch import materialize
 from wattmix.sources.storage import table_path, write_table
 
-_OWN_COLUMNS = ("extract_id", "year", "other_fields")
 
-
-def _column_names(fields: list[str]) -> dict[str, str]:
+def column_names(fields: Iterable[str], reserved: Collection[str]) -> dict[str, str]:
     """A column name for each field. Spark ignores case, so clashing names gain underscores."""
-    taken, names = {"", *_OWN_COLUMNS}, {}
+    taken, names = {"", *reserved}, {}
     for field in fields:
         name = field
         while name.lower() in taken:
@@ -28,14 +26,11 @@ def _column_names(fields: list[str]) -> dict[str, str]:
 
 
 def _write_feed(records: DataFrame, feed: str, fields: list[str], raw_dir: str) -> None:
-    record = F.col("record")
-    table = records.where(F.col("feed") == feed).select(
-        "extract_id",
-        "year",
-        *[record[F.lit(field)].alias(name) for field, name in _column_names(fields).items()],
-        F.map_filter(record, lambda field, _: ~field.isin(fields)).alias("other_fields"),
-    )
-    write_table(table, table_path(raw_dir, f"{quote(feed, safe='')}_combined"), ["year"])
+    own = ["extract_id", "year"]
+    names = column_names(fields, own)
+    columns = [F.col("record")[F.lit(field)].alias(name) for field, name in names.items()]
+    table = records.where(F.col("feed") == feed).select(*own, *columns)
+    write_table(table, table_path(raw_dir, f"{quote(feed, safe='')}_combined"), "year")
 
 
 def _count_fields(records: DataFrame) -> DataFrame:
@@ -49,26 +44,15 @@ def _count_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def combine_feeds(extracts: DataFrame, raw_dir: str, max_columns: int = 1000) -> DataFrame:
-    """Write ``<feed>_combined`` with a text column per field, and show which years fill which.
-
-    Should a feed have more than ``max_columns`` fields, the rarest stay in the map
-    ``other_fields``. The returned counts always cover all fields.
-    """
-    records = materialize(untyped_records(extracts), "records")
+def combine_feeds(extracts: DataFrame, raw_dir: str) -> DataFrame:
+    """Write ``<feed>_combined`` with a text column per field, and show which years fill which."""
+    # Sorted by feed, so that each feed's write can skip the pages of the others.
+    records = materialize(untyped_records(extracts.sortWithinPartitions("feed")), "records")
     counts = materialize(_count_fields(records), "field-counts")
-    fields = counts.groupBy("feed", "column_name").agg(F.sum("filled_count").alias("filled"))
+    fields = counts.select("feed", "column_name").distinct()
 
-    # The null field ranks first, so a feed whose records are all empty still gets its table.
-    commonest_first = Window.partitionBy("feed").orderBy(F.desc("filled"), "column_name")
-    ranked = fields.withColumn("place", F.row_number().over(commonest_first))
-    columns = defaultdict(set)
-    for row in ranked.where(F.col("place") <= max_columns + 1).collect():
-        columns[row.feed].add(row.column_name)
-    writes = [
-        partial(_write_feed, records, feed, sorted(names - {None}), raw_dir)
-        for feed, names in columns.items()
-    ]
+    schemas = fields.groupBy("feed").agg(F.collect_list("column_name")).collect()
+    writes = [partial(_write_feed, records, feed, sorted(own), raw_dir) for feed, own in schemas]
     run_together(extracts.sparkSession, *writes)
 
     years = counts.where("column_name IS NULL").select(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wattmix.session import run_together
 from wattmix.sources.register_files import register_lines, screen_files
-from wattmix.sources.responses import FEED_FIELDS, screen_responses, typed_records
+from wattmix.sources.responses import FEED_FIELDS, failures_of, parse_responses, records_of
+from wattmix.sources.scratch import materialize
 from wattmix.sources.storage import empty_table, table_path, write_table
 from wattmix.sources.tables import read_input
 from wattmix.vocabulary import FIRST_YEAR, LAST_YEAR
@@ -49,7 +50,7 @@ def _land(dataset: str, screened: DataFrame, rows: DataFrame, raw_dir: str) -> L
         log.error("No %s input is usable; its raw table stays as it was", dataset)
         landed = empty_table(rows.sparkSession, rows.schema)
     else:
-        landed = write_table(rows, table_path(raw_dir, f"{dataset}_records"), ["year"]).read()
+        landed = write_table(rows, table_path(raw_dir, f"{dataset}_records"), "year").read()
         per_year = sorted(landed.groupBy("year").count().collect())
         log.info("Landed %s records per year: %s", dataset, dict(per_year))
     return Landing(dataset, screened, failed.read(), landed)
@@ -65,8 +66,9 @@ def ingest_feed(
     """Replace ``<feed>_records`` with the records of the feed's good responses in a year range."""
     year = F.col("requested_year")
     extracts = extracts.where((F.col("feed") == feed) & year.between(first_year, last_year))
-    records = typed_records(extracts, FEED_FIELDS[feed]).drop("feed")
-    return _land(feed, screen_responses(extracts).withColumn("year", year), records, raw_dir)
+    parsed = materialize(parse_responses(extracts, FEED_FIELDS[feed]), "responses")
+    screened = parsed.drop("objects").withColumn("year", year)
+    return _land(feed, screened, records_of(parsed).drop("feed"), raw_dir)
 
 
 def ingest_capacity(files: DataFrame, raw_dir: str) -> Landing:
@@ -78,7 +80,7 @@ def ingest_capacity(files: DataFrame, raw_dir: str) -> Landing:
 
 def land_declarations(raw: DataFrame, raw_dir: str) -> DataFrame:
     """Replace the raw zone's ``generation_raw`` with declarations as sent, and read it back."""
-    return write_table(raw, table_path(raw_dir, "generation_raw"), ["year"]).read()
+    return write_table(raw, table_path(raw_dir, "generation_raw"), "year").read()
 
 
 def run_ingestion(
@@ -109,7 +111,7 @@ def set_aside_failures(extracts: DataFrame, raw_dir: str) -> DataFrame:
 
     ``year_lost`` marks those whose feed has no good response at all for the year.
     """
-    failures = screen_responses(extracts).dropna(subset="reason")
+    failures = failures_of(parse_responses(extracts))
     failed = write_table(failures, table_path(raw_dir, "failed_responses")).read()
     request = ["feed", "requested_year"]
     years = (

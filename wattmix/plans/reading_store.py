@@ -14,8 +14,6 @@ _KEY = ["week", "unit_id", INSTANT]
 _PAYLOAD = ["plant_id", "nom_subsistema", "nom_tipousina", "val_geracao", "received_at"]
 _CURRENT_SCHEMA = f"{SCHEMAS['generation_readings']}, versions bigint, week date"
 _SEEN_SCHEMA = f"reading_id bigint, unit_id bigint, {INSTANT} timestamp_ntz, week date"
-# Every task writes a file per week. Beyond this many, one more shuffle is the smaller price.
-_MAX_FILES_PER_TASK = 32
 
 
 def _merge(stored: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
@@ -72,8 +70,6 @@ class ReadingStore:
             return
 
         current = _merge(self._stored().where(F.col("week").isin(weeks)), seen, new)
-        new_ids = new.select(seen.columns)
-        if len(weeks) > _MAX_FILES_PER_TASK:
-            current, new_ids = current.hint("rebalance", "week"), new_ids.hint("rebalance", "week")
+        new_ids = new.select(seen.columns).hint("rebalance", "week")
         storage.overwrite_partitions(current, self._current, "week")
         new_ids.write.parquet(self._seen, mode="append", partitionBy="week")

@@ -6,7 +6,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmix.sources.responses import RECORD_SCHEMA, screen_responses, typed_records
+from wattmix.sources.responses import RECORD_SCHEMA, parse_responses, records_of
 from wattmix.sources.scratch import materialize
 from wattmix.sources.storage import last_finished, read_or_empty, table_path, write_table
 
@@ -53,13 +53,13 @@ class ResumableIngestion:
             log.info("No new responses")
             return None
         pending = extracts.join(materialize(new_ids, "pending"), "extract_id", "left_semi")
-        write_table(typed_records(pending), self._open_run(self._records), ["feed"])
-        return pending
+        parsed = materialize(parse_responses(pending), "responses")
+        write_table(records_of(parsed), self._open_run(self._records), "feed")
+        return parsed
 
     def commit(self, staged: DataFrame) -> None:
         """Record the staged responses as handled, which makes their records visible."""
-        outcomes = screen_responses(staged).select("extract_id", "reason")
-        write_table(outcomes, self._open_run(self._ledger))
+        write_table(staged.select("extract_id", "reason"), self._open_run(self._ledger))
 
     def run(self, extracts: DataFrame) -> None:
         """Land the responses that no committed run has handled. Without any, write nothing."""

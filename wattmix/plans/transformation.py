@@ -1,7 +1,7 @@
 """Publishing the processed zone: the fact table, three marts and two CSV exports.
 
 Every output is replaced whole, so running a job again, also after a stop midway, leaves the same
-outputs as one clean run.
+outputs as one clean run. A run that fails on its input, or finds none, leaves them as they were.
 """
 
 import logging
@@ -18,10 +18,14 @@ from wattmix.operators.quality import invalid_rows
 from wattmix.operators.readings import as_readings, monthly_power
 from wattmix.operators.revisions import WINNER_SCHEMA, apply_revisions
 from wattmix.plans.ingestion import ingest_feed
+from wattmix.plans.resumable import ResumableIngestion
 from wattmix.session import run_together
 from wattmix.sources.csv_export import export_csv, read_export
 from wattmix.sources.datasets import read_first_available
-from wattmix.sources.storage import exists, table_path, write_table
+from wattmix.sources.responses import RECORD_SCHEMA
+from wattmix.sources.storage import exists, read_or_empty, table_path, write_table
+from wattmix.sources.tables import read_plant_types
+from wattmix.streaming.raw_zone import streamed_records
 from wattmix.vocabulary import FIRST_YEAR, LAST_YEAR
 
 log = logging.getLogger(__name__)
@@ -34,6 +38,7 @@ APPLIED_REVISIONS = "applied_revisions"
 
 DECLARATIONS = "generation_raw"
 METERED_MONTHS = "metered_monthly"
+PLANT_TYPES = "plant_type_labels"
 # The monthly datasets of a raw zone, in order of preference.
 RAW_DATASETS = (DECLARATIONS, METERED_MONTHS)
 
@@ -56,14 +61,14 @@ def publish_facts(
     facts = clean_and_enrich(raw, taxonomy)
     if revised is not None:
         facts = apply_revisions(facts, revised, taxonomy)
-    written = write_table(facts, table_path(processed_dir, FACTS), ["year"])
+    written = write_table(facts, table_path(processed_dir, FACTS), "year")
     log.info("Cleaning left %d valid rows", written.rows)
     return written.read()
 
 
 def publish_mart(mart: DataFrame, name: str, processed_dir: str) -> DataFrame:
     """Replace a mart and read it back. The annual one is partitioned, for refreshes by year."""
-    partition_by = ["year"] if name == ANNUAL_MART else []
+    partition_by = "year" if name == ANNUAL_MART else None
     return write_table(mart, table_path(processed_dir, name), partition_by).read()
 
 
@@ -107,30 +112,62 @@ def describe_outputs(outputs: dict[str, DataFrame], file_format: str) -> DataFra
     return reduce(DataFrame.union, descriptions)
 
 
+def landed_generation(spark: SparkSession, raw_dir: str) -> DataFrame | None:
+    """A raw zone's generation records: from batch ingestion, else resumed, else streamed."""
+    routes = (
+        lambda: read_or_empty(spark, table_path(raw_dir, "generation_records"), RECORD_SCHEMA),
+        lambda: ResumableIngestion(spark, raw_dir).records().where("feed = 'generation'"),
+        lambda: streamed_records(spark, raw_dir).where("feed = 'generation'"),
+    )
+    return next((records for read in routes if not (records := read()).isEmpty()), None)
+
+
+def _plant_types_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    path = table_path(raw_dir, PLANT_TYPES)
+    return read_plant_types(spark, path if exists(spark, path) else None)
+
+
 def run_transformation(
-    spark: SparkSession, raw_dir: str, processed_dir: str, taxonomy: DataFrame
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    taxonomy: DataFrame,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Clean the first raw dataset that exists, publish all six outputs and describe them.
 
-    Revisions that were merged into the processed zone earlier are applied to declarations again.
+    Declarations come first, and revisions that were merged earlier are applied to them again. Next
+    come the records that ingestion landed, rolled up to months, and last a stored table of such
+    months. The plant types' ``labels`` default to the raw zone's own, or else the built-in ones.
     """
-    choice = read_first_available(spark, [table_path(raw_dir, name) for name in RAW_DATASETS])
-    log.info("Loaded %d raw rows", choice.table.count())
+    declared = exists(spark, table_path(raw_dir, DECLARATIONS))
+    records = None if declared else landed_generation(spark, raw_dir)
+    if records is None:
+        candidates = [table_path(raw_dir, name) for name in RAW_DATASETS]
+        raw = loaded = read_first_available(spark, candidates).table
+    else:
+        labels = _plant_types_of(spark, raw_dir) if labels is None else labels
+        raw, loaded = _as_declarations(as_readings(records), labels), records
+
     applied, revised = table_path(processed_dir, APPLIED_REVISIONS), None
-    if choice.path == table_path(raw_dir, DECLARATIONS) and exists(spark, applied):
+    if declared and exists(spark, applied):
         revised = spark.read.schema(WINNER_SCHEMA).parquet(applied)
-    facts = publish_facts(choice.table, taxonomy, processed_dir, revised)
+    _, facts = run_together(
+        spark,
+        lambda: log.info("Loaded %d raw rows", loaded.count()),
+        lambda: publish_facts(raw, taxonomy, processed_dir, revised),
+    )
     tables = publish_marts(facts, taxonomy, processed_dir)
     exports = export_marts(tables, processed_dir)
     return describe_outputs(tables, "parquet").union(describe_outputs(exports, "csv"))
 
 
-def publish_monthly_power(readings: DataFrame, labels: DataFrame, raw_dir: str) -> DataFrame:
-    """Roll readings up into a raw table with the columns of declarations, and read it back.
+def _as_declarations(readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Roll readings up into months, with the columns of declarations.
 
-    Its rows stand for all plants of a source and subsystem, so their ``plant_id`` is null.
+    The rows stand for all plants of a source and subsystem, so their ``plant_id`` is null.
     """
-    monthly = add_calendar(monthly_power(readings, labels)).select(
+    return add_calendar(monthly_power(readings, labels)).select(
         F.lit(None).cast("bigint").alias("plant_id"),
         "period",
         "year",
@@ -142,7 +179,12 @@ def publish_monthly_power(readings: DataFrame, labels: DataFrame, raw_dir: str)
         "instants",
         "readings",
     )
-    return write_table(monthly, table_path(raw_dir, METERED_MONTHS)).read()
+
+
+def publish_monthly_power(readings: DataFrame, labels: DataFrame, raw_dir: str) -> DataFrame:
+    """Roll readings up into a raw table with the columns of declarations, and read it back."""
+    months = _as_declarations(readings, labels)
+    return write_table(months, table_path(raw_dir, METERED_MONTHS)).read()
 
 
 def responses_to_marts(
@@ -154,8 +196,17 @@ def responses_to_marts(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
-    """Take generation responses through every stage, and return the published annual mart."""
+    """Take generation responses through every stage, and return the published annual mart.
+
+    If no record lands, nothing is published and the mart is returned as it was.
+    """
     records = ingest_feed(extracts, "generation", raw_dir, first_year, last_year).rows
+    if records.isEmpty():
+        log.error("No record has landed; the published tables stay as they were")
+        annual = table_path(processed_dir, ANNUAL_MART)
+        return read_or_empty(extracts.sparkSession, annual, marts.ANNUAL_SCHEMA)
+    # Kept with the records, so that transforming them later gives the same sources.
+    labels = write_table(labels, table_path(raw_dir, PLANT_TYPES)).read()
     monthly = publish_monthly_power(as_readings(records), labels, raw_dir)
     facts = publish_facts(monthly, taxonomy, processed_dir)
     return publish_marts(facts, taxonomy, processed_dir)[ANNUAL_MART]

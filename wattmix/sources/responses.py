@@ -60,33 +60,45 @@ def _explode_objects(extracts: DataFrame, objects: Column) -> DataFrame:
     return extracts.select("extract_id", "feed", year, F.explode(objects).alias("record"))
 
 
-def screen_responses(extracts: DataFrame) -> DataFrame:
-    """Add ``reason``: why the response failed, or null if it is good. An empty array is good."""
+def parse_responses(extracts: DataFrame, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+    """Parse each body once, into a good response's ``objects`` or a failed one's ``reason``.
+
+    An empty array is good. Only failed responses keep their ``body``.
+    """
+    object_type = "struct<" + ",".join(f"`{field}`:string" for field in fields) + ">"
     status, body = F.col("http_status"), F.col("body")
     any_value = _parse_body("string", F.xxhash64("body").cast("string"))
     reason = (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
         .when(body.isNull() | ~body.rlike(r"\S"), "empty_body")
-        .when(_parse_objects("struct<marker:string>", "marker").isNotNull(), F.lit(None))
         .when(any_value.isNull(), "not_json")
         .otherwise("not_records")
     )
-    return extracts.withColumn("reason", reason)
+    # As a generator, the parse isn't repeated for the filters and columns that look at it.
+    objects = F.explode(F.array(_parse_objects(object_type, fields[0])))
+    failed = F.col("objects").isNull()
+    outcome = {"reason": F.when(failed, reason), "body": F.when(failed, body)}
+    return extracts.withColumn("objects", objects).withColumns(outcome)
 
 
-def typed_records(extracts: DataFrame, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
-    """One row per object of a good response: ``extract_id``, ``feed``, ``year`` and the fields.
+def failures_of(parsed: DataFrame) -> DataFrame:
+    """The failed ones among parsed responses, whole and with their ``reason``."""
+    return parsed.drop("objects").dropna(subset="reason")
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per object of parsed responses: ``extract_id``, ``feed``, ``year`` and the fields.
 
     ``year`` is the requested one, whatever the instant says. Fields are read as text and typed
     one by one, so an absent or unreadable one becomes null without costing its row.
     """
-    object_type = "struct<" + ",".join(f"`{field}`:string" for field in fields) + ">"
-    records = _explode_objects(extracts, _parse_objects(object_type, fields[0]))
-    typed = {field: parse(field) for field, parse in _FIELD_PARSERS.items() if field in fields}
-    return records.select("extract_id", "feed", "year", "record.*").withColumns(typed)
+    records = _explode_objects(parsed, F.col("objects"))
+    flat = records.select("extract_id", "feed", "year", "record.*")
+    typed = _FIELD_PARSERS.keys() & flat.columns
+    return flat.withColumns({field: _FIELD_PARSERS[field](field) for field in typed})
 
 
 def untyped_records(extracts: DataFrame) -> DataFrame:
-    """Like ``typed_records`` for fields not known beforehand: ``record`` maps names to text."""
+    """Like ``records_of`` for fields not known beforehand: ``record`` maps names to text."""
     return _explode_objects(extracts, _parse_objects("map<string,string>", "marker"))

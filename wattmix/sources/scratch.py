@@ -47,6 +47,14 @@ def _write_and_read(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs' shuffles take, which Spark does on garbage collection.
+
+    Left alone, it collects every half hour, so a chain of large jobs would hold all their files.
+    """
+    spark._jvm.System.gc()
+
+
 class Workspace:
     """A scratch folder for the intermediate tables of one job, removed when its block ends.
 

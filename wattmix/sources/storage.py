@@ -2,11 +2,13 @@
 
 import logging
 import posixpath
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +33,13 @@ class WrittenTable:
 
     def read(self) -> DataFrame:
         """Read the table back, with its columns in the order they were written in."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        table = self.spark.read.schema(self.schema).parquet(self.path)
+        return table.select(*map(quoted, self.schema.names))
+
+
+def quoted(name: str) -> str:
+    """A column's name such that dots and backticks in it stand for themselves."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -76,41 +84,121 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_partitions(spark: SparkSession, source: str, target: str) -> None:
+    """Add the data files of one partitioned table to the same partitions of another."""
+    for file in find_paths(spark, posixpath.join(source, "*=*", "part-*")):
+        partition, name = file.split("/")[-2:]
+        file_system, folder = hadoop_path(spark, posixpath.join(target, partition))
+        file_system.mkdirs(folder)
+        move(spark, file, posixpath.join(target, partition, name))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether an unpartitioned table was written to the end."""
+    return exists(spark, posixpath.join(path, "_SUCCESS"))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The filter lets the optimizer see that, and drop joins with it."""
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that may not have been written yet."""
+    """Read a table that may not have been written yet, with just these columns in this order."""
     if not exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WrittenTable:
-    """Replace a table and log its row count, which is taken during the write."""
-    written = Observation()
-    counted = table.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.options(**_WHOLE_TABLE_OPTIONS)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+def _write_whole(table: DataFrame, path: str, partition_by: str | None = None) -> None:
+    table.write.options(**_WHOLE_TABLE_OPTIONS).parquet(path, "overwrite", partition_by)
+
+
+def _write_empty_partition(table: DataFrame, path: str, column: str, value: str) -> None:
+    no_rows = empty_table(table.sparkSession, table.drop(column).schema)
+    _write_whole(no_rows, posixpath.join(path, f"{column}={value}"))
+
+
+def _replace_unpartitioned(table: DataFrame, path: str) -> None:
+    """Compute the table beside the old one, then copy it over. A failed copy leaves that draft."""
+    spark = table.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = posixpath.join(parent, f"_draft-{name.replace('=', '-')}-{uuid.uuid4().hex}")
+    file_system, location = hadoop_path(spark, draft)
+    rows = posixpath.join(draft, "rows")
+    try:
+        _write_whole(table, rows)
+    except Exception:
+        file_system.delete(location, True)
+        raise
+    _write_whole(spark.read.schema(table.schema).parquet(rows), path)
+    file_system.delete(location, True)
+
+
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> WrittenTable:
+    """Replace a table and log its row count, which is taken during the write.
+
+    An earlier table stays as it is until all new rows have been computed, so bad input can't
+    destroy it. A partitioned one is swapped by Spark as the job commits.
+    """
+    spark, written = table.sparkSession, Observation()
+    # Grouped by partition, or else every task would write a file into each.
+    grouped = table.hint("rebalance", partition_by) if partition_by else table
+    counted = grouped.observe(written, F.count("*").alias("rows"))
+    if not exists(spark, path):
+        _write_whole(counted, path, partition_by)
+    elif partition_by:
+        filled = _overwrite_dynamically(counted, path, partition_by)
+        for value in stored_partitions(spark, path, partition_by):
+            if unquote(value) not in filled:
+                _write_empty_partition(table, path, partition_by, value)
+    else:
+        _replace_unpartitioned(counted, path)
     rows = written.get["rows"]
     if partition_by and not rows:
-        # Spark has left no file, and readers need one to learn the columns from.
-        folder = posixpath.join(path, *[f"{column}={_NULL_PARTITION}" for column in partition_by])
-        write_table(empty_table(table.sparkSession, table.drop(*partition_by).schema), folder)
+        # Spark may have left no file, and readers need one to learn the columns from.
+        _write_empty_partition(table, path, partition_by, _NULL_PARTITION)
     log.info("Wrote %d rows to %s", rows, path)
-    return WrittenTable(table.sparkSession, path, table.schema, rows)
+    return WrittenTable(spark, path, table.schema, rows)
 
 
-def _values_as_text(column: str) -> Column:
-    """Text, because a stray date such as 0001-01-01 may not survive the trip through Python."""
-    return F.collect_set(column).cast("array<string>").alias("values")
+def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values for which a table has a folder, as written in the folders' names."""
+    folders = find_paths(spark, posixpath.join(path, f"{column}=*"))
+    return [folder.rpartition("=")[2] for folder in folders]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Collection[str]
+) -> DataFrame:
+    """Read those of some calendar partitions that exist, without listing the files of any other."""
+    present = sorted(set(values) & set(stored_partitions(spark, path, column)))
+    if not present:
+        return empty_table(spark, schema)
+    folders = [posixpath.join(path, f"{column}={value}") for value in present]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def partition_values(table: DataFrame, column: str) -> list[str]:
-    """The values of a calendar partition column, such as the years that some rows fall in."""
-    return sorted(table.agg(_values_as_text(column)).first()[0])
+    """The values of a calendar partition column, such as the years that some rows fall in.
+
+    They come as text, since a stray date such as 0001-01-01 may not survive a trip through Python.
+    """
+    return sorted(table.agg(F.collect_set(column).cast("array<string>")).first()[0])
+
+
+def _overwrite_dynamically(rows: DataFrame, path: str, column: str, *subcolumns: str) -> list[str]:
+    written = Observation()
+    observed = rows.observe(
+        written,
+        F.collect_set(column).cast("array<string>").alias("values"),
+        F.count_if(F.isnull(column)).alias("nulls"),
+    )
+    writer = observed.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[column, *subcolumns])
+    values = [value or _NULL_PARTITION for value in written.get["values"]]
+    return sorted(values) + ([_NULL_PARTITION] if written.get["nulls"] else [])
 
 
 def overwrite_partitions(rows: DataFrame, path: str, column: str, *subcolumns: str) -> list[str]:
@@ -119,11 +207,7 @@ def overwrite_partitions(rows: DataFrame, path: str, column: str, *subcolumns: s
     Old files stay until the job commits, so the rows may be computed from the table itself and
     lost tasks can run again.
     """
-    written = Observation()
-    observed = rows.observe(written, _values_as_text(column))
-    writer = observed.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=[column, *subcolumns])
-    return sorted(written.get["values"])
+    return _overwrite_dynamically(rows.hint("rebalance", column), path, column, *subcolumns)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection) -> None:
@@ -133,9 +217,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
     """
     filled = overwrite_partitions(rows, path, column)
     for value in set(map(str, values)) - set(filled):
-        partition = posixpath.join(path, f"{column}={value}")
-        if exists(rows.sparkSession, partition):
-            write_table(empty_table(rows.sparkSession, rows.drop(column).schema), partition)
+        if exists(rows.sparkSession, posixpath.join(path, f"{column}={value}")):
+            _write_empty_partition(rows, path, column, value)
     log.info("Replaced %d partitions by %s in %s", len(values), column, path)
 
 
@@ -170,3 +253,9 @@ def write_snapshot(table: DataFrame, path: str) -> WrittenTable:
     """Write a table's next snapshot beside the current one, which a failed write leaves valid."""
     number = last_finished(table.sparkSession, path, "snapshot") + 1
     return write_table(table, posixpath.join(path, f"snapshot={number}"))
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows, equally often, in the columns of the first."""
+    signed = one.withColumn("side", F.lit(1)).union(other.select(*one.columns, F.lit(-1)))
+    return signed.groupBy(one.columns).agg(F.sum("side").alias("net")).where("net != 0").isEmpty()

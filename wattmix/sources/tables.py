@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmix.sources.storage import table_path
-from wattmix.vocabulary import DEFAULT_TAXONOMY
+from wattmix.vocabulary import DEFAULT_PLANT_TYPES, DEFAULT_TAXONOMY
 
 SCHEMAS = {
     "generation_raw": """
@@ -53,3 +53,11 @@ def read_taxonomy(spark: SparkSession, path: str | None = None) -> DataFrame:
         return spark.read.schema(SCHEMAS["source_taxonomy"]).parquet(path)
     columns = [list(column) for column in zip(*DEFAULT_TAXONOMY)]
     return spark.createDataFrame(pa.table(columns, ["source", "source_type", "source_group"]))
+
+
+def read_plant_types(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The sources of the plant types in a Parquet table, or the built-in ones without a path."""
+    if path is not None:
+        return spark.read.schema(SCHEMAS["plant_type_labels"]).parquet(path)
+    columns = [list(column) for column in zip(*DEFAULT_PLANT_TYPES)]
+    return spark.createDataFrame(pa.table(columns, ["nom_tipousina", "source"]))

@@ -5,20 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import exact_sum
-from wattmix.sources.responses import FEED_MEASURES, RECORD_SCHEMA, screen_responses, typed_records
-from wattmix.sources.storage import read_or_empty, table_path
-from wattmix.streaming.running import append_to_table
+from wattmix.sources import responses
+from wattmix.sources.responses import FEED_MEASURES, RECORD_SCHEMA
+from wattmix.sources.scratch import Workspace
+from wattmix.sources.storage import overwrite_partitions, read_or_empty, table_path
+from wattmix.streaming.running import checkpointed
 
 RECORDS = "streamed_records"
 FAILURES = "streamed_failures"
 
 
 def land_responses(extracts: DataFrame, raw_dir: str) -> list[DataStreamWriter]:
-    """Append the records of good responses to the raw zone, and set failed responses aside."""
-    return [
-        append_to_table(typed_records(extracts), raw_dir, RECORDS).partitionBy("feed"),
-        append_to_table(screen_responses(extracts).dropna(subset="reason"), raw_dir, FAILURES),
-    ]
+    """Add the records of good responses to the raw zone, and set failed responses aside.
+
+    Each batch has its own partition of both tables, so one that runs again doubles nothing.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession, "responses") as work:
+            parsed = work.store(responses.parse_responses(batch))
+            records, failures = responses.records_of(parsed), responses.failures_of(parsed)
+            for name, table in ((RECORDS, records), (FAILURES, failures)):
+                rows = table.withColumn("batch_id", F.lit(batch_id))
+                overwrite_partitions(rows, table_path(raw_dir, name), "feed", "batch_id")
+
+    return [checkpointed(extracts, raw_dir, RECORDS).foreachBatch(land)]
+
+
+def streamed_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All records that the stream has landed."""
+    return read_or_empty(spark, table_path(raw_dir, RECORDS), RECORD_SCHEMA)
 
 
 def landed_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -26,7 +42,7 @@ def landed_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     feed = F.col("feed")
     mw = F.coalesce(*[F.when(feed == name, F.col(field)) for name, field in FEED_MEASURES.items()])
     return (
-        read_or_empty(spark, table_path(raw_dir, RECORDS), RECORD_SCHEMA)
+        streamed_records(spark, raw_dir)
         .withColumn("mw", mw)
         .groupBy("feed", "year")
         .agg(

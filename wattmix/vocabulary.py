@@ -27,3 +27,18 @@ MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "O
 # The decade that jobs cover unless told otherwise.
 FIRST_YEAR = 2015
 LAST_YEAR = 2024
+
+# The grid operator's plant types and the source that each belongs to.
+DEFAULT_PLANT_TYPES = (
+    ("USINA HÍDRICA", HYDRO),
+    ("PARQUE EÓLICO", WIND),
+    ("CENTRAL SOLAR", SOLAR),
+    ("TÉRMICA A GÁS", THERMAL),
+    ("TERMONUCLEAR", NUCLEAR),
+    ("TÉRMICA A BIOMASSA", BIOMASS),
+    ("PEQUENA HÍDRICA", HYDRO),
+    ("CONJUNTO EÓLICO", WIND),
+    ("CONJUNTO SOLAR", SOLAR),
+    ("TÉRMICA A ÓLEO", THERMAL),
+    ("TÉRMICA A BIOGÁS", BIOMASS),
+)
