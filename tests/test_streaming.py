@@ -12,8 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import arrow_table, assert_rows, at, data_files, message, rows_of, table
 from wattmix.sources.tables import stream_input
-from wattmix.streaming import alerts, annual_mart, feed_health, meter_totals, raw_zone, silences
-from wattmix.streaming.running import append_to_table, catch_up, replay
+from wattmix.streaming import (
+    alerts,
+    annual_mart,
+    feed_health,
+    meter_totals,
+    raw_zone,
+    restatement,
+    silences,
+)
+from wattmix.streaming.running import catch_up, checkpointed, replay
 from wattmix.vocabulary import SOLAR, WIND
 
 
@@ -72,7 +80,8 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, out):
     rows = table(spark, "n int, received_at timestamp_ntz", list(enumerate(arrivals)))
 
     def job(stream):
-        return [append_to_table(stream.withColumn("batch", F.current_timestamp()), out, "rows")]
+        writer = checkpointed(stream.withColumn("batch", F.current_timestamp()), out, "rows")
+        return [writer.format("parquet").option("path", f"{out}/rows.parquet")]
 
     replay(job, [rows], "received_at")
     landed = spark.read.parquet(f"{out}/rows.parquet").groupBy("batch").agg(F.collect_list("n"))
@@ -85,8 +94,8 @@ def test_late_corrections_replace_or_remove_daily_energy(spark, meters, out):
     job = meter_totals.maintain_daily_generation(meters.stream, out)
     meters.deliver(*[message(n, 1, hour, 9.0) for n, hour in enumerate([0, 1, 1000, 2000])])
     catch_up(job)
-    settled_month = Path(out, "daily_generation.parquet", "month=2024-03-01")
-    untouched = data_files(settled_month)
+    settled_day = Path(out, "daily_generation.parquet", "day=2024-03-24")
+    untouched = data_files(settled_day)
 
     meters.deliver(message(10, 1, 0, 2.0, delay=5000), message(11, 1, 1000, -1.0, delay=5000))
     catch_up_after_stop(job)
@@ -94,7 +103,34 @@ def test_late_corrections_replace_or_remove_daily_energy(spark, meters, out):
         meter_totals.read_totals(spark, out, meter_totals.DAILY_GENERATION),
         [(1, date(2024, 1, 1), 11.0, 2, 9.0), (1, date(2024, 3, 24), 9.0, 1, 9.0)],
     )
-    assert untouched and data_files(settled_month) == untouched
+    assert untouched and data_files(settled_day) == untouched
+
+
+def test_batches_leave_other_days_alone_and_old_ones_are_folded(spark, meters, out, monkeypatch):
+    monkeypatch.setattr(restatement, "LOG_SLOTS", 3)
+    job = meter_totals.maintain_daily_generation(meters.stream, out)
+    meters.deliver(message(0, 1, 0, 1.0), message(1, 1, 24, 50.0))
+    catch_up(job)
+    # The first day's files are spoilt on purpose, so a batch that read them would fail.
+    first_day = {path: path.read_bytes() for path in data_files(out) if "=2024-01-01" in str(path)}
+    for path in first_day:
+        path.write_bytes(b"spoilt")
+
+    for hour in range(25, 30):
+        meters.deliver(message(hour, 1, hour, float(hour)))
+        (catch_up_after_stop if hour == 25 else catch_up)(job)
+    meters.deliver(message(99, 1, 24, 2.0, delay=9))
+    catch_up(job)
+
+    assert first_day and {path.read_bytes() for path in first_day} == {b"spoilt"}
+    for path, content in first_day.items():
+        path.write_bytes(content)
+    assert_rows(
+        meter_totals.read_totals(spark, out, meter_totals.DAILY_GENERATION),
+        [(1, date(2024, 1, 1), 1.0, 1, 1.0), (1, date(2024, 1, 2), 137.0, 6, 29.0)],
+    )
+    assert len(list(Path(out).glob("*_log.parquet/log_day=2024-01-02/*"))) == 3
+    assert spark.read.parquet(f"{out}/daily_generation_bookings.parquet").count() == 3
 
 
 def test_a_first_report_counts_even_if_its_correction_came_earlier(spark, meters, taxonomy, out):
@@ -166,13 +202,12 @@ def test_a_message_alerts_once_however_far_apart_its_copies_come(spark, meters,
 
 def test_old_declarations_still_reach_the_facts_and_the_mart(spark, taxonomy, tmp_path, out):
     inbox = Inbox(spark, tmp_path, "generation_raw")
-    facts, mart = annual_mart.maintain_annual_mart(inbox.stream, taxonomy, out)
+    job = annual_mart.maintain_annual_mart(inbox.stream, taxonomy, out)
     old, new = ((1, date(year, 1, 1), *[None] * 3, SOLAR, None, "100") for year in (1990, 2024))
     inbox.deliver(new)
-    catch_up([facts, mart])
+    catch_up(job)
     inbox.deliver(old, new)
-    catch_up([facts])
-    catch_up_after_stop([mart])
+    catch_up_after_stop(job)
     totals = annual_mart.read_annual_mart(spark, out).select("year", "row_count", "total_gwh")
     assert_rows(totals, [(1990, 1, 72.0), (2024, 2, 144.0)])
     assert spark.read.parquet(f"{out}/generation.parquet").count() == 3
@@ -184,7 +219,7 @@ def test_failed_responses_are_set_aside_with_their_bodies(spark, tmp_path, out):
     # Both bodies are made up; the second is cut off.
     for number, body in enumerate(['[{"val_carga": "2.5"}]', '[{"val_carga": 1}']):
         inbox.deliver((number, "load", 2020, at(0), 200, body))
-        catch_up(job)
+        (catch_up_after_stop if number else catch_up)(job)
     assert_rows(raw_zone.landed_summary(spark, out), [("load", 2020, 1, 1, None, None, 2.5)])
     failures = spark.read.parquet(f"{out}/streamed_failures.parquet").select("body", "reason")
     assert rows_of(failures) == [('[{"val_carga": 1}', "not_json")]

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import is_finite, positive_or_null
 from wattmix.functions.dates import month_start
+from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT
 from wattmix.sources.storage import append_new, read_or_empty, table_path
 from wattmix.streaming.running import checkpointed
@@ -38,7 +39,7 @@ def alert_over_capacity(
     )
     alerts = (
         messages.where(is_finite("val_geracao"))
-        .join(capacities, "plant_id")
+        .join(broadcast_if_small(capacities), "plant_id")
         .where("val_geracao > capacity_mw")
         .select("reading_id", "plant_id", "unit_id", INSTANT, "val_geracao", "capacity_mw")
     )
@@ -47,4 +48,4 @@ def alert_over_capacity(
 
 def read_capacity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts so far."""
-    return read_or_empty(spark, table_path(out_dir, CAPACITY_ALERTS), _ALERT_SCHEMA).drop("month")
+    return read_or_empty(spark, table_path(out_dir, CAPACITY_ALERTS), _ALERT_SCHEMA)

@@ -1,45 +1,67 @@
-"""Keeping the fact table and the annual mart current as declarations arrive."""
+"""Keeping the fact table and the annual mart current as declarations arrive.
+
+Both tables are laid out as the batch jobs lay them out, so revisions, backfills and reports work on
+the same folder, between batches.
+"""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import exact_sum
-from wattmix.operators.cleaning import clean, clean_and_enrich, dated
+from wattmix.operators.cleaning import clean_and_enrich, dated
 from wattmix.operators.marts import ANNUAL_SCHEMA, annual_shares
+from wattmix.operators.revisions import unrevised
+from wattmix.plans.fact_store import FactStore
 from wattmix.plans.transformation import ANNUAL_MART, FACTS
-from wattmix.sources.storage import read_or_empty, table_path, write_table
-from wattmix.streaming.running import append_to_table, checkpointed
+from wattmix.sources import storage
+from wattmix.streaming.running import checkpointed
+
+_COUNTED_SCHEMA = f"{ANNUAL_SCHEMA}, row_count bigint"
+
+
+def read_annual_mart(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The mart. The years that the stream wrote last also count each row's facts."""
+    return storage.read_or_empty(spark, storage.table_path(out_dir, ANNUAL_MART), _COUNTED_SCHEMA)
 
-# Every store commits files with every batch, and this state is only a few hundred rows.
-_STATE_STORES = 4
+
+def _totals_with(new: DataFrame, store: FactStore, mart: DataFrame) -> DataFrame:
+    """The totals of the years of new facts: the mart's own, plus those facts."""
+    stored = mart.where(F.col("year").isin(storage.partition_values(new, "year")))
+    if uncounted := storage.partition_values(stored.where("row_count IS NULL"), "year"):
+        # A batch job has rewritten these years since, so they are counted afresh, once.
+        new = new.unionByName(store.facts().where(F.col("year").isin(uncounted))[new.columns])
+    singles = dated(new).selectExpr("year", "source", "1L AS row_count", "gwh AS total_gwh")
+    parts = singles.union(stored.dropna(subset="row_count")[singles.columns])
+    return parts.groupBy("year", "source").agg(
+        F.sum("row_count").alias("row_count"), exact_sum("total_gwh").alias("total_gwh")
+    )
 
 
 def maintain_annual_mart(
     raw: DataFrame, taxonomy: DataFrame, out_dir: str
 ) -> list[DataStreamWriter]:
-    """Append cleaned declarations to the fact table and republish the mart after every batch.
+    """Append cleaned declarations to the fact table and update their years of the mart.
 
-    The running totals need no watermark: their state is one row per year and source, so no
-    declaration is ever too late.
+    No declaration is too late, though one for a month that was revised gives way to the revision. A
+    batch first prepares its facts and mart rows aside and then moves them in. If it runs again, it
+    finishes the move and so doubles nothing.
     """
+    store = FactStore(out_dir, taxonomy)
 
-    def publish(totals: DataFrame, _batch_id: int) -> None:
-        write_table(annual_shares(totals, taxonomy), table_path(out_dir, ANNUAL_MART))
-
-    totals = (
-        dated(clean(raw))
-        .groupBy("year", "source")
-        .agg(F.count("*").alias("row_count"), exact_sum("gwh").alias("total_gwh"))
-    )
-    mart = checkpointed(totals, out_dir, ANNUAL_MART, state_stores=_STATE_STORES)
-    return [
-        append_to_table(clean_and_enrich(raw, taxonomy), out_dir, FACTS).partitionBy("year"),
-        mart.outputMode("complete").foreachBatch(publish),
-    ]
-
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = posixpath.join(out_dir, "checkpoints", ANNUAL_MART, "prepared", str(batch_id))
+        facts, years = (storage.table_path(folder, name) for name in (FACTS, ANNUAL_MART))
+        if not storage.is_finished(spark, years):
+            cleaned = unrevised(clean_and_enrich(batch, taxonomy), store.applied())
+            new = storage.write_table(cleaned, facts, "year").read()
+            totals = _totals_with(new, store, read_annual_mart(spark, out_dir))
+            storage.write_table(annual_shares(totals, taxonomy), years)
+        storage.move_partitions(spark, facts, storage.table_path(out_dir, FACTS))
+        prepared = spark.read.schema(_COUNTED_SCHEMA).parquet(years)
+        storage.overwrite_partitions(prepared, storage.table_path(out_dir, ANNUAL_MART), "year")
 
-def read_annual_mart(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained mart, which also counts each row's facts."""
-    schema = f"{ANNUAL_SCHEMA}, row_count bigint"
-    return read_or_empty(spark, table_path(out_dir, ANNUAL_MART), schema)
+    return [checkpointed(raw, out_dir, ANNUAL_MART).foreachBatch(process)]

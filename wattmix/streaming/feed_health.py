@@ -9,7 +9,7 @@ from wattmix.functions.dates import day_of, seconds_between
 from wattmix.operators.readings import INSTANT, is_late
 from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.streaming.alerts import append_once
-from wattmix.streaming.restatement import SIGN, maintain_totals, signed_count
+from wattmix.streaming.restatement import SIGN, RestatedTotals, signed_count
 
 FEED_HEALTH = "feed_health"
 LATE_MESSAGES = "late_messages"
@@ -41,7 +41,7 @@ def _changes(signed: DataFrame) -> DataFrame:
     return messages.unionByName(originals, allowMissingColumns=True)
 
 
-def _totals(bookings: DataFrame) -> DataFrame:
+def _fold(bookings: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     return bookings.groupBy("day").agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
@@ -57,19 +57,19 @@ def monitor_feed(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
         (~is_usable("val_geracao").eqNullSafe(True)).alias("is_unusable"),
         seconds_between(INSTANT, "received_at").cast("bigint").alias("delay_seconds"),
     )
-    health = maintain_totals(
-        traits,
+    health = RestatedTotals(
         out_dir,
         FEED_HEALTH,
         scope=["unit_id", INSTANT],
         changes=_changes,
-        totals=_totals,
+        fold=_fold,
+        totals=lambda days: days,
         moment="day",
     )
-    return [health, append_once(messages.where(is_late()), out_dir, LATE_MESSAGES)]
+    return [health.maintain(traits), append_once(messages.where(is_late()), out_dir, LATE_MESSAGES)]
 
 
 def read_feed_health(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per arrival day. All but ``deliveries`` count a message once, copies or not."""
     schema = "day date, " + ", ".join(f"{name} bigint" for name in (*_COUNTS, "max_delay_seconds"))
-    return read_or_empty(spark, table_path(out_dir, FEED_HEALTH), schema).drop("month")
+    return read_or_empty(spark, table_path(out_dir, FEED_HEALTH), schema)

@@ -1,6 +1,6 @@
 """Running totals of the live meter feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,7 +18,7 @@ from wattmix.operators.readings import (
     is_late,
 )
 from wattmix.sources.storage import read_or_empty, table_path
-from wattmix.streaming.restatement import SIGN, maintain_totals, signed_count, signed_sum
+from wattmix.streaming.restatement import SIGN, RestatedTotals, signed_count, signed_sum
 
 DAILY_GENERATION = "daily_generation"
 RENEWABLE_SHARE = "renewable_share"
@@ -39,56 +39,60 @@ _SIGNED_METERS = MeterFeed("message_id", (SIGN, "is_load", "meter_id"), "value")
 
 def read_totals(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One of the tables that the jobs here maintain."""
-    return read_or_empty(spark, table_path(out_dir, name), _SCHEMAS[name]).drop("month")
+    return read_or_empty(spark, table_path(out_dir, name), _SCHEMAS[name])
 
 
-def _net(bookings: DataFrame, keys: list[str], sums: list[str], counts: list[str]) -> DataFrame:
-    """Add up bookings, keeping the keys that still have readings in each of the ``counts``."""
+def _net(
+    bookings: DataFrame, keys: list[str], sums: list[str], counts: list[str], *others: Column
+) -> DataFrame:
+    """Add up bookings, keeping the keys that still have readings in any of the ``counts``."""
     return (
         bookings.groupBy(keys)
         .agg(
             *[exact_sum(name).alias(name) for name in sums],
             *[F.sum(name).alias(name) for name in counts],
+            *others,
         )
-        .where(" AND ".join(f"{name} > 0" for name in counts))
+        .where(" OR ".join(f"{name} > 0" for name in counts))
     )
 
 
 def maintain_daily_generation(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
     """Keep each plant's daily energy, with corrections replacing what they correct however late.
 
-    A maximum can't be taken back, so each unit's day is booked under its peak: when the day is
-    restated, the old peak nets to no readings and drops out.
+    A maximum can't be taken back, so a revisited unit has its whole day restated, and that peak
+    replaces the booked one. New hours can only raise it.
     """
-    plant_day = ["plant_id", "day"]
+    unit_day = ["plant_id", "unit_id", "day"]
 
     def changes(signed: DataFrame) -> DataFrame:
-        unit_days = current_readings(signed, _SIGNED_UNITS).groupBy(SIGN, "unit_id", *plant_day)
+        unit_days = current_readings(signed, _SIGNED_UNITS).groupBy(unit_day)
         return unit_days.agg(
             signed_sum("mw").alias("mwh"),
             signed_count().alias("readings"),
-            F.max("mw").alias("peak_unit_mw"),
-        ).drop(SIGN, "unit_id")
-
-    def totals(bookings: DataFrame) -> DataFrame:
-        standing = _net(bookings, [*plant_day, "peak_unit_mw"], ["mwh"], ["readings"])
-        return standing.groupBy(plant_day).agg(
-            exact_sum("mwh").alias("mwh"),
-            F.sum("readings").alias("readings"),
-            F.max("peak_unit_mw").alias("peak_unit_mw"),
+            F.max(F.when(F.col(SIGN) > 0, F.col("mw"))).alias("peak_unit_mw"),
+            (F.min(SIGN) < 0).alias("restated"),
         )
 
+    def fold(bookings: DataFrame) -> DataFrame:
+        peak = F.max(F.struct(F.col("restated").eqNullSafe(True), "peak_unit_mw"))["peak_unit_mw"]
+        return _net(bookings, unit_day, ["mwh"], ["readings"], peak.alias("peak_unit_mw"))
+
+    def totals(unit_days: DataFrame) -> DataFrame:
+        peak = F.max("peak_unit_mw").alias("peak_unit_mw")
+        return _net(unit_days, ["plant_id", "day"], ["mwh"], ["readings"], peak)
+
     needed = messages.select("reading_id", "plant_id", "unit_id", INSTANT, "val_geracao")
-    writer = maintain_totals(
-        needed.withColumn("day", day_of(INSTANT)),
+    table = RestatedTotals(
         out_dir,
         DAILY_GENERATION,
         scope=["unit_id", "day"],
         changes=changes,
+        fold=fold,
         totals=totals,
         moment="day",
     )
-    return [writer]
+    return [table.maintain(needed.withColumn("day", day_of(INSTANT)))]
 
 
 def maintain_renewable_share(
@@ -117,25 +121,28 @@ def maintain_renewable_share(
                 signed_count().alias("readings"),
             )
             .withColumn("window_start", F.explode(F.array(starts)))
+            .drop("slide")
         )
 
-    def totals(bookings: DataFrame) -> DataFrame:
-        windows = _net(bookings, ["window_start"], ["total_mwh", "renewable_mwh"], ["readings"])
+    def fold(bookings: DataFrame) -> DataFrame:
+        return _net(bookings, ["window_start"], ["total_mwh", "renewable_mwh"], ["readings"])
+
+    def totals(windows: DataFrame) -> DataFrame:
         return windows.withColumn("renewable_pct", percent("renewable_mwh", "total_mwh"))
 
     needed = classify_source(add_source(messages, labels), taxonomy).select(
         "reading_id", "unit_id", INSTANT, "val_geracao", is_late(), "is_renewable"
     )
-    writer = maintain_totals(
-        needed,
+    table = RestatedTotals(
         out_dir,
         RENEWABLE_SHARE,
         scope=["unit_id", INSTANT],
         changes=changes,
+        fold=fold,
         totals=totals,
         moment="window_start",
     )
-    return [writer]
+    return [table.maintain(needed)]
 
 
 def _in_common_columns(messages: DataFrame, feed: MeterFeed) -> DataFrame:
@@ -173,17 +180,21 @@ def maintain_load_coverage(
             )
         )
 
-    def totals(bookings: DataFrame) -> DataFrame:
-        both = _net(bookings, place_and_hour, ["generation_mw", "load_mw"], ["readings", "loads"])
+    def fold(bookings: DataFrame) -> DataFrame:
+        return _net(bookings, place_and_hour, ["generation_mw", "load_mw"], ["readings", "loads"])
+
+    def totals(hourly: DataFrame) -> DataFrame:
+        both = hourly.where("readings > 0 AND loads > 0")
         return both.withColumn("coverage_pct", percent("generation_mw", "load_mw"))
 
-    writer = maintain_totals(
-        _in_common_columns(generation, GENERATION_FEED).union(_in_common_columns(load, LOAD_FEED)),
+    table = RestatedTotals(
         out_dir,
         LOAD_COVERAGE,
         scope=["is_load", "meter_id", INSTANT],
         changes=changes,
+        fold=fold,
         totals=totals,
         moment="hour_start",
     )
-    return [writer]
+    messages = _in_common_columns(generation, GENERATION_FEED)
+    return [table.maintain(messages.union(_in_common_columns(load, LOAD_FEED)))]

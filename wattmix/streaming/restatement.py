@@ -5,29 +5,30 @@ watermark would drop them, and a state store without one would have to hold the
 messages are logged in Parquet, and a batch looks up only the few that it revisits. It books what
 those contributed before with a minus sign, and what they and the batch contribute now with a plus.
 
-Only the batch and the revisited messages are aggregated. The log and the bookings are partitioned
-by month and batch, so a batch that runs again replaces its own entries.
+The log, the bookings and the totals are partitioned by day, and a batch opens only the days that it
+touches. Stored rows carry their ``batch_id``, so a batch that runs again replaces its own.
 """
 
 import posixpath
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.arithmetic import sum_where
-from wattmix.functions.dates import month_start
-from wattmix.operators.readings import revisited_keys
-from wattmix.sources.storage import (
-    overwrite_partitions,
-    replace_partitions,
-    table_path,
-    write_table,
-)
+from wattmix.functions.dates import day_of
+from wattmix.operators.lookups import broadcast_if_small
+from wattmix.operators.readings import INSTANT
+from wattmix.session import run_together
+from wattmix.sources import storage
+from wattmix.sources.scratch import Workspace
 from wattmix.streaming.running import checkpointed
 
 SIGN = "sign"
+# Batches take turns over so many folders of a day's log, however many of them touch that day.
+LOG_SLOTS = 24
 
 
 def signed_sum(value: str, condition: str = "true") -> Column:
@@ -40,47 +41,78 @@ def signed_count(condition: str = "true") -> Column:
     return F.expr(f"sum(if({condition}, {SIGN}, 0))")
 
 
-def _book(rows: DataFrame, moment: str, batch_id: int, path: str) -> tuple[list[str], DataFrame]:
-    """Store a batch's rows; return the months of their ``moment`` and all rows of those months."""
-    rows = rows.withColumns({"month": month_start(moment), "batch_id": F.lit(batch_id)})
-    months = overwrite_partitions(rows, path, "month", "batch_id")
-    if not months:
-        return months, rows.where(F.lit(False))
-    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", path)
-    return months, reader.parquet(*[posixpath.join(path, f"month={month}") for month in months])
-
-
-def maintain_totals(
-    messages: DataFrame,
-    out_dir: str,
-    name: str,
-    *,
-    scope: list[str],
-    changes: Callable[[DataFrame], DataFrame],
-    totals: Callable[[DataFrame], DataFrame],
-    moment: str,
-) -> DataStreamWriter:
-    """Keep the table ``name`` up to date, rewriting only the months that a batch changes.
-
-    Messages affect one another only if they agree in the ``scope`` columns, the last of which is
-    a time. ``changes`` nets messages that carry a ``sign`` into bookings, and ``totals`` adds the
-    bookings up. Both results have the time column ``moment``.
-    """
-
-    def path(part: str) -> str:
-        return table_path(out_dir, f"{name}_{part}")
+@dataclass(frozen=True)
+class RestatedTotals:
+    """The table ``name`` in ``out_dir``, and how messages add up to it.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _, logged = _book(batch, scope[-1], batch_id, path("messages"))
-        signed = logged.where(F.col("batch_id") == batch_id).withColumn(SIGN, F.lit(1))
-        if batch_id > 0:
-            earlier = logged.where(F.col("batch_id") < batch_id)
-            keys = write_table(revisited_keys(signed, earlier, scope), path("revisited")).read()
-            revisited = earlier.join(keys, scope, "left_semi")
-            signed = signed.unionByName(revisited.withColumn(SIGN, F.explode(F.lit([1, -1]))))
-
-        months, bookings = _book(changes(signed), moment, batch_id, path("changes"))
-        by_month = totals(bookings).withColumn("month", month_start(moment))
-        replace_partitions(by_month, table_path(out_dir, name), "month", months)
+    Messages affect one another only if they agree in the ``scope`` columns, which must fix the day
+    of their instant. ``changes`` turns messages that carry a ``sign`` into bookings, ``fold``
+    reduces bookings to one per key, and ``totals`` makes the table's rows of those. All three
+    results have the time column ``moment``.
+    """
 
-    return checkpointed(messages, out_dir, name).foreachBatch(process)
+    out_dir: str
+    name: str
+    scope: list[str]
+    changes: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame]
+    totals: Callable[[DataFrame], DataFrame]
+    moment: str
+
+    def maintain(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that keeps the table up to date with a stream."""
+        return checkpointed(messages, self.out_dir, self.name).foreachBatch(self._process)
+
+    def _path(self, part: str) -> str:
+        return storage.table_path(self.out_dir, f"{self.name}_{part}")
+
+    def _high_water_path(self, batch_id: int) -> str:
+        """Two marks alternate, so that a batch that runs again still finds the one before it."""
+        return posixpath.join(self._path("high_water"), f"turn={batch_id % 2}")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        slot, number = F.lit(batch_id % LOG_SLOTS), F.lit(batch_id).cast("bigint")
+        batch = batch.withColumns({"log_day": day_of(INSTANT), "slot": slot, "batch_id": number})
+        days = storage.partition_values(batch, "log_day")
+        logged = storage.read_partitions(spark, self._path("log"), batch.schema, "log_day", days)
+        earlier = logged.where(F.col("batch_id") < batch_id)
+        mark_path, instants = self._high_water_path(batch_id - 1), batch.select(INSTANT)
+        mark = storage.read_or_empty(spark, mark_path, instants.schema)
+
+        with Workspace(spark, "restatement") as work:
+            signed = batch.withColumn(SIGN, F.lit(1))
+            if batch_id > 0:
+                # A message newer than all before it revisits nothing, and most are.
+                behind = batch.where(F.col(INSTANT) <= mark.agg(F.max(INSTANT)).scalar())
+                keys = broadcast_if_small(work.store(behind.select(self.scope).distinct()))
+                revisited = work.store(earlier.join(keys, self.scope, "left_semi"))
+                signed = signed.unionByName(revisited.withColumn(SIGN, F.explode(F.lit([1, -1]))))
+            in_slot = earlier.where(F.col("slot") == slot).unionByName(batch)
+            raised = instants.union(mark).select(F.max(INSTANT).alias(INSTANT))
+            run_together(
+                spark,
+                lambda: self._book(work.store(self.changes(signed)), batch_id, work),
+                lambda: storage.overwrite_partitions(in_slot, self._path("log"), "log_day", "slot"),
+                lambda: storage.write_table(raised, self._high_water_path(batch_id)),
+            )
+
+    def _book(self, changes: DataFrame, batch_id: int, work: Workspace) -> None:
+        """Fold the earlier bookings of the changed days, add the new ones and restate the days."""
+        spark, day, path = changes.sparkSession, day_of(self.moment), self._path("bookings")
+
+        def stamped(bookings: DataFrame, number: int) -> DataFrame:
+            return bookings.withColumns({"day": day, "batch_id": F.lit(number).cast("bigint")})
+
+        new = stamped(changes, batch_id)
+        days = storage.partition_values(new, "day")
+        stored = storage.read_partitions(spark, path, new.schema, "day", days)
+        folded = stamped(self.fold(stored.where(F.col("batch_id") < batch_id)), batch_id - 1)
+        bookings = work.store(new.unionByName(folded, allowMissingColumns=True))
+        totals = self.totals(self.fold(bookings)).withColumn("day", day)
+        table = storage.table_path(self.out_dir, self.name)
+        run_together(
+            spark,
+            lambda: storage.overwrite_partitions(bookings, path, "day"),
+            lambda: storage.replace_partitions(totals, table, "day", days),
+        )
