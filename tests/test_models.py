@@ -136,6 +136,15 @@ def test_a_plants_own_labels_take_no_part_in_its_prediction(spark):
     assert set(rows_of(found)) == {(SOLAR, SOLAR), (WIND, WIND), (None, SOLAR), (THERMAL, WIND)}
 
 
+def plain_kmeans_cost(points, seed):
+    centres = np.random.default_rng(seed).choice(points, 6)
+    for _ in range(15):
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        centres = np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
+    return squares.min(axis=1).sum() + 1e-12
+
+
 def test_clusters_are_tight_and_describe_their_members(spark, data_dir, small_dir):
     sql = models.CALENDAR_MONTH_MEANS_SQL
     means = run_duckdb(sql, data_dir).to_pandas().pivot(index="plant_id", columns="month").dropna()
@@ -151,6 +160,7 @@ def test_clusters_are_tight_and_describe_their_members(spark, data_dir, small_di
     assert found.cluster_id.between(0, 5).all() and np.mean(own <= nearest + 1e-12) >= 0.95
     if data_dir == small_dir:
         assert (own**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    assert (own**2).sum() <= 1.01 * min(plain_kmeans_cost(points, seed) for seed in range(300))
 
 
 def assert_indexes_fit(power, indexes):
@@ -194,19 +204,21 @@ def clip_by_hand(values):
     return (len(kept), len(values) - len(kept), steps, *figures)
 
 
-@pytest.mark.parametrize("gather_up_to", [10_000, 2])
-def test_clipping_is_the_same_in_a_task_and_by_aggregates(spark, gather_up_to):
+def test_clipping_equals_exact_arithmetic_at_any_magnitude_and_plant_size(spark):
     plants = [
         [5.0],
         [0.1] * 30,
         [0.02] * 17 + [0.01, 0.03],
         [0.1] * 40 + [10.0**power for power in range(1, 6)],
         [100.0] * 30 + [0.0],
+        [*map(float, range(1, 41)), 1e200],
+        [0.0] * 30 + [1e-200],
+        np.random.default_rng(2).lognormal(2, 1, 5000).round(2).tolist(),
         np.random.default_rng(3).lognormal(2, 1, 300).round(2).tolist(),
     ]
     rows = [(plant, date(2020, 1, 1), SOLAR, mw) for plant, mws in enumerate(plants) for mw in mws]
     facts = clean(declarations(spark, [*rows, (0, None, SOLAR, 999), (0, date.min, SOLAR, "n/d")]))
-    summary = outliers.clip_outliers(facts, gather_up_to)
+    summary = outliers.clip_outliers(facts)
     expected = [(plant, *clip_by_hand(values)) for plant, values in enumerate(plants)]
     assert_rows(summary, expected)
     assert outliers.removed_facts(facts, summary).count() == sum(row[2] for row in expected)

@@ -1,15 +1,15 @@
 """Grouping plants by the shape of their year."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.operators.cleaning import dated
 from wattmix.operators.lookups import broadcast_if_small
-from wattmix.session import run_together
+
+_MAX_STEPS = 100
+# Centres have settled once no monthly index of theirs moves by more than this.
+_SETTLED = 1e-4
 
 
 def _per_month(template: str) -> str:
@@ -29,16 +29,60 @@ def seasonal_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 6, starts: int = 4) -> DataFrame:
-    """Add ``cluster_id``, from the tightest of several k-means runs with different seeds."""
-    if profiles.isEmpty():
+def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """K-means on a sample from given centres; returns them and each point's squared distance."""
+    for _ in range(_MAX_STEPS):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        members = np.eye(len(centres))[nearest].T
+        sizes = members.sum(axis=1, keepdims=True)
+        moved = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres, ((points - centres[nearest]) ** 2).sum(axis=1)
+
+
+def _starting_centres(points: np.ndarray, clusters: int, swaps: int) -> np.ndarray:
+    """Escape k-means' local optima: move a centre to a badly served point, and keep what helps."""
+    random = np.random.default_rng(0)
+    centres, squares = _settle(points, random.choice(points, clusters))
+    for _ in range(swaps):
+        if not squares.any():
+            break
+        trial = centres.copy()
+        trial[random.integers(clusters)] = random.choice(points, p=squares / squares.sum())
+        centres, squares = min((centres, squares), _settle(points, trial), key=lambda f: f[1].sum())
+    return centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    squares = [
+        " + ".join(f"pow(profile[{month}] - {index}D, 2)" for month, index in enumerate(centre))
+        for centre in centres
+    ]
+    options = [f"struct({square} AS square, {n} AS id)" for n, square in enumerate(squares)]
+    return F.expr(f"array_min(array({', '.join(options)})).id")
+
+
+def assign_clusters(
+    profiles: DataFrame, clusters: int = 6, sample_size: int = 5000, swaps: int = 300
+) -> DataFrame:
+    """Add ``cluster_id`` to stored profiles, by k-means over all of them.
+
+    Only the starting centres come from a sample, of at most ``sample_size`` plants.
+    """
+    sample = profiles.orderBy(F.xxhash64("plant_id")).select("profile").take(sample_size)
+    if not sample:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    estimator = partial(KMeans, k=clusters, predictionCol="cluster_id", maxIter=100, tol=0.01)
-    fits = [partial(estimator(seed=seed).fit, points) for seed in range(starts)]
-    models = run_together(profiles.sparkSession, *fits)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    centres = _starting_centres(np.array([row.profile for row in sample]), clusters, swaps)
+    for _ in range(_MAX_STEPS):
+        members, moved = profiles.withColumn("cluster_id", _nearest(centres)), centres.copy()
+        for row in cluster_centres(members).collect():
+            moved[row.cluster_id] = row.centre
+        if np.abs(moved - centres).max() <= _SETTLED:
+            break
+        centres = moved
+    return members
 
 
 def cluster_centres(members: DataFrame) -> DataFrame:

@@ -1,116 +1,77 @@
 """Repeated three-sigma clipping of each plant's monthly power.
 
-Facts are first tallied by value, and a plant's tallies are clipped to the end inside a task. Plants
-with too many distinct values to gather get the same result from repeated aggregates: clipping
-always leaves an interval, so their state is just its two bounds.
+Clipping always leaves an interval, so a round is one aggregate that gives each plant its next
+bounds. No task ever holds a plant's values, and a plant that has lost nothing leaves the loop.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.operators.cleaning import dated
 from wattmix.operators.lookups import broadcast_if_small
-from wattmix.session import ship_with_tasks
-from wattmix.sources.scratch import materialize
-
-ship_with_tasks(__name__)
-
-SUMMARY_SCHEMA = """
-    plant_id bigint, kept_rows bigint, removed_rows bigint, rounds int, mean_mw double,
-    min_mw double, max_mw double"""
+from wattmix.sources.scratch import Workspace, materialize
 
 # Three deviations, with a margin so that a value exactly on the limit stays despite float noise.
 _SIGMAS = 3 * (1 + 1e-10)
+# Squares neither overflow nor vanish while the largest value is within this factor of the unit.
+_SAFE_FACTOR = 1e100
 
 
-def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clip all plants of a batch at once, as consecutive segments of flat arrays."""
-    for batch in batches:
-        values, copies = (field.to_numpy() for field in batch["tallies"].flatten().flatten())
-        lengths = batch["tallies"].value_lengths().to_numpy()
-        sizes = np.add.reduceat(copies, np.cumsum(lengths) - lengths)
-        rounds = np.zeros(len(lengths), dtype=np.int32)
-        while True:
-            starts = np.cumsum(lengths) - lengths
-            kept = np.add.reduceat(copies, starts)
-            means = np.add.reduceat(values * copies, starts) / kept
-            squares = (values - np.repeat(means, lengths)) ** 2
-            variances = np.add.reduceat(squares * copies, starts) / np.maximum(kept - 1, 1)
-            outlying = squares > np.repeat(variances * _SIGMAS**2, lengths)
-            if not outlying.any():
-                break
-            removed = np.add.reduceat(outlying, starts, dtype=np.int32)
-            values, copies = values[~outlying], copies[~outlying]
-            lengths, rounds = lengths - removed, rounds + (removed > 0)
-        yield pa.record_batch(
-            {
-                "plant_id": batch["plant_id"],
-                "kept_rows": kept,
-                "removed_rows": sizes - kept,
-                "rounds": rounds,
-                "mean_mw": means,
-                "min_mw": np.minimum.reduceat(values, starts),
-                "max_mw": np.maximum.reduceat(values, starts),
-            }
-        )
-
-
-def _clip_in_tasks(tallies: DataFrame) -> DataFrame:
-    gathered = F.collect_list(F.struct("avg_mw", "count")).alias("tallies")
-    return tallies.groupBy("plant_id").agg(gathered).mapInArrow(_clip_batches, SUMMARY_SCHEMA)
-
+def _one_round(values: DataFrame) -> DataFrame:
+    """Each plant's figures and next bounds, worked out in its ``unit``, a power of two.
 
-def _clip_by_aggregates(values: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Narrow each plant's bounds with one aggregate per step, until no plant has an outlier."""
-    values = values.join(broadcast_if_small(sizes), "plant_id", "left_semi")
-    values = materialize(values, "large-plants")
-    plants = sizes.selectExpr(
-        "plant_id", "size", "size AS kept_rows", "0 AS rounds", "0D AS low", "double('inf') AS high"
+    If that unit is far from the largest kept value, the round only chooses a better one.
+    """
+    unit, lowest, highest, kept = F.col("unit"), F.min("avg_mw"), F.max("avg_mw"), F.count("*")
+    safe = (highest == 0) | (highest / unit).between(1 / _SAFE_FACTOR, _SAFE_FACTOR)
+    mean = F.avg(F.col("avg_mw") / unit)
+    reach = F.when(safe & (lowest < highest), F.stddev_samp(F.col("avg_mw") / unit) * _SIGMAS)
+    low, high = F.greatest(lowest, (mean - reach) * unit), F.least(highest, (mean + reach) * unit)
+    clips = (lowest < low) | (highest > high)
+    return values.groupBy("plant_id", "size", "rounds", "unit").agg(
+        kept.alias("kept_rows"),
+        (F.coalesce("size", kept) - kept).alias("removed_rows"),
+        (mean * unit).alias("mean_mw"),
+        lowest.alias("min_mw"),
+        highest.alias("max_mw"),
+        (safe & ~clips).alias("settled"),
+        F.struct(
+            low.alias("low"),
+            high.alias("high"),
+            F.coalesce("size", kept).alias("size"),
+            (F.col("rounds") + clips.cast("int")).alias("rounds"),
+            F.pow(2, F.least(F.floor(F.log2(highest)), F.lit(1023))).alias("unit"),
+        ).alias("next"),
     )
-    mean, lowest, highest = F.avg("avg_mw"), F.min("avg_mw"), F.max("avg_mw")
-    reach = F.when(lowest < highest, F.stddev_samp("avg_mw") * _SIGMAS)
-    while True:
-        bounded = values.join(broadcast_if_small(plants), "plant_id")
-        kept = bounded.where("avg_mw BETWEEN low AND high")
-        narrowed = kept.groupBy("plant_id", "size").agg(
-            F.count("*").alias("kept_rows"),
-            (F.col("size") - F.count("*")).alias("removed_rows"),
-            (F.max("rounds") + (F.count("*") < F.max("kept_rows")).cast("int")).alias("rounds"),
-            mean.alias("mean_mw"),
-            lowest.alias("min_mw"),
-            highest.alias("max_mw"),
-            F.greatest(lowest, mean - reach).alias("low"),
-            F.least(highest, mean + reach).alias("high"),
-        )
-        plants = materialize(narrowed, "clipping")
-        if plants.where("min_mw < low OR max_mw > high").isEmpty():
-            return plants.drop("size", "low", "high")
 
 
-def clip_outliers(facts: DataFrame, gather_up_to: int = 100_000) -> DataFrame:
+def clip_outliers(facts: DataFrame) -> DataFrame:
     """Per plant, remove values over three sample deviations from the mean until none is left.
 
-    Returns what each plant keeps, as in ``SUMMARY_SCHEMA``.
+    Returns each plant's ``kept_rows`` and ``removed_rows``, the ``rounds`` that removed any, and
+    the mean and range of what it keeps.
     """
-    values = dated(facts).select("plant_id", "avg_mw")
-    tallies = materialize(values.groupBy(values.columns).count(), "tallies")
-    large = (
-        tallies.groupBy("plant_id")
-        .agg(F.sum("count").alias("size"), F.count("*").alias("distinct_values"))
-        .where(F.col("distinct_values") > gather_up_to)
+    values = dated(facts).selectExpr(
+        "plant_id", "avg_mw", "bigint(NULL) AS size", "0 AS rounds", "1D AS unit"
     )
-    if large.isEmpty():
-        return _clip_in_tasks(tallies)
-    large = materialize(large, "plant-sizes")
-    ordinary = tallies.join(broadcast_if_small(large), "plant_id", "left_anti")
-    return _clip_in_tasks(ordinary).unionByName(_clip_by_aggregates(values, large))
+    settled = []
+    with Workspace(facts.sparkSession, "clipping") as work:
+        while True:
+            plants = work.store(_one_round(values))
+            settled.append(plants.where("settled"))
+            bounds = plants.where("NOT settled").select("plant_id", "next.*")
+            if bounds.isEmpty():
+                break
+            bounded = values["plant_id", "avg_mw"].join(broadcast_if_small(bounds), "plant_id")
+            values = work.store(bounded.where("avg_mw BETWEEN low AND high").drop("low", "high"))
+        figures = ["kept_rows", "removed_rows", "rounds", "mean_mw", "min_mw", "max_mw"]
+        return materialize(reduce(DataFrame.union, settled).select("plant_id", *figures), "clipped")
 
 
 def removed_facts(facts: DataFrame, summary: DataFrame) -> DataFrame:
     """The facts that clipping removed, each with the range that its plant kept."""
     ranges = summary.where(F.col("removed_rows") > 0).select("plant_id", "min_mw", "max_mw")
-    return dated(facts).join(ranges, "plant_id").where("avg_mw NOT BETWEEN min_mw AND max_mw")
+    matched = dated(facts).join(broadcast_if_small(ranges), "plant_id")
+    return matched.where("avg_mw NOT BETWEEN min_mw AND max_mw")
