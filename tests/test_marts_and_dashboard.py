@@ -60,6 +60,8 @@ def test_normalizing_derives_only_absent_columns(spark):
     wanted = ["year", "month", "gwh"]
     assert rows_of(cleaning.normalize_schema(bare).select(wanted)) == [(2020, 7, 5.0)]
     assert rows_of(cleaning.normalize_schema(stated).select(wanted)) == [(1999, 2, 1.25)]
+    year_alone = cleaning.normalize_schema(stated.drop("month"))
+    assert rows_of(year_alone.select(wanted)) == [(2020, 7, 1.25)]
 
 
 def test_a_year_without_renewables_is_absent_from_the_mix(annual):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wattmix.operators import lookups
+from wattmix.operators import lookups, slicing
 from wattmix.operators.cleaning import clean_and_enrich
 from wattmix.operators.slicing import Slice
 from wattmix.plans.transformation import publish_facts
@@ -54,8 +54,10 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, small_dir, monke
     ],
 )
 def test_the_large_table_is_scanned_once_and_only_for_needed_columns(
-    session, small_dir, name, columns
+    session, small_dir, name, columns, monkeypatch
 ):
+    # Keeps the scan behind a slice's stored cells in the plan that is inspected.
+    monkeypatch.setattr(slicing, "materialize", lambda cells, purpose: cells)
     plan = final_plan(QUERIES[name](session, small_dir))
     (schema,) = re.findall(r"FileScan .*/generation_\w+\.parquet.*ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", schema) == columns.split()
@@ -73,3 +75,22 @@ def test_a_slice_prunes_years_and_pushes_sources_into_the_scan(session, small_di
     plan = final_plan(Slice(2020, 2021, ["1", "02"], ["Solar", "Nuclear"]).apply(facts))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2020", plan)
     assert "In(month, [1,2])" in plan and "In(source, [Nuclear,Solar])" in plan
+
+
+@pytest.mark.parametrize(("name", "first_year"), [("filter_slice", 2017), ("latest_year", 2024)])
+def test_a_range_of_periods_reaches_the_scan(session, small_dir, name, first_year):
+    plan = final_plan(QUERIES[name](session, small_dir))
+    assert f"GreaterThanOrEqual(period,{first_year}-01-01), LessThanOrEqual(period," in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    """slice_annual period_composition slice_renewable_mix seasonal_profile leading_source
+    kpi_source_growth slice_summary approx_active_plants""".split(),
+)
+def test_no_slice_is_shuffled_by_source(spark, small_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(QUERIES[name](session, small_dir))
+    assert re.search("BroadcastHashJoin.*wanted", plan)
+    assert not re.search("(SortMerge|ShuffledHash)Join.*(wanted|source)", plan)

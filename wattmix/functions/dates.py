@@ -18,6 +18,11 @@ def day_of(instant: str) -> Column:
     return F.expr(f"date({instant})")
 
 
+def in_years(day: str, first: int, last: int) -> Column:
+    """Whether a date lies in a range of years. Unlike a test of its year, this reaches the scan."""
+    return F.expr(f"{day} >= make_date({first:d}, 1, 1) AND {day} <= make_date({last:d}, 12, 31)")
+
+
 def week_start(moment: str) -> Column:
     """The Monday on or before a date or instant."""
     return F.expr(f"trunc(date({moment}), 'week')")

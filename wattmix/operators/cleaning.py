@@ -101,15 +101,16 @@ def located(rows: DataFrame) -> DataFrame:
 def normalize_schema(dataset: DataFrame) -> DataFrame:
     """Give a published dataset the ``gwh``, ``year`` and ``month`` that the dashboard needs.
 
-    Only absent columns are derived, and present ones are trusted. Energy is derived to one decimal,
-    for the rows that cleaning would keep.
+    Absent energy is derived to one decimal, for the rows that cleaning would keep. Without a month,
+    both month and year come from the period. Otherwise present columns are trusted.
     """
     if "gwh" not in dataset.columns:
         dataset = add_energy(drop_invalid(dataset), digits=1)
+    stated = dataset.columns if "month" in dataset.columns else []
     calendar = {"year": F.year, "month": F.month}
     return dataset.withColumns(
         {
-            name: F.col(name).cast("int") if name in dataset.columns else derive("period")
+            name: F.col(name).cast("int") if name in stated else derive("period")
             for name, derive in calendar.items()
         }
     )

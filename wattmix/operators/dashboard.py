@@ -166,7 +166,7 @@ def slice_summary(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) ->
     slices = RequestedSlices(requests)
     totals = (
         classify_source(_endpoints(slices, cells), taxonomy)
-        .groupBy("slice_id", "last_year")
+        .groupBy("slice_id", "start_year", "last_year")
         .agg(
             exact_sum("start_gwh").alias("start_gwh"),
             exact_sum("last_gwh").alias("last_gwh"),
@@ -180,6 +180,7 @@ def slice_summary(cells: DataFrame, requests: DataFrame, taxonomy: DataFrame) ->
     )
     return slices.answer(totals).select(
         "request_id",
+        "start_year",
         "last_year",
         "start_gwh",
         "last_gwh",

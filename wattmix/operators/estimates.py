@@ -79,12 +79,12 @@ def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("year", F.explode(F.sequence("years.year_from", "years.year_to")))
     )
     range_cells = (
-        range_years.join(cells, "year")
+        cells.join(broadcast_if_small(materialize(range_years, "year-ranges")), "year")
         .groupBy("years", "month", "source")
         .agg(F.hll_union_agg("plants").alias("plants"))
     )
     estimates = (
-        slices.select(range_cells, in_years="years = struct(year_from, year_to)")
+        slices.select(range_cells, year_test="years = struct(year_from, year_to)")
         .groupBy("slice_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("plants")).alias("active_plants"))
     )

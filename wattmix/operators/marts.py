@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import add_share, exact_sum, percent
+from wattmix.functions.dates import in_years
 from wattmix.operators.cleaning import classify_source, dated, listed_in
 from wattmix.vocabulary import NEW_RENEWABLES
 
@@ -82,9 +83,10 @@ def monthly_share(facts: DataFrame) -> DataFrame:
     return add_share(monthly, "gwh", ["year", "month"], digits=2)
 
 
-def latest_year(table: DataFrame) -> DataFrame:
-    """The rows of the latest year."""
-    return table.where(F.col("year") == table.agg(F.max("year")).scalar())
+def latest_year(facts: DataFrame) -> DataFrame:
+    """The facts of the latest year. It is looked up first, so that the scan can skip all others."""
+    latest = facts.agg(F.zeroifnull(F.max("year"))).first()[0]
+    return facts.where(in_years("period", latest, latest))
 
 
 def generation_cube(facts: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattmix.functions.dates import in_years
+from wattmix.operators.lookups import broadcast_if_small
+from wattmix.sources.scratch import materialize
 from wattmix.sources.tables import SCHEMAS
 
 _ALL_MONTHS = sum(1 << month for month in range(1, 13))
@@ -31,16 +34,21 @@ _SOURCES = """
 
 @dataclass(frozen=True)
 class Slice:
-    """One filter setting, applied as a predicate that reaches the scan."""
+    """One filter setting, applied as a predicate that reaches the scan. No years mean all."""
 
-    year_from: int
-    year_to: int
+    year_from: int | None = None
+    year_to: int | None = None
     months: Sequence[str | int | None] | None = None
     sources: Sequence[str | None] | None = None
 
+    def __post_init__(self) -> None:
+        if (self.year_from is None) != (self.year_to is None):
+            raise ValueError("Give both ends of the range of years, or neither")
+
     def apply(self, facts: DataFrame) -> DataFrame:
         """The rows inside the slice."""
-        facts = facts.where(F.col("year").between(self.year_from, self.year_to))
+        if self.year_from is not None:
+            facts = facts.where(F.col("year").between(self.year_from, self.year_to))
         if self.months:
             months = [F.lit(entry).try_cast("int") for entry in self.months]
             facts = facts.where(F.col("month").isin(months))
@@ -48,8 +56,14 @@ class Slice:
             facts = facts.where(F.col("source").isin(list(self.sources)))
         return facts
 
+    def apply_by_period(self, facts: DataFrame) -> DataFrame:
+        """The same where ``year`` is derived from ``period``, and so can't prune the scan."""
+        if self.year_from is not None:
+            facts = facts.where(in_years("period", self.year_from, self.year_to))
+        return self.apply(facts)
+
     def as_request(self, spark: SparkSession) -> DataFrame:
-        """The slice as a table of one filter request."""
+        """The slice, which must state its years, as a table of one filter request."""
         months = [str(entry) for entry in self.months or []]
         request = (0, self.year_from, self.year_to, months, list(self.sources or []))
         return spark.createDataFrame([request], SCHEMAS["slice_requests"])
@@ -77,18 +91,20 @@ class RequestedSlices:
         self.settings = grouped.where("request_id = slice_id").drop("request_id")
 
     def select(
-        self, cells: DataFrame, in_years: str = "year BETWEEN year_from AND year_to"
+        self, cells: DataFrame, year_test: str = "year BETWEEN year_from AND year_to"
     ) -> DataFrame:
         """Pair each setting with the pre-aggregated cells inside it.
 
-        Cells have ``month``, ``source`` and ``year``, unless ``in_years`` matches years another
+        Cells have ``month``, ``source`` and ``year``, unless ``year_test`` matches years another
         way. This is an equi-join on the source: every cell is also filed under null, the key of
-        the settings that take all sources.
+        the settings that take all sources. Shuffling on so few keys would leave most tasks idle, so
+        the cells are stored and broadcast if their size allows.
         """
+        cells = broadcast_if_small(materialize(cells, "cells"))
         wanted = self.settings.withColumn("wanted", F.explode("sources")).drop("sources")
         filed = cells.withColumn("filed", F.explode(F.array("source", F.lit(None))))
         in_months = "bit_get(month_mask, if(month BETWEEN 1 AND 12, month, 0)) = 1"
-        matches = wanted.join(filed, F.expr(f"wanted <=> filed AND {in_years} AND {in_months}"))
+        matches = wanted.join(filed, F.expr(f"wanted <=> filed AND {year_test} AND {in_months}"))
         return matches.drop("wanted", "filed", "month_mask")
 
     def answer(self, answers: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Delivering the standing reports and the dashboard's data from a processed zone."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,4 +79,7 @@ def summarize_view(
 ) -> DataFrame:
     """The KPI figures of one view, from the cells of the last refresh rather than the facts."""
     cells = spark.read.parquet(table_path(dashboard_dir, _CELLS))
+    if view.year_from is None:
+        first, last = cells.selectExpr("min(year)", "max(year)").first()
+        view = replace(view, year_from=first, year_to=last)
     return dashboard.slice_summary(cells, view.as_request(spark), taxonomy).drop("request_id")

@@ -55,7 +55,7 @@ def _cells_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def filter_slice(spark: SparkSession, data_dir: str, view: Slice = WARM_SEASON) -> DataFrame:
     """The facts behind one dashboard filter."""
-    inside = view.apply(inputs.facts(spark, data_dir))
+    inside = view.apply_by_period(inputs.facts(spark, data_dir))
     return inside.select("plant_id", "period", "year", "month", "source", "subsystem", "gwh")
 
 
@@ -173,12 +173,16 @@ FROM (SELECT *, unnest((SELECT list(t.source) FROM source_taxonomy AS t)) AS kno
 GROUP BY request_id, known, year_from, last_year"""
 
 
-def slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, the figures behind all KPI cards and insights."""
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, requests = _cells_and_requests(spark, data_dir)
     return dashboard.slice_summary(cells, requests, inputs.taxonomy(spark, data_dir))
 
 
+def slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the figures behind all KPI cards and insights."""
+    return _summary(spark, data_dir).drop("start_year")
+
+
 SLICE_SUMMARY_SQL = f"""WITH {_SLICES_CTE}
 SELECT request_id, last_year, {_sql_total("year_from")} AS start_gwh,
        {_sql_total("last_year")} AS last_gwh, last_gwh / 1000 AS total_twh,
@@ -209,12 +213,13 @@ KPI_RENEWABLE_SHARE_SQL = f"SELECT request_id, last_year, renewable_pct FROM ({S
 
 def total_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the change in total generation from its start year to its last year."""
-    summary = slice_summary(spark, data_dir)
-    return summary.select("request_id", "last_year", "start_gwh", "last_gwh", "change_pct")
+    figures = ["start_year", "last_year", "start_gwh", "last_gwh", "change_pct"]
+    return _summary(spark, data_dir).select("request_id", *figures)
 
 
 TOTAL_CHANGE_SQL = f"""
-SELECT request_id, last_year, start_gwh, last_gwh, change_pct FROM ({SLICE_SUMMARY_SQL})"""
+SELECT request_id, year_from AS start_year, last_year, start_gwh, last_gwh, change_pct
+FROM ({SLICE_SUMMARY_SQL}) JOIN slice_requests USING (request_id)"""
 
 
 def approx_active_plants(spark: SparkSession, data_dir: str) -> DataFrame:
