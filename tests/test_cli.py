@@ -6,7 +6,7 @@ import shutil
 import pandas as pd
 import pytest
 
-from tests.support import assert_matches_sql, message, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, message, rows_of, table
 from wattmix.cli import main
 from wattmix.queries import marts, reports, revisions
 from wattmix.sources.register_files import ENCODING, HEADER
@@ -50,6 +50,9 @@ def test_from_declarations_to_reports_dashboard_and_revisions(spark, run, small_
     revised = read("revised").select(columns)
     assert_matches_sql(revised, revisions.REFRESH_MARTS_INCREMENTAL_SQL, small_dir)
 
+    run("dashboard", processed, tmp_path, "--output", tmp_path / "all_years")
+    assert rows_of(read("all_years").select("start_year", "last_year")) == [(2015, 2025)]
+
     run("backfill", small_dir, processed, "--reload", 2023, 2024, "--load-no", 2)
     exported = pd.read_csv(processed / "annual_by_source.csv")
     assert exported.total_gwh.sum() == pytest.approx(revised.toPandas().total_gwh.sum())
@@ -81,6 +84,10 @@ def test_from_downloaded_files_to_the_annual_mart(spark, run, tmp_path):
         ("generation", 2021, 1, 1, 0),
     ]
 
+    run("transform", raw, tmp_path / "from_records")
+    unlabelled = pd.read_csv(tmp_path / "from_records" / "annual_by_source.csv")
+    assert unlabelled[["year", "source", "total_gwh"]].values.tolist() == [[2020, "Outro", 72.0]]
+
     labels = pd.DataFrame({"nom_tipousina": ["SOLAR"], "source": ["Solar"]})
     labels.to_parquet(data / "plant_type_labels.parquet")
     run("responses-to-marts", data, raw, tmp_path / "processed")
@@ -89,6 +96,24 @@ def test_from_downloaded_files_to_the_annual_mart(spark, run, tmp_path):
     assert mix == "year,renewable_gwh,renewable_pct\n2020,72.0,100.0\n"
 
 
+def test_streaming_revising_and_reporting_share_one_folder(spark, run, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/generation_raw.parquet")
+    for half in (0, 1):
+        arrived = raw.where(f"plant_id % 2 = {half}")
+        arrived.write.parquet(str(tmp_path / "generation_raw.parquet"), "append")
+        run("stream", "annual-mart", tmp_path, tmp_path / "live")
+        if half == 0:
+            run("revise", small_dir, tmp_path / "live")
+    run("transform", small_dir, tmp_path / "batch")
+    run("revise", small_dir, tmp_path / "batch")
+
+    for route in ("live", "batch"):
+        run("reports", tmp_path / route, tmp_path / route)
+    for name in ("generation_overview.parquet", "seasonality_stats.parquet"):
+        live, batch = (spark.read.parquet(str(tmp_path / way / name)) for way in ("live", "batch"))
+        assert_rows(live, rows_of(batch))
+
+
 def test_transforming_without_a_raw_dataset_fails_clearly(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="generation_raw"):
         run("transform", tmp_path, tmp_path / "processed")
@@ -106,6 +131,7 @@ def test_a_stream_catches_up_with_its_folder(spark, run, tmp_path):
     ("command", "stored"),
     [
         (["resume"], "records.parquet"),
+        (["ingest-register"], "register_lines.parquet"),
         (["compact"], "current_readings.parquet"),
         (["register", "--start"], "plant_register.parquet/snapshot=2"),
     ],

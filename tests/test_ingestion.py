@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,11 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_rows, at, data_files, rows_of, table
 from wattmix.plans import ingestion
 from wattmix.plans.field_union import combine_feeds
+from wattmix.plans.open_register import land_register, profile_columns
 from wattmix.plans.resumable import ResumableIngestion
+from wattmix.plans.transformation import responses_to_marts
+from wattmix.sources.register_files import ENCODING
+from wattmix.sources.tables import read_plant_types
 
 
 def responses(spark, *bodies):
@@ -56,14 +61,52 @@ def test_a_stopped_run_is_invisible_and_its_restart_doubles_nothing(spark, tmp_p
     assert data_files(tmp_path) == before
 
 
-def test_combined_tables_keep_clashing_and_surplus_fields(spark, tmp_path):
-    common = {"uf": "a", "UF": "b", "year": "c"}
-    extracts = responses(spark, json.dumps([common, common | {"rare": "d"}]))
-    counts = combine_feeds(extracts, str(tmp_path), max_columns=3)
+def test_every_field_gets_a_column_however_many_there_are(spark, tmp_path):
+    common, rare = {"uf": "a", "UF": "b", "year": "c"}, {f"f{n}": str(n) for n in range(1002)}
+    counts = combine_feeds(responses(spark, json.dumps([common, common | rare])), str(tmp_path))
     filled = dict(counts.select("column_name", "filled_count").collect())
-    assert filled == {"uf": 2, "UF": 2, "year": 2, "rare": 1}
+    assert filled == dict.fromkeys(common, 2) | dict.fromkeys(rare, 1)
 
     combined = spark.read.parquet(str(tmp_path / "generation_combined.parquet"))
-    row = combined.where("size(other_fields) > 0").first().asDict()
-    fields = {"UF": "b", "uf_": "a", "year_": "c", "other_fields": {"rare": "d"}}
-    assert row == {"extract_id": 0, "year": 2020} | fields
+    clashing = {"UF": "b", "uf_": "a", "year_": "c"}
+    row = combined.where("f0 IS NOT NULL").first().asDict()
+    assert row == {"extract_id": 0, "year": 2020} | clashing | rare
+
+
+def test_marts_stay_untouched_when_every_response_fails(spark, taxonomy, tmp_path):
+    record = {"din_instante": "2020-05-01 00:00:00", "nom_subsistema": "Sul", "val_geracao": 50}
+    arguments = (read_plant_types(spark), taxonomy, str(tmp_path / "raw"), str(tmp_path / "out"))
+    mart = rows_of(responses_to_marts(responses(spark, json.dumps([record])), *arguments))
+    before = data_files(tmp_path / "out")
+    assert mart and rows_of(responses_to_marts(responses(spark, "<html>"), *arguments)) == mart
+    assert data_files(tmp_path / "out") == before
+
+
+def test_a_register_lands_with_the_columns_that_its_files_name(spark, tmp_path):
+    old, new = date(2023, 1, 1), date(2024, 1, 1)
+    unusable = [(new, text) for text in ["", "alone\n1", "a;;b\n1", "a;a\n1;2"]]
+    editions = [
+        (old, 'id;"na;me";kw\r\n07;"São ""A""";1,5\r\n\r\n7\r\n8;b;2;\r\n'),
+        (new, "ID;id;kw;void\n1e3;9;3\n1000;9223372036854775807;;\n"),
+    ]
+
+    def files(texts):
+        rows = [(n, day, text.encode(ENCODING)) for n, (day, text) in enumerate(texts)]
+        return table(spark, "capacity_files", [*rows, (99, new, None)])
+
+    landed = land_register(files(editions + unusable), str(tmp_path))
+    assert (landed.skipped_files.count(), landed.overlong_lines) == (5, 1)
+    assert ('São "A"', "1,5") in rows_of(landed.table.select("na;me", "kw"))
+    assert_rows(
+        profile_columns(landed),
+        [
+            *[(old, "id", "bigint", 2, 2, 1), (new, "id", "bigint", 2, 2, 2)],
+            *[(old, "ID", "double", 2, 0, 0), (new, "ID", "double", 2, 2, 1)],
+            *[(old, "na;me", "string", 2, 1, 1), (new, "na;me", "string", 2, 0, 0)],
+            *[(old, "kw", "string", 2, 1, 1), (new, "kw", "string", 2, 1, 1)],
+            *[(old, "void", "string", 2, 0, 0), (new, "void", "string", 2, 0, 0)],
+        ],
+    )
+    before = data_files(tmp_path / "register_lines.parquet")
+    assert land_register(files(unusable), str(tmp_path)) is None
+    assert data_files(tmp_path / "register_lines.parquet") == before

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmix.operators.slicing import Slice
-from wattmix.plans import ingestion, register_store, reporting, transformation
+from wattmix.plans import ingestion, open_register, register_store, reporting, transformation
 from wattmix.plans.fact_store import FactStore
 from wattmix.plans.reading_store import ReadingStore
 from wattmix.plans.resumable import ResumableIngestion
@@ -18,12 +18,13 @@ from wattmix.queries.catalog import QUERIES
 from wattmix.session import build_session
 from wattmix.sources.downloads import read_register_folder, read_response_folder
 from wattmix.sources.storage import exists, table_path, write_table
-from wattmix.sources.tables import read_input, read_taxonomy, stream_input
+from wattmix.sources.tables import read_input, read_plant_types, read_taxonomy, stream_input
 from wattmix.streaming import alerts, annual_mart, feed_health, meter_totals, raw_zone, silences
 from wattmix.streaming.running import catch_up
 from wattmix.vocabulary import FIRST_YEAR, LAST_YEAR
 
 _METERS = "generation_readings"
+_DECADE = (FIRST_YEAR, LAST_YEAR)
 
 # Each streaming job, the tables that it follows as streams, and those that it reads as they are.
 STREAM_JOBS = {
@@ -55,10 +56,20 @@ def import_downloads(spark: SparkSession, download_dir: str, data_dir: str) -> N
 
 
 def ingest(
-    spark: SparkSession, data_dir: str, raw_dir: str, *, years: list[int], datasets: list[str]
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str,
+    *,
+    years: list[int] | None,
+    datasets: list[str],
 ) -> DataFrame:
     """Replace the raw tables from operator responses and register files."""
-    return ingestion.run_ingestion(spark, data_dir, raw_dir, *years, tuple(datasets))
+    return ingestion.run_ingestion(spark, data_dir, raw_dir, *(years or _DECADE), tuple(datasets))
+
+
+def ingest_register(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
+    """Land the register files with whatever columns their headers name."""
+    open_register.land_register(read_input(spark, data_dir, "capacity_files"), raw_dir)
 
 
 def resume(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
@@ -67,11 +78,17 @@ def resume(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
 
 
 def transform(
-    spark: SparkSession, raw_dir: str, processed_dir: str, *, taxonomy: str | None
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    *,
+    taxonomy: str | None,
+    plant_types: str | None,
 ) -> DataFrame:
-    """Publish the fact table, the marts and the CSV exports from monthly declarations."""
+    """Publish the fact table, the marts and the CSV exports from declarations or landed records."""
     classes = read_taxonomy(spark, taxonomy)
-    return transformation.run_transformation(spark, raw_dir, processed_dir, classes)
+    labels = read_plant_types(spark, plant_types) if plant_types else None
+    return transformation.run_transformation(spark, raw_dir, processed_dir, classes, labels)
 
 
 def responses_to_marts(
@@ -80,13 +97,18 @@ def responses_to_marts(
     raw_dir: str,
     processed_dir: str,
     *,
-    years: list[int],
+    years: list[int] | None,
     taxonomy: str | None,
 ) -> DataFrame:
     """Take generation responses through every stage to the published marts."""
     read, classes = partial(read_input, spark, data_dir), read_taxonomy(spark, taxonomy)
     return transformation.responses_to_marts(
-        read("feed_extracts"), read("plant_type_labels"), classes, raw_dir, processed_dir, *years
+        read("feed_extracts"),
+        read("plant_type_labels"),
+        classes,
+        raw_dir,
+        processed_dir,
+        *(years or _DECADE),
     )
 
 
@@ -107,13 +129,14 @@ def dashboard(
     processed_dir: str,
     dashboard_dir: str,
     *,
-    years: list[int],
+    years: list[int] | None,
     months: list[str] | None,
     sources: list[str] | None,
     taxonomy: str | None,
 ) -> DataFrame:
     """Write the filter values and chart series of one view, and show its KPI figures."""
-    view, classes = Slice(*years, months, sources), read_taxonomy(spark, taxonomy)
+    view = Slice(*(years or ()), months=months, sources=sources)
+    classes = read_taxonomy(spark, taxonomy)
     reporting.refresh_dashboard(spark, processed_dir, dashboard_dir, classes, view)
     return reporting.summarize_view(spark, dashboard_dir, classes, view)
 
@@ -190,6 +213,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 _COMMANDS = (
     import_downloads,
     ingest,
+    ingest_register,
     resume,
     transform,
     responses_to_marts,
@@ -207,9 +231,8 @@ _ARGUMENTS = {
     "years": {
         "type": int,
         "nargs": 2,
-        "default": [FIRST_YEAR, LAST_YEAR],
         "metavar": ("FIRST", "LAST"),
-        "help": "default: %(default)s",
+        "help": f"default: {FIRST_YEAR} to {LAST_YEAR} when ingesting, all on the dashboard",
     },
     "datasets": {
         "nargs": "+",
@@ -218,6 +241,7 @@ _ARGUMENTS = {
         "help": "default: %(default)s",
     },
     "taxonomy": {"help": "Parquet table of source classes; default: the built-in ones"},
+    "plant_types": {"help": "Parquet table of plant types' sources; default: the built-in ones"},
     "months": {"nargs": "+", "help": "month numbers; default: all"},
     "sources": {"nargs": "+", "help": "source labels; default: all"},
     "reload": {"type": int, "nargs": "+", "required": True, "metavar": "YEAR"},

@@ -1,10 +1,14 @@
 """The marts, and the jobs that publish them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmix.operators import marts
-from wattmix.plans import transformation
-from wattmix.plans.transformation import ANNUAL_MART, MIX_MART
+from wattmix.plans import ingestion, transformation
+from wattmix.plans.resumable import ResumableIngestion
+from wattmix.plans.transformation import ANNUAL_MART, FACTS, MIX_MART
 from wattmix.queries import inputs
 from wattmix.queries.inputs import (
     ANNUAL_CTE,
@@ -15,8 +19,12 @@ from wattmix.queries.inputs import (
     sql_exact,
     sql_half_even,
 )
+from wattmix.session import run_together
 from wattmix.sources.scratch import materialize, scratch_dir
+from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.sources.tables import read_input
+from wattmix.streaming.raw_zone import land_responses
+from wattmix.streaming.running import replay
 
 
 def annual_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +180,44 @@ SELECT year, source, coalesce(source_type, 'Outro') AS source_type, cents / 100
        {ANNUAL_SHARE} AS share_pct
 FROM (SELECT *, sum(cents) OVER (PARTITION BY year) AS year_cents FROM years)
 LEFT JOIN source_taxonomy USING (source)"""
+
+
+def transform_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses by each route of ingestion, transform each raw zone and show its facts."""
+    extracts = read_input(spark, data_dir, "feed_extracts")
+    taxonomy, labels = inputs.taxonomy(spark, data_dir), inputs.labels(spark, data_dir)
+    routes = {
+        "batch": partial(ingestion.run_ingestion, spark, data_dir, datasets=("generation",)),
+        "resumed": lambda to: ResumableIngestion(spark, to).run(extracts),
+        "stream": lambda to: replay(partial(land_responses, raw_dir=to), [extracts], "fetched_at"),
+    }
+    shown = """
+        period date, source string, subsystem string, source_type string, avg_mw double,
+        gwh double"""
+
+    def land_and_transform(route: str) -> DataFrame:
+        raw_dir, processed_dir = scratch_dir(spark, "raw"), scratch_dir(spark, "processed")
+        routes[route](raw_dir)
+        if transformation.landed_generation(spark, raw_dir) is not None:
+            transformation.run_transformation(spark, raw_dir, processed_dir, taxonomy, labels)
+        facts = read_or_empty(spark, table_path(processed_dir, FACTS), shown)
+        return facts.select(F.lit(route).alias("route"), "*")
+
+    jobs = [partial(land_and_transform, route) for route in routes]
+    return reduce(DataFrame.union, run_together(spark, *jobs))
+
+
+TRANSFORM_LANDED_RECORDS_SQL = f"""WITH {RECORDS_CTE},
+months AS (
+    SELECT route, date_trunc('month', din_instante)::DATE AS period,
+           coalesce(source, 'Outro') AS source, nom_subsistema AS subsystem,
+           sum({sql_exact("val_geracao")}) AS total, count(DISTINCT din_instante) AS instants
+    FROM (SELECT *, unnest(['batch', 'resumed', 'stream']) AS route FROM records)
+    LEFT JOIN plant_type_labels USING (nom_tipousina)
+    WHERE feed = 'generation' AND (route <> 'batch' OR year BETWEEN 2015 AND 2024)
+      AND din_instante IS NOT NULL AND nom_subsistema IS NOT NULL AND val_geracao >= 0
+    GROUP BY 1, 2, 3, 4)
+SELECT route, period, source, subsystem, coalesce(source_type, 'Outro') AS source_type,
+       total / (instants * 1000000) AS avg_mw,
+       {sql_half_even("total * 72", "instants * 1000000")} / 100 AS gwh
+FROM months LEFT JOIN source_taxonomy USING (source)"""

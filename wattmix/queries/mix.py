@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmix.operators import hydrology, mix
+from wattmix.operators import attribution, hydrology, mix
 from wattmix.plans.analyses import publish_sample
 from wattmix.queries import inputs
 from wattmix.queries.inputs import FACTS_CTE
@@ -170,3 +170,23 @@ def sampled_mix_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 STRATUM_MOMENTS_SQL = f"""WITH {FACTS_CTE}
 SELECT year, source, count(*), sum(cents) / 100, sum(cents * cents) / 10000
 FROM facts GROUP BY ALL"""
+
+
+def growth_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's yearly change, split into like-for-like output and plants coming and going."""
+    return attribution.growth_attribution(inputs.facts(spark, data_dir))
+
+
+GROWTH_ATTRIBUTION_SQL = f"""WITH {FACTS_CTE},
+months AS (SELECT source, plant_id, year, month, sum(cents) AS present FROM facts GROUP BY ALL)
+SELECT year, source, sum(coalesce(present, 0) - coalesce(past, 0)) / 100 AS change_gwh,
+       sum(if(past IS NULL, present, 0)) / 100 AS entered_gwh,
+       sum(if(present IS NULL, past, 0)) / 100 AS left_gwh,
+       coalesce(sum(present - past), 0) / 100 AS continuing_gwh,
+       100 * sum(present - past) / nullif(sum(past) FILTER (present IS NOT NULL), 0)
+           AS continuing_pct
+FROM months
+FULL JOIN (SELECT source, plant_id, year + 1 AS year, month, present AS past FROM months)
+USING (source, plant_id, year, month)
+WHERE year > (SELECT min(year) FROM facts) AND year <= (SELECT max(year) FROM facts)
+GROUP BY year, source"""

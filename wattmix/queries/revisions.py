@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmix.functions.dates import month_start
-from wattmix.operators import revisions
+from wattmix.operators import revisions, vintages
 from wattmix.operators.cleaning import dated
 from wattmix.plans.fact_store import FactStore, report_refused_batches
+from wattmix.queries import inputs
 from wattmix.queries.inputs import ANNUAL_SHARE, FACTS_CTE, sql_exact, sql_half_even, sql_number
 from wattmix.sources.scratch import scratch_dir
 from wattmix.sources.tables import read_input, read_taxonomy
@@ -19,17 +20,19 @@ typed AS (
           FROM generation_revisions))"""
 
 _MERGED_CTE = f"""{FACTS_CTE}, {_TYPED_CTE},
-winners AS (
-    SELECT *, date_trunc('month', day)::DATE AS month_start
+usable AS (
+    SELECT *, date_trunc('month', day)::DATE AS month_start,
+           {sql_half_even(sql_exact("mw") + " * 72", "1000000")} AS cents
     FROM typed
-    WHERE accepted AND day IS NOT NULL AND (withdrawn OR (source IS NOT NULL AND mw >= 0))
+    WHERE accepted AND day IS NOT NULL AND (withdrawn OR (source IS NOT NULL AND mw >= 0))),
+winners AS (
+    FROM usable
     QUALIFY row_number() OVER (PARTITION BY plant_id, month_start ORDER BY revision_id DESC) = 1),
 merged AS (
     SELECT plant_id, month_start, source, subsystem, avg_mw, cents, NULL::BIGINT AS revision_id
     FROM facts ANTI JOIN winners USING (plant_id, month_start)
     UNION ALL
-    SELECT plant_id, month_start, source, subsystem, mw,
-           {sql_half_even(sql_exact("mw") + " * 72", "1000000")}, revision_id
+    SELECT plant_id, month_start, source, subsystem, mw, cents, revision_id
     FROM winners WHERE NOT withdrawn)"""
 
 
@@ -85,3 +88,31 @@ SELECT year, source, cents / 100 AS total_gwh, {ANNUAL_SHARE} AS share_pct, prev
        year IN (SELECT year(day) FROM winners) AS refreshed
 FROM (SELECT *, sum(cents) OVER (PARTITION BY year) AS year_cents FROM rebuilt)
 LEFT JOIN earlier USING (year, source)"""
+
+
+def annual_mart_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual mart as it stood on each day that revisions arrived, to trace a quoted figure."""
+    incoming = read_input(spark, data_dir, "generation_revisions")
+    refused = report_refused_batches(incoming, scratch_dir(spark, "revisions"))
+    usable = revisions.usable_revisions(revisions.screen_revisions(incoming, refused))
+    return vintages.annual_mart_vintages(inputs.facts(spark, data_dir), usable)
+
+
+ANNUAL_MART_VINTAGES_SQL = f"""WITH {_MERGED_CTE},
+days AS (SELECT DISTINCT issued_at::DATE AS as_of FROM usable),
+standing AS (
+    FROM days JOIN usable ON issued_at::DATE <= as_of
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, plant_id, month_start ORDER BY revision_id DESC) = 1),
+rebuilt AS (
+    SELECT as_of, year(month_start)::INT AS year, source, sum(cents) AS cents
+    FROM (SELECT as_of, month_start, source, cents
+          FROM (SELECT *, unnest((SELECT list(as_of) FROM days)) AS as_of FROM facts)
+          ANTI JOIN standing USING (as_of, plant_id, month_start)
+          UNION ALL SELECT as_of, month_start, source, cents FROM standing WHERE NOT withdrawn)
+    GROUP BY ALL)
+SELECT as_of, year, source, cents / 100 AS total_gwh, {ANNUAL_SHARE} AS share_pct,
+       (cents - coalesce(original, 0)) / 100 AS revised_gwh
+FROM (SELECT *, sum(cents) OVER (PARTITION BY as_of, year) AS year_cents FROM rebuilt)
+LEFT JOIN (SELECT year, source, sum(cents) AS original FROM facts GROUP BY ALL)
+USING (year, source)"""
