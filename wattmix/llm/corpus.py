@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmix.sources.storage import table_path
+from wattmix.sources.storage import quoted, table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -38,5 +38,4 @@ def boxed(rows: DataFrame, *replaced: str) -> Column:
 
     Boxed columns can't clash with an operator's own; ``select("row.*")`` brings them back.
     """
-    quoted = ["`" + name.replace("`", "``") + "`" for name in rows.drop(*replaced).columns]
-    return F.struct(*quoted).alias("row")
+    return F.struct(*map(quoted, rows.drop(*replaced).columns)).alias("row")

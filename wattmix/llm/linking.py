@@ -24,7 +24,7 @@ from wattmix.llm.components import connected_components
 from wattmix.llm.shingles import ShingleSets, exact_jaccard
 from wattmix.llm.skew import join_lookup, salted_join
 from wattmix.operators.lookups import broadcast_if_small
-from wattmix.sources.scratch import Workspace, materialize
+from wattmix.sources.scratch import Workspace, materialize, release_shuffles
 
 _PAIR = ["doc_id", "other_id"]
 
@@ -185,6 +185,7 @@ def _links(
 
     with_smallest = _with_both_sides(work.store(_pairs_with_smallest(members)), outlines)
     stars = connected_components(confirmed(with_smallest), work)
+    release_shuffles(docs.sparkSession)
     unsettled = work.store(_unsettled(members, stars, work).join(outlines, "doc_id"))
     return stars.union(confirmed(_pairs_across_components(unsettled)))
 
@@ -204,11 +205,13 @@ def group_similar(docs: DataFrame, banding: Banding, similarity: Similarity) ->
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = work.store(_originals(linkable))
         keys = work.store(banding.keys(_shared_bands(originals)))
+        release_shuffles(docs.sparkSession)
         links = _links(docs, originals, keys, similarity, work)
 
         firsts = originals.select("digest", F.col("doc_id").alias("other_id"))
         copies = salted_join(linkable, firsts, "digest", spread_by="doc_id").select(_PAIR)
         stars = connected_components(work.store(links.union(copies)), work)
+        release_shuffles(docs.sparkSession)
         grouped = join_lookup(sketches, stars, "doc_id", spread_by="digest", how="left").select(
             "doc_id",
             "n_shingles",
