@@ -70,8 +70,25 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d*(?=\d{10}$)", 0)
     national = F.substr(value, F.length(country) + 1)
     digits = _permute_digits(_numbers(national), cipher, F.lit("phone"))
-    valid = F.size(_numbers(value)).between(10, 15)
-    return F.when(valid, F.concat(country, _refill(national, r"\d", digits)))
+    return F.concat(country, _refill(national, r"\d", digits))
+
+
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two digits that make account, country and check 1 modulo 97, with A as 10 and so on."""
+    characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    numbers = F.transform(characters, lambda one: F.conv(one, 36, 10).cast("int"))
+    rest = F.aggregate(
+        numbers, F.lit(0), lambda r, n: (r * F.when(n < 10, 10).otherwise(100) + n) % 97
+    )
+    return F.format_string("%02d", 98 - rest)
+
+
+def _iban(value: Column, cipher: Feistel) -> Column:
+    """Permutes the account's digits, keeps its letters and country, and renews the check digits."""
+    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    permuted = _refill(account, r"\d", _permute_digits(_numbers(account), cipher, country))
+    renewed = let(permuted, lambda new: F.concat(country, _iban_check(country, new), new))
+    return F.when(_iban_check(country, account) == F.substring(value, 3, 2), renewed)
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -139,10 +156,12 @@ _EMAIL = _Format(
 def _number_formats(day_first: bool) -> list[_Format]:
     grouped_card = r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-    international = r"\+\d{10,15}|\+\d{1,3}(?:[ .-]\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}"
+    international = r"\+\d(?:[ .()-]{0,2}\d){9,14}"
+    iban = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){1,6}(?: [A-Z\d]{0,3}\d))"
     return [
         _Format("card", rf"[2-6]\d{{12,18}}|{grouped_card}", _card),
         _Format("phone", f"{north_american}|{international}", _phone),
+        _Format("iban", iban, _iban),
         _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
         _Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
         _Format("date", r"\d{4}-\d\d-\d\d", _date("yyyy-MM-dd")),
@@ -155,7 +174,8 @@ def _rewrite(docs: DataFrame, cipher: Feistel, day_first: bool) -> DataFrame:
     numbers = _number_formats(day_first)
     # A number stands alone: it is no part of a word, a decimal or a longer dotted or dashed code.
     any_number = "|".join(one.pattern for one in numbers)
-    lone_number = rf"(?=[\d(+])(?<!\w)(?<!\d[.-])(?:{any_number})(?![\w&&[^T]]|T\D|[.-]\d)"
+    start, end = r"(?=[A-Z]{0,2}+[\d(+])(?<!\w)(?<!\d[.-])", r"(?=T\d\d:|(?!\w|[.-]\d))"
+    lone_number = f"{start}(?:{any_number}){end}"
     anything = rf"(?<![\p{{L}}\d._%+-]){_EMAIL.pattern}|{lone_number}"
 
     def replaced(value: Column) -> Column:
@@ -184,9 +204,9 @@ def _rewrite(docs: DataFrame, cipher: Feistel, day_first: bool) -> DataFrame:
 def pseudonymize(docs: DataFrame, key: str, day_first: bool = False) -> DataFrame:
     """Rewrite ``text`` and add ``pseudonyms``: the ``kind`` and new ``value`` of each replacement.
 
-    Replaced are card numbers that pass the Luhn check, phone numbers, US social security numbers,
-    IPv4 addresses, real dates from 1900 to 2099 and the mailboxes of e-mail addresses. Lookalikes
-    that fail validation stay. ``day_first`` says how dates with slashes are read.
+    Replaced are card numbers and IBANs with right check digits, phone numbers, US social security
+    numbers, IPv4 addresses, real dates from 1900 to 2099 and the mailboxes of e-mail addresses.
+    Lookalikes that fail validation stay. ``day_first`` says how dates with slashes are read.
 
     A null text stays null and an empty one empty, both without pseudonyms. Rows are rewritten one
     by one and whole, so repeated rows stay repeated, other columns pass through and an empty table
