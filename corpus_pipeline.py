@@ -5,11 +5,14 @@ tables. Its result is written as Parquet and read again as the next stage's ``do
 last return the columns that they were given, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmix.llm import exact_dedup, mixing, near_dedup, packing, quality, tokens
 from wattmix.llm.corpus import read_documents
 from wattmix.llm.queries import SEQUENCE_TOKENS, standard_quality_model, standard_recipe
+from wattmix.session import build_session
 from wattmix.sources.scratch import Workspace
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = work.store(stage(spark, docs, sf_dir))
         # Packing stores its pieces itself, so the corpora in between can go.
         return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the sequences to")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data_dir)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
