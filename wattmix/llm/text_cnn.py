@@ -26,7 +26,8 @@ ROWS_PER_WORD = 1 + len(STEM_LETTERS)
 
 _WIDEST = max(WIDTHS)
 _WINDOWS_AT_ONCE = 2**14
-_MIN_STEPS = 8000
+# A small sample gets further epochs to reach this many steps, but only so many.
+_WANTED_STEPS, _MAX_EPOCHS = 8000, 40
 _RATE, _EMBEDDING_RATE = 0.05, 0.05
 # Filters share one matrix. This marks the entries that lie within each one's width.
 _FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
@@ -89,7 +90,7 @@ class Network:
         return np.fromiter(map(self._predict, pooled), float, len(texts))
 
     def gradients(self, rows: np.ndarray, label: float) -> tuple[np.ndarray, list[np.ndarray]]:
-        """For one text's log loss: the embedding rows it reaches, and the gradient of each field."""
+        """For one text's log loss: the embedding rows it reaches, and each field's gradient."""
         vectors = self._vectors(rows)
         activations, windows = self._pool(vectors, np.arange(len(rows)))
         error = self._predict(activations) - label
@@ -126,7 +127,7 @@ def _blame(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> Network:
     """Fit by stochastic gradient descent on texts given as their words' embedding rows.
 
-    Without both labels there is nothing to tell apart, and the network answers the one it saw, or 0.
+    Without both labels there is nothing to tell apart; the network answers the one it saw, or 0.
     """
     random = np.random.default_rng(seed)
     count = len(_REACH)
@@ -144,7 +145,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -
 
     dense = [network.filters, network.biases, network.head]
     squares = [np.full(weights.shape, 0.1) for weights in dense]
-    for _ in range(max(epochs, -(-_MIN_STEPS // len(texts)))):
+    for _ in range(max(epochs, min(_WANTED_STEPS // len(texts), _MAX_EPOCHS))):
         for example in random.permutation(len(texts)):
             rows, (by_row, *by_weight) = network.gradients(texts[example], labels[example])
             np.subtract.at(network.embeddings, rows, (_EMBEDDING_RATE * by_row).astype(np.float32))
