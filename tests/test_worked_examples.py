@@ -123,7 +123,8 @@ def test_auditing_quarantine_and_unmapped_labels(given):
 
 
 def test_a_bad_date_refuses_its_batch_and_a_bad_measure_does_not(given):
-    sent = [(1, "2021-02-30", "1"), (1, "2021-02-01", "1"), (2, None, "-2"), (2, "2021-02-01", "2f")]
+    real, impossible = "2021-02-01", "2021-02-30"
+    sent = [(1, impossible, "1"), (1, real, "1"), (2, None, "-2"), (2, real, "2f")]
     rows = [(n, b, at(0), 1, day, SOLAR, "Sul", mw, False) for n, (b, day, mw) in enumerate(sent)]
     assert_rows(
         given(generation_revisions=rows)("coerce_types").drop("batch_id"),
@@ -163,8 +164,12 @@ def test_marts_round_to_even_and_reports_away_from_zero(four_years):
     ]
     shares = [(2020, SOLAR, 1, 100), (2022, WIND, 0, None), (2024, WIND, 3, 100)]
     assert rows_of(four_years("new_renewables_share")) == shares
-    ratios = [(2020, None, 1, None), (2021, None, None, None), (2022, 0, 0, None), (2024, 3, 3, 100)]
-    assert rows_of(four_years("hydro_vs_new_renewables")) == ratios
+    assert rows_of(four_years("hydro_vs_new_renewables")) == [
+        (2020, None, 1, None),
+        (2021, None, None, None),
+        (2022, 0, 0, None),
+        (2024, 3, 3, 100),
+    ]
     assert rows_of(four_years("latest_year")["year", "gwh"]) == [(2024, 1), (2024, 2), (2024, 3)]
 
 
@@ -256,12 +261,15 @@ def test_hourly_profile_and_reconciliation(given):
     )
     profile = [(OTHER, 1, 10, 10, 10, 1), (SOLAR, 0, 6, 0, 12, 2)]
     assert rows_of(run("hourly_profile").drop("period")) == profile
-    verdicts = [(1, 10, 11, 2, "agrees"), (2, 10, 8.99, 1, "differs"), (3, 0, None, 0, "undeclared")]
-    assert rows_of(run("reconcile_readings_monthly").drop("period")) == verdicts
+    assert rows_of(run("reconcile_readings_monthly").drop("period")) == [
+        (1, 10, 11, 2, "agrees"),
+        (2, 10, 8.99, 1, "differs"),
+        (3, 0, None, 0, "undeclared"),
+    ]
 
 
 def test_a_tie_interrupts_a_crossover_and_a_missing_year_does_not(given):
-    solar = [fact(year, 1, SOLAR, gwh) for year, gwh in [(2018, 6), (2019, 5), (2020, 7), (2023, 1)]]
+    solar = [fact(y, 1, SOLAR, gwh) for y, gwh in [(2018, 6), (2019, 5), (2020, 7), (2023, 1)]]
     nuclear = [fact(year, 1, NUCLEAR, 5) for year in (2018, 2019, 2020)]
     found = rows_of(given(generation_raw=solar + nuclear)("source_crossovers"))
     assert len(found) == 12
@@ -271,7 +279,8 @@ def test_a_tie_interrupts_a_crossover_and_a_missing_year_does_not(given):
 def test_regions_that_added_the_same_share_a_rank(given):
     totals = [(2020, 1, "A"), (2022, 3, "A"), (2022, 2, "B"), (2021, 9, "C"), (2030, 9, None)]
     facts = [fact(year, 1, SOLAR, gwh, subsystem=place) for year, gwh, place in totals]
-    assert rows_of(given(generation_raw=[*facts, fact(2020, 1, WIND, 4)])("regional_expansion")) == [
+    run = given(generation_raw=[*facts, fact(2020, 1, WIND, 4)])
+    assert rows_of(run("regional_expansion")) == [
         (WIND, "Sul", 4, 0, -4, None, 1),
         (SOLAR, "A", 1, 3, 2, 60, 1),
         (SOLAR, "B", 0, 2, 2, 40, 1),
@@ -356,7 +365,10 @@ def test_plant_growth_coverage_and_attribution(given):
     months = [(2023, 1, 2), (2023, 2, 0), (2023, 5, 7), (2024, 1, 3), (2024, 2, 4), (2024, 3, 5)]
     run = given(
         generation_raw=[fact(year, month, SOLAR, gwh) for year, month, gwh in months],
-        capacity_register=[plant(1, 1.0, "RS", date(2023, 12, 31), date(2024, 3, 9)), plant(2, 1.0)],
+        capacity_register=[
+            plant(1, 1.0, "RS", date(2023, 12, 31), date(2024, 3, 9)),
+            plant(2, 1.0),
+        ],
     )
     growth = run("plant_yoy_growth").orderBy("period").drop("plant_id", "period").collect()
     assert growth[2:] == [(7, 9, None, None), (3, 3, 2, 50), (4, 7, 0, None), (5, 12, None, None)]
