@@ -47,7 +47,7 @@ ODD_TEXTS = [
     (6, "", None, "web"),
     (7, " \x0b\x0c\n", "en", "blank"),
     (8, " one ", "en", None),
-    (9, "Éa b c\x1cd\x00e 😀 K 漢字\u0085 it's  \n\n x", "zh", "Web"),
+    (9, "Éa\u00a0b\u2003c\x1cd\x00e 😀 \u212a 漢字\u0085 it's  \n\n x", "zh", "Web"),
     (10, prose(2, 120_000) + " MIT License", "en", "books"),
     (11, "x" * 20_000, "en", "web"),
     (-5, prose(3), "fr", "é"),

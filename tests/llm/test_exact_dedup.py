@@ -10,7 +10,7 @@ from wattmix.llm.exact_dedup import RepeatFilter, drop_copies, find_copies
 
 
 def test_only_white_space_is_normalised_and_the_smallest_id_stays(spark):
-    texts = ["a\tb", "a \r\n b", "a b", " a b", "A b", "a b", None, "", " "]
+    texts = ["a\tb", "a \r\n b", "a b", " a b", "A b", "a\u00a0b", None, "", " "]
     found = find_copies(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.keep_id for row in found] == [0, 0, 0, 3, 4, 5, 6, 6, 8]
     assert [row.group_size for row in found] == [3, 3, 3, 1, 1, 1, 2, 2, 1]

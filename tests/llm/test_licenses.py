@@ -32,7 +32,7 @@ def test_every_notice_is_recognised_inside_other_text(spark):
 def test_each_place_of_a_name_counts_and_near_misses_do_not(spark):
     texts = [
         "MIT license mit_LICENSE; the GNU General\nPublic License. All rights reserved",
-        "permit license, mit licensed, general public, MİT license, mit license",
+        "permit license, mit licensed, general public, M\u0130T license, mit\u00a0license",
     ]
     assert_rows(
         scan_licenses(documents(spark, [*enumerate(texts), (0, texts[0]), (None, "mit license")])),

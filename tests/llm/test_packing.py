@@ -18,7 +18,7 @@ from wattmix.llm.corpus import read_documents
 from wattmix.llm.packing_plan import plan_sequences
 from wattmix.llm.tokens import ID_TYPE, load_encoder, tokenizer_file
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　aZ9.'é漢😀", "  ", "'s", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZ9.'é漢😀", "  ", "'s", "the"]
 FRAGMENTS += ["[", "]", "[ ]", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4)
 

@@ -1,18 +1,14 @@
 """A keyed, reversible permutation of mixed-radix numbers, as a Spark expression."""
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from wattmix.llm.corpus import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 @dataclass(frozen=True)

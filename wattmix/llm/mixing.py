@@ -56,7 +56,8 @@ def _targets(sources: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     """Share the budget by weight; a source stops at its cap, and the rest take up its excess.
 
     Sources fill up in order of cap over weight. Supposing the first k to be full gives a level of
-    words per unit of weight for the others, and the true level is the highest of those.
+    words per unit of weight for the others, and the true level is the highest of those. These
+    windows see one row per source.
     """
     weighed = recipe.weigh(sources).withColumn("weight", F.greatest("weight", F.lit(0.0)))
     weight = F.col("weight")
@@ -127,7 +128,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and text, one supplies the other columns, which pass through unless a result replaces them. An
     empty table gives an empty mix. Only sizes are queued and sorted; texts are shuffled once.
     """
-    return _draw(docs, boxed(docs, "epoch", "position"), recipe).select("row.*", "epoch", "position")
+    added = ["epoch", "position"]
+    return _draw(docs, boxed(docs, *added), recipe).select("row.*", *added)
 
 
 def resample(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmix.llm.corpus import boxed
-from wattmix.llm.feistel import Feistel, let
+from wattmix.llm.corpus import boxed, let
+from wattmix.llm.feistel import Feistel
 
 # The days from 1900-01-01 to 2099-12-31 number 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)

@@ -48,7 +48,8 @@ class ShingleSets:
 
         runs = np.maximum(words.counts - (width - 1), words.counts > 0)
         offsets = offsets_of(runs)
-        hashes = _scramble(rolling[np.arange(offsets[-1]) + np.repeat((starts - offsets)[:-1], runs)])
+        whole = np.arange(offsets[-1]) + np.repeat((starts - offsets)[:-1], runs)
+        hashes = _scramble(rolling[whole])
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             hashes[start:end].sort()
         first = np.ones(len(hashes) + 1, bool)

@@ -1,8 +1,8 @@
-"""Scoring toxicity with a convolutional classifier, and flagging it by each language's threshold."""
+"""Scoring toxicity with a convolutional network, and flagging it by a threshold per language."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.llm import text_cnn
@@ -44,8 +44,8 @@ def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on the whole text and on nothing else.
 
     One toxic passage is enough, however long the text. Null and empty texts score as padding alone
-    does, which is low. Rows are scored where they lie, so repeated rows stay repeated, other columns
-    pass through and an empty table stays empty.
+    does, which is low. Rows are scored where they lie, so repeated rows stay repeated, other
+    columns pass through and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(network))
     score = map_texts(
