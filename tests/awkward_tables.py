@@ -232,6 +232,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "slice_requests": _requests(rng),
         "source_taxonomy": list(DEFAULT_TAXONOMY),
         "plant_type_labels": list(PLANT_TYPES.items()),
+        "legacy_meter_readings": _readings(rng),
+        "isolated_generation": [(*row[:2], *row[5:]) for row in _declarations(rng)],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

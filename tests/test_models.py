@@ -17,7 +17,7 @@ from tests.support import (
     run_duckdb,
     table,
 )
-from wattmix.models import outliers
+from wattmix.models import outliers, sibling_drift
 from wattmix.models.change_points import mix_change_points
 from wattmix.models.hydro_rainfall import predict_hydro
 from wattmix.models.load_forecast import forecast_load
@@ -271,3 +271,27 @@ def test_a_step_is_told_from_season_growth_and_a_passing_drought(spark, step_at)
     found = mix_change_points(clean(declarations(spark, rows)))
     expected = [(WIND, date(2020, 7, 1), True), (HYDRO, date(2020, 7, 1), False)] if step_at else []
     assert_rows(found.select("source", "period", F.col("shift_pct") > 0), expected)
+
+
+def test_a_meter_that_leaves_its_plant_is_dated_and_its_gain_measured(spark):
+    rng, days = np.random.default_rng(5), np.arange(30 * 24) // 24
+    sizes = np.array([10, 12, 9, 11, 50, 50])[:, None]
+    power = sizes * rng.uniform(0.2, 1, len(days)) * rng.normal(1, 0.03, (6, len(days)))
+    power[0, (days >= 8) & (days < 14)] *= 1.6
+    power[1, days >= 20] *= 0.5
+    power[2, days == 16] *= 2
+    power[3, days == 17] = 0
+    # The second plant has only two units, so there is no telling which of them is off.
+    power[4, days >= 10] *= 2
+    rows = [(unit // 4, unit, at(hour), mw) for (unit, hour), mw in np.ndenumerate(power)]
+    schema = "plant_id bigint, unit_id bigint, din_instante timestamp_ntz, mw double"
+    assert rows_of(sibling_drift.drift_spells(table(spark, schema, rows))) == [
+        (0, 0, date(2024, 1, 9), date(2024, 1, 15), 6, pytest.approx(1.6, rel=0.12)),
+        (0, 1, date(2024, 1, 21), None, 10, pytest.approx(0.5, rel=0.12)),
+    ]
+
+
+def test_the_sample_tables_show_their_drifts_and_steps(spark, medium_dir, awkward_dir):
+    for query in (models.legacy_meter_drift, models.isolated_change_points):
+        found = query(spark, medium_dir).toArrow()
+        assert found.num_rows and found.schema == query(spark, awkward_dir).toArrow().schema

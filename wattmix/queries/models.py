@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmix.models import change_points, meter_faults, source_inference
+from wattmix.models import change_points, meter_faults, sibling_drift, source_inference
 from wattmix.models.fitting import forecast_errors
 from wattmix.models.hydro_rainfall import predict_hydro
 from wattmix.models.load_forecast import forecast_load
 from wattmix.models.plant_forecast import forecast_plants
 from wattmix.models.season_index import season_indexes
-from wattmix.operators.readings import monthly_power
+from wattmix.operators.cleaning import clean
+from wattmix.operators.readings import current_readings, monthly_power
 from wattmix.plans import analyses
 from wattmix.queries import inputs
 from wattmix.queries.inputs import FACTS_CTE, LOADS_CTE, READINGS_CTE
@@ -128,3 +129,15 @@ def screened_monthly_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a source's share of a subsystem's mix shifted lastingly."""
     return change_points.mix_change_points(inputs.facts(spark, data_dir))
+
+
+def legacy_meter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which an ageing meter read too high or too low against its plant's others."""
+    messages = read_input(spark, data_dir, "legacy_meter_readings")
+    return sibling_drift.drift_spells(current_readings(messages))
+
+
+def isolated_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a source's share of an off-grid system's mix shifted lastingly."""
+    facts = clean(read_input(spark, data_dir, "isolated_generation"))
+    return change_points.mix_change_points(facts)

@@ -34,7 +34,10 @@ SCHEMAS = {
         source_list array<string>""",
     "source_taxonomy": "source string, source_type string, source_group string",
     "plant_type_labels": "nom_tipousina string, source string",
+    "isolated_generation": """
+        plant_id bigint, period date, source string, subsystem string, avg_mw string""",
 }
+SCHEMAS["legacy_meter_readings"] = SCHEMAS["generation_readings"]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
