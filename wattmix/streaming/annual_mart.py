@@ -27,9 +27,8 @@ def read_annual_mart(spark: SparkSession, out_dir: str) -> DataFrame:
     return storage.read_or_empty(spark, storage.table_path(out_dir, ANNUAL_MART), _COUNTED_SCHEMA)
 
 
-def _totals_with(new: DataFrame, store: FactStore, mart: DataFrame) -> DataFrame:
-    """The totals of the years of new facts: the mart's own, plus those facts."""
-    stored = mart.where(F.col("year").isin(storage.partition_values(new, "year")))
+def _totals_with(new: DataFrame, store: FactStore, stored: DataFrame) -> DataFrame:
+    """The totals of some years: their ``stored`` mart rows plus their ``new`` facts."""
     if uncounted := storage.partition_values(stored.where("row_count IS NULL"), "year"):
         # A batch job has rewritten these years since, so they are counted afresh, once.
         new = new.unionByName(store.facts().where(F.col("year").isin(uncounted))[new.columns])
@@ -58,7 +57,8 @@ def maintain_annual_mart(
         if not storage.is_finished(spark, years):
             cleaned = unrevised(clean_and_enrich(batch, taxonomy), store.applied())
             new = storage.write_table(cleaned, facts, "year").read()
-            totals = _totals_with(new, store, read_annual_mart(spark, out_dir))
+            touched = F.expr("string(year)").isin(storage.stored_partitions(spark, facts, "year"))
+            totals = _totals_with(new, store, read_annual_mart(spark, out_dir).where(touched))
             storage.write_table(annual_shares(totals, taxonomy), years)
         storage.move_partitions(spark, facts, storage.table_path(out_dir, FACTS))
         prepared = spark.read.schema(_COUNTED_SCHEMA).parquet(years)
