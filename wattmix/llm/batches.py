@@ -25,7 +25,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     edges = [0, *cuts.tolist(), len(texts)]
-    return map(slice, edges, edges[1:])
+    yield from map(slice, edges, edges[1:])
+    # Python workers outlive their tasks, and Arrow would keep each one's peak memory reserved.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:

@@ -21,8 +21,8 @@ ship_with_tasks(__name__)
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# The more text is encoded together, the fewer of its words are new.
-_BYTES_AT_ONCE = 40 * 2**20
+# The more text is encoded together, the fewer of its words are new, but the more memory it takes.
+_BYTES_AT_ONCE = 12 * 2**20
 # How byte-level tokenizers split a text before they merge.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # No word can hold this mark, because a text would be cut inside it.
