@@ -48,8 +48,12 @@ class Recipe:
 
 
 def _identity() -> Column:
-    """As a struct, because those join on their null fields too."""
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("document")
+    """As a struct, because those join on their null fields too.
+
+    It gets the type that it is read back with, or else the join would cast and shuffle it again.
+    """
+    identity = F.struct("doc_id", "source", F.xxhash64("text"))
+    return identity.cast("struct<doc_id:bigint,source:string,text_hash:bigint>").alias("document")
 
 
 def _targets(sources: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
