@@ -109,7 +109,7 @@ def test_late_corrections_replace_or_remove_daily_energy(spark, meters, out):
 def test_batches_leave_other_days_alone_and_old_ones_are_folded(spark, meters, out, monkeypatch):
     monkeypatch.setattr(restatement, "LOG_SLOTS", 3)
     job = meter_totals.maintain_daily_generation(meters.stream, out)
-    meters.deliver(message(0, 1, 0, 1.0), message(1, 1, 24, 50.0))
+    meters.deliver(message(0, 1, 0, 1.0), message(1, 1, 24, 1e30))
     catch_up(job)
     # The first day's files are spoilt on purpose, so a batch that read them would fail.
     first_day = {path: path.read_bytes() for path in data_files(out) if "=2024-01-01" in str(path)}

@@ -1,7 +1,7 @@
 """The annual mart as it stood on each day that revisions arrived.
 
-Rebuilding the mart for every such day would read all facts again each time. Instead every change to
-a plant month is booked once, on the day that it took effect, and the bookings are accumulated.
+Rebuilding the mart for every such day would read all facts again each time. Instead energy is
+totalled once by the span of days in which it stood, and only those totals meet the days.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -29,8 +29,8 @@ def _reigns(usable: DataFrame) -> DataFrame:
     )
 
 
-def _bookings(facts: DataFrame, reigns: DataFrame) -> DataFrame:
-    """Net changes in energy and facts per year, source and ``day``; the originals have no day."""
+def _spans(facts: DataFrame, reigns: DataFrame) -> DataFrame:
+    """Energy per year, source and span of days. What was first declared has no ``since``."""
     first_revised = reigns.groupBy(PLANT_MONTH).agg(F.min("since").alias("until"))
     originals = (
         dated(facts)
@@ -38,13 +38,9 @@ def _bookings(facts: DataFrame, reigns: DataFrame) -> DataFrame:
         .join(broadcast_if_small(first_revised), PLANT_MONTH, "left")
     )
     columns = ["period", "source", "gwh", "since", "until"]
-    spells = originals.select(columns).union(add_energy(reigns.where("NOT withdrawn"))[columns])
-    return (
-        spells.selectExpr("*", "stack(2, since, 1, until, -1) AS (day, sign)")
-        .where("sign = 1 OR day IS NOT NULL")
-        .groupBy(F.year("period").alias("year"), "source", "day")
-        .agg(exact_sum("gwh * sign").alias("gwh"), F.sum("sign").alias("facts"))
-    )
+    both = originals.select(columns).union(add_energy(reigns.where("NOT withdrawn"))[columns])
+    spans = both.groupBy(F.year("period").alias("year"), "source", "since", "until")
+    return spans.agg(exact_sum("gwh").alias("gwh"))
 
 
 def annual_mart_vintages(facts: DataFrame, usable: DataFrame) -> DataFrame:
@@ -52,21 +48,18 @@ def annual_mart_vintages(facts: DataFrame, usable: DataFrame) -> DataFrame:
 
     ``revised_gwh`` is how far the total then stood from the originally declared one.
     """
-    so_far = Window.partitionBy("year", "source").orderBy("day")
-    days = usable.agg(F.collect_set(day_of("issued_at"))).scalar()
-    standing = _bookings(facts, materialize(_reigns(usable), "reigns")).withColumns(
-        {
-            "total_gwh": exact_sum("gwh", so_far),
-            "revised_gwh": exact_sum("if(day IS NULL, 0, gwh)", so_far),
-            "facts": F.sum("facts").over(so_far),
-            "next_day": F.lead("day").over(so_far),
-        }
-    )
+    stood = "(since IS NULL OR since <= as_of) AND (until IS NULL OR as_of < until)"
     vintages = (
-        standing.where("facts > 0")
-        .withColumn("days", days)
+        _spans(facts, materialize(_reigns(usable), "reigns"))
+        .withColumn("days", usable.agg(F.collect_set(day_of("issued_at"))).scalar())
         .withColumn("as_of", F.explode("days"))
-        .where("(day IS NULL OR day <= as_of) AND (next_day IS NULL OR as_of < next_day)")
+        .withColumn("stood", F.expr(stood))
+        .groupBy("as_of", "year", "source")
+        .agg(
+            exact_sum("if(stood, gwh, NULL)").alias("total_gwh"),
+            exact_sum("gwh * (int(stood) - int(since IS NULL))").alias("revised_gwh"),
+        )
+        .where("total_gwh IS NOT NULL")
     )
     return add_share(vintages, "total_gwh", ["as_of", "year"], digits=2).select(
         "as_of", "year", "source", "total_gwh", "share_pct", "revised_gwh"

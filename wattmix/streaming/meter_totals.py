@@ -1,6 +1,6 @@
 """Running totals of the live meter feeds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -60,26 +60,29 @@ def _net(
 def maintain_daily_generation(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
     """Keep each plant's daily energy, with corrections replacing what they correct however late.
 
-    A maximum can't be taken back, so a revisited unit has its whole day restated, and that peak
-    replaces the booked one. New hours can only raise it.
+    A maximum can't be taken back, so a revisited unit has its whole day restated, and that booking
+    replaces the earlier one. New hours are simply added.
     """
     unit_day = ["plant_id", "unit_id", "day"]
+    peak = F.max("peak_unit_mw").alias("peak_unit_mw")
 
     def changes(signed: DataFrame) -> DataFrame:
-        unit_days = current_readings(signed, _SIGNED_UNITS).groupBy(unit_day)
-        return unit_days.agg(
-            signed_sum("mw").alias("mwh"),
-            signed_count().alias("readings"),
-            F.max(F.when(F.col(SIGN) > 0, F.col("mw"))).alias("peak_unit_mw"),
+        readings = current_readings(signed, _SIGNED_UNITS)
+        standing = readings.withColumn("mw", F.when(F.col(SIGN) > 0, F.col("mw")))
+        return standing.groupBy(unit_day).agg(
+            exact_sum("mw").alias("mwh"),
+            F.count("mw").alias("readings"),
+            F.max("mw").alias("peak_unit_mw"),
             (F.min(SIGN) < 0).alias("restated"),
         )
 
     def fold(bookings: DataFrame) -> DataFrame:
-        peak = F.max(F.struct(F.col("restated").eqNullSafe(True), "peak_unit_mw"))["peak_unit_mw"]
-        return _net(bookings, unit_day, ["mwh"], ["readings"], peak.alias("peak_unit_mw"))
+        restated = F.col("restated").eqNullSafe(True)
+        stands = restated == F.max(restated).over(Window.partitionBy(unit_day))
+        standing = bookings.withColumn("stands", stands).where("stands")
+        return _net(standing, unit_day, ["mwh"], ["readings"], peak)
 
     def totals(unit_days: DataFrame) -> DataFrame:
-        peak = F.max("peak_unit_mw").alias("peak_unit_mw")
         return _net(unit_days, ["plant_id", "day"], ["mwh"], ["readings"], peak)
 
     needed = messages.select("reading_id", "plant_id", "unit_id", INSTANT, "val_geracao")
