@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmix.llm.batches import map_texts
+from wattmix.llm.corpus import let
 from wattmix.llm.linking import Banding, Similarity, group_similar
 from wattmix.llm.shingles import ShingleSets
 
@@ -32,12 +33,15 @@ def fingerprint(text: Column, permutations: int = PERMUTATIONS, shingle_words: i
 def likeness(one: Column, other: Column) -> Column:
     """The share of permutations on which two fingerprints agree, which estimates their Jaccard."""
 
-    def agree(place: Column) -> Column:
-        digits = F.substring(one.cast("binary"), place, _DIGITS)
-        return digits == F.substring(other.cast("binary"), place, _DIGITS)
+    def share(pair: Column) -> Column:
+        def agree(place: Column) -> Column:
+            return F.substring(pair[0], place, _DIGITS) == F.substring(pair[1], place, _DIGITS)
 
-    places = F.sequence(F.lit(1), F.octet_length(one), F.lit(_DIGITS))
-    return F.size(F.filter(places, agree)) * _DIGITS / F.octet_length(one)
+        places = F.sequence(F.lit(1), F.length(pair[0]), F.lit(_DIGITS))
+        return F.size(F.filter(places, agree)) * _DIGITS / F.length(pair[0])
+
+    # As bytes, a place is found without counting the characters before it.
+    return let(F.array(one.cast("binary"), other.cast("binary")), share)
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
