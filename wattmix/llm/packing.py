@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wattmix.llm.corpus import boxed
 from wattmix.llm.packing_plan import Pattern, plan_sequences
-from wattmix.llm.prefix_sums import PrefixSums, hash_ranges
+from wattmix.llm.prefix_sums import PrefixSums, literal_array, range_count
 from wattmix.llm.tokens import cut_into_pieces
 from wattmix.sources.scratch import materialize
 
@@ -31,6 +32,13 @@ def _runs(patterns: list[Pattern]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_RUN_COLUMNS, run)) for run in runs], schema)
 
 
+def _ranges(histogram: dict[int, int], capacity: int, wanted: int) -> Column:
+    """Deals each length's pieces to as many of the wanted ranges as its share of them calls for."""
+    total = max(sum(histogram.values()), 1)
+    ways = [histogram.get(length, 0) * wanted // total + 1 for length in range(capacity + 1)]
+    return F.pmod("turn", literal_array(ways, LongType())[F.col("length")])
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to every piece its ``sequence_id`` and its gapless ``offset`` there, both from 0.
 
@@ -52,10 +60,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
     runs = spark.createDataFrame(_runs(plan_sequences(histogram, capacity)))
 
-    ranked = PrefixSums(
-        rows, {"rank": F.lit(1)}, hash_ranges(spark, "turn"), order=["turn"], within=["length"]
-    ).add_to(rows)
-    placed = ranked.join(F.broadcast(runs), "length").where("first_rank <= rank AND rank < end_rank")
+    ranges = _ranges(histogram, capacity, range_count(spark))
+    ranks = PrefixSums(rows, {"rank": F.lit(1)}, ranges, order=["turn"], within=["length"])
+    matched = ranks.add_to(rows).join(F.broadcast(runs), "length")
+    placed = matched.where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div each AS sequence_id",
@@ -71,7 +79,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id``: its ``ids`` end to end, and its pieces' ``doc_ids`` and offsets."""
+    """A row per ``sequence_id``: its ``ids`` end to end, and its ``doc_ids`` and ``offsets``."""
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(members.alias("members"))
     return sequences.select(

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from wattmix.llm.skew import shuffle_partitions
 from wattmix.operators.lookups import broadcast_if_small
@@ -21,16 +21,26 @@ _RANGES_PER_PARTITION = 8
 _SAMPLES_PER_RANGE = 16
 
 
+def range_count(spark: SparkSession) -> int:
+    """How many ranges keep the session's shuffle partitions evenly busy."""
+    return shuffle_partitions(spark) * _RANGES_PER_PARTITION
+
+
+def literal_array(values: Sequence, element: DataType) -> Column:
+    """A constant array in one expression, where ``lit`` would build one for every element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element))
+
+
 def sampled_ranges(rows: DataFrame, key: str) -> Column:
     """Numbers ranges of a column that hold about equally many of these rows; nulls come first.
 
     The cuts come from a sample whose size follows the session's partitions, not the table.
     """
-    wanted = shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
+    wanted = range_count(rows.sparkSession) * _SAMPLES_PER_RANGE
     keys = rows.select(key).dropna()
     sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0).toArrow()[key]
     cuts = sorted(sample.to_pylist())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema[0].dataType))
+    table = literal_array(cuts, keys.schema[0].dataType)
     halving_steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
 
     def advance(passed: Column, step: Column) -> Column:
@@ -48,7 +58,7 @@ def hash_ranges(spark: SparkSession, key: str) -> Column:
 class PrefixSums:
     """For each row, the sums of some integer amounts over the rows before it in its group.
 
-    ``amounts`` maps result columns to what they add up. ``ranges`` must never fall along
+    ``amounts`` maps result columns to what they add up. Rows go by ``ranges`` and then by
     ``order``. A null in ``within`` is a group like any other.
     """
 
