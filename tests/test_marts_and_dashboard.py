@@ -112,15 +112,15 @@ def test_summary_of_ties_absent_starts_vanished_sources_and_empty_slices(spark,
         (6, 2020, 2023, [None], None),
         (7, 2020, 2023, None, [None]),
     ]
-    everything = (2023, 1000.0, 1250.0, 1.25, 25.0, 0.0, 300.0, 72.0, WIND)
+    everything = (2020, 2023, 1000.0, 1250.0, 1.25, 25.0, 0.0, 300.0, 72.0, WIND)
     cells = dashboard.monthly_cells(facts)
     assert_rows(
         dashboard.slice_summary(cells, table(spark, "slice_requests", requests), taxonomy),
         [
             (1, *everything),
             (2, *everything),
-            (3, 2022, 1000.0, 400.0, 0.4, -60.0, 0.0, -100.0, 0.0, THERMAL),
-            (4, 2023, 0.0, 50.0, 0.05, 0.0, 0.0, 0.0, 0.0, NUCLEAR),
+            (3, 2020, 2022, 1000.0, 400.0, 0.4, -60.0, 0.0, -100.0, 0.0, THERMAL),
+            (4, 2019, 2023, 0.0, 50.0, 0.05, 0.0, 0.0, 0.0, 0.0, NUCLEAR),
         ],
     )
 
