@@ -21,7 +21,9 @@ from wattmix.llm import near_dedup, queries
 from wattmix.llm.corpus import read_documents
 from wattmix.llm.fingerprints import add_fingerprints, fingerprint, likeness, match_fingerprints
 from wattmix.llm.linking import Banding, Similarity, group_similar
+from wattmix.llm.rare_shingles import pairs_across_components
 from wattmix.llm.shingles import ShingleSets
+from wattmix.sources.scratch import Workspace
 
 
 def run_of(name, start, end):
@@ -58,11 +60,37 @@ def test_fingerprint_bands_find_the_same_groups(spark):
 
 
 def test_no_link_is_lost_in_a_bucket_whose_smallest_member_resembles_nothing(spark):
-    one_bucket = Banding(1, 1, lambda texts: texts.selectExpr("doc_id", "0 AS band", "0 AS key"))
+    one_bucket = Banding(1, 1, lambda texts: texts.selectExpr("doc_id", "0 AS key"))
     found = group_similar(documents(spark, HARD_ROWS), one_bucket, Similarity())
     assert_rows(found, groups_by_brute_force(HARD_ROWS))
 
 
+def proposed_pairs(spark, rows, threshold=0.75):
+    texts = table(spark, "doc_id bigint, component bigint, text string", rows)
+    with Workspace(spark, "test") as work:
+        return set(rows_of(pairs_across_components(texts, 5, threshold, work)))
+
+
+@pytest.mark.parametrize("threshold", [0.55, 0.75, 1.0])
+def test_rare_shingles_propose_every_link(spark, threshold):
+    texts = [*HARD_TEXTS, run_of("at", 0, 59), None, ""]
+    sets = enumerate(map(shingles_of, texts))
+    pairs = itertools.combinations(sets, 2)
+    links = {(b, a) for (a, one), (b, other) in pairs if jaccard(one, other) >= threshold}
+    assert links <= proposed_pairs(spark, [(n, n, text) for n, text in enumerate(texts)], threshold)
+
+
+def test_a_common_passage_and_neighbouring_groups_are_not_paired_off(crowded):
+    passage = run_of("common", 0, 104)
+    rows = [(n, n, f"{passage} {prose(n, 20)}") for n in range(200)]
+    for group in (1000, 2000):
+        core = f"{passage} {run_of(f'group{group}x', 0, 20)}"
+        rows += [(group + n, group, f"{core} own{group + n}") for n in range(200)]
+    rows.append((3000, 3000, f"{passage} {prose(7, 20)} more"))
+    # All 180,300 pairs have a similarity of 0.7 or more.
+    assert proposed_pairs(crowded, rows) == {(3000, 7)}
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = rows_of(near_dedup.drop_near_duplicates(odd_docs).select("doc_id", "text"))
     expected = [row[:2] for row in ODD_ROWS if row[0] not in (2, 3, 4, 12)]

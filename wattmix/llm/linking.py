@@ -4,8 +4,8 @@
 2. Bands that no other text has are dropped, and bucket keys are made of the rest.
 3. Each member of a bucket is compared with its smallest, which joins almost any real group at a
    cost in proportion to its size.
-4. Where a bucket still spans several components, the members outside its largest one are compared
-   with the rest. So no link between texts that share a bucket is lost, and nothing is capped.
+4. Where a bucket still spans several components, its members are paired by their rarest shingles.
+   So no link between texts that share a bucket is lost, and nothing is capped.
 
 A comparison first tries a bound on parity bitmaps that no true link can fail, and only then the
 full sets of shingles.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wattmix.llm.batches import as_lists, map_texts
 from wattmix.llm.components import connected_components
+from wattmix.llm.rare_shingles import pairs_across_components
 from wattmix.llm.shingles import ShingleSets, exact_jaccard
 from wattmix.llm.skew import join_lookup, salted_join
 from wattmix.operators.lookups import broadcast_if_small
@@ -45,8 +46,7 @@ class Similarity:
 class Banding:
     """So many ``bands`` of so many minhashes (``rows``), and how they become bucket keys.
 
-    ``keys`` turns rows of ``doc_id`` and its array of ``bands`` into rows of ``doc_id``, ``key``
-    and the first ``band`` that the key is made of.
+    ``keys`` turns rows of ``doc_id`` and its array of ``bands`` into ``doc_id`` and ``key``.
     """
 
     bands: int
@@ -84,14 +84,15 @@ def _shared_bands(originals: DataFrame) -> DataFrame:
 
 def _as_other(table: DataFrame) -> DataFrame:
     """A table of documents, with its columns renamed for the second side of a pair."""
-    renamed = {name: f"other_{name}" for name in table.columns if name != "band"}
+    renamed = {name: f"other_{name}" for name in table.columns}
     return table.withColumnsRenamed(renamed | {"doc_id": "other_id"})
 
 
 def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add a table's columns for both documents of some stored pairs. Either may be in very many."""
     one_side = salted_join(pairs, table, "doc_id", spread_by="other_id")
-    return salted_join(one_side, _as_other(table), "other_id", spread_by="doc_id", counted=pairs)
+    tallies = pairs.groupBy("other_id").count()
+    return salted_join(one_side, _as_other(table), "other_id", spread_by="doc_id", tallies=tallies)
 
 
 def _may_reach(threshold: float) -> Column:
@@ -129,29 +130,14 @@ def _pairs_with_smallest(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, stars: DataFrame, work: Workspace) -> DataFrame:
-    """The members of buckets that span several components, once per ``band`` of such buckets.
-
-    Buckets of one band have much the same members, who would otherwise meet again in each. A member
-    is an ``outsider`` if it isn't in the largest component of one of them.
-    """
+    """The ``doc_id`` and ``component`` of the members of buckets that span several components."""
     untried = members.where((F.col("members") > 2) & (F.col("doc_id") != F.col("smallest")))
     labelled = join_lookup(untried, stars, "doc_id", spread_by="key", how="left")
     component = F.coalesce("other_id", "doc_id").alias("component")
-    labelled = work.store(labelled.select("key", "band", "doc_id", component))
-    parts = labelled.groupBy("key", "component").count().groupBy("key")
-    buckets = parts.agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.count("*").alias("parts"),
-    )
-    mixed = salted_join(labelled, buckets.where(F.col("parts") > 1), "key", spread_by="doc_id")
-    outsider = F.max(F.col("component") != F.col("largest")).alias("outsider")
-    return mixed.groupBy("band", "doc_id", "component").agg(outsider)
-
-
-def _pairs_across_components(unsettled: DataFrame) -> DataFrame:
-    outsiders = _as_other(unsettled.where("outsider"))
-    paired = salted_join(unsettled, outsiders, "band", spread_by="doc_id")
-    return paired.where("if(outsider, component < other_component, component != other_component)")
+    labelled = work.store(labelled.select("key", "doc_id", component))
+    buckets = labelled.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed"))
+    mixed = salted_join(labelled, buckets.where("mixed"), "key", spread_by="doc_id")
+    return mixed.select("doc_id", "component").distinct()
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
@@ -180,14 +166,16 @@ def _links(
     outlines = originals.select("doc_id", "n_shingles", "parity").join(involved, "doc_id", "semi")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        promising = pairs.where(_may_reach(similarity.threshold)).select(_PAIR).distinct()
+        outlined = _with_both_sides(work.store(pairs), outlines)
+        promising = outlined.where(_may_reach(similarity.threshold)).select(_PAIR).distinct()
         return work.store(_confirm(work.store(promising), texts, similarity))
 
-    with_smallest = _with_both_sides(work.store(_pairs_with_smallest(members)), outlines)
-    stars = connected_components(confirmed(with_smallest), work)
+    stars = connected_components(confirmed(_pairs_with_smallest(members)), work)
+    unsettled = work.store(_unsettled(members, stars, work))
     release_shuffles(docs.sparkSession)
-    unsettled = work.store(_unsettled(members, stars, work).join(outlines, "doc_id"))
-    return stars.union(confirmed(_pairs_across_components(unsettled)))
+    rest = texts.join(broadcast_if_small(unsettled), "doc_id")
+    pairs = pairs_across_components(rest, similarity.shingle_words, similarity.threshold, work)
+    return stars.union(confirmed(pairs))
 
 
 def group_similar(docs: DataFrame, banding: Banding, similarity: Similarity) -> DataFrame:

@@ -28,7 +28,7 @@ def _pairs_of_collections(texts: DataFrame) -> DataFrame:
     firsts = texts.select("doc_id", "bands", F.posexplode("bands").alias("place", "band"))
     later = F.slice("bands", F.col("place") + 2, F.size("bands"))
     pairs = firsts.select("doc_id", "band", F.explode(later).alias("second"))
-    return pairs.select("doc_id", "band", F.xxhash64("band", "second").alias("key"))
+    return pairs.select("doc_id", F.xxhash64("band", "second").alias("key"))
 
 
 def find_near_duplicates(

@@ -22,14 +22,14 @@ def salted_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    counted: DataFrame | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join that deals the rows of hot keys over many tasks by ``spread_by``.
 
-    The keys are counted first, in ``rows`` or in a cheaper table with the same keys (``counted``).
+    The keys of ``rows`` are counted first, unless ``tallies`` already has each one's ``count``.
     Only the commonest ``MAX_HOT_KEYS`` are salted; any other has a small share of the rows.
     """
-    tallies = (rows if counted is None else counted).groupBy(key).count()
+    tallies = rows.groupBy(key).count() if tallies is None else tallies
     hot = tallies.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, key, how)
