@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_duckdb, table
+from tests.task_log import tasks_of
 from wattmix.operators import estimates
 from wattmix.queries import dashboard, metering, mix
 from wattmix.vocabulary import SOLAR
@@ -67,6 +68,23 @@ def test_a_large_fleet_counts_each_plant_once_across_months(spark):
     assert found == pytest.approx({1: 200_000, 2: 50_000}, rel=0.05)
 
 
+def test_no_sketch_is_shuffled_per_slice(spark):
+    facts = spark.range(24_000).select(
+        F.col("id").alias("plant_id"),
+        F.lit(date(2020, 1, 1)).alias("period"),
+        F.lit(2020).alias("year"),
+        (F.col("id") % 12 + 1).cast("int").alias("month"),
+        F.lit(SOLAR).alias("source"),
+        F.lit(1.0).alias("avg_mw"),
+    )
+    months = {n: [str(bit + 1) for bit in range(12) if n >> bit & 1] for n in range(1, 2**12)}
+    requests = table(spark, "slice_requests", [(n, 2020, 2020, months[n], None) for n in months])
+    found = {}
+    tasks = tasks_of(spark, lambda: found.update(rows_of(estimates.active_plants(facts, requests))))
+    assert found == pytest.approx({n: 2000 * len(months[n]) for n in months}, rel=0.05)
+    assert sum(task.bytes_shuffled for task in tasks) < 1000 * len(months)
+
+
 def test_samples_keep_rare_sources_and_estimate_their_totals(spark, data_dir):
     sql = mix.STRATUM_MOMENTS_SQL
     exact = {row[:2]: row[2:] for row in rows_of(run_duckdb(sql, data_dir))}

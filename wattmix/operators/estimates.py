@@ -1,6 +1,6 @@
 """Answers from mergeable sketches and samples, where exact ones would need whole groups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import add_share, exact_sum
@@ -8,7 +8,7 @@ from wattmix.functions.dates import month_start
 from wattmix.operators.cleaning import dated
 from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT, add_source
-from wattmix.operators.slicing import RequestedSlices
+from wattmix.operators.slicing import RequestedSlices, id_block
 from wattmix.sources.scratch import materialize
 
 POWER_PERCENTILES = (10, 50, 90, 99)
@@ -19,6 +19,8 @@ STRATUM = ["year", "source"]
 _QUANTILE_ACCURACY = 1000
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A sketch takes up to 16 KB, so this many slices of a range of years share one copy of it.
+_SLICES_PER_BUNDLE = 1024
 
 
 def _quantiles(percentiles: list[int]) -> Column:
@@ -50,6 +52,68 @@ def load_duration_curve(loads: DataFrame) -> DataFrame:
     )
 
 
+def _merged(sketches: Column) -> Column:
+    """The union of an array of sketches, skipping nulls; null if there is none."""
+    return F.aggregate(
+        sketches,
+        F.lit(None).cast("binary"),
+        lambda merged, sketch: F.coalesce(F.hll_union(merged, sketch), merged, sketch),
+    )
+
+
+def _bundles(settings: DataFrame) -> DataFrame:
+    """Rows of a bounded number of slices with the same ``years``, grouped by their sources."""
+    in_range = Window.partitionBy("years", id_block("slice_id")).orderBy("sources", "slice_id")
+    return (
+        settings.withColumn("years", F.struct("year_from", "year_to"))
+        .withColumn("part", F.ceil(F.row_number().over(in_range) / _SLICES_PER_BUNDLE))
+        .groupBy("years", id_block("slice_id").alias("block"), "part", "sources")
+        .agg(F.collect_list(F.struct("slice_id", "month_mask")).alias("slices"))
+        .groupBy("years", F.struct("block", "part").alias("bundle"))
+        .agg(F.collect_list(F.struct("sources", "slices")).alias("choices"))
+    )
+
+
+def _estimate_slices(settings: DataFrame, range_cells: DataFrame) -> DataFrame:
+    """Each slice's estimate, from the sketches per ``years``, month and the source ``filed``.
+
+    Joined to its cells and grouped, a slice would drag dozens of sketches through a sort and a
+    shuffle. Instead a bundle fetches those that it needs once, and merges them within its row.
+    """
+    bundles = materialize(_bundles(settings), "bundles")
+    wanted = F.explode(F.array_distinct(F.flatten("choices.sources"))).alias("wanted")
+    filed = materialize(range_cells.withColumnRenamed("years", "span"), "range-sketches")
+    fetched = (
+        bundles.select("years", "bundle", wanted)
+        .join(broadcast_if_small(filed), F.expr("wanted <=> filed AND years = span"))
+        .groupBy("years", "bundle")
+        .agg(F.collect_list(F.struct("month", "filed", "plants")).alias("cells"))
+    )
+
+    def of_month(month: Column) -> Column:
+        def is_chosen(cell: Column) -> Column:
+            is_listed = F.exists("sources", lambda source: source.eqNullSafe(cell["filed"]))
+            return (cell["month"] == month) & is_listed
+
+        return _merged(F.filter("cells", is_chosen)["plants"])
+
+    def estimates(monthly: Column) -> Column:
+        def estimate(one: Column) -> Column:
+            chosen = F.filter(monthly, lambda _, at: F.bit_get(one["month_mask"], at + 1) == 1)
+            plants = F.hll_sketch_estimate(_merged(chosen))
+            return F.struct(one["slice_id"].alias("slice_id"), plants.alias("active_plants"))
+
+        return F.transform("slices", estimate)
+
+    # As the only element of an array, the months are merged once for all slices of these sources.
+    monthly = F.array(F.transform(F.sequence(F.lit(1), F.lit(12)), of_month))
+    return (
+        fetched.join(bundles, ["years", "bundle"])
+        .select("cells", F.inline("choices"))
+        .select(F.inline(F.flatten(F.transform(monthly, estimates))))
+    )
+
+
 def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, about how many distinct plants generated in its slice; 0 for an empty one.
 
@@ -78,16 +142,17 @@ def active_plants(facts: DataFrame, requests: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("year", F.explode(F.sequence("years.year_from", "years.year_to")))
     )
+    # Every cell is also filed under null, the key of the settings that take all sources.
     range_cells = (
-        cells.join(broadcast_if_small(materialize(range_years, "year-ranges")), "year")
-        .groupBy("years", "month", "source")
+        cells.withColumn("filed", F.explode(F.array("source", F.lit(None))))
+        .repartition("month", "filed")
+        .groupBy("year", "month", "filed")
+        .agg(F.hll_union_agg("plants").alias("plants"))
+        .join(broadcast_if_small(materialize(range_years, "year-ranges")), "year")
+        .groupBy("years", "month", "filed")
         .agg(F.hll_union_agg("plants").alias("plants"))
     )
-    estimates = (
-        slices.select(range_cells, year_test="years = struct(year_from, year_to)")
-        .groupBy("slice_id")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("plants")).alias("active_plants"))
-    )
+    estimates = _estimate_slices(slices.settings, range_cells)
     return slices.answer(estimates, keep_empty=True).fillna({"active_plants": 0})
 
 

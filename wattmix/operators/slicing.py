@@ -7,7 +7,7 @@ match nothing, and repeated ones change nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.dates import in_years
@@ -32,6 +32,11 @@ _SOURCES = """
        sort_array(array_distinct(array_compact(source_list))))"""
 
 
+def id_block(request_id: str) -> Column:
+    """The block of ids that a request, or a slice, lies in."""
+    return F.shiftright(request_id, _ID_BLOCK_BITS)
+
+
 @dataclass(frozen=True)
 class Slice:
     """One filter setting, applied as a predicate that reaches the scan. No years mean all."""
@@ -83,9 +88,7 @@ class RequestedSlices:
             f"{_MONTH_MASK} AS month_mask",
             f"{_SOURCES} AS sources",
         )
-        same_setting = Window.partitionBy(
-            *settings.columns[1:], F.shiftright("request_id", _ID_BLOCK_BITS)
-        )
+        same_setting = Window.partitionBy(*settings.columns[1:], id_block("request_id"))
         grouped = settings.withColumn("slice_id", F.min("request_id").over(same_setting))
         self.members = grouped.select("request_id", "slice_id")
         self.settings = grouped.where("request_id = slice_id").drop("request_id")
