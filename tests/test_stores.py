@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     table,
 )
+from tests.task_log import tasks_of
 from wattmix.plans import register_store
 from wattmix.plans.fact_store import FactStore
 from wattmix.plans.ingestion import land_declarations
@@ -141,6 +142,30 @@ def test_a_load_stopped_before_its_ids_are_recorded_can_be_applied_again(
     assert rows_of(store.current().select("val_geracao", "versions")) == [(2.0, 2)]
 
 
+def test_a_load_of_new_weeks_is_shuffled_and_written_once(spark, tmp_path):
+    rows = [message(n, n % 10, n // 10, 1.0) for n in range(5000)]
+    store = ReadingStore(spark, str(tmp_path))
+    tasks = tasks_of(spark, lambda: store.upsert(table(spark, "generation_readings", rows)))
+    assert sum(task.rows_shuffled for task in tasks) < 1.1 * len(rows)
+    assert sum(task.rows_written for task in tasks) == store.current().count() == len(rows)
+
+
+def test_ids_listed_beside_an_older_store_still_count(spark, tmp_path):
+    def messages(*numbers):
+        return table(spark, "generation_readings", [message(n, 1, 0, float(n)) for n in numbers])
+
+    newest = messages(5).withColumn("versions", F.lit(2).cast("bigint"))
+    newest.write.parquet(f"{tmp_path}/current_readings.parquet/week=2024-01-01")
+    seen = messages(1, 5).select("reading_id", "unit_id", "din_instante")
+    seen.write.parquet(f"{tmp_path}/seen_messages.parquet/week=2024-01-01")
+
+    store, before = ReadingStore(spark, str(tmp_path)), data_files(tmp_path)
+    store.upsert(messages(1, 5))
+    assert data_files(tmp_path) == before
+    store.upsert(messages(1, 3, 7))
+    assert rows_of(store.current().select("reading_id", "val_geracao", "versions")) == [(7, 7.0, 4)]
+
+
 def test_merging_the_same_files_again_keeps_the_register(spark, small_dir, tmp_path):
     register = read_input(spark, small_dir, "capacity_register")
     files = read_input(spark, small_dir, "capacity_files")

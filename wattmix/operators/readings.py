@@ -63,16 +63,6 @@ def _one_per_instant(
     return group_by_many(messages, key).agg(*picked).drop("key_hash")
 
 
-def revisited_keys(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of new rows that may be stored already, going by the key's last column, a time.
-
-    Most of a load is newer than anything stored. Once written, the rest is usually small enough
-    for Spark to broadcast, which spares the stored rows a shuffle.
-    """
-    not_newer = F.col(key[-1]) <= stored.agg(F.max(key[-1])).scalar()
-    return new.where(not_newer).select(key).distinct()
-
-
 def as_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
     """Keep the rows with a usable value, and call it ``mw`` and their region ``subsystem``."""
     names = {feed.value: "mw", "nom_subsistema": "subsystem"}

@@ -1,48 +1,67 @@
 """A table of current meter readings, kept up to date load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmix.functions.arithmetic import is_finite
 from wattmix.functions.dates import week_start
-from wattmix.operators.readings import INSTANT, group_by_many, revisited_keys
+from wattmix.operators.readings import INSTANT
+from wattmix.operators.spreading import task_count
 from wattmix.sources import storage
-from wattmix.sources.scratch import materialize
 from wattmix.sources.tables import SCHEMAS
 
-_KEY = ["week", "unit_id", INSTANT]
+_KEY = ["week", INSTANT, "unit_id"]
 _PAYLOAD = ["plant_id", "nom_subsistema", "nom_tipousina", "val_geracao", "received_at"]
-_CURRENT_SCHEMA = f"{SCHEMAS['generation_readings']}, versions bigint, week date"
+_CURRENT_SCHEMA = f"""
+    {SCHEMAS["generation_readings"]}, versions bigint, replaced_ids array<bigint>, week date"""
 _SEEN_SCHEMA = f"reading_id bigint, unit_id bigint, {INSTANT} timestamp_ntz, week date"
 
 
-def _merge(stored: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold new messages into stored rows, passing through those that they don't revisit."""
-    revisited = materialize(revisited_keys(new, stored, _KEY), "revisited")
-    # Stored and new rows compete for the payload by ``rank``; seen and new ids count as versions.
-    message_id = F.col("reading_id")
-    rivals = stored.join(revisited, _KEY, "left_semi").withColumn("rank", message_id)
-    versions = seen.join(revisited, _KEY, "left_semi").withColumn("version", message_id)
-    contest = (
-        new.withColumns({"rank": message_id, "version": message_id})
-        .unionByName(rivals, allowMissingColumns=True)
-        .unionByName(versions, allowMissingColumns=True)
+def _changed_weeks(messages: DataFrame, stored: DataFrame, stored_weeks: list[str]) -> list[str]:
+    """The weeks with a message that isn't stored yet. Only the ids of stored weeks are shuffled."""
+    weeks = set(storage.partition_values(messages, "week"))
+    revisited = weeks.intersection(stored_weeks)
+    in_revisited = F.col("week").isin(sorted(revisited))
+    ids = F.explode(F.array_append("replaced_ids", F.col("reading_id"))).alias("reading_id")
+    arrived, standing = messages.where(in_revisited), stored.where(in_revisited)
+    tasks = task_count(messages.sparkSession, arrived.count() + standing.count())
+    seen = standing.select(ids).repartition(tasks, "reading_id")
+    unseen = arrived.repartition(tasks, "reading_id").join(seen, "reading_id", "left_anti")
+    return sorted((weeks - revisited).union(storage.partition_values(unseen, "week")))
+
+
+def _merge(rivals: DataFrame) -> DataFrame:
+    """Reduce messages and stored rows to one row per key, in order of the key.
+
+    One shuffle and one sort serve to drop copies, to find the winners and to write week by week.
+    """
+    newest_first = Window.partitionBy(_KEY).orderBy(F.desc("reading_id"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ids = F.array_union(
+        F.collect_set("reading_id").over(whole),
+        F.coalesce(F.first("replaced_ids", ignorenulls=True).over(whole), F.array()),
     )
-    winners = [F.max_by(name, "rank").alias(name) for name in ["reading_id", *_PAYLOAD]]
-    merged = (
-        group_by_many(contest, _KEY)
-        .agg(*winners, F.count("version").alias("versions"))
-        .withColumn("val_geracao", F.when(is_finite("val_geracao"), F.col("val_geracao")))
+    return (
+        rivals.repartitionByRange(task_count(rivals.sparkSession, rivals.count()), *_KEY)
+        .withColumns({"place": F.row_number().over(newest_first), "ids": ids})
+        .where("place = 1")
+        .withColumns(
+            {
+                "val_geracao": F.when(is_finite("val_geracao"), F.col("val_geracao")),
+                "versions": F.size("ids").cast("bigint"),
+                "replaced_ids": F.array_remove("ids", F.col("reading_id")),
+            }
+        )
+        .drop("place", "ids")
     )
-    return merged.select(stored.columns).unionByName(stored.join(revisited, _KEY, "left_anti"))
 
 
 class ReadingStore:
     """One row per unit and instant: its highest message, and how many ``versions`` it has had.
 
-    A narrow table of the message ids seen tells a re-delivery from a new version, even of a
-    message that was corrected long ago. Both tables are partitioned by the week of the instant,
-    and a load reads and rewrites only the weeks that it has new messages for.
+    A row keeps the ids of the messages that it replaced, which tells a re-delivery from a new
+    version, even of a message that was corrected long ago. The table is partitioned by the week of
+    the instant, and a load rewrites only the weeks that it has new messages for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,23 +72,27 @@ class ReadingStore:
     def _stored(self) -> DataFrame:
         return storage.read_or_empty(self._spark, self._current, _CURRENT_SCHEMA)
 
+    def _stored_with_ids(self) -> DataFrame:
+        """Older stores list their ids in a table of their own, which fills the rows without any."""
+        seen = storage.read_or_empty(self._spark, self._seen, _SEEN_SCHEMA)
+        listed = seen.groupBy(_KEY).agg(F.collect_set("reading_id").alias("listed"))
+        ids = F.coalesce("replaced_ids", "listed", F.array())
+        return self._stored().join(listed, _KEY, "left").withColumn("replaced_ids", ids)
+
     def current(self) -> DataFrame:
         """The current readings. NaN and infinite values are null; negative ones stay."""
         return self._stored().select("unit_id", INSTANT, "reading_id", *_PAYLOAD, "versions")
 
     def upsert(self, messages: DataFrame) -> None:
-        """Apply a load. Its ids are recorded last, so after a stop it can just be applied again."""
-        messages = messages.withColumn("week", week_start(INSTANT))
-        seen = storage.read_or_empty(self._spark, self._seen, _SEEN_SCHEMA)
-        seen = seen.where(F.col("week").isin(storage.partition_values(messages, "week")))
-        # Equal ids are copies, so one shuffle by id both drops them and finds the unseen ones.
-        unseen = messages.dropDuplicates(["reading_id"]).join(seen, "reading_id", "left_anti")
-        new = materialize(unseen, "new-messages")
-        weeks = storage.partition_values(new, "week")
+        """Apply a load. Ids are stored with their rows, so after a stop it can be applied again."""
+        columns, stored = [*_KEY, "reading_id", *_PAYLOAD], self._stored_with_ids()
+        messages = messages.withColumn("week", week_start(INSTANT)).select(columns)
+        stored_weeks = storage.stored_partitions(self._spark, self._current, "week")
+        weeks = _changed_weeks(messages, stored, stored_weeks)
         if not weeks:
             return
 
-        current = _merge(self._stored().where(F.col("week").isin(weeks)), seen, new)
-        new_ids = new.select(seen.columns).hint("rebalance", "week")
-        storage.overwrite_partitions(current, self._current, "week")
-        new_ids.write.parquet(self._seen, mode="append", partitionBy="week")
+        standing = stored.select(*columns, "replaced_ids")
+        rivals = messages.unionByName(standing, allowMissingColumns=True)
+        current = _merge(rivals.where(F.col("week").isin(weeks)))
+        storage.overwrite_partitions(storage.Grouped(current), self._current, "week")
