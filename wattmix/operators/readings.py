@@ -2,7 +2,7 @@
 
 A meter may report an instant several times: copies of a message share its id, and a correction
 has a higher one. Messages are reduced by an aggregate on meter and instant, which spreads a large
-plant over all tasks and collapses copies before the shuffle.
+plant over all tasks. That has nearly a group per message, so a large feed is dealt out first.
 """
 
 from collections.abc import Callable
@@ -15,12 +15,15 @@ from wattmix.functions.arithmetic import exact_mean, exact_sum, is_usable
 from wattmix.functions.dates import hours, month_start
 from wattmix.operators.cleaning import dated, located
 from wattmix.operators.lookups import broadcast_if_small
+from wattmix.operators.spreading import rows_behind, spread
 from wattmix.vocabulary import OTHER
 
 INSTANT = "din_instante"
 
 # A message is late if it arrives more than this many hours after the instant that it measures.
 LATE_AFTER_HOURS = 48
+# An instant's meters share a task in blocks of 2**14 ids, so totals per instant collapse there.
+_METER_BLOCK_BITS = 14
 
 
 class MeterFeed(NamedTuple):
@@ -69,9 +72,17 @@ def as_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataF
     return messages.where(is_usable(feed.value)).withColumnsRenamed(names)
 
 
+def last_reports(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
+    """Each instant's last message, if usable."""
+    return as_readings(_one_per_instant(messages, feed, F.max_by), feed)
+
+
 def current_readings(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:
     """The readings after all corrections. An unusable correction removes the earlier value."""
-    return as_readings(_one_per_instant(messages, feed, F.max_by), feed)
+    block = "meter_block"
+    in_blocks = messages.withColumn(block, F.shiftright(feed.meter[-1], _METER_BLOCK_BITS))
+    dealt = spread(in_blocks, [block, INSTANT], rows_behind(messages))
+    return last_reports(dealt, feed._replace(meter=(block, *feed.meter))).drop(block)
 
 
 def first_reports(messages: DataFrame, feed: MeterFeed = GENERATION_FEED) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattmix.functions.dates import hour_from_number, hour_number, week_start
 from wattmix.operators.readings import INSTANT
+from wattmix.operators.spreading import rows_behind, spread
 
 _HOURS_PER_WEEK = 7 * 24
 
@@ -106,11 +107,14 @@ def fill_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     Hours are 'measured', 'filled' on the straight line across a short gap, or 'missing'.
     """
     hour = F.col("hour")
-    hourly = (
+    by_week = (
         readings.select("unit_id", hour_number(INSTANT).alias("hour"), "mw")
         .withColumn("week", F.floor(hour / _HOURS_PER_WEEK))
         # One shuffle serves both the hourly mean and the search within weeks.
         .repartition("unit_id", "week")
+    )
+    hourly = (
+        spread(by_week, ["unit_id", "week"], rows_behind(readings))
         .groupBy("unit_id", "week", "hour")
         .agg(F.avg("mw").alias("mw"))
     )

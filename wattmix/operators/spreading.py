@@ -5,12 +5,34 @@ Adaptive execution merges small partitions, but splits no large one below an agg
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 400_000
+# A well-compressed meter message. Larger rows just get more tasks than they need.
+_STORED_ROW_BYTES = 8
+# What Spark reports for a source that doesn't know its size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """The tasks to sort or group that many rows in; if more than one, enough for all cores."""
     needed = math.ceil(row_count / ROWS_PER_TASK)
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def rows_behind(table: DataFrame) -> int:
+    """About how many stored rows a table is computed from, going by file sizes. Runs no job."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    stored = [source for source in sources if source.nodeName() == "LogicalRelation"]
+    sizes = [int(str(source.stats().sizeInBytes())) for source in stored]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES) // _STORED_ROW_BYTES
+
+
+def spread(rows: DataFrame, key: list[str], row_count: int) -> DataFrame:
+    """Deal about ``row_count`` rows out by a key, unless one task could hold them all.
+
+    Aggregates and windows whose keys include this one then need no shuffle of their own.
+    """
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *key) if tasks > 1 else rows

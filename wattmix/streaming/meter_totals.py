@@ -13,9 +13,9 @@ from wattmix.operators.readings import (
     LOAD_FEED,
     MeterFeed,
     add_source,
-    current_readings,
     first_reports,
     is_late,
+    last_reports,
 )
 from wattmix.sources.storage import read_or_empty, table_path
 from wattmix.streaming.restatement import SIGN, RestatedTotals, signed_count, signed_sum
@@ -67,7 +67,7 @@ def maintain_daily_generation(messages: DataFrame, out_dir: str) -> list[DataStr
     peak = F.max("peak_unit_mw").alias("peak_unit_mw")
 
     def changes(signed: DataFrame) -> DataFrame:
-        readings = current_readings(signed, _SIGNED_UNITS)
+        readings = last_reports(signed, _SIGNED_UNITS)
         standing = readings.withColumn("mw", F.when(F.col(SIGN) > 0, F.col("mw")))
         return standing.groupBy(unit_day).agg(
             exact_sum("mw").alias("mwh"),
