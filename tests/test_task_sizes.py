@@ -42,3 +42,9 @@ def test_gaps_are_searched_in_tasks_of_bounded_size(run):
     series = [(unit, at(hour), 1.0, "measured") for unit in range(UNITS) for hour in range(HOURS)]
     tasks = run("fill_reading_gaps", series)
     assert max(task.rows_read for task in tasks if task.memory) <= 4 * ROWS_PER_TASK
+
+
+def test_messages_are_checked_against_capacity_without_being_sorted(run):
+    tasks = run("stream_capacity_alerts", [])
+    assert sum(task.rows_written for task in tasks) == MESSAGES
+    assert max(task.rows_held for task in tasks) <= HOURS

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattmix.functions.dates import hour_number
 from wattmix.session import run_together
 from wattmix.sources.scratch import scratch_dir
-from wattmix.sources.storage import find_paths, move
+from wattmix.sources.storage import WrittenTable, move, write_table
 
 
 def checkpointed(stream: DataFrame, out_dir: str, name: str) -> DataStreamWriter:
@@ -54,19 +54,25 @@ def replay(
     """
     spark, delivery = tables[0].sparkSession, _delivery_number(tables, arrival, deliveries)
 
-    def stage(table: DataFrame) -> tuple[str, str]:
+    def stage(table: DataFrame) -> list[WrittenTable]:
+        """Write each delivery apart, since a partitioned write would sort all that a task reads."""
         waiting = scratch_dir(spark, "deliveries")
-        table.withColumn("delivery", delivery).write.parquet(waiting, "append", "delivery")
-        return waiting, scratch_dir(spark, "inbox")
 
-    folders = run_together(spark, *[partial(stage, table) for table in tables])
+        def write(number: int) -> WrittenTable:
+            path = posixpath.join(waiting, str(number))
+            return write_table(table.where(delivery == number), path)
+
+        return run_together(spark, *[partial(write, number) for number in range(deliveries)])
+
+    staged = run_together(spark, *[partial(stage, table) for table in tables])
+    inboxes = [scratch_dir(spark, "inbox") for _ in tables]
     streams = [
         spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-        for table, (_, inbox) in zip(tables, folders)
+        for table, inbox in zip(tables, inboxes)
     ]
     writers = job(*streams)
     for number in range(deliveries):
-        for waiting, inbox in folders:
-            for due in find_paths(spark, posixpath.join(waiting, f"delivery={number}")):
-                move(spark, due, posixpath.join(inbox, str(number)))
+        for parts, inbox in zip(staged, inboxes):
+            if parts[number].rows:
+                move(spark, parts[number].path, posixpath.join(inbox, str(number)))
         catch_up(writers)
