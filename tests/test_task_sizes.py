@@ -48,3 +48,10 @@ def test_messages_are_checked_against_capacity_without_being_sorted(run):
     tasks = run("stream_capacity_alerts", [])
     assert sum(task.rows_written for task in tasks) == MESSAGES
     assert max(task.rows_held for task in tasks) <= HOURS
+
+
+def test_feed_health_is_counted_in_tasks_of_bounded_size(run):
+    arrivals = [at(hour + 1).date() for hour in range(HOURS)]
+    days = [(day, *[UNITS * arrivals.count(day)] * 2, 0, 0, 0, 3600) for day in set(arrivals)]
+    tasks = run("stream_late_readings", days)
+    assert max(task.rows_held for task in tasks if task.rows_shuffled) <= 2 * ROWS_PER_TASK

@@ -14,13 +14,15 @@ from wattmix.streaming.restatement import SIGN, RestatedTotals, signed_count
 FEED_HEALTH = "feed_health"
 LATE_MESSAGES = "late_messages"
 
+_SCOPE = ["unit_id", INSTANT]
 _COUNTS = ("deliveries", "messages", "corrections", "late_messages", "unusable_messages")
 
 
 def _changes(signed: DataFrame) -> DataFrame:
     """Book every message as a correction, then take back the lowest of each instant."""
+    traits = ["reading_id", "day", "is_late", "is_unusable", "delay_seconds"]
     messages = (
-        signed.groupBy(SIGN, "reading_id", "day", "is_late", "is_unusable", "delay_seconds")
+        signed.groupBy(SIGN, *_SCOPE, *traits)
         .count()
         .groupBy("day")
         .agg(
@@ -33,7 +35,7 @@ def _changes(signed: DataFrame) -> DataFrame:
         )
     )
     originals = (
-        signed.groupBy(SIGN, "unit_id", INSTANT)
+        signed.groupBy(SIGN, *_SCOPE)
         .agg(F.min_by("day", "reading_id").alias("day"))
         .groupBy("day")
         .agg((-signed_count()).alias("corrections"))
@@ -60,7 +62,7 @@ def monitor_feed(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
     health = RestatedTotals(
         out_dir,
         FEED_HEALTH,
-        scope=["unit_id", INSTANT],
+        scope=_SCOPE,
         changes=_changes,
         fold=_fold,
         totals=lambda days: days,

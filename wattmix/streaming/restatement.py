@@ -21,6 +21,7 @@ from wattmix.functions.arithmetic import sum_where
 from wattmix.functions.dates import day_of
 from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT
+from wattmix.operators.spreading import spread
 from wattmix.session import run_together
 from wattmix.sources import storage
 from wattmix.sources.scratch import Workspace
@@ -48,7 +49,8 @@ class RestatedTotals:
     Messages affect one another only if they agree in the ``scope`` columns, which must fix the day
     of their instant. ``changes`` turns messages that carry a ``sign`` into bookings, ``fold``
     reduces bookings to one per key, and ``totals`` makes the table's rows of those. All three
-    results have the time column ``moment``.
+    results have the time column ``moment``. A large batch reaches ``changes`` dealt out by the
+    scope, so groups that include those columns are formed in tasks of a bounded size.
     """
 
     out_dir: str
@@ -74,7 +76,8 @@ class RestatedTotals:
         spark = batch.sparkSession
         slot, number = F.lit(batch_id % LOG_SLOTS), F.lit(batch_id).cast("bigint")
         batch = batch.withColumns({"log_day": day_of(INSTANT), "slot": slot, "batch_id": number})
-        days = storage.partition_values(batch, "log_day")
+        touched = F.collect_set("log_day").cast("array<string>")
+        days, row_count = batch.agg(touched, F.count("*")).first()
         logged = storage.read_partitions(spark, self._path("log"), batch.schema, "log_day", days)
         earlier = logged.where(F.col("batch_id") < batch_id)
         mark_path, instants = self._high_water_path(batch_id - 1), batch.select(INSTANT)
@@ -88,6 +91,8 @@ class RestatedTotals:
                 keys = broadcast_if_small(work.store(behind.select(self.scope).distinct()))
                 revisited = work.store(earlier.join(keys, self.scope, "left_semi"))
                 signed = signed.unionByName(revisited.withColumn(SIGN, F.explode(F.lit([1, -1]))))
+                row_count += 2 * revisited.count()
+            signed = spread(signed, self.scope, row_count)
             in_slot = earlier.where(F.col("slot") == slot).unionByName(batch)
             raised = instants.union(mark).select(F.max(INSTANT).alias(INSTANT))
             run_together(
