@@ -55,3 +55,9 @@ def test_feed_health_is_counted_in_tasks_of_bounded_size(run):
     days = [(day, *[UNITS * arrivals.count(day)] * 2, 0, 0, 0, 3600) for day in set(arrivals)]
     tasks = run("stream_late_readings", days)
     assert max(task.rows_held for task in tasks if task.rows_shuffled) <= 2 * ROWS_PER_TASK
+
+
+def test_both_feeds_are_matched_and_logged_in_tasks_of_bounded_size(run):
+    hours = [("Sul", at(hour), 1.0 * UNITS, 2.0 * UNITS, 50.0) for hour in range(HOURS)]
+    tasks = run("stream_load_coverage", hours)
+    assert max(task.rows_held for task in tasks) <= 2 * ROWS_PER_TASK

@@ -21,7 +21,7 @@ from wattmix.functions.arithmetic import sum_where
 from wattmix.functions.dates import day_of
 from wattmix.operators.lookups import broadcast_if_small
 from wattmix.operators.readings import INSTANT
-from wattmix.operators.spreading import spread
+from wattmix.operators.spreading import spread, task_count
 from wattmix.session import run_together
 from wattmix.sources import storage
 from wattmix.sources.scratch import Workspace
@@ -72,19 +72,27 @@ class RestatedTotals:
         """Two marks alternate, so that a batch that runs again still finds the one before it."""
         return posixpath.join(self._path("high_water"), f"turn={batch_id % 2}")
 
+    def _log(self, kept: DataFrame, batch: DataFrame, batch_rows: int) -> None:
+        """Rewrite the batch's slot. A large one is cut into ranges, which splits busy days too."""
+        rows = kept.unionByName(batch)
+        tasks = task_count(batch.sparkSession, kept.count() + batch_rows)
+        if tasks > 1:
+            rows = storage.Grouped(rows.repartitionByRange(tasks, "log_day", *self.scope))
+        storage.overwrite_partitions(rows, self._path("log"), "log_day", "slot")
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         slot, number = F.lit(batch_id % LOG_SLOTS), F.lit(batch_id).cast("bigint")
         batch = batch.withColumns({"log_day": day_of(INSTANT), "slot": slot, "batch_id": number})
         touched = F.collect_set("log_day").cast("array<string>")
-        days, row_count = batch.agg(touched, F.count("*")).first()
+        days, batch_rows = batch.agg(touched, F.count("*")).first()
         logged = storage.read_partitions(spark, self._path("log"), batch.schema, "log_day", days)
         earlier = logged.where(F.col("batch_id") < batch_id)
         mark_path, instants = self._high_water_path(batch_id - 1), batch.select(INSTANT)
         mark = storage.read_or_empty(spark, mark_path, instants.schema)
 
         with Workspace(spark, "restatement") as work:
-            signed = batch.withColumn(SIGN, F.lit(1))
+            signed, row_count = batch.withColumn(SIGN, F.lit(1)), batch_rows
             if batch_id > 0:
                 # A message newer than all before it revisits nothing, and most are.
                 behind = batch.where(F.col(INSTANT) <= mark.agg(F.max(INSTANT)).scalar())
@@ -93,12 +101,12 @@ class RestatedTotals:
                 signed = signed.unionByName(revisited.withColumn(SIGN, F.explode(F.lit([1, -1]))))
                 row_count += 2 * revisited.count()
             signed = spread(signed, self.scope, row_count)
-            in_slot = earlier.where(F.col("slot") == slot).unionByName(batch)
+            in_slot = earlier.where(F.col("slot") == slot)
             raised = instants.union(mark).select(F.max(INSTANT).alias(INSTANT))
             run_together(
                 spark,
                 lambda: self._book(work.store(self.changes(signed)), batch_id, work),
-                lambda: storage.overwrite_partitions(in_slot, self._path("log"), "log_day", "slot"),
+                lambda: self._log(in_slot, batch, batch_rows),
                 lambda: storage.write_table(raised, self._high_water_path(batch_id)),
             )
 
