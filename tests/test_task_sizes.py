@@ -61,3 +61,8 @@ def test_both_feeds_are_matched_and_logged_in_tasks_of_bounded_size(run):
     hours = [("Sul", at(hour), 1.0 * UNITS, 2.0 * UNITS, 50.0) for hour in range(HOURS)]
     tasks = run("stream_load_coverage", hours)
     assert max(task.rows_held for task in tasks) <= 2 * ROWS_PER_TASK
+
+
+def test_silences_are_searched_in_blocks_of_hours_rather_than_messages(run):
+    tasks = run("stream_silent_units", [])
+    assert max(task.rows_held for task in tasks) <= MESSAGES / 8
