@@ -1,5 +1,7 @@
 """What one task has to hold doesn't grow with the meter feed."""
 
+from itertools import accumulate, pairwise, product
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,9 @@ from tests.support import arrow_table, assert_rows, at, message
 from tests.task_log import tasks_of
 from wattmix.operators import spreading
 from wattmix.queries.catalog import QUERIES
+from wattmix.sources.tables import stream_input
+from wattmix.streaming import silences
+from wattmix.streaming.running import catch_up
 
 UNITS, HOURS = 100, 120
 MESSAGES = UNITS * HOURS
@@ -66,3 +71,29 @@ def test_both_feeds_are_matched_and_logged_in_tasks_of_bounded_size(run):
 def test_silences_are_searched_in_blocks_of_hours_rather_than_messages(run):
     tasks = run("stream_silent_units", [])
     assert max(task.rows_held for task in tasks) <= MESSAGES / 8
+
+
+@pytest.mark.parametrize(
+    ("units", "instants", "step"),
+    [(1, 60_000, 1), (600, 100, 1), (600, 100, 4)],
+    ids=["long_history", "many_units", "always_silent"],
+)
+def test_silences_are_searched_in_tasks_of_bounded_size(
+    spark, tmp_path, monkeypatch, units, instants, step
+):
+    # Gaps of exactly four hours and of just under, at every time of the week and off the hour.
+    pauses = [{0: 4, 50: 3.75}.get(number % 101, step) for number in range(instants)]
+    heard = list(accumulate(pauses))
+    reports = product(heard, range(units))
+    rows = [message(number, unit, hour, 1.0) for number, (hour, unit) in enumerate(reports)]
+    inbox, out = tmp_path / "generation_readings.parquet", str(tmp_path / "out")
+    inbox.mkdir()
+    pq.write_table(arrow_table("generation_readings", rows), inbox / "0.parquet")
+    gaps = [(at(start), at(end)) for start, end in pairwise(heard) if end - start >= 4]
+    expected = [(unit, *gap) for unit in range(units) for gap in gaps]
+
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", ROWS_PER_TASK)
+    job = silences.alert_on_silence(stream_input(spark, str(tmp_path), "generation_readings"), out)
+    tasks = tasks_of(spark, lambda: catch_up(job))
+    assert_rows(silences.read_silences(spark, out), expected)
+    assert max(task.rows_read for task in tasks if task.memory) <= 12 * ROWS_PER_TASK

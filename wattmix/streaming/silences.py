@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmix.functions.dates import hour_number, hours
 from wattmix.operators.readings import INSTANT, received_within
+from wattmix.operators.spreading import rows_behind, spread
 from wattmix.session import run_together
 from wattmix.sources.storage import read_or_empty, table_path, write_table
 from wattmix.streaming.running import checkpointed
@@ -23,6 +24,7 @@ ON_TIME_HOURS = 6
 # Heard instants this far apart have at least three silent hours between them.
 GAP_HOURS = 4
 
+_WEEK_HOURS = 7 * 24
 _ALERT_COLUMNS = ["unit_id", "last_heard", "heard_again"]
 _ALERT_SCHEMA = "unit_id bigint, last_heard timestamp_ntz, heard_again timestamp_ntz"
 _STRETCH_SCHEMA = f"{_ALERT_SCHEMA}, heard_since timestamp_ntz, received_at timestamp_ntz"
@@ -34,33 +36,50 @@ def _is_settled(stretches: DataFrame) -> Column:
     return (F.col("heard_again") + hours(ON_TIME_HOURS) <= clock).eqNullSafe(True)
 
 
-def _advance(previous: DataFrame, heard: DataFrame) -> DataFrame:
-    """Merge a batch into the stretches. Settled silences have been written, so they are bridged."""
-    reach = F.when(_is_settled(previous), F.col("heard_again")).otherwise(F.col("last_heard"))
-    carried = previous.withColumn("last_heard", reach).drop("heard_again")
-    # No silence fits inside a block of GAP_HOURS, so its first and last instant say it all.
-    arrived = heard.groupBy("unit_id", F.floor(hour_number(INSTANT) / GAP_HOURS)).agg(
-        F.min(INSTANT).alias("heard_since"),
-        F.max(INSTANT).alias("last_heard"),
-        F.max("received_at").alias("received_at"),
-    )
-    in_order = Window.partitionBy("unit_id").orderBy("heard_since")
+def _merge(stretches: DataFrame, key: list[str]) -> DataFrame:
+    """Join those stretches of each key that have no silence between them."""
+    in_order = Window.partitionBy(*key).orderBy("heard_since")
     heard_before = F.max("last_heard").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("heard_since") >= heard_before + hours(GAP_HOURS)
     return (
-        carried.unionByName(arrived.select(carried.columns))
-        .withColumn("after_silence", F.col("heard_since") >= heard_before + hours(GAP_HOURS))
+        stretches.withColumn("after_silence", after_silence)
         .withColumn("stretch", F.count_if("after_silence").over(in_order))
-        .groupBy("unit_id", "stretch")
+        .groupBy(*key, "stretch")
         .agg(
             F.min("heard_since").alias("heard_since"),
             F.max("last_heard").alias("last_heard"),
             F.max("received_at").alias("received_at"),
         )
-        .withColumn("heard_again", F.lead("heard_since").over(in_order))
         .drop("stretch")
     )
 
 
+def _weekly_stretches(heard: DataFrame, block_count: int) -> DataFrame:
+    """A batch's stretches, cut every seven days so that no task gets a unit's whole history."""
+    key, hour = ["unit_id", "week"], hour_number(INSTANT)
+    messages = spread(heard.withColumn("week", F.floor(hour / _WEEK_HOURS)), key, block_count)
+    # No silence fits inside a block of GAP_HOURS, so its first and last instant say it all.
+    blocks = messages.groupBy(*key, F.floor(hour / GAP_HOURS)).agg(
+        F.min(INSTANT).alias("heard_since"),
+        F.max(INSTANT).alias("last_heard"),
+        F.max("received_at").alias("received_at"),
+    )
+    return _merge(blocks, key).drop("week")
+
+
+def _advance(previous: DataFrame, heard: DataFrame) -> DataFrame:
+    """Merge a batch into the stretches. Settled silences have been written, so they are bridged."""
+    reach = F.when(_is_settled(previous), F.col("heard_again")).otherwise(F.col("last_heard"))
+    carried = previous.withColumn("last_heard", reach).drop("heard_again")
+    # Tasks hold blocks, not messages. An hourly feed has this many; no feed has more than one
+    # per message, so a task's share is bounded either way.
+    block_count = heard.count() // GAP_HOURS
+    pieces = carried.unionByName(_weekly_stretches(heard, block_count))
+    by_unit = spread(pieces, ["unit_id"], rows_behind(previous) + block_count)
+    heard_again = F.lead("heard_since").over(Window.partitionBy("unit_id").orderBy("heard_since"))
+    return _merge(by_unit, ["unit_id"]).withColumn("heard_again", heard_again)
+
+
 def alert_on_silence(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
     """Keep a table with one row per silence; ``heard_again`` is null while it lasts.
 
